@@ -15,3 +15,7 @@ class ReconciliationError(LedgerError):
 
 class MissingOutputsError(LedgerError):
     """A folder lacks outputs that an earlier analysis run should have left there."""
+
+
+class FailedChecksError(LedgerError):
+    """Declared data tests have failures."""

@@ -33,7 +33,8 @@ def normalize_text(column: str) -> Column:
 
 def collapse_whitespace(text: Column | str) -> Column:
     """Turn every run of white space into one space and strip both ends."""
-    return F.trim(F.regexp_replace(text, r"(?U)[\s\x1c-\x1f]+", " "))
+    is_plain = ~F.contains(text, F.lit("  ")) & F.rlike(text, F.lit(r"\A[ -~]*+\z"))
+    return F.when(is_plain, F.trim(text)).otherwise(F.trim(F.regexp_replace(text, r"(?U)[\s\x1c-\x1f]+", " ")))
 
 
 def fold_text(text: Column | str) -> Column:

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbon_ledger.errors import FailedChecksError
 from carbon_ledger.functions.text import composite_key_sql, strip_sql
 from carbon_ledger.operators import marts
 from carbon_ledger.operators.allocation import WEIGHT, Allocation
@@ -146,6 +147,14 @@ def check_before_publishing(staged: Allocation) -> DataFrame:
     return run_checks({name: RELATIONS[name](staged) for name in {check.relation for check in CHECKS}}, CHECKS)
 
 
+def require_passing(outcomes: DataFrame) -> None:
+    """Raise one `FailedChecksError` that lists every failed check among `outcomes`."""
+    failed = outcomes.where("NOT passed").take(len(CHECKS))
+    if failed:
+        lines = (f"{row.relation_name}.{row.column_name} {row.check_name}: {row.failures}" for row in sorted(failed))
+        raise FailedChecksError("\n".join([f"{len(failed)} of {len(CHECKS)} data tests failed.", *lines]))
+
+
 def _staging_sql(spark: SparkSession, table: str, layout: Layout) -> str:
     raw = spark.table(table)
     stored_as = dict(zip(normalize_headers(raw, layout).columns, raw.columns, strict=True))

@@ -1,12 +1,11 @@
 """Finding the product families behind the SKU descriptions, to show where a new savings lever would pay.
 
-A description mixes a product's wording with sites, plans and codes. The product's words come and go together, while the
-others appear with any product. So words that are strongly correlated across SKUs form a family's name, and a SKU
-belongs to the family of its most closely bound word.
+A description mixes a product's wording with sites, plans and codes. The terms of one product come and go together and
+exclude those of other products, while a site appears with any product. So terms are taken in order of how closely they
+are bound to others, and each founds a family unless the earlier families already hold many of its SKUs.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
@@ -15,65 +14,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbon_ledger.functions.numbers import safe_ratio, total
-from carbon_ledger.models.features import sku_words
+from carbon_ledger.models.features import sku_word_pairs, sku_words
 from carbon_ledger.operators.levers import Lever, levers_hit
 from carbon_ledger.plans.scratch import materialize
 
 UNCLASSIFIED = "(unclassified)"
 
-_VOCABULARY = 512
+_VOCABULARY = 1024
 _FEWEST_SKUS = 3
-_SAME_FAMILY_CORRELATION = 0.8
-
-
-@dataclass(frozen=True)
-class _Family:
-    name: str
-    keyword: str
+_SAME_NAME_CORRELATION = 0.7
+_MOST_OVERLAP = 0.3
 
 
 def discover_sku_families(bill: DataFrame, levers: Sequence[Lever]) -> DataFrame:
     """Group all bill lines into product families, starting with the family that has the most kg under no lever.
 
     Returns:
-        Per `family`: `match_text`, a word that all its SKUs contain and a new lever could use; its `skus`,
-        `bill_lines` and `billed_kg`; the `uncovered_kg` and `uncovered_share` that none of `levers` applies to; and
-        its largest SKU as `example_sku`. SKUs without a common word are `UNCLASSIFIED`.
+        Per `family`: `match_text`, which all its SKUs contain and a new lever could use; its `skus`, `bill_lines` and
+        `billed_kg`; the `uncovered_kg` and `uncovered_share` that none of `levers` applies to; and its largest SKU as
+        `example_sku`. SKUs that fit no family are `UNCLASSIFIED`.
     """
+    terms = F.array_union(sku_words(), sku_word_pairs())
     skus = bill.groupBy("sku").agg(F.count("*").alias("lines"), total("emissions_kg").alias("kg"))
-    skus = materialize(skus.withColumns({"words": F.array_distinct(sku_words()), "levers": F.size(levers_hit(levers))}))
-    families = _families(skus)
-    keywords = F.lit([family.keyword for family in families]).cast("array<string>")
-    names = F.lit([family.name for family in families]).cast("array<string>")
-    sized = skus.groupBy(F.get(F.array_intersect(keywords, "words"), 0).alias("match_text")).agg(
+    skus = materialize(skus.withColumns({"terms": terms, "is_covered": F.size(levers_hit(levers)) > 0}))
+    families = _family_names(skus)
+    texts, names = (F.lit(list(values)).cast("array<string>") for values in (families.keys(), families.values()))
+    uncovered_kg = total("kg", where=~F.col("is_covered"))
+    sized = skus.groupBy(F.get(F.array_intersect(texts, "terms"), 0).alias("match_text")).agg(
         F.count("*").alias("skus"),
         F.sum("lines").alias("bill_lines"),
         total("kg").alias("billed_kg"),
-        total("kg", where=F.col("levers") == 0).alias("uncovered_kg"),
-        safe_ratio(total("kg", where=F.col("levers") == 0), total("kg")).alias("uncovered_share"),
+        uncovered_kg.alias("uncovered_kg"),
+        safe_ratio(uncovered_kg, total("kg")).alias("uncovered_share"),
         F.max(F.struct("kg", "sku"))["sku"].alias("example_sku"),
     )
-    family = F.coalesce(F.map_from_arrays(keywords, names)[F.col("match_text")], F.lit(UNCLASSIFIED))
+    family = F.coalesce(F.map_from_arrays(texts, names)[F.col("match_text")], F.lit(UNCLASSIFIED))
     return sized.select(family.alias("family"), "*").orderBy(F.desc("uncovered_kg"), "family")
 
 
-def _families(skus: DataFrame) -> list[_Family]:
-    """The groups of correlated words among the commonest ones, the most closely bound first."""
-    words = skus.selectExpr("posexplode(words) AS (place, word)").groupBy("word").agg(F.count("*").alias("skus"), F.avg("place"))
-    common = words.where(F.col("skus") >= _FEWEST_SKUS).orderBy(F.desc("skus"), "word").take(_VOCABULARY)
+def _family_names(skus: DataFrame) -> dict[str, str]:
+    """The founding term of each family with the family's name, in the order in which they claim SKUs."""
+    terms = skus.selectExpr("posexplode(terms) AS (place, term)").groupBy("term")
+    counted = terms.agg(F.count("*").alias("skus"), F.avg("place").alias("place"))
+    common = counted.where(F.col("skus") >= _FEWEST_SKUS).orderBy(F.desc("skus"), "term").take(_VOCABULARY)
     if not common:
-        return []
-    vocabulary, _, usual_place = zip(*common, strict=True)
-    vectors = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "features").transform(skus)
-    # A word that every SKU has is correlated with nothing.
-    correlation = np.nan_to_num(Correlation.corr(vectors, "features").first()[0].toArray()).clip(min=0)
-    bond = (correlation**2).sum(axis=1).round(9)
+        return {}
+    place = {row.term: row.place for row in common}
+    vocabulary = list(place)
+    correlation = _correlation(skus, vocabulary)
+    frequency = np.array([row.skus for row in common]) / skus.count()
+    deviation = np.sqrt(frequency * (1 - frequency))
+    together = correlation * np.outer(deviation, deviation) + np.outer(frequency, frequency)
+    bond = (correlation.clip(min=0) ** 4).sum(axis=1).round(1)
+
+    names, claimed = {}, np.zeros(len(vocabulary))
+    for founder in sorted(range(len(vocabulary)), key=lambda term: (-bond[term], -len(vocabulary[term]))):
+        if claimed[founder] <= _MOST_OVERLAP * frequency[founder]:
+            claimed += together[founder]
+            companions = np.flatnonzero(correlation[founder] >= _SAME_NAME_CORRELATION)
+            words = {word for term in companions for word in vocabulary[term].split()}
+            name = " ".join(sorted(words, key=lambda word: (place.get(word, 0), word)))
+            names[vocabulary[founder]] = f"{name} ({vocabulary[founder]})" if name in names.values() else name
+    return names
+
 
-    families, taken = [], np.zeros(len(vocabulary), dtype=bool)
-    for keyword in np.argsort(-bond, kind="stable"):
-        if not taken[keyword]:
-            members = np.flatnonzero(correlation[keyword] >= _SAME_FAMILY_CORRELATION)
-            taken[members] = True
-            name = " ".join(vocabulary[word] for word in sorted(members, key=usual_place.__getitem__))
-            families.append(_Family(name, vocabulary[keyword]))
-    return families
+def _correlation(skus: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How the terms' presence is correlated across SKUs. A term that every SKU has is correlated only with itself."""
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(skus)
+    correlation = np.nan_to_num(Correlation.corr(vectors, "features").first()[0].toArray())
+    np.fill_diagonal(correlation, 1)
+    return correlation

@@ -10,11 +10,17 @@ MOST_CATEGORIES = 1000
 
 _HELD_OUT_ONE_IN = 5
 
+_WORD = r"\p{L}[\p{L}\p{M}]++"
+
 
 def sku_words() -> Column:
-    """The lower-case words of the column `sku`, in order. Numbers and serial codes are left out; 'gp3' is kept."""
-    word = r"(?U)\b(\p{L}[\p{L}\p{M}]++|\p{L}{1,2}\d)\b"
-    return F.regexp_extract_all(F.lower("sku"), F.lit(word), 1)
+    """The lower-case words of the column `sku`, in order. Numbers and codes that hold digits are left out."""
+    return F.regexp_extract_all(F.lower("sku"), F.lit(rf"(?U)\b{_WORD}\b"), 0)
+
+
+def sku_word_pairs() -> Column:
+    """Every two of `sku_words` that have only a space between them, as they stand in the text."""
+    return F.regexp_extract_all(F.lower("sku"), F.lit(rf"(?U)\b(?=({_WORD} {_WORD})\b)"), 1)
 
 
 def key_terms() -> Column:

@@ -5,9 +5,11 @@ of the nodes whatever the shape of the graph, so even a chain needs only a logar
 Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from carbon_ledger.plans import limits
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scratch import materialize
 
+# The code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the graph whose edges join the bigint nodes `a` and `b`.

@@ -29,9 +29,9 @@ def balanced_join(
 ) -> DataFrame:
     """Return the rows of `left.join(right, on, how)` without giving any task a whole hot key.
 
-    `right` is measured first, so it should be cheap to read twice. If it is within the broadcast limit, `left` is not
-    shuffled at all. Otherwise each hot key is cut into a grid of slices: a row goes to one slice of its own side and is
-    copied to every slice of the other. Slices follow from the row's values, so a retried task repeats its output.
+    `right` is measured first, so it should be cheap to read twice. If it is within the limit, it is broadcast.
+    Otherwise each hot key is cut into a grid of slices: a row goes to one slice of its own side and is copied to every
+    slice of the other. Slices follow from the row's values, so a retried task repeats its output.
 
     Args:
         left: The larger side.
@@ -44,8 +44,11 @@ def balanced_join(
     """
     if right_id and (how != "inner" or sizes is None):
         raise ValueError("The right side can only be divided in an inner join with known sizes.")
-    on = list(on)
-    if size_in_bytes(right) <= limits.broadcast_bytes(left.sparkSession):
+    spark, on = left.sparkSession, list(on)
+    if size_in_bytes(right) <= limits.broadcast_bytes(spark):
+        # Left rows that each meet very many right rows must not sit together in one task.
+        if right_id and not sizes.where(F.col("right_rows") > math.sqrt(limits.task_rows(spark))).isEmpty():
+            left = left.repartition(limits.parallelism(spark), *left_id)
         return left.join(F.broadcast(right), on, how)
 
     sizes = _estimated_sizes(left, on) if sizes is None else sizes

@@ -4,6 +4,7 @@ A window function handles each group, or a whole ungrouped table, in one task. H
 slices of similar size. The window runs inside each slice, and the totals of a group's earlier slices are added on.
 """
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -39,15 +40,15 @@ def rank_rows(
         `frame` with those columns, `rank` counted from 1, and `group_rows`.
     """
     frame = materialize(frame)
-    group = F.struct(F.lit(0), *group_by)
     order = [F.col(column) if isinstance(column, str) else column for column in order_by]
+    group = F.xxhash64(F.lit(0), *group_by)
     position = F.struct(group.alias("group"), *(column.alias(f"by_{i}") for i, column in enumerate(order)))
-    cuts, cut_count = _cuts(frame, position)
-    sliced = frame.withColumns({"_slice": _cuts_reached(position, cuts, cut_count), "_rows": F.lit(1)})
+    placed = frame.withColumns({"_position": position, "_rows": F.lit(1)})
+    cuts = _draw_cuts(placed)
+    sliced = _with_slice(placed, cuts)
 
-    # A group can only continue in another slice if a cut falls inside it, so each slice has at most two such groups.
-    lower_cut, upper_cut = F.get(cuts, F.col("_slice") - 1), F.get(cuts, "_slice")
-    divided = sliced.where((lower_cut["group"] == group) | (upper_cut["group"] == group)) if group_by else sliced
+    # A group only continues in another slice if a cut falls inside it, so this table has at most two rows per cut.
+    divided = sliced.where(group.isin([json.loads(cut)["group"] for cut in cuts]))
     sums = ["_rows", *sums]
     elsewhere = _other_slices(divided, group_by, sums, minima)
 
@@ -79,25 +80,27 @@ def top_rows(frame: DataFrame, order_by: Sequence[Column | str], count: int, gro
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _cuts(frame: DataFrame, position: Column) -> tuple[Column, int]:
-    """A constant sorted array of positions that divide `frame` about evenly, and a bound on its length."""
-    spark, rows = frame.sparkSession, frame.count()
+def _draw_cuts(placed: DataFrame) -> list[str]:
+    """Positions, as JSON, that divide the rows about evenly. They affect the balance of the work, not its result."""
+    spark, rows = placed.sparkSession, placed.count()
     slices = min(max(4 * limits.parallelism(spark), math.ceil(rows / limits.task_rows(spark))), _MOST_SLICES)
     draws = slices * _DRAWS_PER_SLICE
-    drawn = frame.sample(min(1.0, draws / max(rows, 1)), seed=0).select(position.alias("position")).limit(2 * draws)
-    spaced = f"filter(sort_array(collect_list(position)), (cut, i) -> (i + 1) % {_DRAWS_PER_SLICE} = 0)"
-    as_json = drawn.selectExpr(f"to_json({spaced})").collect()[0][0]
-    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(drawn.schema["position"].dataType))), 2 * slices
-
-
-def _cuts_reached(position: Column, cuts: Column, cut_count: int) -> Column:
-    """How many cuts lie at or before `position`, by binary search."""
-
-    def advance(reached: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, reached + step) <= position, reached + step).otherwise(reached)
-
-    steps = [2**power for power in reversed(range(cut_count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    if rows <= min(draws, limits.task_rows(spark)):
+        return []
+    drawn = placed.select("_position").sample(min(1.0, draws / rows), seed=0).limit(2 * draws)
+    spaced = f"filter(sort_array(collect_list(_position)), (cut, i) -> (i + 1) % {_DRAWS_PER_SLICE} = 0)"
+    return drawn.selectExpr(f"transform({spaced}, cut -> to_json(cut))").first()[0]
+
+
+def _with_slice(placed: DataFrame, cuts: list[str]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before each row, by a binary search that is unrolled for code generation."""
+    in_order = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_position"].dataType)))
+    sliced = placed.withColumn("_slice", F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        further = F.col("_slice") + 2**power
+        is_reached = F.try_element_at(in_order, further) <= F.col("_position")
+        sliced = sliced.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
+    return sliced
 
 
 def _other_slices(divided: DataFrame, group_by: Sequence[str], sums: Sequence[str], minima: Sequence[str]) -> DataFrame:

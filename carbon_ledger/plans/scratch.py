@@ -30,7 +30,8 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """Compute `frame` once, now, and return a scan of the result in the frame's session or in `reader`."""
     spark = reader or frame.sparkSession
     path = scratch_folder(spark, "table")
-    frame.write.parquet(path)
+    # Building dictionaries doubles the time to write a table that is mostly unique text and is read only a few times.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -29,13 +29,13 @@ def scan_exports(spark: SparkSession, path: str) -> DataFrame:
     """The exports at or below `path`, which are named `<workbook>-skus.csv` and `<workbook>-projects.csv`."""
     name = r"(?i)^(.*)-(skus|projects)[^/]*\.csv$"
     is_bill = F.lower(F.regexp_extract("file_path", name, 2)) == "skus"
-    return sheets.scan_files(spark, path, "csv").select(
-        "file_path",
-        F.regexp_replace("file_path", name, "$1.xlsx").alias("workbook_path"),
-        F.when(is_bill, BILL.sheet).otherwise(USAGE.sheet).alias("sheet_name"),
-        "delivered_at",
-        F.col("file_bytes").cast("string").alias("csv_text"),
-    )
+    sheet = F.when(is_bill, BILL.sheet).otherwise(USAGE.sheet)
+    return _scan(spark, path, F.regexp_replace("file_path", name, "$1.xlsx"), sheet)
+
+
+def scan_export_of(spark: SparkSession, path: str, workbook_path: str, layout: Layout) -> DataFrame:
+    """The export at `path`, whatever its name, as a copy of one sheet of the workbook with that `file_path`."""
+    return _scan(spark, path, F.lit(workbook_path), F.lit(layout.sheet))
 
 
 def read_csv_table(spark: SparkSession, path: str, layout: Layout, multi_line: bool = True) -> DataFrame:
@@ -43,8 +43,8 @@ def read_csv_table(spark: SparkSession, path: str, layout: Layout, multi_line: b
 
     Spark can split a large file among tasks only with `multi_line` off, which needs fields without line breaks.
     """
-    raw = normalize_headers(spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False), layout)
-    return _with_fractions(raw)
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    return _with_fractions(normalize_headers(raw, layout))
 
 
 @dataclass(frozen=True)
@@ -99,6 +99,16 @@ def copies(layout: Layout) -> Column:
     return (F.col("sheet_name") == BILL.sheet) == (layout is BILL)
 
 
+def _scan(spark: SparkSession, path: str, workbook_path: Column, sheet_name: Column) -> DataFrame:
+    return sheets.scan_files(spark, path, "csv").select(
+        "file_path",
+        workbook_path.alias("workbook_path"),
+        sheet_name.alias("sheet_name"),
+        "delivered_at",
+        F.col("file_bytes").cast("string").alias("csv_text"),
+    )
+
+
 def _with_fractions(raw: DataFrame) -> DataFrame:
     share = USAGE.measure
     return raw.withColumn(share, parse_percent(F.col(share))) if share in raw.columns else raw

@@ -6,19 +6,23 @@ typing them is left to Spark expressions.
 
 import io
 import posixpath
+import sys
 import zlib
 from collections.abc import Collection, Iterator, Mapping
-from functools import cache, reduce
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from carbon_ledger.sources.sheets import SHEET_TYPE
 
+# The code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # What a damaged, encrypted or foreign file raises while it is unpacked.
 _DAMAGE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
@@ -130,11 +134,11 @@ class _Workbook:
         return parts
 
 
-@cache
 def _column_index(letters: str) -> int:
-    if len(letters) > 3:
-        raise ValueError(f"No sheet has a column {letters}.")
-    return reduce(lambda index, letter: index * 26 + ord(letter) - ord("A") + 1, letters, 0) - 1
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number - 1
 
 
 def _number_text(stored: str) -> str:
