@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbon_ledger.errors import LedgerError, ReconciliationError
 from carbon_ledger.jobs import allocation_run, analysis, charts, ingest, quarantine, restatement, statements, warehouse
@@ -13,6 +14,7 @@ from carbon_ledger.queries.catalog import all_queries
 from carbon_ledger.schema import BILL, LAYOUTS, USAGE
 from carbon_ledger.session import build_session
 from carbon_ledger.sources.exports import scan_export_of, scan_exports
+from carbon_ledger.sources.sheets import OK
 from carbon_ledger.sources.tables import RawTables, write_table
 from carbon_ledger.sources.workbooks import WORKBOOKS_SCHEMA, Workbooks, scan_workbooks
 from carbon_ledger.streaming.base import read_feed
@@ -40,6 +42,7 @@ _ARGUMENTS = {
     "--tables": {"required": True, "help": "folder of raw Parquet tables"},
     "--output": {"required": True, "help": "folder to write to"},
     "--input": {"required": True, "help": "output folder of an earlier analysis"},
+    "--workbook": {"help": "after analyze-workbooks: the file_path of the workbook to chart"},
     "--workbooks": {"required": True, "help": "an XLSX file, a folder of them, or a .parquet table of them"},
     "--exports": {"help": "a folder of CSV exports or a .parquet table of them"},
     "--bill-csv": {"help": "for a single workbook: the export of its bill"},
@@ -97,7 +100,9 @@ def analyze(spark: SparkSession, options: Namespace) -> None:
 def analyze_workbooks(spark: SparkSession, options: Namespace) -> None:
     """Publish the whole analysis of each workbook."""
     report = analysis.run_workbook_analysis(*_delivery(spark, options), options.output, options.folder_per_workbook)
-    _show(report.groupBy("status").count())
+    _show(report)
+    if report.where(F.col("status") == OK).isEmpty():
+        raise LedgerError("No workbook could be analysed.")
 
 
 @_command("--tables", "--output")
@@ -109,10 +114,10 @@ def allocate(spark: SparkSession, options: Namespace) -> None:
         raise ReconciliationError("The query key_reconciliation shows which keys do not add up.")
 
 
-@_command("--input", "--output")
+@_command("--input", "--workbook", "--output")
 def chart_data(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the data behind the six charts from saved outputs."""
-    _show(charts.build_chart_data(spark, options.input, options.output))
+    _show(charts.build_chart_data(spark, options.input, options.output, options.workbook))
 
 
 @_command("--tables", "--output")

@@ -33,9 +33,11 @@ CHART_INPUTS = {
 }
 
 
-def build_chart_data(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def build_chart_data(spark: SparkSession, input_dir: str, output_dir: str, workbook: str | None = None) -> DataFrame:
     """Read `CHART_INPUTS` from `input_dir` and write one CSV table per chart to `output_dir`.
 
+    For the outputs of a run over workbooks, `workbook` is the `file_path` of the one to chart.
+
     Returns:
         The bars of all charts, as written: `report`, `position`, `label`, `value` and, for regions, `band`.
 
@@ -44,12 +46,18 @@ def build_chart_data(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     """
     source, target = OutputFolder(spark, input_dir), OutputFolder(spark, output_dir)
     source.require(CHART_INPUTS)
-    charts = _charts(spark, {name: source.read(name, schema) for name, schema in CHART_INPUTS.items()})
+    charts = _charts(spark, {name: _saved(source, name, workbook) for name in CHART_INPUTS})
     target.write({f"{name}.csv": bars.orderBy("position") for name, bars in charts.items()})
     written = {name: target.read(f"{name}.csv", bars.schema) for name, bars in charts.items()}
     return stack(*(bars.select(F.lit(name).alias("report"), "*") for name, bars in written.items()))
 
 
+def _saved(source: OutputFolder, name: str, workbook: str | None) -> DataFrame:
+    if workbook is None:
+        return source.read(name, CHART_INPUTS[name])
+    return source.read(name, f"file_path string, {CHART_INPUTS[name]}").where(F.col("file_path") == workbook)
+
+
 def _charts(spark: SparkSession, saved: dict[str, DataFrame]) -> dict[str, DataFrame]:
     by_usage, by_product, regions = run_together(
         spark,

@@ -35,7 +35,7 @@ RELATIONS: Mapping[str, Callable[[Allocation], DataFrame]] = {
     STAGED_BILL: lambda staged: staged.bill,
     STAGED_USAGE: lambda staged: staged.usage,
     WEIGHTS: lambda staged: marts.sku_weights(staged.keys),
-    COVERAGE: lambda staged: staged.flagged_bill,
+    COVERAGE: marts.bill_coverage,
     REGION_SHARES: marts.region_input_share,
     ALLOCATIONS: Allocation.facts,
     OVERHEAD: marts.overhead_facts,

@@ -137,9 +137,12 @@ class Allocation:
     @cached_property
     def flagged_bill(self) -> DataFrame:
         """Every bill line with its key's weight, null without usage, and `exact_match_available`."""
-        weights = self.keys.where("bill_lines > 0 AND usage_lines > 0")
-        weights = weights.selectExpr(*self._key, f"coalesce(weight, 0) AS {WEIGHT}")
-        sizes = self.keys.selectExpr(*self._key, "bill_lines AS left_rows")
+        return self.flag_bill(self.keys.fillna(0.0, ["weight"]))
+
+    def flag_bill(self, keys: DataFrame) -> DataFrame:
+        """The `flagged_bill` with the weights as they stand in `keys`."""
+        weights = keys.where("bill_lines > 0 AND usage_lines > 0").selectExpr(*self._key, f"weight AS {WEIGHT}")
+        sizes = keys.selectExpr(*self._key, "bill_lines AS left_rows")
         flagged = balanced_join(self.bill, weights, self._key, "left", left_id=["bill_row"], sizes=sizes)
         own_columns = [f"`{name}`" for name in self.bill.columns]
         return flagged.selectExpr(*own_columns, WEIGHT, f"coalesce({WEIGHT} > 0, false) AS exact_match_available")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, NumericType, StringType
+from pyspark.sql.types import FractionalType, NullType, NumericType, StringType
 
 from carbon_ledger.errors import SchemaError
 from carbon_ledger.functions.numbers import strict_number
@@ -52,9 +52,8 @@ def clean_lines(raw: DataFrame, layout: Layout, keep_nulls: bool = False) -> Dat
     """
     lines = normalize_headers(raw, layout)
     require_columns(lines, layout.columns, layout.name)
-    types = {field.name: field.dataType for field in lines.schema}
-    if not_text := [name for name in layout.dimensions if not isinstance(types[name], StringType)]:
-        lines = lines.withColumns({name: F.regexp_replace(F.col(name).cast("string"), r"\.0+$", "") for name in not_text})
+    if not_text := [name for name in layout.dimensions if not isinstance(lines.schema[name].dataType, StringType)]:
+        lines = lines.withColumns({name: _as_text(lines, name) for name in not_text})
     text = {name: F.expr(strip_sql(name)) if keep_nulls else normalize_text(name) for name in layout.dimensions}
     return lines.withColumns({**text, layout.measure: _measure(lines, layout.measure)})
 
@@ -101,6 +100,13 @@ def _stage_source(raw: DataFrame, layout: Layout) -> DataFrame:
     return with_text_keys(lines.select(layout.row_id, *layout.columns), layout)
 
 
+def _as_text(lines: DataFrame, name: str) -> Column:
+    """A whole number becomes its digits, so that a numeric project id equals the same id typed as text."""
+    if isinstance(lines.schema[name].dataType, FractionalType):
+        return F.expr(f"if({name} = try_cast({name} AS bigint), string(bigint({name})), string({name}))")
+    return F.col(name).cast("string")
+
+
 def _measure(lines: DataFrame, name: str) -> Column:
     data_type = lines.schema[name].dataType
     if isinstance(data_type, StringType):

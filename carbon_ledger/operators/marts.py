@@ -19,6 +19,11 @@ def sku_weights(keys: DataFrame) -> DataFrame:
     return keys.where("usage_lines > 0").select(*KEY, F.col("weight").alias(WEIGHT))
 
 
+def bill_coverage(allocation: Allocation) -> DataFrame:
+    """Every bill line with its match flag and its key's weight, which is null if the key has no share."""
+    return allocation.flag_bill(allocation.keys)
+
+
 def overhead_facts(allocation: Allocation) -> DataFrame:
     """The unmatched bill lines, labelled as overhead."""
     return allocation.overhead().drop(WEIGHT, "exact_match_available")

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,6 +29,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
 
 
+def empty_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, datetime]]:
+    """The path and time of change of each file of no bytes at or below the paths that match `pattern`."""
+    filesystem, location = _locate(spark, pattern)
+    for root in filesystem.globStatus(location):
+        entries = filesystem.listFiles(root.getPath(), True)
+        while entries.hasNext():
+            if (entry := entries.next()).getLen() == 0:
+                yield entry.getPath().toString(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
+
+
 def make_process_folder(spark: SparkSession, folder: str) -> str:
     """Create `folder` for the life of this process and return it. A folder that is already there is left as it is."""
     filesystem, location = _locate(spark, folder)

@@ -42,8 +42,9 @@ class OutputFolder:
         if file_format(name) == "json":
             return self.spark.read.json(f"{self.path}/{name}", schema, mode="FAILFAST")
         flags = [field.name for field in schema if isinstance(field.dataType, BooleanType)]
-        stored = StructType([StructField(field.name, StringType()) if field.name in flags else field for field in schema])
-        table = self.spark.read.options(**_CSV).csv(f"{self.path}/{name}", stored, mode="FAILFAST")
+        stored = [StructField(field.name, StringType()) if field.name in flags else field for field in schema]
+        reader = self.spark.read.options(**_CSV, mode="FAILFAST", enforceSchema=False)
+        table = reader.csv(f"{self.path}/{name}", StructType(stored))
         return table.fillna("").withColumns({flag: truthy(F.col(flag)) for flag in flags})
 
     def require(self, names: Iterable[str]) -> None:

@@ -14,6 +14,8 @@ from carbon_ledger.functions.numbers import is_bad_number
 from carbon_ledger.functions.text import strip
 from carbon_ledger.plans import limits
 from carbon_ledger.schema import Layout
+from carbon_ledger.sources.filesystem import empty_files
+from carbon_ledger.sources.tables import small_table
 
 OK = "ok"
 
@@ -24,7 +26,10 @@ SHEET_TYPE = StructType().add("header", ArrayType(StringType())).add("rows", Arr
 def scan_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
     """The files with `extension` at or below `path`, as `file_path`, `delivered_at` and `file_bytes`."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
-    return reader.load(path).selectExpr("path AS file_path", "modificationTime AS delivered_at", "content AS file_bytes")
+    found = reader.load(path).select("path", "modificationTime", "content")
+    # Spark's scan passes over empty files, but an empty delivery must be reported like any other faulty one.
+    empty = [(*file, b"") for file in empty_files(spark, path) if file[0].endswith(f".{extension}")]
+    return small_table(spark, empty, "file_path string, delivered_at timestamp, file_bytes binary").union(found)
 
 
 def distinct_files(files: DataFrame) -> DataFrame:

@@ -61,3 +61,11 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["generated_tables", "odd_tables"])
+def tables(request: pytest.FixtureRequest) -> str:
+    """The generated tables under the usual limits, and then the odd ones with divided plans."""
+    if request.param == "odd_tables":
+        request.getfixturevalue("divided_plans")
+    return request.getfixturevalue(request.param)

@@ -54,6 +54,20 @@ def allocate(bill: list[tuple], usage: list[tuple]) -> tuple[dict[tuple, float],
     return projects, matched_kg
 
 
+def current_books(books: list[File]) -> dict[tuple, File]:
+    """The last sound workbook of each account and month."""
+    months = {(book.row["billing_account"], book.row["billing_month"]): book for book in books if book.status == "ok"}
+    return {month: book for month, book in months.items() if None not in month}
+
+
+def monthly_project_totals(books: list[File]) -> list[tuple]:
+    return [
+        (*month, *project, book.path, kg)
+        for month, book in current_books(books).items()
+        for project, kg in allocate(book.sheet("SKUs"), book.sheet("Projects"))[0].items()
+    ]
+
+
 def edit_distance(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
     for i, a in enumerate(first, start=1):

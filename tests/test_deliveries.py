@@ -3,8 +3,6 @@
 from datetime import timedelta
 from functools import cache
 
-import pytest
-
 from carbon_ledger.queries import deliveries, streams
 from tests.support import brute_force
 from tests.support.brute_force import File, allocate, total
@@ -14,13 +12,6 @@ workbooks_in = cache(brute_force.read_workbooks)
 exports_in = cache(brute_force.read_exports)
 
 
-@pytest.fixture(params=["generated_tables", "odd_tables"])
-def tables(request) -> str:
-    if request.param == "odd_tables":
-        request.getfixturevalue("divided_plans")
-    return request.getfixturevalue(request.param)
-
-
 def accepted(files: list[File]) -> list[File]:
     return [file for file in files if file.status == "ok"]
 
@@ -34,11 +25,6 @@ def latest_exports(tables: str, book: File) -> dict[str, File]:
     return {file.row["sheet_name"]: file for file in own if file.row["sheet_name"] in brute_force.HEADERS}
 
 
-def current_books(tables: str) -> dict[tuple, File]:
-    months = {(book.row["billing_account"], book.row["billing_month"]): book for book in accepted(workbooks_in(tables))}
-    return {month: book for month, book in months.items() if None not in month}
-
-
 def project_ids(keys) -> set[str]:
     return {project for project, _ in keys}
 
@@ -96,7 +82,7 @@ def test_rounding_impact(spark, tables):
 
 
 def test_monthly_trend(spark, tables):
-    books = current_books(tables)
+    books = brute_force.current_books(workbooks_in(tables))
     billed = {month: total(book.sheet("SKUs")) for month, book in books.items()}
     expected = []
     for (account, month), book in books.items():
@@ -110,11 +96,7 @@ def test_monthly_trend(spark, tables):
 
 
 def test_intake_stream(spark, tables):
-    expected = [
-        (*month, *project, book.path, kg)
-        for month, book in current_books(tables).items()
-        for project, kg in allocate(book.sheet("SKUs"), book.sheet("Projects"))[0].items()
-    ]
+    expected = brute_force.monthly_project_totals(workbooks_in(tables))
     assert_rows(streams.stream_workbook_intake(spark, tables), expected)
 
 
