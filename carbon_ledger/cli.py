@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbon_ledger.errors import LedgerError, ReconciliationError
-from carbon_ledger.jobs import allocation_run, analysis, charts, ingest, quarantine, restatement, statements, warehouse
+from carbon_ledger.functions.labels import REGION_SUFFIX
+from carbon_ledger.jobs import ingest, warehouse
+from carbon_ledger.jobs.allocation_run import run_allocation
+from carbon_ledger.jobs.analysis import run_analysis
+from carbon_ledger.jobs.charts import build_chart_data
+from carbon_ledger.jobs.corrections import write_bill_history
+from carbon_ledger.jobs.quarantine import quarantine_sources
+from carbon_ledger.jobs.restatement import ProjectTotals
+from carbon_ledger.jobs.statements import issue_statements
+from carbon_ledger.jobs.workbook_analysis import run_workbook_analysis
 from carbon_ledger.plans.scope import stack
 from carbon_ledger.queries.catalog import all_queries
 from carbon_ledger.schema import BILL, LAYOUTS, USAGE
 from carbon_ledger.session import build_session
 from carbon_ledger.sources.exports import scan_export_of, scan_exports
+from carbon_ledger.sources.locations import read_files, read_lines
 from carbon_ledger.sources.sheets import OK
 from carbon_ledger.sources.tables import RawTables, write_table
 from carbon_ledger.sources.workbooks import WORKBOOKS_SCHEMA, Workbooks, scan_workbooks
@@ -39,15 +49,18 @@ _STREAMS = {
 }
 
 _ARGUMENTS = {
+    "--bill": {"required": True, "help": "the raw bill: a Parquet path, a .csv path or table:<name>"},
+    "--usage": {"required": True, "help": "the raw usage: a Parquet path, a .csv path or table:<name>"},
     "--tables": {"required": True, "help": "folder of raw Parquet tables"},
     "--output": {"required": True, "help": "folder to write to"},
     "--input": {"required": True, "help": "output folder of an earlier analysis"},
     "--workbook": {"help": "after analyze-workbooks: the file_path of the workbook to chart"},
-    "--workbooks": {"required": True, "help": "an XLSX file, a folder of them, or a .parquet table of them"},
-    "--exports": {"help": "a folder of CSV exports or a .parquet table of them"},
+    "--workbooks": {"required": True, "help": "an XLSX file, a folder of them, a .parquet table or table:<name>"},
+    "--exports": {"help": "a folder of CSV exports, a .parquet table or table:<name>"},
     "--bill-csv": {"help": "for a single workbook: the export of its bill"},
     "--usage-csv": {"help": "for a single workbook: the export of its usage"},
     "--folder-per-workbook": {"action": "store_true", "help": "give each workbook a subfolder in every output"},
+    "--region-suffix": {"default": REGION_SUFFIX, "help": "the hosting domain, which chart labels leave out"},
     "--bill-table": {"required": True, "help": "catalog name of the raw bill"},
     "--usage-table": {"required": True, "help": "catalog name of the raw usage"},
     "--database": {"required": True, "help": "the database of the warehouse"},
@@ -55,24 +68,19 @@ _ARGUMENTS = {
     "--every": {"help": "keep running and look for data at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files of a feed in one batch"},
     "--save-to": {"help": "store the result in this folder instead of showing its first rows"},
-    "exports": {"help": "a folder of CSV exports or a .parquet table of them"},
+    "exports": {"help": "a folder of CSV exports, a .parquet table or table:<name>"},
     "job": {"choices": list(_STREAMS)},
     "query": {"choices": list(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
 }
 
-_COMMANDS: dict[Handler, tuple[str, ...]] = {}
+_DELIVERY = ("--workbooks", "--exports", "--bill-csv", "--usage-csv")
+
+_COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    parser = ArgumentParser(prog="carbon-ledger", description="Allocate a cloud carbon bill to projects.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for handler, names in _COMMANDS.items():
-        command = commands.add_parser(handler.__name__.replace("_", "-"), help=handler.__doc__)
-        command.set_defaults(handler=handler)
-        for name in names:
-            command.add_argument(name, **_ARGUMENTS[name])
-    options = parser.parse_args(arguments)
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s: %(message)s")
     try:
         options.handler(SparkSession.getActiveSession() or build_session(), options)
@@ -82,108 +90,123 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _command(*arguments: str) -> Callable[[Handler], Handler]:
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="carbon-ledger", description="Allocate a cloud carbon bill to projects.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (handler, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
+
+
+def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     def register(handler: Handler) -> Handler:
-        _COMMANDS[handler] = arguments
+        _COMMANDS[name] = handler, arguments
         return handler
 
     return register
 
 
-@_command("--tables", "--output")
-def analyze(spark: SparkSession, options: Namespace) -> None:
-    """Publish the whole analysis of the bill and usage tables."""
-    _show(analysis.run_analysis(*RawTables(spark, options.tables).sources(), options.output, options.tables))
+@_command("analyze", "--bill", "--usage", "--output", "--region-suffix")
+def _analyze(spark: SparkSession, options: Namespace) -> None:
+    """Publish the whole analysis of one bill, with the data behind its charts."""
+    _show(run_analysis(*_sources(spark, options), options.output, source_name=options.bill))
+    build_chart_data(spark, options.output, f"{options.output}/charts", suffix=options.region_suffix)
 
 
-@_command("--workbooks", "--exports", "--bill-csv", "--usage-csv", "--output", "--folder-per-workbook")
-def analyze_workbooks(spark: SparkSession, options: Namespace) -> None:
-    """Publish the whole analysis of each workbook."""
-    report = analysis.run_workbook_analysis(*_delivery(spark, options), options.output, options.folder_per_workbook)
+@_command("analyze-workbooks", *_DELIVERY, "--output", "--folder-per-workbook", "--region-suffix")
+def _analyze_workbooks(spark: SparkSession, options: Namespace) -> None:
+    """Publish the whole analysis of each workbook and, if only one passes, the data behind its charts."""
+    report = run_workbook_analysis(*_delivery(spark, options), options.output, options.folder_per_workbook)
     _show(report)
-    if report.where(F.col("status") == OK).isEmpty():
+    passed = report.where(F.col("status") == OK).take(2)
+    if not passed:
         raise LedgerError("No workbook could be analysed.")
+    if len(passed) == 1:
+        build_chart_data(spark, options.output, f"{options.output}/charts", passed[0].file_path, options.region_suffix)
 
 
-@_command("--tables", "--output")
-def allocate(spark: SparkSession, options: Namespace) -> None:
+@_command("allocate", "--bill", "--usage", "--output")
+def _allocate(spark: SparkSession, options: Namespace) -> None:
     """Store the allocation with its audit trail."""
-    summary = allocation_run.run_allocation(*RawTables(spark, options.tables).sources(), options.output)
+    summary = run_allocation(*_sources(spark, options), options.output)
     _show(summary)
     if not summary.first().reconciled:
         raise ReconciliationError("The query key_reconciliation shows which keys do not add up.")
 
 
-@_command("--input", "--workbook", "--output")
-def chart_data(spark: SparkSession, options: Namespace) -> None:
+@_command("chart-data", "--input", "--workbook", "--output", "--region-suffix")
+def _chart_data(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the data behind the six charts from saved outputs."""
-    _show(charts.build_chart_data(spark, options.input, options.output, options.workbook))
+    _show(build_chart_data(spark, options.input, options.output, options.workbook, options.region_suffix))
 
 
-@_command("--tables", "--output")
-def issue_statements(spark: SparkSession, options: Namespace) -> None:
+@_command("issue-statements", "--bill", "--usage", "--output")
+def _issue_statements(spark: SparkSession, options: Namespace) -> None:
     """Write each project's carbon statement."""
-    statements.issue_statements(*RawTables(spark, options.tables).sources(), options.output)
+    issue_statements(*_sources(spark, options), options.output)
 
 
-@_command("--workbooks", "--output")
-def ingest_workbooks(spark: SparkSession, options: Namespace) -> None:
+@_command("ingest-workbooks", "--workbooks", "--output")
+def _ingest_workbooks(spark: SparkSession, options: Namespace) -> None:
     """Load the bills and usage of workbooks into tables."""
-    workbooks = Workbooks.load(_files(spark, options.workbooks, scan_workbooks))
+    workbooks = Workbooks.load(read_files(spark, options.workbooks, scan_workbooks))
     for layout in LAYOUTS:
         ingest.store_lines(workbooks, layout, options.output)
 
 
-@_command("exports", "--output")
-def ingest_exports(spark: SparkSession, options: Namespace) -> None:
+@_command("ingest-exports", "exports", "--output")
+def _ingest_exports(spark: SparkSession, options: Namespace) -> None:
     """Load CSV exports into tables."""
+    files = read_files(spark, options.exports, scan_exports)
     for layout in LAYOUTS:
-        ingest.ingest_exports(_files(spark, options.exports, scan_exports), layout, options.output)
+        ingest.ingest_exports(files, layout, options.output)
 
 
-@_command("--workbooks", "--exports", "--bill-csv", "--usage-csv", "--output")
-def cross_check(spark: SparkSession, options: Namespace) -> None:
+@_command("cross-check", *_DELIVERY, "--output")
+def _cross_check(spark: SparkSession, options: Namespace) -> None:
     """Compare workbooks with their CSV exports."""
     _show(ingest.cross_check_sources(*_delivery(spark, options), options.output))
 
 
-@_command("--tables", "--output")
-def quarantine_lines(spark: SparkSession, options: Namespace) -> None:
+@_command("quarantine-lines", "--bill", "--usage", "--output")
+def _quarantine_lines(spark: SparkSession, options: Namespace) -> None:
     """Separate the raw lines that fail a data test from those that pass."""
-    findings = quarantine.quarantine_sources(*RawTables(spark, options.tables).sources(), options.output)
-    _show(findings.groupBy("source_table", "reason").count())
+    _show(quarantine_sources(*_sources(spark, options), options.output).groupBy("source_table", "reason").count())
 
 
-@_command("--bill-table", "--usage-table", "--database", "--location")
-def build_warehouse(spark: SparkSession, options: Namespace) -> None:
+@_command("build-warehouse", "--bill-table", "--usage-table", "--database", "--location")
+def _build_warehouse(spark: SparkSession, options: Namespace) -> None:
     """Publish the views and tables of the warehouse."""
     warehouse.build_warehouse(spark, options.bill_table, options.usage_table, options.database, options.location)
 
 
-@_command("--database")
-def check_warehouse(spark: SparkSession, options: Namespace) -> None:
+@_command("check-warehouse", "--database")
+def _check_warehouse(spark: SparkSession, options: Namespace) -> None:
     """Run the data tests of the warehouse."""
     warehouse.require_passing(warehouse.check_warehouse(spark, options.database))
 
 
-@_command("--tables", "--output")
-def restate(spark: SparkSession, options: Namespace) -> None:
+@_command("restate", "--tables", "--output")
+def _restate(spark: SparkSession, options: Namespace) -> None:
     """Apply the corrections to the stored bill, usage and project totals, storing those first if need be."""
-    tables, totals = RawTables(spark, options.tables), restatement.ProjectTotals(spark, options.output)
-    totals.load(*tables.sources())
+    tables = RawTables(spark, options.tables)
+    totals = ProjectTotals(*tables.sources(), options.output)
     totals.apply(tables.bill_revisions(), tables.usage_revisions())
     _show(totals.changes().groupBy("status").count())
 
 
-@_command("--tables", "--output")
-def bill_history(spark: SparkSession, options: Namespace) -> None:
+@_command("bill-history", "--tables", "--output")
+def _bill_history(spark: SparkSession, options: Namespace) -> None:
     """Store every version of each bill line."""
     tables = RawTables(spark, options.tables)
-    restatement.write_bill_history(tables.bill(), tables.bill_revisions(), options.output)
+    write_bill_history(tables.bill(), tables.bill_revisions(), options.output)
 
 
-@_command("job", "--tables", "--output", "--every", "--files-per-batch")
-def stream(spark: SparkSession, options: Namespace) -> None:
+@_command("stream", "job", "--tables", "--output", "--every", "--files-per-batch")
+def _stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job. Each feed is a subfolder of the tables, named after its table."""
     job, fixed_inputs, schemas = _STREAMS[options.job]
     fixed = [read(RawTables(spark, options.tables)) for read in fixed_inputs]
@@ -193,8 +216,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     _show(running.result())
 
 
-@_command("query", "--tables", "--save-to")
-def query(spark: SparkSession, options: Namespace) -> None:
+@_command("query", "query", "--tables", "--save-to")
+def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries."""
     result = all_queries()[options.query](spark, options.tables)
     if options.save_to:
@@ -203,9 +226,13 @@ def query(spark: SparkSession, options: Namespace) -> None:
         _show(result)
 
 
+def _sources(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
+    return read_lines(spark, options.bill, BILL), read_lines(spark, options.usage, USAGE)
+
+
 def _delivery(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame | None]:
-    workbooks = _files(spark, options.workbooks, scan_workbooks)
-    exports = [_files(spark, options.exports, scan_exports)] if options.exports else []
+    workbooks = read_files(spark, options.workbooks, scan_workbooks)
+    exports = [read_files(spark, options.exports, scan_exports)] if options.exports else []
     for path, layout in ((options.bill_csv, BILL), (options.usage_csv, USAGE)):
         if path:
             exports.append(scan_export_of(spark, path, _only_path(workbooks), layout))
@@ -219,9 +246,5 @@ def _only_path(workbooks: DataFrame) -> str:
     return found[0].file_path
 
 
-def _files(spark: SparkSession, path: str, scan: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else scan(spark, path)
-
-
 def _show(result: DataFrame) -> None:
     result.show(50, truncate=60)

@@ -1 +1 @@
-"""Column expressions for text, numbers and report labels. All of them run inside the JVM."""
+"""Column expressions for text, numbers, times and report labels. All of them run inside the JVM."""

@@ -55,12 +55,14 @@ def composite_key(*columns: str) -> Column:
     return F.expr(composite_key_sql(*columns))
 
 
-def text_matches(text: Column, pattern: str, regex: bool = False) -> Column:
+def text_matches(text: Column, pattern: str, regex: bool = False, lowered: Column | None = None) -> Column:
     """Whether `text` contains `pattern`, ignoring case. Null contains nothing.
 
-    In a regular expression the dot matches any character but a line feed.
+    In a regular expression the dot matches any character but a line feed. Many searches of the same text can share
+    its lower-case form, `lowered`.
     """
-    found = text.rlike(f"(?iud){pattern}") if regex else F.lower(text).contains(pattern.lower())
+    lowered = F.lower(text) if lowered is None else lowered
+    found = text.rlike(f"(?iud){pattern}") if regex else lowered.contains(pattern.lower())
     return F.coalesce(found, F.lit(False))
 
 

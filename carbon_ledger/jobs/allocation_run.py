@@ -12,12 +12,13 @@ from carbon_ledger.operators.projects import project_emissions
 from carbon_ledger.operators.reconciliation import reconcile
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.scope import WHOLE
-from carbon_ledger.plans.scratch import materialize
+from carbon_ledger.plans.scratch import materialize, short_lived_scratch
 from carbon_ledger.sources.tables import small_table, write_table
 
 logger = logging.getLogger(__name__)
 
 
+@short_lived_scratch()
 def run_allocation(raw_bill: DataFrame, raw_usage: DataFrame, output_dir: str) -> DataFrame:
     """Audit the sources, allocate the bill and, only if it adds up, store the results as Parquet tables.
 

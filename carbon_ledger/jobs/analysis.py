@@ -6,21 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbon_ledger.functions.numbers import total
-from carbon_ledger.jobs.ingest import SOURCE_NOTES, load_delivery
+from carbon_ledger.jobs.ingest import SOURCE_NOTES
 from carbon_ledger.operators import categories, portfolio, projects
 from carbon_ledger.operators.allocation import Allocation, allocate
 from carbon_ledger.operators.audit import source_audit
-from carbon_ledger.operators.deliveries import allocate_workbooks, source_notes
 from carbon_ledger.operators.levers import reduction_levers
-from carbon_ledger.operators.reconciliation import reconcile, require_reconciled
+from carbon_ledger.operators.reconciliation import require_reconciled
 from carbon_ledger.operators.regions import region_proxy_intensity
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.scope import WHOLE, stack
-from carbon_ledger.plans.scratch import materialize
+from carbon_ledger.plans.scratch import materialize, short_lived_scratch
 from carbon_ledger.schema import CATEGORIES
 from carbon_ledger.sources.outputs import OutputFolder, file_format
-from carbon_ledger.sources.sheets import OK
-from carbon_ledger.sources.tables import write_table
 
 MANIFEST_SCHEMA = "output_name string, file_format string, row_count bigint, total_kg double"
 
@@ -97,6 +94,7 @@ class Analysis:
         return {"region_proxy_intensity.csv": region_proxy_intensity(self._projects, self._scope)}
 
 
+@short_lived_scratch()
 def run_analysis(raw_bill: DataFrame, raw_usage: DataFrame, output_dir: str, source_name: str) -> DataFrame:
     """Clean, audit and allocate one bill and publish its 15 outputs in `output_dir`, in place of earlier ones.
 
@@ -134,43 +132,3 @@ def manifest(folder: OutputFolder, outputs: Outputs) -> DataFrame:
         )
 
     return stack(*(entry(name, folder.read(name, frame.schema)) for name, frame in outputs.items()))
-
-
-def run_workbook_analysis(
-    workbook_files: DataFrame, export_files: DataFrame | None, output_dir: str, folder_per_workbook: bool = False
-) -> DataFrame:
-    """Analyse every workbook alone and publish the 15 outputs of those that pass, in place of earlier ones.
-
-    Every output has the column `file_path`. With `folder_per_workbook` it becomes a subfolder of each output instead,
-    which suits a few workbooks but makes many small files. Exports are only cross-checked and never allocated.
-
-    Returns:
-        The table `workbook_status`, also stored in `output_dir`. A workbook's `status` is that of its validation, or
-        'bad_export', 'unreconciled' or 'ok'; the last comes with its headline figures.
-    """
-    workbooks, exports = load_delivery(workbook_files, export_files)
-    trial = allocate_workbooks(workbooks)
-    notes, balances = run_together(
-        workbook_files.sparkSession,
-        lambda: materialize(source_notes(workbooks, exports).withColumn("file_path", F.col("numeric_source_of_truth"))),
-        lambda: materialize(reconcile(trial.keys, trial.keys, trial.scope).select("file_path", "reconciled")),
-    )
-    passed = notes.join(balances.where("reconciled"), "file_path", "left_semi")
-
-    analysis = Analysis(allocate_workbooks(workbooks.only(passed)))
-    outputs = {**analysis.outputs(), SOURCE_NOTES: passed}
-    folder = OutputFolder(workbook_files.sparkSession, output_dir)
-    folder.write(outputs, partition_by=["file_path"] if folder_per_workbook else [])
-
-    status = (
-        F.when(F.col("status") != OK, F.col("status"))
-        .when(F.col("numeric_source_of_truth").isNull(), "bad_export")
-        .when(F.col("reconciled"), OK)
-        .otherwise("unreconciled")
-    )
-    report = workbooks.validation()
-    for details in (notes, balances, analysis.figures, outputs["calculation_summary.json"]):
-        report = report.join(details, "file_path", "left")
-    headline = ("billed_kg", "allocated_kg", "overhead_kg", "projects", "allocated_projects")
-    top_ten = F.col("top_10_project_concentration").alias("top_10_concentration")
-    return write_table(report.select("file_path", status.alias("status"), *headline, top_ten), output_dir, "workbook_status")

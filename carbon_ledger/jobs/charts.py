@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbon_ledger.functions.labels import REGION_SUFFIX
 from carbon_ledger.operators import reports
 from carbon_ledger.operators.regions import INDEX
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.scope import WHOLE, stack
+from carbon_ledger.plans.scratch import short_lived_scratch
 from carbon_ledger.sources.outputs import OutputFolder
 
 _MIX = "billed_emissions_kgco2 double, share_of_total double"
@@ -33,10 +35,14 @@ CHART_INPUTS = {
 }
 
 
-def build_chart_data(spark: SparkSession, input_dir: str, output_dir: str, workbook: str | None = None) -> DataFrame:
+@short_lived_scratch()
+def build_chart_data(
+    spark: SparkSession, input_dir: str, output_dir: str, workbook: str | None = None, suffix: str = REGION_SUFFIX
+) -> DataFrame:
     """Read `CHART_INPUTS` from `input_dir` and write one CSV table per chart to `output_dir`.
 
-    For the outputs of a run over workbooks, `workbook` is the `file_path` of the one to chart.
+    For the outputs of a run over workbooks, `workbook` is the `file_path` of the one to chart. `suffix` is the
+    hosting domain, which labels leave out of a region's name.
 
     Returns:
         The bars of all charts, as written: `report`, `position`, `label`, `value` and, for regions, `band`.
@@ -46,7 +52,7 @@ def build_chart_data(spark: SparkSession, input_dir: str, output_dir: str, workb
     """
     source, target = OutputFolder(spark, input_dir), OutputFolder(spark, output_dir)
     source.require(CHART_INPUTS)
-    charts = _charts(spark, {name: _saved(source, name, workbook) for name in CHART_INPUTS})
+    charts = _charts(spark, {name: _saved(source, name, workbook) for name in CHART_INPUTS}, suffix)
     target.write({f"{name}.csv": bars.orderBy("position") for name, bars in charts.items()})
     written = {name: target.read(f"{name}.csv", bars.schema) for name, bars in charts.items()}
     return stack(*(bars.select(F.lit(name).alias("report"), "*") for name, bars in written.items()))
@@ -58,19 +64,19 @@ def _saved(source: OutputFolder, name: str, workbook: str | None) -> DataFrame:
     return source.read(name, f"file_path string, {CHART_INPUTS[name]}").where(F.col("file_path") == workbook)
 
 
-def _charts(spark: SparkSession, saved: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _charts(spark: SparkSession, saved: dict[str, DataFrame], suffix: str) -> dict[str, DataFrame]:
     by_usage, by_product, regions = run_together(
         spark,
         lambda: reports.footprint_percent(saved["usage_mix.csv"], "usage_category"),
         lambda: reports.footprint_percent(saved["product_mix.csv"], "product_category"),
-        lambda: reports.region_ranking_report(saved["region_proxy_intensity.csv"]),
+        lambda: reports.region_ranking_report(saved["region_proxy_intensity.csv"], suffix),
     )
     counts = _project_counts(saved["portfolio_summary.csv"], saved["calculation_summary.json"])
     return {
         "usage_footprint": _bars(by_usage, "percent"),
         "product_footprint": _bars(by_product, "percent"),
         "funnel": _bars(reports.project_funnel(counts), "projects"),
-        "top_projects": _bars(reports.top_project_report(saved["project_hotspots.csv"]), "tonnes"),
+        "top_projects": _bars(reports.top_project_report(saved["project_hotspots.csv"], suffix=suffix), "tonnes"),
         "region_ranking": _bars(regions, INDEX, "band"),
         "growth": _bars(reports.growth_report(saved["growth_targets.csv"]), "tonnes"),
     }
@@ -78,7 +84,7 @@ def _charts(spark: SparkSession, saved: dict[str, DataFrame]) -> dict[str, DataF
 
 def _project_counts(summary: DataFrame, calculation: DataFrame) -> DataFrame:
     metrics = {"projects": "projects_total", "active_projects": "projects_with_positive_share"}
-    counts = {name: F.expr(f"bigint(max(value) FILTER (WHERE metric = '{metric}'))") for name, metric in metrics.items()}
+    counts = {name: F.expr(f"bigint(max(if(metric = '{metric}', value, NULL)))") for name, metric in metrics.items()}
     allocated = calculation.selectExpr("projects_with_exact_allocation AS allocated_projects")
     return WHOLE.record(WHOLE.aggregate(summary, **counts), allocated)
 

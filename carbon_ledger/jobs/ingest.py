@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carbon_ledger.operators.deliveries import source_notes
 from carbon_ledger.plans.concurrency import run_together
+from carbon_ledger.plans.scratch import materialize_all, short_lived_scratch
 from carbon_ledger.schema import Layout
 from carbon_ledger.sources.exports import EXPORTS_SCHEMA, Exports, copies
 from carbon_ledger.sources.outputs import OutputFolder
@@ -17,11 +18,13 @@ from carbon_ledger.sources.workbooks import Workbooks
 SOURCE_NOTES = "source_notes.json"
 
 
+@short_lived_scratch()
 def ingest_workbooks(files: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
     """Load the bill or usage sheets of workbooks. See `store_lines` for what is written and returned."""
     return store_lines(Workbooks.load(files), layout, output_dir)
 
 
+@short_lived_scratch()
 def ingest_exports(files: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
     """Load the CSV exports of the bill or of the usage. See `store_lines` for what is written and returned."""
     return store_lines(Exports.load(files.where(copies(layout))), layout, output_dir)
@@ -41,6 +44,7 @@ def store_lines(delivery: Workbooks | Exports, layout: Layout, output_dir: str)
     return lines
 
 
+@short_lived_scratch()
 def cross_check_sources(workbook_files: DataFrame, export_files: DataFrame | None, output_dir: str) -> DataFrame:
     """Compare each workbook with its exports, write one JSON record of `source_notes` for it, and return them."""
     spark = workbook_files.sparkSession
@@ -52,7 +56,7 @@ def cross_check_sources(workbook_files: DataFrame, export_files: DataFrame | Non
 
 def load_delivery(workbook_files: DataFrame, export_files: DataFrame | None) -> tuple[Workbooks, Exports]:
     """Read and check workbooks and their optional exports."""
-    spark = workbook_files.sparkSession
-    export_files = small_table(spark, [], EXPORTS_SCHEMA) if export_files is None else export_files
-    workbooks, exports = run_together(spark, partial(Workbooks.load, workbook_files), partial(Exports.load, export_files))
-    return workbooks, exports
+    if export_files is None:
+        export_files = small_table(workbook_files.sparkSession, [], EXPORTS_SCHEMA)
+    workbooks, exports = materialize_all(Workbooks.check(workbook_files).files, Exports.check(export_files).files)
+    return Workbooks(workbooks), Exports(exports)

@@ -10,7 +10,7 @@ from carbon_ledger.operators.cleaning import clean_lines, numbered
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scope import stack
-from carbon_ledger.plans.scratch import materialize
+from carbon_ledger.plans.scratch import materialize, short_lived_scratch
 from carbon_ledger.schema import BILL, FULL_GRAIN, USAGE, Layout
 from carbon_ledger.sources.tables import write_table
 
@@ -30,6 +30,7 @@ USAGE_REASONS = {
 }
 
 
+@short_lived_scratch()
 def quarantine_sources(raw_bill: DataFrame, raw_usage: DataFrame, output_dir: str) -> DataFrame:
     """Sort every raw line, unchanged, into one of two Parquet tables per input.
 

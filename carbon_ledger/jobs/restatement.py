@@ -1,157 +1,117 @@
-"""Keeping stored lines, key totals and project totals up to date as corrections come in.
+"""Keeping stored key totals and project totals up to date as corrections come in.
 
-Corrections are stored beside the source lines, which are written once and never again. Totals are recomputed only for
-the keys and projects that a batch touches, and always from the lines, never by adding differences. Applying a batch
-twice, or again after a stop, therefore changes nothing.
+Totals are recomputed only for the keys and projects that a batch touches, and always from the lines, never by adding
+differences. Applying a batch twice, or again after a stop, therefore changes nothing, and rounding errors do not pile
+up.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from carbon_ledger.jobs.corrections import RevisedTable, Snapshot
 from carbon_ledger.operators.allocation import Allocation, key_totals
-from carbon_ledger.operators.cleaning import clean_lines, clean_source
-from carbon_ledger.operators.revisions import EFFECT_ORDER, bill_history, revised_lines
+from carbon_ledger.operators.cleaning import clean_lines
+from carbon_ledger.operators.revisions import change_status
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scope import stack
-from carbon_ledger.plans.scratch import materialize
-from carbon_ledger.schema import BILL, KEY, MICRO_KG, USAGE, Layout
-from carbon_ledger.sources.batches import BatchTable, KeyedTable, arrival_batches
-from carbon_ledger.sources.tables import write_table
+from carbon_ledger.plans.scratch import materialize, materialize_all, short_lived_scratch
+from carbon_ledger.schema import BILL, KEY, USAGE, Layout
+from carbon_ledger.sources.batches import KeyedTable
 
+_KEY_TOTALS = (
+    "provider string, sku string, bill_lines bigint, billed_kg double, usage_lines bigint, weight double, "
+    "matched boolean"
+)
 
-class RevisedTable:
-    """A stored bill or usage with the corrections that have been merged into it."""
-
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout):
-        self._layout = layout
-        self._source = BatchTable(spark, f"{folder}/source", layout.schema)
-        self._winners = KeyedTable(spark, f"{folder}/revisions", layout.revision_schema, layout.address, EFFECT_ORDER)
-
-    def load(self, raw: DataFrame) -> DataFrame:
-        """Store the cleaned source lines, unless they are there already, and return them."""
-        return self._source.append(0, clean_source(raw, self._layout))
-
-    def merge(self, revisions: DataFrame) -> None:
-        """Take in a batch of raw revisions. Deletes are kept too, so a late, older revision cannot undo one."""
-        self._winners.upsert(clean_lines(revisions, self._layout))
-
-    def current(self) -> DataFrame:
-        """The lines after all merged revisions, each with its `origin` and `origin_id`."""
-        return revised_lines(self._source.read([0]), materialize(self._winners.current()), self._layout)
-
-
-def merge_revisions(raw: DataFrame, revisions: DataFrame, layout: Layout, folder: str, batches: int = 3) -> DataFrame:
-    """Store a bill or usage in `folder`, merge `revisions` into it in order of arrival, and return its lines."""
-    table = RevisedTable(raw.sparkSession, folder, layout)
-    table.load(raw)
-    for batch in arrival_batches(revisions, "received_at", batches):
-        table.merge(batch)
-    return table.current()
-
-
-def write_bill_history(raw_bill: DataFrame, revisions: DataFrame, output_dir: str) -> DataFrame:
-    """Store every version of each bill line as the table `bill_history`, and return it."""
-    history = bill_history(clean_lines(raw_bill, BILL), clean_lines(revisions, BILL))
-    return write_table(history, output_dir, "bill_history")
+# A project that has lost its last allocation keeps a row, with null kg.
+_PROJECT_TOTALS = "project_id string, allocated_kg double"
 
 
 @dataclass(frozen=True)
 class Revised:
-    """The lines of both inputs after a batch of corrections, and the keys that the batch touched."""
+    """Both inputs after a batch of corrections, and the keys that the batch touched."""
 
-    bill: DataFrame
-    usage: DataFrame
+    bill: Snapshot
+    usage: Snapshot
     touched_keys: DataFrame
 
 
 class RevisedSources:
-    """Both inputs under correction, with the current totals of every key in `keys`."""
-
-    _KEYS_SCHEMA = (
-        "provider string, sku string, bill_lines bigint, billed_kg double, usage_lines bigint, weight double, "
-        "matched boolean"
-    )
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._bill = RevisedTable(spark, f"{folder}/bill", BILL)
-        self._usage = RevisedTable(spark, f"{folder}/usage", USAGE)
-        self.keys = KeyedTable(spark, f"{folder}/key_totals", self._KEYS_SCHEMA, KEY)
-
-    def load(self, raw_bill: DataFrame, raw_usage: DataFrame) -> Allocation:
-        """Store the sources and their key totals, unless they are there already, and return their allocation."""
-        bill, usage = run_together(self._spark, partial(self._bill.load, raw_bill), partial(self._usage.load, raw_usage))
+    """Both inputs under correction, kept in `folder` together with the current totals of every key, `keys`."""
+
+    def __init__(self, raw_bill: DataFrame, raw_usage: DataFrame, folder: str):
+        self._spark = raw_bill.sparkSession
+        self._bill, self._usage = run_together(
+            self._spark,
+            partial(RevisedTable, raw_bill, BILL, f"{folder}/bill"),
+            partial(RevisedTable, raw_usage, USAGE, f"{folder}/usage"),
+        )
+        self.keys = KeyedTable(self._spark, f"{folder}/key_totals", _KEY_TOTALS, KEY)
         if not self.keys.exists():
-            self.keys.upsert(key_totals(bill, usage))
-        return Allocation(bill, usage, stored_keys=self.keys.initial())
+            self.keys.upsert(key_totals(self._bill.source.all(), self._usage.source.all()))
+
+    def original(self) -> Allocation:
+        """The allocation before any correction."""
+        return Allocation(self._bill.source.all(), self._usage.source.all(), stored_keys=self.keys.initial())
 
     def apply(self, bill_revisions: DataFrame, usage_revisions: DataFrame) -> Revised:
         """Merge a batch of each feed and total the keys that they touch again."""
 
-        def merged(table: RevisedTable, revisions: DataFrame, layout: Layout) -> DataFrame:
+        def merged(table: RevisedTable, revisions: DataFrame) -> Snapshot:
             table.merge(revisions)
-            return table.current().withColumnRenamed("origin_id", layout.row_id)
+            return table.snapshot()
 
         addressed = stack(clean_lines(bill_revisions, BILL), clean_lines(usage_revisions, USAGE))
         bill, usage, touched = run_together(
             self._spark,
-            partial(merged, self._bill, bill_revisions, BILL),
-            partial(merged, self._usage, usage_revisions, USAGE),
+            partial(merged, self._bill, bill_revisions),
+            partial(merged, self._usage, usage_revisions),
             partial(materialize, addressed.select(*KEY).distinct()),
         )
-        totals = key_totals(_lines_of(bill, touched, BILL), _lines_of(usage, touched, USAGE))
+        totals = key_totals(*(_lines_of(side.lines_near(touched), touched, side.layout) for side in (bill, usage)))
         without_lines = {"bill_lines": 0, "usage_lines": 0, "matched": False}
         self.keys.upsert(touched.join(totals, list(KEY), "left").fillna(without_lines))
         return Revised(bill, usage, touched)
 
 
 class ProjectTotals:
-    """The allocated kg of every project, stored in `folder` and restated after corrections."""
+    """The allocated kg of every project, kept in `folder` and restated after corrections.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._sources = RevisedSources(spark, folder)
-        # A project that has lost its last allocation has a row with null kg.
-        self._totals = KeyedTable(spark, f"{folder}/project_totals", "project_id string, allocated_kg double", ["project_id"])
+    The totals start from the raw bill and usage, unless an earlier run on `folder` has started them.
+    """
 
-    def load(self, raw_bill: DataFrame, raw_usage: DataFrame) -> None:
-        """Store the sources and the totals that follow from them, unless they are there already."""
-        allocation = self._sources.load(raw_bill, raw_usage)
+    def __init__(self, raw_bill: DataFrame, raw_usage: DataFrame, folder: str):
+        self._sources = RevisedSources(raw_bill, raw_usage, folder)
+        self._totals = KeyedTable(raw_bill.sparkSession, f"{folder}/project_totals", _PROJECT_TOTALS, ["project_id"])
         if not self._totals.exists():
-            self._totals.upsert(allocation.allocated_by("project_id"))
+            self._totals.upsert(self._sources.original().allocated_by("project_id"))
 
+    @short_lived_scratch()
     def apply(self, bill_revisions: DataFrame, usage_revisions: DataFrame) -> None:
         """Update, add and remove totals. One revised share changes a weight, and so every project on that key."""
         revised = self._sources.apply(bill_revisions, usage_revisions)
-        involved = stack(_lines_of(revised.usage, revised.touched_keys, USAGE), clean_lines(usage_revisions, USAGE))
-        affected, keys = run_together(
-            involved.sparkSession,
-            partial(materialize, involved.select("project_id").distinct()),
-            partial(materialize, self._sources.keys.current()),
-        )
-        allocation = Allocation(revised.bill, _lines_of(revised.usage, affected, USAGE), stored_keys=keys)
-        self._totals.upsert(affected.join(allocation.allocated_by("project_id"), "project_id", "left"))
+        on_touched_keys = _lines_of(revised.usage.lines_near(revised.touched_keys), revised.touched_keys, USAGE)
+        involved = stack(on_touched_keys, clean_lines(usage_revisions, USAGE))
+        affected, keys = materialize_all(involved.select("project_id").distinct(), self._sources.keys.current())
+        usage = _lines_of(revised.usage.lines(), affected, USAGE)
+        restated = Allocation(revised.bill.lines(), usage, stored_keys=keys).allocated_by("project_id")
+        self._totals.upsert(affected.join(restated, "project_id", "left"))
 
     def current(self) -> DataFrame:
         """The `allocated_kg` of every project that has an allocation now."""
         return self._totals.current().where("allocated_kg IS NOT NULL")
 
     def changes(self) -> DataFrame:
-        """Each project's kg as loaded and now, with the `status` 'new', 'dropped', 'changed' or 'same'."""
+        """Each project's kg at the start and now, with its `change_status`."""
         before = self._totals.initial().withColumnRenamed("allocated_kg", "before_kg")
         after = self.current().withColumnRenamed("allocated_kg", "after_kg")
-        status = (
-            F.when(F.col("before_kg").isNull(), "new")
-            .when(F.col("after_kg").isNull(), "dropped")
-            .when(F.abs(F.col("after_kg") - F.col("before_kg")) > MICRO_KG, "changed")
-            .otherwise("same")
-        )
-        return before.join(after, "project_id", "full").withColumn("status", status)
+        return before.join(after, "project_id", "full").withColumn("status", change_status())
 
 
-def _lines_of(lines: DataFrame, wanted: DataFrame, layout: Layout) -> DataFrame:
-    """The lines that agree with a row of `wanted` in all its columns."""
+def _lines_of(revised_lines: DataFrame, wanted: DataFrame, layout: Layout) -> DataFrame:
+    """The lines that agree with a row of `wanted` in all its columns, in the shape of cleaned source lines."""
+    lines = revised_lines.withColumnRenamed("origin_id", layout.row_id)
     return balanced_join(lines, wanted, wanted.columns, "left_semi", left_id=[layout.row_id])

@@ -1,17 +1,20 @@
 """Issuing each project its carbon statement."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carbon_ledger.operators.allocation import allocate
 from carbon_ledger.operators.projects import project_statements, statement_records
-from carbon_ledger.plans.scratch import materialize
+from carbon_ledger.plans.scratch import short_lived_scratch
 from carbon_ledger.sources.outputs import OutputFolder
 
 STATEMENTS = "project_statements.json"
 
 
+@short_lived_scratch()
 def issue_statements(raw_bill: DataFrame, raw_usage: DataFrame, output_dir: str) -> DataFrame:
-    """Write one JSON record per project, with its total and its lines in order, and return the lines."""
-    lines = materialize(project_statements(allocate(raw_bill, raw_usage)))
-    OutputFolder(lines.sparkSession, output_dir).write({STATEMENTS: statement_records(lines)})
-    return lines
+    """Write one JSON record per project, with its total and its lines in order, and return the lines as written."""
+    records = statement_records(project_statements(allocate(raw_bill, raw_usage)))
+    folder = OutputFolder(records.sparkSession, output_dir)
+    folder.write({STATEMENTS: records})
+    return folder.read(STATEMENTS, records.schema).select("project_id", F.inline("lines"))

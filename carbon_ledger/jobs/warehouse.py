@@ -1,4 +1,4 @@
-"""The layered warehouse: staging and intermediate views over the raw tables, stored facts and marts, and their tests."""
+"""The warehouse: staging and intermediate views over the raw tables, stored facts and marts, and their tests."""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -10,9 +10,10 @@ from carbon_ledger.functions.text import composite_key_sql, strip_sql
 from carbon_ledger.operators import marts
 from carbon_ledger.operators.allocation import WEIGHT, Allocation
 from carbon_ledger.operators.checks import accepted_values, non_negative, not_null, run_checks, unique
-from carbon_ledger.operators.cleaning import normalize_headers, require_columns, require_sources
+from carbon_ledger.operators.cleaning import normalize_headers, require_sources
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.scope import stack
+from carbon_ledger.plans.scratch import short_lived_scratch
 from carbon_ledger.schema import BILL, SHARED_OVERHEAD, USAGE, Layout
 from carbon_ledger.sources.tables import create_database
 
@@ -83,7 +84,9 @@ _INTERMEDIATE_SQL = {
         SELECT region_name,
                sum(share) AS total_input_share,
                coalesce(sum(share) FILTER (WHERE matched AND region_name IS NOT NULL), 0) AS matched_input_share
-        FROM (SELECT provider, sku, region_name, sum(input_share) AS share FROM {{database}}.{STAGED_USAGE} GROUP BY ALL)
+        FROM (
+            SELECT provider, sku, region_name, sum(input_share) AS share FROM {{database}}.{STAGED_USAGE} GROUP BY ALL
+        )
         LEFT JOIN (SELECT DISTINCT provider, sku, exact_match_available AS matched FROM {{database}}.{COVERAGE})
         USING (provider, sku)
         GROUP BY region_name
@@ -91,6 +94,7 @@ _INTERMEDIATE_SQL = {
 }
 
 
+@short_lived_scratch()
 def build_warehouse(
     spark: SparkSession, bill_table: str, usage_table: str, database: str, location: str | None = None
 ) -> None:
@@ -156,11 +160,12 @@ def require_passing(outcomes: DataFrame) -> None:
 
 
 def _staging_sql(spark: SparkSession, table: str, layout: Layout) -> str:
+    """The staging of a raw table as a view. Lines that have no position of their own are numbered as they are read."""
     raw = spark.table(table)
     stored_as = dict(zip(normalize_headers(raw, layout).columns, raw.columns, strict=True))
-    require_columns(raw.toDF(*stored_as), [layout.row_id], layout.name)
+    position = f"`{stored_as[layout.row_id]}`" if layout.row_id in stored_as else "monotonically_increasing_id() + 1"
     columns = [
-        f"`{stored_as[layout.row_id]}` AS {layout.row_id}",
+        f"{position} AS {layout.row_id}",
         *(f"{strip_sql(stored_as[column])} AS {column}" for column in layout.dimensions),
         f"nanvl(double(`{stored_as[layout.measure]}`), NULL) AS {layout.measure}",
     ]

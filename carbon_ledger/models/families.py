@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carbon_ledger.functions.numbers import safe_ratio, total
 from carbon_ledger.models.features import sku_word_pairs, sku_words
-from carbon_ledger.operators.levers import Lever, levers_hit
+from carbon_ledger.operators.levers import Lever, with_levers
 from carbon_ledger.plans.scratch import materialize
 
 UNCLASSIFIED = "(unclassified)"
@@ -36,10 +36,10 @@ def discover_sku_families(bill: DataFrame, levers: Sequence[Lever]) -> DataFrame
     """
     terms = F.array_union(sku_words(), sku_word_pairs())
     skus = bill.groupBy("sku").agg(F.count("*").alias("lines"), total("emissions_kg").alias("kg"))
-    skus = materialize(skus.withColumns({"terms": terms, "is_covered": F.size(levers_hit(levers)) > 0}))
+    skus = materialize(with_levers(skus, levers).withColumn("terms", terms))
     families = _family_names(skus)
     texts, names = (F.lit(list(values)).cast("array<string>") for values in (families.keys(), families.values()))
-    uncovered_kg = total("kg", where=~F.col("is_covered"))
+    uncovered_kg = total("kg", where=F.size("levers") == 0)
     sized = skus.groupBy(F.get(F.array_intersect(texts, "terms"), 0).alias("match_text")).agg(
         F.count("*").alias("skus"),
         F.sum("lines").alias("bill_lines"),

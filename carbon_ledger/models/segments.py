@@ -6,11 +6,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbon_ledger.functions.numbers import total
 from carbon_ledger.models.features import category_names
 from carbon_ledger.operators.allocation import Allocation
 from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import MICRO_KG
-from carbon_ledger.sources.tables import small_table
 
 # k-means can settle badly, so it starts afresh, a few times at most, while more than this much variance is unexplained.
 _ACCEPTABLE_RESIDUAL = 0.2
@@ -27,7 +27,7 @@ def project_segments(allocation: Allocation, segments: int = 8) -> DataFrame:
     """
     mixes = _mixes(allocation)
     if mixes.isEmpty():
-        return small_table(mixes.sparkSession, [], "project_id string, positive_kg double, segment int, distance double")
+        return mixes.selectExpr("project_id", "positive_kg", "0 AS segment", "0D AS distance")
     points = mixes.withColumn("features", array_to_vector(F.col("mix")))
     assigned = _best_clustering(points, segments).transform(points)
     centres = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
@@ -38,13 +38,15 @@ def project_segments(allocation: Allocation, segments: int = 8) -> DataFrame:
 
 
 def _mixes(allocation: Allocation) -> DataFrame:
-    amounts = allocation.allocated_by("project_id", "usage_category").where("allocated_kg > 0")
-    names = category_names(allocation.bill, "usage_category")
-    per_category = (F.sum(F.when(F.col("usage_category") == name, F.col("allocated_kg")).otherwise(0.0)) for name in names)
-    projects = amounts.groupBy("project_id").agg(
-        F.sum("allocated_kg").alias("positive_kg"), F.array(*per_category).cast("array<double>").alias("kg")
+    """The `positive_kg` of each project to cluster, and its `mix`: one fraction per category, in order of name."""
+    per_category = (
+        F.greatest(total("allocated_kg", where=F.col("usage_category") == name), F.lit(0.0))
+        for name in category_names(allocation.bill, "usage_category")
     )
-    sizeable = projects.where(F.col("positive_kg") > MICRO_KG)
+    lines = allocation.allocated_lines("usage_category")
+    projects = lines.groupBy("project_id").agg(F.array(*per_category).cast("array<double>").alias("kg"))
+    sized = projects.withColumn("positive_kg", F.aggregate("kg", F.lit(0.0), lambda so_far, kg: so_far + kg))
+    sizeable = sized.where(F.col("positive_kg") > MICRO_KG)
     return materialize(sizeable.selectExpr("project_id", "positive_kg", "transform(kg, x -> x / positive_kg) AS mix"))
 
 

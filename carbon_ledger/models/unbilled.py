@@ -28,8 +28,8 @@ def estimate_unbilled_emissions(keys: DataFrame) -> DataFrame:
         share, each with its `key_role`, `total_share` and `predicted_kg`, which is null without training keys.
     """
     role = key_role(F.col("billed_kg") > MICRO_KG, is_unbilled=F.col("bill_lines") == 0)
-    used = keys.where("weight > 0").select(*KEY, role.alias("key_role"), F.col("weight").alias("total_share"), "billed_kg")
-    used = materialize(used.where("key_role IS NOT NULL"))
+    used = keys.withColumn("key_role", role).where("weight > 0 AND key_role IS NOT NULL")
+    used = materialize(used.selectExpr(*KEY, "key_role", "weight AS total_share", "billed_kg"))
     fit = (f"regr_{term}(ln(billed_kg), ln(total_share))" for term in ("count", "slope", "avgx", "avgy"))
     examples, slope, mean_log_share, mean_log_kg = used.where("key_role = 'train'").selectExpr(*fit).first()
     if not examples:

@@ -18,7 +18,7 @@ from carbon_ledger.functions.numbers import total
 from carbon_ledger.operators.cleaning import clean_bill, clean_usage, require_sources, stage_bill, stage_usage
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scope import WHOLE, Scope, stack
-from carbon_ledger.plans.scratch import materialize
+from carbon_ledger.plans.scratch import materialize, materialize_all
 from carbon_ledger.schema import CATEGORIES, EXACT_MATCH, FULL_GRAIN, KEY, PROJECT_REGION, SHARED_OVERHEAD, USAGE
 
 WEIGHT = "total_project_share_for_sku"
@@ -103,9 +103,10 @@ def roll_up(measured: DataFrame, *by: str) -> DataFrame:
     return measured.groupBy(*by).agg(*map(F.expr, ["min(first_usage_row) AS first_usage_row", *sums]))
 
 
-def allocated_amount() -> Column:
-    """What a bill line gives to a usage line of its key."""
-    return F.expr(f"emissions_kg * input_share / {WEIGHT}")
+def as_facts(pairs: DataFrame, scope: Scope = WHOLE) -> DataFrame:
+    """Turn pairs of a matched bill line and a usage line with a positive share into `FACT_COLUMNS`."""
+    added = {"allocated_emissions_kgco2": _allocated_amount(), "allocation_method": F.lit(EXACT_MATCH)}
+    return pairs.withColumns(added).select(*scope.by(*FACT_COLUMNS))
 
 
 @dataclass(frozen=True)
@@ -167,8 +168,7 @@ class Allocation:
     def facts(self) -> DataFrame:
         """One row per allocation: a matched bill line with a usage line of its key that has a positive share."""
         pairs = self._pairs(self.flagged_bill.where("exact_match_available")).where("input_share > 0")
-        amounts = {"allocated_emissions_kgco2": allocated_amount(), "allocation_method": F.lit(EXACT_MATCH)}
-        return pairs.withColumns(amounts).select(*self.scope.by(*FACT_COLUMNS))
+        return as_facts(pairs, self.scope)
 
     def ledger(self) -> DataFrame:
         """The audit trail: every bill line beside every usage line of its key, or alone if there is none.
@@ -183,7 +183,7 @@ class Allocation:
             *PROJECT_REGION,
             "input_share",
             allocates.alias("matched_project_row"),
-            F.when(allocates, allocated_amount()).otherwise(0.0).alias("allocated_emissions_kgco2"),
+            F.when(allocates, _allocated_amount()).otherwise(0.0).alias("allocated_emissions_kgco2"),
             F.when(allocates, EXACT_MATCH).otherwise(SHARED_OVERHEAD).alias("allocation_method"),
         )
 
@@ -198,19 +198,33 @@ class Allocation:
 
     def measured_lines(self) -> DataFrame:
         """All usage lines, matched or not, with the measures that `roll_up` totals."""
-        return _measured(self.join_usage(self._rates(), "left"))
+        return _measured(self.join_usage(self.rates(), "left"))
 
-    def allocated_lines(self, *categories: str, **key_attributes: Column) -> DataFrame:
-        """The usage lines that receive something, with their measures.
+    def allocated_lines(self, *categories: str) -> DataFrame:
+        """The usage lines that receive something, with their measures, each split by the bill's `categories`."""
+        return self.lines_at(self.rates(*categories))
 
-        Args:
-            categories: Bill categories to split each line by.
-            key_attributes: Extra columns that follow from the key. They are computed once per key, not per line.
-        """
-        rates = self._rates(*categories)
-        rates = materialize(rates.withColumns(key_attributes)) if categories or key_attributes else rates
+    def rates(self, *categories: str) -> DataFrame:
+        """The bill on matched keys, stored as one row per key and `categories`, with the key's weight."""
+        matched = self.keys.where("matched")
+        if not categories:
+            return matched.select(*self._key, "bill_lines", "billed_kg", "weight")
+        amounts = self.bill.groupBy(*self._key, *categories).agg(
+            F.count("*").alias("bill_lines"), F.sum("emissions_kg").alias("billed_kg")
+        )
+        return materialize(amounts.join(matched.select(*self._key, "weight"), self._key))
+
+    def lines_at(self, rates: DataFrame) -> DataFrame:
+        """The `allocated_lines` under stored `rates`. Further columns of the rates are copied to the lines."""
         return _measured(self.join_usage(rates).where("input_share > 0"))
 
+    def only(self, members: DataFrame) -> "Allocation":
+        """The allocation of the units in the stored table `members`. Their lines and key totals are selected now."""
+        members = members.select(*self.scope.columns)
+        parts = (frame.join(members, members.columns, "left_semi") for frame in (self.bill, self.usage, self.keys))
+        bill, usage, keys = materialize_all(*parts)
+        return Allocation(bill, usage, Scope(members), keys)
+
     def join_usage(self, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join the usage lines to a table with one or a few rows per key, dividing the hot keys."""
         sizes = self.keys.selectExpr(*self._key, "usage_lines AS left_rows")
@@ -225,16 +239,6 @@ class Allocation:
     def _usage_columns(self) -> list[str]:
         return self.scope.by(USAGE.row_id, *USAGE.columns)
 
-    def _rates(self, *categories: str) -> DataFrame:
-        """The bill on matched keys, reduced to one row per key and `categories`, with the key's weight."""
-        matched = self.keys.where("matched")
-        if not categories:
-            return matched.select(*self._key, "bill_lines", "billed_kg", "weight")
-        amounts = self.bill.groupBy(*self._key, *categories).agg(
-            F.count("*").alias("bill_lines"), F.sum("emissions_kg").alias("billed_kg")
-        )
-        return amounts.join(matched.select(*self._key, "weight"), self._key)
-
     def _pairs(self, flagged_lines: DataFrame) -> DataFrame:
         """The given lines of the flagged bill, each beside every usage line of its key."""
         columns = self.scope.by("bill_row", *FULL_GRAIN, "emissions_kg", WEIGHT, "exact_match_available")
@@ -260,6 +264,10 @@ def allocate_staged(raw_bill: DataFrame, raw_usage: DataFrame) -> Allocation:
     return Allocation(stage_bill(raw_bill), stage_usage(raw_usage))
 
 
+def _allocated_amount() -> Column:
+    return F.expr(f"emissions_kg * input_share / {WEIGHT}")
+
+
 def _measured(rated_lines: DataFrame) -> DataFrame:
     return usage_measures(rated_lines).selectExpr("*", *_aliased(_ALLOCATION_MEASURES))
 

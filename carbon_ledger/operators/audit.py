@@ -92,7 +92,8 @@ def key_overlap_profile(keys: DataFrame, scope: Scope = WHOLE) -> DataFrame:
 def whitespace_profile(bill: DataFrame, scope: Scope = WHOLE) -> DataFrame:
     """How many bill lines repeat another's full grain, exactly or but for white space."""
     grains = _collapsed(bill).groupBy(*scope.by(*FULL_GRAIN)).count()
-    return scope.aggregate(grains, whitespace_only_near_duplicate_full_grain_groups=F.expr("coalesce(sum(count - 1), 0)"))
+    repeats = F.expr("coalesce(sum(count - 1), 0)")
+    return scope.aggregate(grains, whitespace_only_near_duplicate_full_grain_groups=repeats)
 
 
 def project_regions(usage: DataFrame, scope: Scope = WHOLE) -> DataFrame:

@@ -33,9 +33,9 @@ def frequent_sku_bundles(usage: DataFrame, min_projects: int = 20) -> DataFrame:
     """
     active = usage.where("input_share > 0 AND project_id != ''")
     uses = materialize(active.select("project_id", composite_key(*KEY).alias("item")).distinct())
-    supports = uses.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_projects)
-    items = materialize(rank_rows(supports, ["support", "item"]).selectExpr("item", "support", "rank AS id"))
-    entries = materialize(balanced_join(uses, items.select("item", "id"), ["item"], left_id=["project_id"]).drop("item"))
+    items = _frequent_items(uses, min_projects)
+    entries = balanced_join(uses, items.select("item", "id"), ["item"], left_id=["project_id"])
+    entries = materialize(entries.select("project_id", "id"))
 
     giants = _giant_projects(entries, at_most=min(min_projects // 2, _BITS_IN_MASK))
     items = _with_giant_masks(items, entries, giants)
@@ -58,6 +58,12 @@ def frequent_sku_bundles(usage: DataFrame, min_projects: int = 20) -> DataFrame:
     )
 
 
+def _frequent_items(uses: DataFrame, min_projects: int) -> DataFrame:
+    """The items with enough `support`, with an `id` that ascends from the rarest to the commonest."""
+    supports = uses.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_projects)
+    return materialize(rank_rows(supports, ["support", "item"]).selectExpr("item", "support", "rank AS id"))
+
+
 def _giant_projects(entries: DataFrame, at_most: int) -> list[str]:
     """The largest of the projects whose pairs of items alone would overfill a task."""
     sizes = entries.groupBy("project_id").count()
@@ -66,6 +72,7 @@ def _giant_projects(entries: DataFrame, at_most: int) -> list[str]:
 
 
 def _with_giant_masks(items: DataFrame, entries: DataFrame, giants: list[str]) -> DataFrame:
+    """Add to each item a `mask` with one bit for each of the `giants` that uses it."""
     if not giants:
         return items.withColumn("mask", F.lit(0))
     bit = F.create_map(*(F.lit(part) for i, project in enumerate(giants) for part in (project, 1 << i)))

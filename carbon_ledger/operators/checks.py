@@ -52,9 +52,14 @@ def accepted_values(relation: str, column: str, values: Sequence[str]) -> Check:
     return Check(relation, column, "accepted_values", lambda value: ~value.isin(*values), True)
 
 
+def expression_is_true(relation: str, column: str, name: str, predicate: str) -> Check:
+    """A check called `name` that fails on rows where the SQL `predicate`, which may use any column, is false."""
+    return Check(relation, column, name, lambda _: ~F.expr(predicate))
+
+
 def non_negative(relation: str, column: str) -> Check:
     """A check that fails on rows below 0."""
-    return Check(relation, column, "non_negative", lambda value: value < 0)
+    return expression_is_true(relation, column, "non_negative", f"`{column}` >= 0")
 
 
 def run_checks(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

@@ -1,27 +1,40 @@
-"""Allocated emissions for every combination of provider, region and the two categories."""
+"""Allocated emissions for every combination of provider, region and the two categories.
 
-from pyspark.sql import DataFrame
+A *cell* is a combination of all four dimensions, and it belongs to 16 *groups*, one for each subset of them. Sums
+follow from the cells. Distinct projects do not, and counting them under `cube` would shuffle 16 copies of every line.
+So the groups are numbered, and each project is reduced to the set of group numbers that its cells belong to.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbon_ledger.operators.allocation import Allocation
-from carbon_ledger.plans import limits
+from carbon_ledger.plans.joins import balanced_join
+from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import CATEGORIES
 
-DIMENSIONS = ("provider", "region_name", *CATEGORIES)
+# What each dimension adds to `rollup_level` when it is left out.
+DIMENSIONS = {"provider": 8, "region_name": 4, "product_category": 2, "usage_category": 1}
 
 
 def emissions_cube(allocation: Allocation) -> DataFrame:
-    """The kg, allocations and exact number of projects for each of the 16 subsets of `DIMENSIONS`.
+    """The kg, allocations and exact number of projects for each of the 16 subsets of `DIMENSIONS`."""
+    lines = allocation.allocated_lines(*CATEGORIES)
+    sums = [F.sum(name).alias(name) for name in ("allocated_kg", "allocations")]
+    cells = materialize(lines.groupBy(*DIMENSIONS).agg(*sums).fillna(0.0))
+    memberships = cells.withColumn("group", F.explode(F.array(*map(_group, range(2 ** len(DIMENSIONS))))))
+    groups = materialize(memberships.groupBy("group").agg(*sums).withColumn("number", F.monotonically_increasing_id()))
+    numbers = memberships.join(groups, "group").groupBy(*DIMENSIONS).agg(F.collect_list("number").alias("numbers"))
 
-    `rollup_level` has a bit for each dimension that is left out, from 8 for the provider to 1 for the usage category.
+    # However many lines a project has, its set has at most one entry per cell.
+    tagged = balanced_join(lines, materialize(numbers), list(DIMENSIONS), left_id=["usage_row"])
+    projects = tagged.groupBy("project_id").agg(F.collect_set("numbers").alias("numbers"))
+    counts = projects.selectExpr("explode(array_distinct(flatten(numbers))) AS number").groupBy("number").count()
+    return groups.join(counts, "number").selectExpr("group.*", "allocated_kg", "allocations", "count AS projects")
 
-    A distinct count under `cube` would shuffle 16 copies of every project's rows. Here each project's cells, no more
-    than there are combinations of dimensions, first meet in one task, where the copies are made and merged again.
-    """
-    cells = allocation.allocated_by("project_id", *DIMENSIONS)
-    by_project = cells.repartition(limits.parallelism(cells.sparkSession), "project_id")
-    levels = by_project.selectExpr("*", f"explode(sequence(0, {2 ** len(DIMENSIONS) - 1})) AS rollup_level")
-    kept = {name: F.expr(f"if(getbit(rollup_level, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(DIMENSIONS[::-1])}
-    sums = [F.sum(name).alias(name) for name in ("allocated_kg", "allocations")]
-    per_project = levels.withColumns(kept).groupBy("project_id", "rollup_level", *DIMENSIONS).agg(*sums)
-    return per_project.groupBy("rollup_level", *DIMENSIONS).agg(*sums, F.count("*").alias("projects"))
+
+def _group(level: int) -> Column:
+    """The group that a cell belongs to at one `rollup_level`."""
+    left_out = F.lit(None).cast("string")
+    values = (left_out.alias(name) if level & bit else name for name, bit in DIMENSIONS.items())
+    return F.struct(F.lit(level).alias("rollup_level"), *values)

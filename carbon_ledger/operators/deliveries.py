@@ -1,25 +1,19 @@
-"""Analyses across delivered workbooks and their CSV exports. Each workbook is always allocated alone."""
+"""Delivered workbooks beside their CSV exports. Each workbook is always allocated alone."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbon_ledger.functions.numbers import or_zero, safe_ratio, total
+from carbon_ledger.functions.numbers import or_zero
 from carbon_ledger.operators.allocation import Allocation
 from carbon_ledger.operators.cleaning import with_text_keys
-from carbon_ledger.plans.concurrency import run_together
-from carbon_ledger.plans.ranking import top_rows
+from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scope import Scope, stack
 from carbon_ledger.plans.scratch import materialize
-from carbon_ledger.schema import BILL, LAYOUTS, USAGE
+from carbon_ledger.schema import BILL, KEY, LAYOUTS, USAGE
 from carbon_ledger.sources.exports import Exports
 from carbon_ledger.sources.sheets import OK
 from carbon_ledger.sources.workbooks import Workbooks
 
-ACCOUNT_MONTH = ("billing_account", "billing_month")
-
-# Of two workbooks for one account and month, the one that is greater in these columns corrects the other.
-DELIVERY_ORDER = ("delivered_at", "file_path")
-
 
 def allocate_workbooks(workbooks: Workbooks) -> Allocation:
     """One allocation for every accepted workbook, scoped by `file_path`."""
@@ -27,12 +21,6 @@ def allocate_workbooks(workbooks: Workbooks) -> Allocation:
     return Allocation(with_text_keys(bill, BILL), usage, Scope(workbooks.accepted()))
 
 
-def current_workbooks(workbooks: Workbooks) -> Workbooks:
-    """The last accepted workbook of each account and month. Files that lack either are left out."""
-    dated = workbooks.accepted("delivered_at", *ACCOUNT_MONTH).dropna(subset=list(ACCOUNT_MONTH))
-    return workbooks.only(top_rows(dated, [F.desc(column) for column in DELIVERY_ORDER], 1, ACCOUNT_MONTH))
-
-
 def export_totals(exports: Exports) -> DataFrame:
     """For each workbook that has exports, as `file_path`: the totals of its latest ones and whether any is faulty.
 
@@ -76,67 +64,35 @@ def csv_rounding_impact(workbooks: Workbooks, exports: Exports) -> DataFrame:
 
     Shares that round to 0 drop out, so projects and whole keys can be lost.
     """
-    own = allocate_workbooks(workbooks)
-    of_workbook = {"file_path": "workbook_path"}
-    copies = exports.files.where((F.col("sheet_name") == USAGE.sheet) & (F.col("status") == OK))
-    copies = copies.join(workbooks.accepted().withColumnsRenamed(of_workbook), "workbook_path")
-    copies = materialize(copies.select("file_path", "workbook_path"))
-    rounded = Allocation(
-        own.bill.withColumnsRenamed(of_workbook).join(copies, "workbook_path"),
-        exports.lines(USAGE).withColumnRenamed("record_no", USAGE.row_id).join(copies, "file_path"),
-        Scope(copies),
-    )
-    own_projects, rounded_projects = run_together(
-        copies.sparkSession,
-        lambda: materialize(own.allocated_by("project_id").select("file_path", "project_id")),
-        lambda: rounded.allocated_by("project_id"),
-    )
-    also_own = own_projects.withColumnsRenamed(of_workbook).withColumn("is_kept", F.lit(True))
-    matched_kg = total("billed_kg", where=F.col("matched"))
-    with_own = own.scope.record(
-        own.scope.aggregate(own.keys, workbook_matched_kg=matched_kg),
-        own.scope.aggregate(own_projects, workbook_allocated_projects=F.count("*")),
-    )
-    with_rounded = rounded.scope.record(
-        rounded.scope.aggregate(rounded.keys, export_matched_kg=matched_kg),
-        rounded.scope.aggregate(
-            rounded_projects.join(also_own, ["workbook_path", "project_id"], "left"),
-            export_allocated_projects=F.count("*"),
-            kept_projects=F.count("is_kept"),
-        ),
-    )
-    return with_rounded.join(with_own.withColumnsRenamed(of_workbook), "workbook_path").selectExpr(
+    workbook_path = F.col("file_path").alias("workbook_path")
+    billed = materialize(workbooks.lines(BILL).groupBy(workbook_path, *KEY).agg(F.sum(BILL.measure).alias("kg")))
+    own = _matches(workbooks.accepted(), workbooks.lines(USAGE).select("*", workbook_path), billed)
+    own = materialize(own.select(workbook_path, F.col("kg").alias("own_kg"), F.col("projects").alias("own_projects")))
+
+    copies = exports.accepted(USAGE, "workbook_path", "sheet_name").where(F.col("sheet_name") == USAGE.sheet)
+    rounded = _matches(copies, exports.lines(USAGE, "workbook_path"), billed)
+    return balanced_join(rounded, own, ["workbook_path"], left_id=["file_path"]).selectExpr(
         "file_path",
         "workbook_path",
-        "workbook_matched_kg",
-        "export_matched_kg",
-        "workbook_allocated_projects",
-        "export_allocated_projects",
-        "workbook_allocated_projects - kept_projects AS lost_projects",
+        "own_kg AS workbook_matched_kg",
+        "kg AS export_matched_kg",
+        "bigint(size(own_projects)) AS workbook_allocated_projects",
+        "bigint(size(projects)) AS export_allocated_projects",
+        "bigint(size(array_except(own_projects, projects))) AS lost_projects",
     )
 
 
-def account_monthly_trend(workbooks: Workbooks) -> DataFrame:
-    """Each account's kg, coverage and intensity by month, beside the month before and its first month."""
-    current = current_workbooks(workbooks)
-    allocation = allocate_workbooks(current)
-    scope = allocation.scope
-    figures = scope.record(
-        scope.aggregate(
-            allocation.key_totals(), billed_kg=total("billed_kg"), matched_kg=total("billed_kg", where=F.col("matched"))
-        ),
-        scope.aggregate(allocation.usage, projects=F.count_distinct("project_id")),
-        current.accepted(*ACCOUNT_MONTH),
+def _matches(files: DataFrame, usage: DataFrame, billed: DataFrame) -> DataFrame:
+    """Add to `files` the `kg` of its workbook's bill that each one's usage matches, and the `projects` that get it.
+
+    The lists are never longer than one file, which has come in a single row.
+    """
+    used = usage.groupBy("file_path", "workbook_path", *KEY).agg(
+        F.sum("input_share").alias("weight"), F.expr("collect_set(if(input_share > 0, project_id, NULL)) AS projects")
     )
-    months = Window.partitionBy("billing_account").orderBy("billing_month")
-    follows_directly = F.add_months(F.lag("billing_month").over(months), 1) == F.col("billing_month")
-    return figures.select(
-        *ACCOUNT_MONTH,
-        "file_path",
-        "billed_kg",
-        "matched_kg",
-        "projects",
-        safe_ratio("billed_kg", "projects").alias("kg_per_project"),
-        F.when(follows_directly, F.lag("billed_kg").over(months)).alias("previous_month_kg"),
-        (F.col("billed_kg") <= F.first("billed_kg").over(months)).alias("on_flat_target"),
+    matched = balanced_join(used.where("weight > 0"), billed, ["workbook_path", *KEY], left_id=["file_path"])
+    totals = matched.groupBy("file_path").agg(
+        F.sum("kg").alias("kg"), F.array_distinct(F.flatten(F.collect_list("projects"))).alias("projects")
     )
+    defaults = {"kg": or_zero("kg"), "projects": F.coalesce("projects", F.array())}
+    return files.join(totals, "file_path", "left").withColumns(defaults)

@@ -9,11 +9,11 @@ from carbon_ledger.functions.numbers import or_zero, safe_ratio
 from carbon_ledger.functions.text import collapse_whitespace, fold_text
 from carbon_ledger.operators.allocation import Allocation
 from carbon_ledger.plans.joins import balanced_join
-from carbon_ledger.plans.ranking import middle_mean, rank_rows
-from carbon_ledger.plans.scope import WHOLE, named
+from carbon_ledger.plans.scope import WHOLE, named, stack
 from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.plans.similarity import near_matches
-from carbon_ledger.schema import KEY, MICRO_KG
+from carbon_ledger.schema import KEY
+from carbon_ledger.sources.tables import small_table
 
 # How each match rule rewrites the provider and the SKU before comparing them.
 MATCH_RULES: dict[str, tuple[Callable[[str], Column], Callable[[str], Column]]] = {
@@ -23,53 +23,39 @@ MATCH_RULES: dict[str, tuple[Callable[[str], Column], Callable[[str], Column]]]
     "sku_only": (lambda _: F.lit(""), F.col),
 }
 
-# Scales a median absolute deviation to the standard deviation of normal data.
-_MAD_TO_SIGMA = 1.4826
-_SMALLEST_DEVIATION = 1e-9
+_LOOSE_KEY = ("rule", "loose_provider", "loose_sku")
 
 
 def match_rule_sensitivity(allocation: Allocation) -> DataFrame:
     """The keys, lines, kg and projects that each of `MATCH_RULES` would match.
 
-    A looser rule only merges exact keys, so the rules are applied to the key totals. The usage is then joined once, to
-    a bit mask of the rules under which each exact key is matched.
+    A looser rule only merges exact keys, so the rules are applied to the key totals rather than to the lines.
     """
     variants = (
-        F.struct(F.lit(1 << i).alias("rule"), provider("provider").alias("loose_provider"), sku("sku").alias("loose_sku"))
-        for i, (provider, sku) in enumerate(MATCH_RULES.values())
+        F.struct(*named(dict(zip(_LOOSE_KEY, (F.lit(rule), provider("provider"), sku("sku")), strict=True))))
+        for rule, (provider, sku) in enumerate(MATCH_RULES.values())
     )
-    loose_key = ["rule", "loose_provider", "loose_sku"]
-    members = allocation.keys.select("*", F.inline(F.array(*variants)))
-    merged = members.groupBy(*loose_key).agg(*(F.sum(name).alias(name) for name in ("bill_lines", "billed_kg", "weight")))
+    keys = allocation.keys.select("*", F.inline(F.array(*variants)))
+    merged = keys.groupBy(*_LOOSE_KEY).agg(*(F.sum(name).alias(name) for name in ("bill_lines", "billed_kg", "weight")))
     matched = materialize(merged.where("bill_lines > 0 AND weight > 0"))
 
-    receiving = balanced_join(members.where("positive_lines > 0"), matched.select(*loose_key), loose_key, left_id=KEY)
-    key_rules = materialize(receiving.groupBy(*KEY).agg(F.bit_or("rule").alias("rules")))
-    lines = allocation.join_usage(key_rules).where("input_share > 0")
-    project_rules = lines.groupBy("project_id").agg(F.bit_or("rules").alias("rules"))
-
-    on_bill, on_projects, rows = {}, {}, []
-    for i, rule in enumerate(MATCH_RULES):
-        on_bill[f"keys_{i}"] = F.expr(f"count_if(rule = {1 << i})")
-        on_bill[f"lines_{i}"] = F.expr(f"sum(bill_lines) FILTER (WHERE rule = {1 << i})")
-        on_bill[f"kg_{i}"] = F.expr(f"sum(billed_kg) FILTER (WHERE rule = {1 << i})")
-        on_projects[f"projects_{i}"] = F.expr(f"count_if(getbit(rules, {i}) = 1)")
-        rows.append(
-            {
-                "match_rule": F.lit(rule),
-                "matched_keys": F.col(f"keys_{i}"),
-                "matched_lines": F.col(f"lines_{i}"),
-                "matched_kg": F.col(f"kg_{i}"),
-                "matched_share": safe_ratio(f"kg_{i}", "billed_kg"),
-                "allocated_projects": F.col(f"projects_{i}"),
-            }
-        )
-    record = WHOLE.record(
-        WHOLE.aggregate(matched, **on_bill),
-        WHOLE.aggregate(project_rules, **on_projects),
-        WHOLE.aggregate(allocation.keys, billed_kg=F.sum("billed_kg")),
+    every_rule = small_table(keys.sparkSession, list(enumerate(MATCH_RULES)), "rule int, match_rule string")
+    rules = stack(every_rule, matched, _projects_per_rule(allocation, keys, matched)).groupBy("rule")
+    sized = rules.agg(
+        F.max("match_rule").alias("match_rule"),
+        F.count("bill_lines").alias("matched_keys"),
+        F.sum("bill_lines").alias("matched_lines"),
+        F.sum("billed_kg").alias("matched_kg"),
+        F.sum("projects").alias("allocated_projects"),
+    )
+    return WHOLE.attach(sized.fillna(0), WHOLE.aggregate(allocation.keys, billed_kg=F.sum("billed_kg"))).select(
+        "match_rule",
+        "matched_keys",
+        "matched_lines",
+        "matched_kg",
+        safe_ratio("matched_kg", "billed_kg").alias("matched_share"),
+        "allocated_projects",
     )
-    return WHOLE.rows(record, *rows)
 
 
 def null_policy_parity(staged_keys: DataFrame) -> DataFrame:
@@ -117,21 +103,11 @@ def sku_match_candidates(keys: DataFrame) -> DataFrame:
     )
 
 
-def sku_intensity_outliers(keys: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """The matched keys of `key_totals` whose kg per unit of share is far from what is usual for their provider.
-
-    The `score` is the distance from the provider's median on a log scale, in robust standard deviations.
-    """
-    candidates = keys.where(F.col("matched") & (F.col("billed_kg") > MICRO_KG))
-    rates = materialize(candidates.selectExpr(*KEY, "billed_kg", "billed_kg / weight AS kg_per_share"))
-    offset = F.log("kg_per_share") - F.col("centre")
-    centred = _with_provider_median(rates, F.log("kg_per_share"), "centre")
-    scaled = _with_provider_median(centred, F.abs(offset), "deviation")
-    score = F.when(F.col("deviation") >= _SMALLEST_DEVIATION, offset / (_MAD_TO_SIGMA * F.col("deviation")))
-    return scaled.select(*rates.columns, score.alias("score")).where(F.abs("score") > threshold)
-
-
-def _with_provider_median(rates: DataFrame, value: Column, name: str) -> DataFrame:
-    ranked = rank_rows(rates.select(*KEY, value.alias("value")), ["value", "sku"], ["provider"])
-    medians = materialize(ranked.groupBy("provider").agg(middle_mean("value").alias(name)))
-    return balanced_join(rates, medians, ["provider"], left_id=["sku"])
+def _projects_per_rule(allocation: Allocation, keys: DataFrame, matched: DataFrame) -> DataFrame:
+    """Numbers of `projects` to add up per `rule`. The usage is joined once, to a bit mask of each exact key's rules."""
+    receiving = balanced_join(keys.where("positive_lines > 0"), matched.select(*_LOOSE_KEY), _LOOSE_KEY, left_id=KEY)
+    key_masks = materialize(receiving.groupBy(*KEY).agg(F.expr("bit_or(shiftleft(1, rule)) AS mask")))
+    lines = allocation.join_usage(key_masks).where("input_share > 0")
+    masks = lines.groupBy("project_id").agg(F.bit_or("mask").alias("mask")).groupBy("mask").count()
+    counts = masks.selectExpr(f"explode(sequence(0, {len(MATCH_RULES) - 1})) AS rule", "mask", "count AS projects")
+    return counts.where("getbit(mask, rule) = 1")

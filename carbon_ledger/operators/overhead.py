@@ -37,9 +37,10 @@ def overhead_spread_scenario(allocation: Allocation) -> DataFrame:
     """
     rate = safe_ratio(total("overhead_kg"), F.sum("positive_share"))
     providers = materialize(allocation.keys.groupBy("provider").agg(rate.alias("overhead_per_share")))
-    positive = Allocation(allocation.bill, allocation.usage.where("input_share > 0"), stored_keys=allocation.keys)
-    lines = balanced_join(positive.measured_lines(), providers, ["provider"], left_id=["usage_row"])
+    positive = allocation.measured_lines().where("input_share > 0")
+    lines = balanced_join(positive, providers, ["provider"], left_id=["usage_row"])
     projects = lines.groupBy("project_id").agg(
-        total("allocated_kg").alias("allocated_kg"), total(F.expr("input_share * overhead_per_share")).alias("spread_kg")
+        total("allocated_kg").alias("allocated_kg"),
+        total(F.col("input_share") * F.col("overhead_per_share")).alias("spread_kg"),
     )
-    return projects.withColumn("loaded_kg", F.expr("allocated_kg + spread_kg"))
+    return projects.withColumn("loaded_kg", F.col("allocated_kg") + F.col("spread_kg"))

@@ -73,6 +73,19 @@ def project_proxy_intensity(projects: DataFrame) -> DataFrame:
     )
 
 
+def project_chargeback(allocation: Allocation) -> DataFrame:
+    """Each project's `allocated_kg` in whole `grams` that add up exactly to the rounded total, as an invoice needs.
+
+    Rounding each project alone would lose the many that account for under half a gram. Instead all are rounded down,
+    and the grams that are left over go to the largest remainders.
+    """
+    projects = allocation.allocated_by("project_id").selectExpr(
+        "project_id", "allocated_kg", "floor(allocated_kg * 1000) AS whole", "allocated_kg * 1000 - whole AS remainder"
+    )
+    ranked = rank_rows(projects, [-F.col("remainder"), "project_id"], sums=["remainder"])
+    return ranked.selectExpr("project_id", "allocated_kg", "whole + if(rank <= round(remainder_total), 1, 0) AS grams")
+
+
 def project_statements(allocation: Allocation, itemised: int = 5) -> DataFrame:
     """The lines of each project's statement: its `itemised` largest SKUs, then one line for all the others.
 

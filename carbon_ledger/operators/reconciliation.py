@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carbon_ledger.errors import ReconciliationError
 from carbon_ledger.operators.allocation import Allocation
-from carbon_ledger.plans.scope import WHOLE, Scope
+from carbon_ledger.plans.scope import WHOLE, Scope, stack
 from carbon_ledger.schema import KEY
 
 TOLERANCE = 1e-9
@@ -13,17 +13,20 @@ TOLERANCE = 1e-9
 _AMOUNTS = ["billed_kg", "allocated_kg", "overhead_kg"]
 
 
-def reconcile(keys: DataFrame, allocated: DataFrame, scope: Scope = WHOLE, tolerance: float = TOLERANCE) -> DataFrame:
+def reconcile(
+    keys: DataFrame, allocated: DataFrame | None = None, scope: Scope = WHOLE, tolerance: float = TOLERANCE
+) -> DataFrame:
     """One row per unit with `billed_kg`, `allocated_kg`, `overhead_kg` and whether they are `reconciled`.
 
     Args:
         keys: The `key_totals`, which give the billed and the overhead kg.
-        allocated: The totals to check, with the column `allocated_kg`.
+        allocated: The totals to check, with the column `allocated_kg`. By default what the keys would hand out.
         scope: The units that must each add up.
         tolerance: The difference allowed per kg on the bill.
     """
-    billed = scope.aggregate(keys, **{name: F.sum(name) for name in ("billed_kg", "absolute_kg", "overhead_kg")})
-    record = scope.record(billed, scope.aggregate(allocated, allocated_kg=F.sum("allocated_kg")))
+    if allocated is not None:
+        keys = stack(keys.drop("allocated_kg"), allocated.select(*scope.by("allocated_kg")))
+    record = scope.record(scope.aggregate(keys, **{name: F.sum(name) for name in (*_AMOUNTS, "absolute_kg")}))
     return record.select(*scope.by(*_AMOUNTS), _reconciled(tolerance))
 
 

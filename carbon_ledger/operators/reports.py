@@ -1,5 +1,7 @@
 """The numbers behind the presentation charts: ordered, labelled and in the units shown."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,13 @@ _FUNNEL = {
 }
 
 
-def footprint_percent(mix: DataFrame, dimension: str) -> DataFrame:
-    """The categories of one dimension's mix, largest first, each with its `percent` of the bill."""
-    ranked = rank_rows(mix, [-F.col("billed_emissions_kgco2"), dimension])
-    return ranked.selectExpr("rank AS position", f"{dimension} AS label", "share_of_total * 100 AS percent")
+def footprint_percent(mix: DataFrame, category: str, group_by: Sequence[str] = ()) -> DataFrame:
+    """The values of the column `category` of a mix, largest first, each with its `percent` of the bill.
+
+    A mix of several dimensions is numbered within each, given `group_by=["dimension"]`.
+    """
+    ranked = rank_rows(mix, [-F.col("billed_emissions_kgco2"), category], group_by)
+    return ranked.selectExpr(*group_by, "rank AS position", f"{category} AS label", "share_of_total * 100 AS percent")
 
 
 def project_funnel(counts: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@ A revision addresses all lines with the same `Layout.address` and either deletes
 an address's revisions, the one that took effect last wins. When and how often a revision arrived plays no part.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbon_ledger.functions.numbers import total
+from carbon_ledger.functions.times import MICROS_PER_HOUR, utc_day
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.ranking import rank_rows
 from carbon_ledger.plans.scope import stack
-from carbon_ledger.schema import FULL_GRAIN, KEY, Layout
+from carbon_ledger.schema import FULL_GRAIN, KEY, MICRO_KG, Layout
 
 # Of two revisions, the one that is greater in these columns took effect later.
 EFFECT_ORDER = ("revised_at", "revision_id")
@@ -34,6 +36,16 @@ def revised_lines(source: DataFrame, winners: DataFrame, layout: Layout) -> Data
     )
 
 
+def change_status() -> Column:
+    """'new', 'dropped', 'changed' or 'same', from `before_kg` and `after_kg`, which are null for an absent side."""
+    return (
+        F.when(F.col("before_kg").isNull(), "new")
+        .when(F.col("after_kg").isNull(), "dropped")
+        .when(F.abs(F.col("after_kg") - F.col("before_kg")) > MICRO_KG, "changed")
+        .otherwise("same")
+    )
+
+
 def bill_history(bill: DataFrame, revisions: DataFrame) -> DataFrame:
     """Every version of each full grain of the cleaned bill, with the period in which it was valid.
 
@@ -60,6 +72,26 @@ def bill_history(bill: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
+def restated_bill_timeline(history: DataFrame) -> DataFrame:
+    """Each provider's `billed_kg` as it stood at the end of every UTC day on which its `bill_history` changed.
+
+    This is the total that a report of that day would have shown. `change_kg` is what the day's corrections added, and
+    `versions_opened` and `versions_closed` count them.
+    """
+    moves = stack(
+        history.selectExpr("provider", "valid_from AS moment", "emissions_kg AS kg", "true AS opens"),
+        history.where("valid_to IS NOT NULL").selectExpr("provider", "valid_to AS moment", "-emissions_kg AS kg"),
+    )
+    # The source lines have no day. They sort first, as the opening balance.
+    days = moves.groupBy("provider", utc_day("moment").alias("day")).agg(
+        F.count("opens").alias("versions_opened"),
+        F.count_if(F.col("opens").isNull()).alias("versions_closed"),
+        total("kg").alias("change_kg"),
+    )
+    so_far = Window.partitionBy("provider").orderBy(F.asc_nulls_first("day"))
+    return days.withColumn("billed_kg", F.sum("change_kg").over(so_far)).where("day IS NOT NULL")
+
+
 def usage_follow_ups(bill_revisions: DataFrame, usage_revisions: DataFrame, hours: int = FOLLOW_UP_HOURS) -> DataFrame:
     """For each bill revision, the number and the first of the usage revisions on its key within `hours` after it.
 
@@ -74,13 +106,11 @@ def usage_follow_ups(bill_revisions: DataFrame, usage_revisions: DataFrame, hour
         *KEY,
         "revision_id",
         "revised_at",
-        f"stack(2, {moment} + {hours * 3600 * 10**6}L, -1, {moment}, 1) AS (moment, edge)",
+        f"stack(2, {moment} + {hours * MICROS_PER_HOUR}L, -1, {moment}, 1) AS (moment, edge)",
     )
     newest_first = [-F.col("moment"), "edge", "revision_id"]
     events = rank_rows(stack(usage_events, window_edges), newest_first, KEY, sums=["seen"], minima=["seen_at"])
     follow_ups = F.sum(F.col("edge") * F.col("seen_before"))
-    return (
-        events.where("edge != 0")
-        .groupBy("revision_id", *KEY, "revised_at")
-        .agg(follow_ups.alias("follow_ups"), F.when(follow_ups > 0, F.min("seen_at_before")).alias("first_follow_up_at"))
-    )
+    earliest = F.when(follow_ups > 0, F.min("seen_at_before"))
+    windows = events.where("edge != 0").groupBy("revision_id", *KEY, "revised_at")
+    return windows.agg(follow_ups.alias("follow_ups"), earliest.alias("first_follow_up_at"))

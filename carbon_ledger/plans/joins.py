@@ -46,8 +46,7 @@ def balanced_join(
         raise ValueError("The right side can only be divided in an inner join with known sizes.")
     spark, on = left.sparkSession, list(on)
     if size_in_bytes(right) <= limits.broadcast_bytes(spark):
-        # Left rows that each meet very many right rows must not sit together in one task.
-        if right_id and not sizes.where(F.col("right_rows") > math.sqrt(limits.task_rows(spark))).isEmpty():
+        if right_id and _fans_out_widely(sizes):
             left = left.repartition(limits.parallelism(spark), *left_id)
         return left.join(F.broadcast(right), on, how)
 
@@ -77,6 +76,13 @@ def _value_bytes(value: str, data_type: DataType) -> str:
     return "8"
 
 
+def _fans_out_widely(sizes: DataFrame) -> bool:
+    """Whether some left rows each meet so many right rows that they must not sit together in one task."""
+    task_rows = limits.task_rows(sizes.sparkSession)
+    is_hot = F.col("left_rows").cast("double") * F.col("right_rows") > task_rows
+    return not sizes.where(is_hot & (F.col("right_rows") > math.sqrt(task_rows))).isEmpty()
+
+
 def _estimated_sizes(frame: DataFrame, on: list[str]) -> DataFrame:
     fraction = min(1.0, _DRAWS_PER_TASK / limits.task_rows(frame.sparkSession))
     return frame.sample(fraction, seed=0).groupBy(*on).agg((F.count("*") / fraction).alias("left_rows"))
@@ -88,7 +94,9 @@ def _hot_keys(sizes: DataFrame, on: list[str]) -> DataFrame:
     left_rows, right_rows = (F.greatest(rows, F.lit(1.0)) for rows in ("left_rows", "right_rows"))
 
     def slices(own_rows: Column, other_rows: Column) -> Column:
-        return F.max(F.ceil(own_rows / F.greatest(task_rows / other_rows, F.lit(math.sqrt(task_rows)))))
+        # A slice and the whole other side fill a task. If both sides are large, square cells copy the fewest rows.
+        rows_per_slice = F.greatest(task_rows / other_rows, F.lit(math.sqrt(task_rows)))
+        return F.max(F.ceil(own_rows / rows_per_slice))
 
     return materialize(
         sizes.where(left_rows * right_rows > task_rows)
@@ -102,6 +110,7 @@ def _hot_keys(sizes: DataFrame, on: list[str]) -> DataFrame:
 def _sliced(
     frame: DataFrame, on: list[str], hot_keys: DataFrame, row_id: Sequence[str], own: str, other: str
 ) -> DataFrame:
+    """Put each row into one slice `own` and copy it to all slices `other`. A key that is not hot has one of each."""
     tagged = frame.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_key_hash", "left")
     placed = tagged.withColumn(own, F.pmod(F.xxhash64(*row_id), F.coalesce(own, F.lit(1))))
     return placed.withColumn(other, F.expr(f"explode(sequence(0L, coalesce({other}, 1) - 1))"))

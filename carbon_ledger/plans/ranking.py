@@ -93,7 +93,7 @@ def _draw_cuts(placed: DataFrame) -> list[str]:
 
 
 def _with_slice(placed: DataFrame, cuts: list[str]) -> DataFrame:
-    """Add `_slice`, the number of cuts at or before each row, by a binary search that is unrolled for code generation."""
+    """Add `_slice`, the number of cuts at or before each row, by a binary search unrolled for code generation."""
     in_order = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_position"].dataType)))
     sliced = placed.withColumn("_slice", F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):

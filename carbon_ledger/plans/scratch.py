@@ -1,28 +1,40 @@
 """Intermediate results, kept as tables in the cluster's shared checkpoint folder.
 
 A written table outlives a lost executor, can be read by column, and gives every reader the same floating-point sums.
-Each process works in a new subfolder of its own, which is removed when the process ends.
+Each process works in a new subfolder of its own, which is removed when the process ends. A job removes its own
+intermediate tables sooner, as soon as it has published its results.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbon_ledger.sources.filesystem import make_process_folder, temporary_folder
+from carbon_ledger.plans.concurrency import run_together
+from carbon_ledger.sources.filesystem import make_process_folder, temporary_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Dictionaries and statistics double the time to write a table that is unsorted and is read only a few times.
+_QUICK_PARQUET = {
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+}
+
 _PROCESS_FOLDER = f"carbon-ledger-{uuid.uuid4().hex}"
-_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach."""
-    parent = _short_lived_folder.get() or make_process_folder(spark, f"{_shared_folder(spark)}/{_PROCESS_FOLDER}")
+    parent = make_process_folder(spark, f"{_shared_folder(spark)}/{_PROCESS_FOLDER}")
+    if cleanup := _cleanup.get():
+        return cleanup.enter_context(temporary_path(spark, f"{parent}/{purpose}"))
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -30,20 +42,24 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """Compute `frame` once, now, and return a scan of the result in the frame's session or in `reader`."""
     spark = reader or frame.sparkSession
     path = scratch_folder(spark, "table")
-    # Building dictionaries doubles the time to write a table that is mostly unique text and is read only a few times.
-    frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    frame.write.options(**_QUICK_PARQUET).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables side by side."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Keep what is materialized inside the block only until it ends, so that a stream does not fill the folder."""
-    with temporary_folder(spark, scratch_folder(spark, "step")) as folder:
-        token = _short_lived_folder.set(folder)
-        try:
-            yield
-        finally:
-            _short_lived_folder.reset(token)
+def short_lived_scratch() -> Iterator[None]:
+    """Keep what is materialized inside a block, or a decorated function, only until it ends.
+
+    Nothing that outlives the block may read those tables.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def _shared_folder(spark: SparkSession) -> str:

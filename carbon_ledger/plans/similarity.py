@@ -49,13 +49,14 @@ def _first_entries(texts: DataFrame) -> DataFrame:
 
     `rest` is the part of an entry's text that its bucket has not yet shown to be equal.
     """
-    reach = f"if(is_probe, {MAX_EDITS}, 0)"
+    length, reach = F.length("text"), F.when(F.col("is_probe"), MAX_EDITS).otherwise(0)
     spread = texts.repartition(limits.parallelism(texts.sparkSession), "id")
-    widths = spread.selectExpr("*", f"explode(sequence(greatest(length(text) - {reach}, 0), length(text) + {reach})) width")
+    widths = spread.withColumn("width", F.explode(F.sequence(F.greatest(length - reach, F.lit(0)), length + reach)))
     return widths.selectExpr("id", "is_probe", "xxhash64(block, width) AS bucket", "text AS rest", "width")
 
 
 def _candidate_pairs(entries: DataFrame) -> DataFrame:
+    """Divide the buckets until none is crowded. Every pass halves the `rest`, so even long texts need few passes."""
     found = []
     while True:
         entries = materialize(_divided(entries))
@@ -67,7 +68,11 @@ def _candidate_pairs(entries: DataFrame) -> DataFrame:
 
 
 def _divided(entries: DataFrame) -> DataFrame:
-    """Move every entry into one smaller bucket for each way of cutting it."""
+    """Move every entry into one smaller bucket for each way of cutting it.
+
+    A target is cut evenly. A probe is also cut wherever insertions or deletions could have moved those cuts. The two
+    pieces that are taken as untouched name the bucket, and the other two become the new `rest`.
+    """
     surplus = F.length("rest") - F.col("width")
     ways = [_ways_to_cut(surplus, MAX_EDITS) for surplus in range(-MAX_EDITS, MAX_EDITS + 1)] + [_ways_to_cut(0, 0)]
     way_type = "array<array<struct<shifts: array<int>, kept: array<int>, edited: array<int>>>>"

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbon_ledger.jobs.restatement import ProjectTotals, merge_revisions, write_bill_history
+from carbon_ledger.jobs.corrections import merge_revisions, write_bill_history
+from carbon_ledger.jobs.restatement import ProjectTotals
+from carbon_ledger.operators import revisions
 from carbon_ledger.plans.scratch import scratch_folder
 from carbon_ledger.schema import BILL, USAGE
 from carbon_ledger.sources.tables import RawTables
@@ -23,8 +25,7 @@ def usage_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocation_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store project totals, restate them after all corrections and report whose footprint changed."""
     tables = RawTables(spark, data_dir)
-    totals = ProjectTotals(spark, scratch_folder(spark, "restatement"))
-    totals.load(*tables.sources())
+    totals = ProjectTotals(*tables.sources(), scratch_folder(spark, "restatement"))
     totals.apply(tables.bill_revisions(), tables.usage_revisions())
     return totals.changes()
 
@@ -33,3 +34,8 @@ def bill_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of each bill line with its period of validity."""
     tables = RawTables(spark, data_dir)
     return write_bill_history(tables.bill(), tables.bill_revisions(), scratch_folder(spark, "history"))
+
+
+def restated_bill_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's billed kg as it stood after every day of corrections."""
+    return revisions.restated_bill_timeline(bill_revision_history(spark, data_dir))

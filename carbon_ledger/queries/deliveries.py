@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbon_ledger.jobs.analysis import run_workbook_analysis
 from carbon_ledger.jobs.ingest import cross_check_sources, ingest_exports, ingest_workbooks, load_delivery
+from carbon_ledger.jobs.workbook_analysis import run_workbook_analysis
 from carbon_ledger.operators import deliveries
+from carbon_ledger.operators.health import health_checks
 from carbon_ledger.plans.scratch import scratch_folder
+from carbon_ledger.queries.inputs import loaded_workbooks
 from carbon_ledger.schema import BILL, USAGE
 from carbon_ledger.sources.exports import Exports
 from carbon_ledger.sources.tables import RawTables
@@ -27,9 +29,9 @@ def csv_rounding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.csv_rounding_impact(*load_delivery(*_delivered(spark, data_dir)))
 
 
-def account_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's emissions, coverage and intensity by month."""
-    return deliveries.account_monthly_trend(Workbooks.load(RawTables(spark, data_dir).workbook_files()))
+def workbook_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four assumptions of the analysis, tested on every accepted workbook."""
+    return health_checks(deliveries.allocate_workbooks(loaded_workbooks(spark, data_dir)))
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:

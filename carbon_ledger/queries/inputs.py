@@ -6,6 +6,7 @@ from carbon_ledger.operators import cleaning
 from carbon_ledger.operators.allocation import Allocation, allocate, allocate_staged
 from carbon_ledger.operators.levers import Lever, read_catalog
 from carbon_ledger.sources.tables import RawTables
+from carbon_ledger.sources.workbooks import Workbooks
 
 
 def clean_bill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,11 @@ def warehouse_allocation(spark: SparkSession, data_dir: str) -> Allocation:
     return allocate_staged(*RawTables(spark, data_dir).sources())
 
 
+def loaded_workbooks(spark: SparkSession, data_dir: str) -> Workbooks:
+    """The folder's delivered workbooks, unpacked and checked."""
+    return Workbooks.load(RawTables(spark, data_dir).workbook_files())
+
+
 def lever_catalog(spark: SparkSession, data_dir: str) -> list[Lever]:
     """The folder's savings levers."""
     return read_catalog(RawTables(spark, data_dir).lever_rules())

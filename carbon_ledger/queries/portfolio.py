@@ -69,6 +69,11 @@ def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_mix(clean_bill(spark, data_dir))
 
 
+def footprint_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories of both dimensions in order of size, each with its percentage of the bill."""
+    return reports.footprint_percent(category_mix(spark, data_dir), "category", group_by=["dimension"])
+
+
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each category is matched exactly."""
     return categories.category_coverage(analysis_allocation(spark, data_dir).flagged_bill)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carbon_ledger.jobs.quarantine import quarantine_sources
-from carbon_ledger.operators import audit, matching, sampling, sketches
+from carbon_ledger.operators import audit, health, matching, outliers, sampling, sketches
 from carbon_ledger.plans.scratch import scratch_folder
 from carbon_ledger.queries.inputs import analysis_allocation, clean_bill, clean_usage, warehouse_allocation
 from carbon_ledger.sources.tables import RawTables
@@ -15,6 +15,11 @@ def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.source_audit(sources.bill, sources.key_totals(), audit.project_regions(sources.usage))
 
 
+def source_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the bill and the usage meet the four assumptions of the analysis."""
+    return health.health_checks(analysis_allocation(spark, data_dir))
+
+
 def bridge_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key with the side that it appears on."""
     return audit.bridge_key_overlap(analysis_allocation(spark, data_dir).key_totals())
@@ -57,7 +62,7 @@ def sku_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_intensity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matched keys whose kg is far out of line with their share."""
-    return matching.sku_intensity_outliers(analysis_allocation(spark, data_dir).key_totals())
+    return outliers.sku_intensity_outliers(analysis_allocation(spark, data_dir).key_totals())
 
 
 def bill_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

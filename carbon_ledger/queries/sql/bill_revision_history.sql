@@ -6,7 +6,8 @@ WITH grain_events AS (
     GROUP BY ALL
     UNION ALL BY NAME
     SELECT * FROM clean_bill_revisions
-    QUALIFY revision_id = max(revision_id) OVER (PARTITION BY provider, sku, product_category, usage_category, revised_at)
+    QUALIFY revision_id = max(revision_id)
+        OVER (PARTITION BY provider, sku, product_category, usage_category, revised_at)
 )
 SELECT provider, sku, product_category, usage_category,
        count(*) FILTER (change_type != 'delete') OVER grain AS version_no,

@@ -6,5 +6,7 @@ ANTI JOIN clean_bill_revisions USING (provider, sku, product_category, usage_cat
 UNION ALL
 SELECT 'revision', revision_id, provider, sku, product_category, usage_category, emissions_kg
 FROM clean_bill_revisions
-WINDOW grain AS (PARTITION BY provider, sku, product_category, usage_category ORDER BY revised_at DESC, revision_id DESC)
+WINDOW grain AS (
+    PARTITION BY provider, sku, product_category, usage_category ORDER BY revised_at DESC, revision_id DESC
+)
 QUALIFY row_number() OVER grain = 1 AND change_type != 'delete'

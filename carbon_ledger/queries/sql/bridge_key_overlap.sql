@@ -1,7 +1,8 @@
 -- Every key with what each side has on it.
 -- uses: clean_bill, key_weights
 SELECT provider, sku,
-       CASE WHEN w.usage_lines IS NULL THEN 'bill_only' WHEN b.lines IS NULL THEN 'usage_only' ELSE 'both' END AS presence,
+       CASE WHEN w.usage_lines IS NULL THEN 'bill_only' WHEN b.lines IS NULL THEN 'usage_only'
+            ELSE 'both' END AS presence,
        coalesce(b.lines, 0) AS bill_lines, coalesce(w.usage_lines, 0) AS usage_lines,
        coalesce(b.kg, 0) AS billed_kg, coalesce(w.total_project_share_for_sku, 0) AS total_share,
        presence = 'both' AND total_share > 0 AS matched

@@ -3,7 +3,8 @@
 WITH spread AS (
     SELECT project_id, overhead_kg * input_share / sum(input_share) OVER (PARTITION BY provider) AS part_kg
     FROM clean_usage
-    LEFT JOIN (SELECT provider, sum(emissions_kg) AS overhead_kg FROM unallocated_overhead GROUP BY ALL) USING (provider)
+    LEFT JOIN (SELECT provider, sum(emissions_kg) AS overhead_kg FROM unallocated_overhead GROUP BY ALL)
+    USING (provider)
     WHERE input_share > 0
 )
 SELECT project_id, coalesce(sum(kg), 0) AS allocated_kg, coalesce(sum(part_kg), 0) AS spread_kg,

@@ -1,9 +1,7 @@
 -- The bars of the six charts.
--- uses: category_mix, project_funnel, top_project_report, region_ranking_report, growth_report
-SELECT replace(dimension, 'category', 'footprint') AS report,
-       row_number() OVER (PARTITION BY dimension ORDER BY billed_emissions_kgco2 DESC, category) AS position,
-       category AS label, share_of_total * 100 AS value, NULL::VARCHAR AS band
-FROM category_mix
+-- uses: footprint_percent, project_funnel, top_project_report, region_ranking_report, growth_report
+SELECT replace(dimension, 'category', 'footprint') AS report, position, label, percent AS value, NULL::VARCHAR AS band
+FROM footprint_percent
 UNION ALL SELECT 'funnel', position, label, projects, NULL FROM project_funnel
 UNION ALL SELECT 'top_projects', position, label, tonnes, NULL FROM top_project_report
 UNION ALL SELECT 'region_ranking', position, label, proxy_index_vs_material_avg, band FROM region_ranking_report

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carbon_ledger.plans.ranking import top_rows
-from carbon_ledger.sources.filesystem import child_names, exists
-from carbon_ledger.sources.tables import small_table
+from carbon_ledger.sources.filesystem import numbered_children
+from carbon_ledger.sources.tables import is_complete, small_table, write_once
 
 # Part of the stored format: every batch of a keyed table whose number is a multiple of this holds the whole table, so
 # that a reader never merges more batches than this.
 SNAPSHOT_EVERY = 32
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-
 
 def arrival_batches(table: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Cut `table` into `count` consecutive parts of similar size along a time or position that is never null."""
@@ -40,19 +38,18 @@ class BatchTable:
 
     def has(self, batch: int) -> bool:
         """Whether `batch` has been written completely."""
-        return exists(self.spark, f"{self._path(batch)}/_SUCCESS")
+        return is_complete(self.spark, self._path(batch))
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Add `rows` as `batch`, unless that has already happened, and return the batch as stored."""
-        if not self.has(batch):
-            columns = [f"cast({f.name} AS {f.dataType.simpleString()})" for f in StructType.fromDDL(self.schema)]
-            rows.selectExpr(*columns).write.mode("overwrite").options(**_MARK_SUCCESS).parquet(self._path(batch))
+        columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
+        write_once(rows.select(*columns), self._path(batch))
         return self.spark.read.schema(self.schema).parquet(self._path(batch))
 
     def batches(self) -> list[int]:
-        """The complete batches, in order."""
-        names = (name.partition("=") for name in child_names(self.spark, self.folder))
-        return sorted(filter(self.has, (int(number) for kind, _, number in names if kind == "batch")))
+        """The complete batches, in order. They are written one after another, so only the last can be incomplete."""
+        begun = numbered_children(self.spark, self.folder, "batch")
+        return begun[:-1] if begun and not self.has(begun[-1]) else begun
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some or all complete batches, each with its `batch`."""

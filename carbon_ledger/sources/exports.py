@@ -68,7 +68,8 @@ class Exports:
             "bad_cells": F.when(is_bill, sheets.bad_cells(sheet, positions, BILL)).otherwise(0),
             "data_lines": sheets.line_count(sheet),
         }
-        return cls(sheets.with_verdict(_split(sheets.distinct_files(files)).withColumn("positions", found), gaps, counts))
+        split = _split(sheets.distinct_files(files)).withColumn("positions", found)
+        return cls(sheets.with_verdict(split, gaps, counts))
 
     @classmethod
     def load(cls, files: DataFrame) -> "Exports":
@@ -88,9 +89,13 @@ class Exports:
         last = top_rows(known, [F.desc("delivered_at"), F.desc("file_path")], 1, ["workbook_path", "sheet_name"])
         return last.select("workbook_path", "sheet_name", "file_path", "status")
 
-    def lines(self, layout: Layout) -> DataFrame:
-        """The cleaned lines of the accepted exports of one sheet, each with its `file_path` and `record_no`."""
-        raw = sheets.raw_lines(self.files.where(copies(layout)), "sheet", "positions", layout, number="record_no")
+    def accepted(self, layout: Layout, *columns: str) -> DataFrame:
+        """The `file_path` and other `columns` of the exports of one sheet whose status is 'ok'."""
+        return self.files.where(copies(layout) & (F.col("status") == sheets.OK)).select("file_path", *columns)
+
+    def lines(self, layout: Layout, *columns: str) -> DataFrame:
+        """The cleaned lines of the `accepted` exports, each with its file's path and `columns` and its `record_no`."""
+        raw = sheets.raw_lines(self.accepted(layout, *columns, "sheet", "positions"), layout, number="record_no")
         return clean_lines(_with_fractions(raw), layout)
 
 
@@ -115,7 +120,7 @@ def _with_fractions(raw: DataFrame) -> DataFrame:
 
 
 def _split(files: DataFrame) -> DataFrame:
-    """Replace `csv_text` by `readable` and `sheet`. The CR of a CRLF stays on the last cell, which is later stripped."""
+    """Replace `csv_text` by `readable` and `sheet`. The CR of a CRLF stays on the last cell until that is stripped."""
     text = F.concat(F.regexp_replace("csv_text", "^\ufeff", ""), F.lit("\n"))
     records = F.when(F.col("csv_text").rlike(_WELL_FORMED), F.regexp_extract_all("csv_text", F.lit(_RECORD), 1))
     split = files.withColumn("csv_text", text).withColumn("records", F.transform(records, _cells))

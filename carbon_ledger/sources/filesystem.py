@@ -15,18 +15,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file rather than a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.isFile(location)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """`path` made absolute, with the scheme of its file system."""
     filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries of `folder`, or none if it does not exist."""
+def numbered_children(spark: SparkSession, folder: str, kind: str) -> list[int]:
+    """The ascending numbers of the entries of `folder` that are named `<kind>=<number>`; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
+    names = (entry.getPath().getName().partition("=") for entry in filesystem.listStatus(location))
+    return sorted(int(number) for found_kind, _, number in names if found_kind == kind)
 
 
 def empty_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, datetime]]:
@@ -49,13 +56,12 @@ def make_process_folder(spark: SparkSession, folder: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
-    """Create a new folder whose path starts with `prefix`, and remove it when the block ends."""
-    folder = f"{prefix}-{uuid.uuid4().hex}"
-    filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
+def temporary_path(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new path that starts with `prefix`. What has been written there is removed when the block ends."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
     try:
-        yield folder
+        yield path
     finally:
         filesystem.delete(location, True)
 

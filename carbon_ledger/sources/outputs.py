@@ -11,18 +11,18 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from carbon_ledger.errors import MissingOutputsError
 from carbon_ledger.functions.text import truthy
 from carbon_ledger.plans.concurrency import run_together
-from carbon_ledger.sources.filesystem import exists
+from carbon_ledger.sources.filesystem import exists, is_file
 
 # Standard quoting, with quotes doubled. Spark's defaults would escape with a backslash and trim every value.
 _CSV = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False}}
+# With the line ending fixed, a carriage return inside a value is read back as it was written.
+_OPTIONS = {"csv": {**_CSV, "lineSep": "\n"}, "json": {"ignoreNullFields": False}}
 
 
 @dataclass(frozen=True)
@@ -37,21 +37,35 @@ class OutputFolder:
         run_together(self.spark, *(partial(self._write, name, frame, partition_by) for name, frame in outputs.items()))
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
-        """Read an output back. CSV cannot tell '' from null, so its text comes back as ''."""
+        """Read an output back. CSV cannot tell '' from null, so its text comes back as ''.
+
+        An output may also be a single file from another tool. Its JSON record can then be indented, and its CSV columns
+        are taken by position, however their headers are spelled.
+        """
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if file_format(name) == "json":
-            return self.spark.read.json(f"{self.path}/{name}", schema, mode="FAILFAST")
-        flags = [field.name for field in schema if isinstance(field.dataType, BooleanType)]
-        stored = [StructField(field.name, StringType()) if field.name in flags else field for field in schema]
-        reader = self.spark.read.options(**_CSV, mode="FAILFAST", enforceSchema=False)
-        table = reader.csv(f"{self.path}/{name}", StructType(stored))
-        return table.fillna("").withColumns({flag: truthy(F.col(flag)) for flag in flags})
+        path = f"{self.path}/{name}"
+        read = self._read_json if file_format(name) == "json" else self._read_csv
+        return read(path, schema, is_foreign=is_file(self.spark, path))
 
     def require(self, names: Iterable[str]) -> None:
         """Raise one `MissingOutputsError` that names every output of `names` that is not there."""
         if missing := [name for name in names if not exists(self.spark, f"{self.path}/{name}")]:
             raise MissingOutputsError(f"{self.path} lacks the outputs {', '.join(missing)}.")
 
+    def _read_csv(self, path: str, schema: StructType, is_foreign: bool) -> DataFrame:
+        flags = [field.name for field in schema if isinstance(field.dataType, BooleanType)]
+        stored = [StructField(field.name, StringType()) if field.name in flags else field for field in schema]
+        dialect = _CSV if is_foreign else _OPTIONS["csv"]
+        table = self.spark.read.csv(path, StructType(stored), mode="FAILFAST", enforceSchema=is_foreign, **dialect)
+        return table.fillna("").withColumns({flag: truthy(F.col(flag)) for flag in flags})
+
+    def _read_json(self, path: str, schema: StructType, is_foreign: bool) -> DataFrame:
+        if not is_foreign:
+            return self.spark.read.json(path, schema, mode="FAILFAST")
+        # Other tools may write a count as 4.0, which only a cast accepts.
+        record = self.spark.read.json(path, mode="FAILFAST", multiLine=True)
+        return record.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
     def _write(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
         kind = file_format(name)
         frame.write.save(f"{self.path}/{name}", kind, "overwrite", list(partition_by) or None, **_OPTIONS[kind])

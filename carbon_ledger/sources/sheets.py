@@ -34,13 +34,14 @@ def scan_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
 
 def distinct_files(files: DataFrame) -> DataFrame:
     """Each `file_path` once, spread over all tasks, since reading a file costs far more than moving it."""
-    return files.dropDuplicates(["file_path"]).repartition(limits.parallelism(files.sparkSession), F.xxhash64("file_path"))
+    tasks = limits.parallelism(files.sparkSession)
+    return files.dropDuplicates(["file_path"]).repartition(tasks, F.xxhash64("file_path"))
 
 
 def header_positions(sheet: Column, layout: Layout) -> Column:
     """For each column of `layout`, the index of the leftmost cell with its header, or -1."""
-    wanted = F.lit(list(layout.headers.values()))
-    return F.transform(wanted, lambda name: (F.array_position(F.transform(sheet["header"], strip), name) - 1).cast("int"))
+    wanted, present = F.lit(list(layout.headers.values())), F.transform(sheet["header"], strip)
+    return F.transform(wanted, lambda name: (F.array_position(present, name) - 1).cast("int"))
 
 
 def missing_headers(positions: Column, layout: Layout, prefix: str = "") -> Column:
@@ -78,8 +79,8 @@ def line_count(sheet: Column) -> Column:
     return F.size(sheet["rows"]).cast("bigint")
 
 
-def raw_lines(files: DataFrame, sheet: str, positions: str, layout: Layout, number: str) -> DataFrame:
-    """The rows of the accepted files, as `file_path`, `number` and the text of each column of `layout`."""
-    rows = files.where(F.col("status") == OK).selectExpr("file_path", positions, f"inline({sheet}.rows)")
-    cells = (f"get(cells, {positions}[{i}]) AS {column}" for i, column in enumerate(layout.columns))
-    return rows.selectExpr("file_path", f"number AS {number}", *cells)
+def raw_lines(files: DataFrame, layout: Layout, number: str) -> DataFrame:
+    """Replace the columns `sheet` and `positions` by the sheet's rows: their `number` and the text of each column."""
+    kept = files.drop("sheet", "positions").columns
+    cells = (f"get(cells, positions[{i}]) AS {column}" for i, column in enumerate(layout.columns))
+    return files.selectExpr(*kept, "positions", "inline(sheet.rows)").selectExpr(*kept, f"number AS {number}", *cells)

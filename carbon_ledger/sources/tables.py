@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carbon_ledger.schema import BILL, USAGE
-from carbon_ledger.sources.filesystem import full_path
+from carbon_ledger.sources.filesystem import exists, full_path
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,18 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_once(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Store `frame` as Parquet, unless a complete table is at `path`. What a stopped write has left is replaced."""
+    if not is_complete(frame.sparkSession, path):
+        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(path, "overwrite", list(partition_by) or None)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a `write_once` to `path` has come to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows, or none, as a table that lives in the plan: reading it starts no Python workers."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

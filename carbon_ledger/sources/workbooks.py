@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbon_ledger.operators.cleaning import clean_lines
@@ -58,15 +58,11 @@ class Workbooks:
         """
         return self.files.select("file_path", "status", "missing", "bad_cells", "bill_lines", "usage_lines")
 
-    def accepted(self, *columns: str) -> DataFrame:
+    def accepted(self, *columns: Column | str) -> DataFrame:
         """The `file_path` and other `columns` of the files whose status is 'ok'."""
         return self.files.where(F.col("status") == sheets.OK).select("file_path", *columns)
 
-    def only(self, chosen: DataFrame) -> "Workbooks":
-        """Select, now, the workbooks whose `file_path` is in `chosen`."""
-        return Workbooks(materialize(self.files.join(chosen.select("file_path"), "file_path", "left_semi")))
-
     def lines(self, layout: Layout) -> DataFrame:
         """The cleaned lines of one sheet of the accepted files, each with its `file_path` and `sheet_row`."""
-        raw = sheets.raw_lines(self.files, layout.name, f"{layout.name}_positions", layout, number="sheet_row")
-        return clean_lines(raw, layout)
+        files = self.accepted(F.col(layout.name).alias("sheet"), F.col(f"{layout.name}_positions").alias("positions"))
+        return clean_lines(sheets.raw_lines(files, layout, number="sheet_row"), layout)

@@ -70,7 +70,8 @@ class _Workbook:
         if not root.tag.endswith("workbook"):
             raise ValueError("The archive is another kind of document.")
         namespace = root.tag.removesuffix("workbook")
-        self._row, self._value, self._inline, self._text, self._run = (namespace + t for t in ("row", "v", "is", "t", "r"))
+        self._row, self._value, self._inline = f"{namespace}row", f"{namespace}v", f"{namespace}is"
+        self._text, self._run = f"{namespace}t", f"{namespace}r"
         self.sheet_parts = {
             sheet.get("name"): parts[link]
             for sheet in root.iter(f"{namespace}sheet")
@@ -115,7 +116,7 @@ class _Workbook:
         return _number_text(stored) if kind == "n" else stored
 
     def _joined_text(self, string: Element) -> str:
-        return string.findtext(self._text, "") + "".join(run.findtext(self._text, "") for run in string.findall(self._run))
+        return "".join(piece.findtext(self._text, "") for piece in (string, *string.findall(self._run)))
 
     def _elements(self, part: str, tag: str) -> Iterator[Element]:
         with self._archive.open(part) as stream:

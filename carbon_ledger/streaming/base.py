@@ -78,5 +78,5 @@ class StreamJob(ABC):
         return materialize(rows, self.spark)
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
-        with short_lived_scratch(self.spark):
+        with short_lived_scratch():
             self.apply(rows, batch)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbon_ledger.functions.numbers import total
+from carbon_ledger.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_day
 from carbon_ledger.jobs.restatement import RevisedSources
 from carbon_ledger.operators.cleaning import clean_lines
 from carbon_ledger.operators.revisions import FOLLOW_UP_HOURS, IS_DELETE, usage_follow_ups
@@ -16,10 +17,6 @@ from carbon_ledger.streaming.base import StreamJob
 
 LATE_AFTER_HOURS = 24
 
-_MICROS_PER_SECOND = 10**6
-_MICROS_PER_HOUR = 3600 * _MICROS_PER_SECOND
-_SECONDS_PER_DAY = 86_400
-
 
 class RestatedPortfolioStream(StreamJob):
     """Keeps each provider's billed, matched and overhead kg current while both inputs are being corrected."""
@@ -29,8 +26,7 @@ class RestatedPortfolioStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, raw_bill: DataFrame, raw_usage: DataFrame):
         """Store the sources and their totals, unless an earlier run on `folder` has done so."""
         super().__init__(spark, folder)
-        self._sources = RevisedSources(spark, folder)
-        self._sources.load(raw_bill, raw_usage)
+        self._sources = RevisedSources(raw_bill, raw_usage, folder)
         # Version 0 holds the totals of the sources, and version n + 1 those after batch n.
         self._versions = BatchTable(spark, f"{folder}/provider_totals", self._TOTALS)
         self._versions.append(0, self._provider_totals())
@@ -56,7 +52,7 @@ class RestatedPortfolioStream(StreamJob):
 
 
 class RevisionActivityStream(StreamJob):
-    """Counts the corrections, deletes and late arrivals of each feed, provider and UTC day on which they took effect."""
+    """Counts corrections, deletes and late arrivals by feed, provider and the UTC day on which they took effect."""
 
     output_mode = "update"
 
@@ -75,7 +71,7 @@ class RevisionActivityStream(StreamJob):
             "feed",
             "revision_id",
             "provider",
-            F.expr(f"date_from_unix_date(int(floor(unix_seconds(revised_at) / {_SECONDS_PER_DAY}))) AS revised_day"),
+            utc_day("revised_at").alias("revised_day"),
             F.expr("unix_micros(received_at) - unix_micros(revised_at) AS delay"),
             F.expr(IS_DELETE).alias("is_delete"),
         )
@@ -85,8 +81,8 @@ class RevisionActivityStream(StreamJob):
             .agg(
                 F.count("*").alias("revisions"),
                 F.count_if("is_delete").alias("deletes"),
-                F.count_if(F.col("delay") > LATE_AFTER_HOURS * _MICROS_PER_HOUR).alias("late_revisions"),
-                F.floor(F.max("delay") / _MICROS_PER_SECOND).alias("max_delay_seconds"),
+                F.count_if(F.col("delay") > LATE_AFTER_HOURS * MICROS_PER_HOUR).alias("late_revisions"),
+                F.floor(F.max("delay") / MICROS_PER_SECOND).alias("max_delay_seconds"),
             )
         )
 
@@ -125,7 +121,7 @@ class FollowUpStream(StreamJob):
         first, last = arrived.agg(F.min("moment"), F.max("moment")).first()
         if first is None:
             return
-        window = FOLLOW_UP_HOURS * _MICROS_PER_HOUR
+        window = FOLLOW_UP_HOURS * MICROS_PER_HOUR
         nearby = self._revisions.read().where(F.col("moment").between(first - window, last + window))
         touched = materialize(arrived.select(*KEY).distinct())
         bill, usage = _two_feeds(balanced_join(nearby, touched, KEY, "left_semi", left_id=["revision_id"]))

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbon_ledger.functions.numbers import total
-from carbon_ledger.operators.allocation import WEIGHT, allocated_amount, key_weights
+from carbon_ledger.operators.allocation import WEIGHT, as_facts, key_weights
 from carbon_ledger.operators.cleaning import clean_bill, clean_lines, clean_usage
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scope import stack
 from carbon_ledger.plans.scratch import materialize
-from carbon_ledger.schema import BILL, EXACT_MATCH, KEY, SHARED_OVERHEAD, USAGE
+from carbon_ledger.schema import BILL, KEY, SHARED_OVERHEAD, USAGE
 from carbon_ledger.sources.batches import BatchTable, KeyedTable
+from carbon_ledger.sources.buckets import BucketedLines
 from carbon_ledger.streaming.base import StreamJob
 
 
@@ -40,11 +41,11 @@ class BillAllocationStream(StreamJob):
         self.overhead = BatchTable(spark, f"{folder}/overhead", f"{BILL.schema}, allocation_method string")
         self._totals = BatchTable(spark, f"{folder}/batch_totals", self._TOTALS)
 
-        usage = clean_usage(raw_usage)
+        usage = clean_usage(raw_usage).select(USAGE.row_id, *USAGE.columns)
         self._weights, self._receivers = run_together(
             spark,
             partial(BatchTable(spark, f"{folder}/weights", self._WEIGHTS).append, 0, key_weights(usage)),
-            partial(BatchTable(spark, f"{folder}/usage", USAGE.schema).append, 0, usage.where("input_share > 0")),
+            partial(BucketedLines.store, usage.where("input_share > 0"), f"{folder}/usage"),
         )
 
     def plan(self, bill: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ class BillAllocationStream(StreamJob):
     def _allocated(self, matched: DataFrame) -> DataFrame:
         arrived = matched.groupBy(*KEY).agg(F.count("*").alias("right_rows"))
         sizes = self._weights.withColumnRenamed("usage_lines", "left_rows").join(arrived, list(KEY), "left")
-        pairs = balanced_join(self._receivers, matched, KEY, left_id=["usage_row"], right_id=["bill_row"], sizes=sizes)
-        return pairs.withColumns({"allocated_emissions_kgco2": allocated_amount(), "allocation_method": F.lit(EXACT_MATCH)})
+        usage = self._receivers.near(matched)
+        return as_facts(balanced_join(usage, matched, KEY, left_id=["usage_row"], right_id=["bill_row"], sizes=sizes))
 
     def _summed(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy(*self._GROUP).agg(F.sum("entries").alias("entries"), total("total_kg").alias("total_kg"))

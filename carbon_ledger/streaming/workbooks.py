@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbon_ledger.operators.deliveries import ACCOUNT_MONTH, DELIVERY_ORDER, allocate_workbooks, current_workbooks
+from carbon_ledger.operators.accounts import ACCOUNT_MONTH, DELIVERY_ORDER, latest_workbooks
+from carbon_ledger.operators.deliveries import allocate_workbooks
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.schema import PROJECT_REGION
 from carbon_ledger.sources.batches import BatchTable, KeyedTable
@@ -36,7 +37,7 @@ class WorkbookIntakeStream(StreamJob):
         workbooks = Workbooks(self.stored(Workbooks.check(rows).files))
         run_together(
             self.spark,
-            lambda: self._take_in(current_workbooks(workbooks), batch),
+            lambda: self._take_in(workbooks, batch),
             lambda: self._rejected.upsert(workbooks.validation().where(F.col("status") != OK)),
         )
 
@@ -51,4 +52,4 @@ class WorkbookIntakeStream(StreamJob):
 
     def _take_in(self, workbooks: Workbooks, batch: int) -> None:
         self._totals.append(batch, allocate_workbooks(workbooks).allocated_by(*PROJECT_REGION))
-        self._months.upsert(workbooks.accepted("delivered_at", *ACCOUNT_MONTH).withColumn("intake", F.lit(batch)))
+        self._months.upsert(latest_workbooks(workbooks).withColumn("intake", F.lit(batch)))

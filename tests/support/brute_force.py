@@ -5,6 +5,7 @@ import io
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import cache
 from xml.dom import minidom
 from zipfile import BadZipFile, ZipFile
 
@@ -87,6 +88,7 @@ def components(edges: list[tuple]) -> list[set]:
     return list({id(group): group for group in groups.values()}.values())
 
 
+@cache
 def read_workbooks(data_dir: str) -> list[File]:
     """Every distinct workbook, in order of delivery."""
     files = _files(f"{data_dir}/workbook_files.parquet")
@@ -103,12 +105,14 @@ def read_workbooks(data_dir: str) -> list[File]:
     return files
 
 
+@cache
 def read_exports(data_dir: str) -> list[File]:
     """Every distinct export, in order of delivery."""
     files = _files(f"{data_dir}/csv_exports.parquet")
     for file in files:
+        text = io.StringIO(file.row["csv_text"].removeprefix("\ufeff"))
         try:
-            records = list(filter(None, csv.reader(io.StringIO(file.row["csv_text"].removeprefix("\ufeff")), strict=True)))
+            records = list(filter(None, csv.reader(text, strict=True)))
         except csv.Error:
             records = []
         if records:
@@ -127,7 +131,8 @@ def _files(path: str) -> list[File]:
 
 def _check(file: File, sheets: dict[str, tuple[dict, dict]], is_export: bool) -> None:
     columns = {
-        name: {text.strip(): column for column, text in reversed(header.items())} for name, (header, _) in sheets.items()
+        name: {text.strip(): column for column, text in reversed(header.items())}
+        for name, (header, _) in sheets.items()
     }
     absent = [(name, header) for name in sheets for header in HEADERS[name] if header not in columns[name]]
     if absent:

@@ -55,7 +55,10 @@ def csv_text(*records: Sequence) -> str:
 
 
 def _links(targets: Sequence[tuple[str, str]]) -> str:
-    links = (f'<Relationship Id="link{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+    links = (
+        f'<Relationship Id="link{i}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+        for i, (kind, target) in enumerate(targets)
+    )
     return f"<Relationships>{''.join(links)}</Relationships>"
 
 

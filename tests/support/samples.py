@@ -147,7 +147,8 @@ def _deliveries(random: Random) -> tuple[list[tuple], list[tuple]]:
         (f"{number}.xlsx", random.choice(["x", "y"]), random.choice(months), hour(random.randrange(4)), content)
         for number, content in enumerate(contents)
     ]
-    files += [("no account.xlsx", None, months[0], hour(9), contents[1]), ("no month.xlsx", "x", None, hour(9), contents[2])]
+    files.append(("no account.xlsx", None, months[0], hour(9), contents[1]))
+    files.append(("no month.xlsx", "x", None, hour(9), contents[2]))
     exports.append(("stray.csv", "never came.xlsx", "Projects", hour(0), csv_text(USAGE_HEADER)))
     return files + files[::5], exports + exports[::5]
 

@@ -1,5 +1,7 @@
 """The rules of the allocation, one at a time."""
 
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,11 +9,12 @@ from hypothesis import strategies as st
 from carbon_ledger import ReconciliationError
 from carbon_ledger.operators.allocation import allocate_staged
 from carbon_ledger.operators.audit import bill_profile
-from carbon_ledger.operators.projects import project_hotspots, project_match_flag
+from carbon_ledger.operators.projects import project_chargeback, project_hotspots, project_match_flag
 from carbon_ledger.operators.reconciliation import key_reconciliation, reconcile, require_reconciled
 from carbon_ledger.operators.regions import region_proxy_intensity
+from carbon_ledger.queries import projects as project_queries
 from tests.support import brute_force
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, defined_rows
 from tests.support.samples import UNRECONCILED_BILL, UNRECONCILED_USAGE
 from tests.support.tables import allocation_of, billed, raw_bill, raw_usage, used
 
@@ -64,6 +67,22 @@ def test_ties_rank_by_project_as_text_and_the_first_line_gives_the_region(spark)
     assert_rows(project_match_flag(projects), [("9", 2.0, True, "us"), ("10", 1.0, True, "eu")])
 
 
+def test_leftover_grams_go_to_the_largest_remainders(spark):
+    bill = [billed("disk", 0.002), billed("refund", -0.0013)]
+    usage = [*(used("disk", f"p{number}", 0.2) for number in range(5)), used("refund", "debtor", 1.0)]
+    grams = project_chargeback(allocation_of(spark, bill, usage)).select("project_id", "grams")
+    assert_rows(grams, [("debtor", -1), ("p0", 1), ("p1", 1), ("p2", 0), ("p3", 0), ("p4", 0)])
+
+
+def test_whole_grams_add_up_and_stay_within_one_gram(spark, tables):
+    exact = Counter()
+    for project, _, kg, _ in defined_rows("project_emissions", tables):
+        exact[project] += kg * 1000
+    grams = {row.project_id: row.grams for row in project_queries.project_chargeback(spark, tables).collect()}
+    assert grams == pytest.approx(dict(exact), abs=1, rel=0)
+    assert sum(grams.values()) == round(exact.total())
+
+
 def test_material_regions(spark):
     shares = {"on the line": 0.05, "below it": 0.049, "ops.VPN-internal": 0.4, "SysAdmin": 0.4}
     usage = [used("disk", "p1", share, region=region) for region, share in shares.items()]

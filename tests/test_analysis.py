@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 
 from carbon_ledger import MissingOutputsError, RawTables, ReconciliationError, run_analysis, run_workbook_analysis
-from carbon_ledger.jobs.charts import build_chart_data
+from carbon_ledger.jobs.charts import CHART_INPUTS, build_chart_data
 from carbon_ledger.queries.portfolio import portfolio_analysis_run
 from carbon_ledger.sources.outputs import OutputFolder
 from carbon_ledger.sources.tables import small_table
 from tests.support.compare import assert_rows, rows_of
-from tests.support.files import delivery
+from tests.support.files import csv_text, delivery
 from tests.support.samples import UNRECONCILED_BILL, UNRECONCILED_USAGE, WORKED_BILL, WORKED_USAGE
 from tests.support.tables import raw_bill, raw_usage, write_tables
 
@@ -28,7 +28,12 @@ TABLES = {
     ],
     "usage_mix": [("compute", 200, 1 / 3), ("network", 160, 4 / 15), ("storage", 140, 7 / 30), ("other", 100, 1 / 6)],
     "product_mix": [("shared", 480, 0.8), ("reserved", 60, 0.1), ("unknown", 60, 0.1)],
-    "usage_coverage": [("compute", 200, 200, 1), ("network", 160, 160, 1), ("storage", 140, 0, 0), ("other", 100, 100, 1)],
+    "usage_coverage": [
+        ("compute", 200, 200, 1),
+        ("network", 160, 160, 1),
+        ("storage", 140, 0, 0),
+        ("other", 100, 100, 1),
+    ],
     "product_coverage": [("shared", 480, 400, 5 / 6), ("reserved", 60, 60, 1), ("unknown", 60, 0, 0)],
     "project_emissions_exact": [
         ("p1", "eu.example.net", 305, 1),
@@ -156,7 +161,18 @@ def test_charts_are_rebuilt_from_the_files(spark, from_tables, tmp_path):
     assert [row[2] for row in csv_rows(tmp_path / "funnel.csv")] == [6, 5, 4]
     assert [row[2] for row in csv_rows(tmp_path / "growth.csv")] == pytest.approx([0.6, 0.7, 0.6, 0.54])
     assert csv_rows(tmp_path / "top_projects.csv")[0] == [1, "p1 (eu)", 0.305]
-    assert_rows(csv_rows(tmp_path / "region_ranking.csv"), [(1, "us", 640 / 616, "elevated"), (2, "eu", 610 / 616, "low")])
+    ranking = [(1, "us", 640 / 616, "elevated"), (2, "eu", 610 / 616, "low")]
+    assert_rows(csv_rows(tmp_path / "region_ranking.csv"), ranking)
+
+
+def test_charts_are_rebuilt_from_single_files_of_another_tool(spark, tmp_path):
+    for name in CHART_INPUTS.keys() - {"calculation_summary.json"}:
+        rows = [["True" if cell == "true" else cell for cell in row] for row in TABLES[name.removesuffix(".csv")]]
+        (tmp_path / name).write_text(csv_text([f"Column {i}" for i, _ in enumerate(rows[0])], *rows), newline="")
+    (tmp_path / "calculation_summary.json").write_text(json.dumps({"projects_with_exact_allocation": 4.0}, indent=2))
+    bars = build_chart_data(spark, str(tmp_path), str(tmp_path / "charts"), suffix=".net")
+    assert_rows(bars.where("report = 'funnel'").select("position", "value"), [(1, 6), (2, 5), (3, 4)])
+    assert_rows(bars.where("band IS NOT NULL").select("label"), [("us.example",), ("eu.example",)])
 
 
 def test_all_missing_chart_inputs_are_named_at_once(spark, tmp_path):
@@ -167,7 +183,8 @@ def test_all_missing_chart_inputs_are_named_at_once(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["table.csv", "records.json"])
 def test_saving_changes_nothing(spark, tmp_path, name):
-    texts = ["", "NA", "null", "0043", ' a, "b" ', "two\nlines", "a\r\nb\rc", "back\\", '\\"', "#hash", '""', "監視 🌱"]
+    texts = ["", "NA", "null", "0043", ' a, "b" ', "two\nlines", "a\r\nb\rc"]
+    texts += ["back\\", '\\"', "#hash", '""', "監視 🌱"]
     rows = [(text, [0.1 + 0.2, None, 5e-324][i % 3], i % 2 == 0, 2**60 + i) for i, text in enumerate(texts)]
     table = small_table(spark, rows, "text string, amount double, flag boolean, number bigint")
     folder = OutputFolder(spark, str(tmp_path))

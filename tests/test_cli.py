@@ -1,6 +1,7 @@
 """Each command reaches its job, and the exit status tells whether the job accepted its data."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -8,47 +9,63 @@ from carbon_ledger import RawTables
 from carbon_ledger.cli import main
 from carbon_ledger.schema import LAYOUTS
 from carbon_ledger.sources.tables import create_database
-from tests.support.files import BILL_HEADER, csv_text, delivery
+from tests.support.files import BILL_HEADER, USAGE_HEADER, csv_text, delivery
 from tests.support.samples import UNRECONCILED_BILL, UNRECONCILED_USAGE, WORKED_BILL, WORKED_USAGE
-from tests.support.tables import write_tables
+from tests.support.tables import raw_bill, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+SOURCES = "--bill {tables}/bill_skus.parquet --usage {tables}/project_sku_usage.parquet"
 
-def run(command: str) -> int:
-    return main(command.split())
+
+def run(*parts: str) -> int:
+    return main(" ".join(parts).split())
+
+
+def text_of(output: Path) -> str:
+    return "".join(part.read_text() for part in sorted(output.glob("part-*")))
 
 
 @pytest.mark.parametrize(
     "command, output",
     [
-        ("issue-statements --output", "project_statements.json"),
-        ("quarantine-lines --output", "usage_passed"),
-        ("restate --output", "project_totals"),
-        ("bill-history --output", "bill_history"),
-        ("query key_weights --save-to", "key_weights"),
+        (f"issue-statements {SOURCES} --output", "project_statements.json"),
+        (f"quarantine-lines {SOURCES} --output", "usage_passed"),
+        ("restate --tables {tables} --output", "project_totals"),
+        ("bill-history --tables {tables} --output", "bill_history"),
+        ("query key_weights --tables {tables} --save-to", "key_weights"),
     ],
 )
 def test_commands_over_tables(worked_example, tmp_path, command, output):
-    assert run(f"{command} {tmp_path} --tables {worked_example}") == 0
+    assert run(command.format(tables=worked_example), str(tmp_path)) == 0
     assert (tmp_path / output).exists()
 
 
-@pytest.mark.parametrize("command", ["analyze --tables", "allocate --tables", "chart-data --input"])
+@pytest.mark.parametrize("command", [f"analyze {SOURCES}", f"allocate {SOURCES}", "chart-data --input {tables}"])
 def test_refusals_exit_with_one(tmp_path, command):
     tables = write_tables(tmp_path / "tables", UNRECONCILED_BILL, UNRECONCILED_USAGE)
-    assert run(f"{command} {tables} --output {tmp_path}/out") == 1
+    assert run(command.format(tables=tables), f"--output {tmp_path}/out") == 1
     assert not (tmp_path / "out").exists()
 
 
+def test_an_analysis_of_a_catalog_table_and_a_csv_file(spark, tmp_path):
+    raw_bill(spark, WORKED_BILL).createOrReplaceTempView("march_bill")
+    percents = [(*line[:4], f"{line[4]:%}") for line in WORKED_USAGE]
+    (tmp_path / "usage.csv").write_text(csv_text(USAGE_HEADER, *percents))
+    assert run(f"analyze --bill table:march_bill --usage {tmp_path}/usage.csv --output {tmp_path}/out") == 0
+    assert "p1 (eu),0.305" in text_of(tmp_path / "out/charts/top_projects.csv")
+
+
 def test_one_workbook_from_analysis_to_charts(tmp_path):
-    (tmp_path / "march.xlsx").write_bytes(delivery(WORKED_BILL, WORKED_USAGE))
-    (tmp_path / "copy.csv").write_text(csv_text(BILL_HEADER, *WORKED_BILL[1:]))
-    assert run(f"analyze-workbooks --workbooks {tmp_path}/march.xlsx --bill-csv {tmp_path}/copy.csv --output {tmp_path}/out") == 0
-    (notes,) = (json.loads(part.read_text()) for part in tmp_path.glob("out/source_notes.json/part-*") if part.stat().st_size)
+    workbook, export, output = tmp_path / "march.xlsx", tmp_path / "copy.csv", tmp_path / "out"
+    workbook.write_bytes(delivery(WORKED_BILL, WORKED_USAGE))
+    export.write_text(csv_text(BILL_HEADER, *WORKED_BILL[1:]))
+    assert run(f"analyze-workbooks --workbooks {workbook} --bill-csv {export} --output {output}") == 0
+    notes = json.loads(text_of(output / "source_notes.json"))
     assert (notes["bill_csv_delta_vs_workbook_kg"], notes["project_csv_share_total"]) == (-100, None)
-    assert run(f"chart-data --input {tmp_path}/out --workbook file:{tmp_path}/march.xlsx --output {tmp_path}/charts") == 0
-    assert "p1 (eu),0.305" in "".join(part.read_text() for part in tmp_path.glob("charts/top_projects.csv/part-*"))
+    assert run(f"chart-data --input {output} --workbook file:{workbook} --output {tmp_path}/charts") == 0
+    for folder in (output, tmp_path):
+        assert "p1 (eu),0.305" in text_of(folder / "charts/top_projects.csv")
 
 
 def test_commands_over_delivered_files(odd_tables, tmp_path):
@@ -62,7 +79,8 @@ def test_commands_over_delivered_files(odd_tables, tmp_path):
 def test_failing_data_tests_exit_with_one(spark, odd_tables, tmp_path, caplog):
     create_database(spark, "landing", str(tmp_path / "landing"))
     bill, usage = (RawTables(spark, odd_tables).register(layout.table, "landing") for layout in LAYOUTS)
-    assert run(f"build-warehouse --bill-table {bill} --usage-table {usage} --database marts --location {tmp_path}/marts") == 0
+    target = f"--database marts --location {tmp_path}/marts"
+    assert run(f"build-warehouse --bill-table {bill} --usage-table {usage}", target) == 0
     assert run("check-warehouse --database marts") == 1
     assert "of 19 data tests failed" in caplog.text
 

@@ -1,12 +1,12 @@
 """Stored tables under late, repeated and interrupted batches."""
 
-import pytest
-
 from carbon_ledger import RawTables
-from carbon_ledger.jobs.restatement import ProjectTotals, RevisedTable
+from carbon_ledger.jobs.corrections import RevisedTable
+from carbon_ledger.jobs.restatement import ProjectTotals
 from carbon_ledger.schema import BILL
 from carbon_ledger.sources import batches
 from carbon_ledger.sources.batches import BatchTable, KeyedTable, arrival_batches
+from carbon_ledger.sources.buckets import BucketedLines
 from carbon_ledger.sources.tables import small_table
 from tests.support.compare import assert_matches_definition, assert_rows
 from tests.support.tables import billed, hour, raw_bill
@@ -34,6 +34,18 @@ def test_a_keyed_table_keeps_the_greatest_version_across_snapshots(spark, tmp_pa
     assert {path.split("/")[-2] for path in table.current().inputFiles()} == {"batch=4", "batch=5"}
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, divided_plans, tmp_path):
+    lines = spark.range(4000).selectExpr("id", "'a' AS provider", "if(id % 3 = 0, 'hot', string(id % 100)) AS sku")
+    BucketedLines.store(lines, str(tmp_path))
+    stored = BucketedLines.store(lines.limit(1), str(tmp_path))
+    assert (stored.buckets, stored.all().count()) == (10, 4000)
+    wanted = lines.where("sku = '7'")
+    nearby = stored.near(wanted)
+    assert_rows(nearby.where("sku = '7'"), wanted.collect())
+    assert nearby.selectExpr("count(DISTINCT regexp_extract(_metadata.file_path, 'bucket=([0-9]+)'))").first()[0] == 1
+    assert stored.near(lines.limit(0)).isEmpty()
+
+
 def test_arrival_batches_are_consecutive_and_complete(spark):
     parts = [sorted(row.id for row in part.collect()) for part in arrival_batches(spark.range(90), "id", 3)]
     assert sum(parts, []) == list(range(90))
@@ -48,17 +60,15 @@ def test_a_late_older_revision_undoes_neither_an_update_nor_a_delete(spark, tmp_
     older = [revision(8, "upsert", "updated", 3.0, 5), revision(9, "upsert", "deleted", 4.0, 5)]
     source = raw_bill(spark, [billed(sku, 1.0) for sku in ("updated", "updated", "deleted", "kept", "kept")])
     for batch in (newer, older, older, newer):
-        table = RevisedTable(spark, str(tmp_path), BILL)
-        table.load(source)
+        table = RevisedTable(source, BILL, str(tmp_path))
         table.merge(small_table(spark, batch, BILL.revision_schema))
-        lines = table.current().select("origin", "origin_id", "sku", "emissions_kg")
+        lines = table.snapshot().lines().select("origin", "origin_id", "sku", "emissions_kg")
         assert_rows(lines, [("revision", 1, "updated", 2.0), ("source", 4, "kept", 1.0), ("source", 5, "kept", 1.0)])
 
 
 def test_restating_in_parts_and_twice_equals_restating_at_once(spark, odd_tables, tmp_path):
     tables = RawTables(spark, odd_tables)
     for part in ("revision_id % 9 != 0", "revision_id % 9 = 0", "revision_id % 9 = 0"):
-        totals = ProjectTotals(spark, str(tmp_path))
-        totals.load(*tables.sources())
+        totals = ProjectTotals(*tables.sources(), str(tmp_path))
         totals.apply(tables.bill_revisions().where(part), tables.usage_revisions().where(part))
     assert_matches_definition(totals.changes(), "allocation_restatement", odd_tables)

@@ -1,27 +1,24 @@
 """The queries over workbooks and exports agree with a brute-force reading of the same files."""
 
-from datetime import timedelta
-from functools import cache
+from collections import Counter
 
 from carbon_ledger.queries import deliveries, streams
 from tests.support import brute_force
-from tests.support.brute_force import File, allocate, total
+from tests.support.brute_force import File, allocate, read_exports, read_workbooks, total
 from tests.support.compare import assert_rows
 
-workbooks_in = cache(brute_force.read_workbooks)
-exports_in = cache(brute_force.read_exports)
-
 
 def accepted(files: list[File]) -> list[File]:
     return [file for file in files if file.status == "ok"]
 
 
 def lines_of(files: list[File], sheet: str) -> list[tuple]:
-    return [(file.path, number, *line) for file in accepted(files) for number, line in file.lines.get(sheet, {}).items()]
+    sheets = {file.path: file.lines.get(sheet, {}) for file in accepted(files)}
+    return [(path, number, *line) for path, lines in sheets.items() for number, line in lines.items()]
 
 
 def latest_exports(tables: str, book: File) -> dict[str, File]:
-    own = (file for file in exports_in(tables) if file.row["workbook_path"] == book.path)
+    own = (file for file in read_exports(tables) if file.row["workbook_path"] == book.path)
     return {file.row["sheet_name"]: file for file in own if file.row["sheet_name"] in brute_force.HEADERS}
 
 
@@ -29,35 +26,39 @@ def project_ids(keys) -> set[str]:
     return {project for project, _ in keys}
 
 
+def is_negligible(kg: float, bill: list[tuple]) -> bool:
+    return abs(kg) <= 1e-9 * max(1, sum(abs(line[4] or 0) for line in bill))
+
+
 def test_workbook_validation(spark, tables):
-    expected = [
-        (file.path, file.status, file.missing, file.bad_cells, *([len(rows) for rows in file.lines.values()] or [None] * 2))
-        for file in workbooks_in(tables)
-    ]
+    expected = []
+    for file in read_workbooks(tables):
+        line_counts = [len(rows) for rows in file.lines.values()] or [None, None]
+        expected.append((file.path, file.status, file.missing, file.bad_cells, *line_counts))
     assert_rows(deliveries.workbook_validation(spark, tables), expected)
 
 
 def test_export_validation(spark, tables):
     expected = [
         (file.path, file.status, file.missing, file.bad_cells, next(map(len, file.lines.values()), None))
-        for file in exports_in(tables)
+        for file in read_exports(tables)
     ]
     assert_rows(deliveries.csv_export_validation(spark, tables), expected)
 
 
 def test_workbook_ingest(spark, tables):
-    assert_rows(deliveries.workbook_bill_ingest(spark, tables), lines_of(workbooks_in(tables), "SKUs"))
-    assert_rows(deliveries.workbook_usage_ingest(spark, tables), lines_of(workbooks_in(tables), "Projects"))
+    assert_rows(deliveries.workbook_bill_ingest(spark, tables), lines_of(read_workbooks(tables), "SKUs"))
+    assert_rows(deliveries.workbook_usage_ingest(spark, tables), lines_of(read_workbooks(tables), "Projects"))
 
 
 def test_export_ingest(spark, tables):
-    assert_rows(deliveries.csv_bill_ingest(spark, tables), lines_of(exports_in(tables), "SKUs"))
-    assert_rows(deliveries.csv_usage_ingest(spark, tables), lines_of(exports_in(tables), "Projects"))
+    assert_rows(deliveries.csv_bill_ingest(spark, tables), lines_of(read_exports(tables), "SKUs"))
+    assert_rows(deliveries.csv_usage_ingest(spark, tables), lines_of(read_exports(tables), "Projects"))
 
 
 def test_cross_check(spark, tables):
     expected = []
-    for book in accepted(workbooks_in(tables)):
+    for book in accepted(read_workbooks(tables)):
         exports = latest_exports(tables, book)
         if all(export.status == "ok" for export in exports.values()):
             row = [book.path, total(book.sheet("SKUs")), total(book.sheet("Projects"))]
@@ -69,9 +70,9 @@ def test_cross_check(spark, tables):
 
 
 def test_rounding_impact(spark, tables):
-    books = {book.path: book for book in accepted(workbooks_in(tables))}
+    books = {book.path: book for book in accepted(read_workbooks(tables))}
     expected = []
-    for export in accepted(exports_in(tables)):
+    for export in accepted(read_exports(tables)):
         if export.row["sheet_name"] == "Projects" and (book := books.get(export.row["workbook_path"])):
             own, own_kg = allocate(book.sheet("SKUs"), book.sheet("Projects"))
             rounded, rounded_kg = allocate(book.sheet("SKUs"), export.sheet("Projects"))
@@ -81,22 +82,26 @@ def test_rounding_impact(spark, tables):
     assert_rows(deliveries.csv_rounding_impact(spark, tables), expected)
 
 
-def test_monthly_trend(spark, tables):
-    books = brute_force.current_books(workbooks_in(tables))
-    billed = {month: total(book.sheet("SKUs")) for month, book in books.items()}
+def test_health_checks(spark, tables):
     expected = []
-    for (account, month), book in books.items():
-        kg, projects = billed[account, month], len({line[2] for line in book.sheet("Projects")})
-        _, matched_kg = allocate(book.sheet("SKUs"), book.sheet("Projects"))
-        previous = billed.get((account, (month - timedelta(days=1)).replace(day=1)))
-        on_target = kg <= billed[min(key for key in billed if key[0] == account)]
-        intensity = kg / projects if projects else None
-        expected.append((account, month, book.path, kg, matched_kg, projects, intensity, previous, on_target))
-    assert_rows(deliveries.account_monthly_trend(spark, tables), expected)
+    for book in accepted(read_workbooks(tables)):
+        bill, usage = book.sheet("SKUs"), book.sheet("Projects")
+        projects, matched_kg = allocate(bill, usage)
+        surplus_kg = sum(projects.values()) - matched_kg
+        regions = max(Counter(project for project, _ in {line[2:4] for line in usage}).values(), default=0)
+        repeats = len(bill) - len({tuple(" ".join(text.split()) for text in line[:4]) for line in bill})
+        expected += [
+            (book.path, "allocation_adds_up", total(bill) + surplus_kg, total(bill), is_negligible(surplus_kg, bill)),
+            (book.path, "shares_sum_to_one", total(usage), 1, abs(total(usage) - 1) <= 1e-6),
+            (book.path, "one_region_per_project", regions, 1, regions <= 1),
+            (book.path, "no_repeated_lines", repeats, 0, repeats == 0),
+        ]
+    assert len({(row[1], row[4]) for row in expected}) >= 7
+    assert_rows(deliveries.workbook_health_checks(spark, tables), expected)
 
 
 def test_intake_stream(spark, tables):
-    expected = brute_force.monthly_project_totals(workbooks_in(tables))
+    expected = brute_force.monthly_project_totals(read_workbooks(tables))
     assert_rows(streams.stream_workbook_intake(spark, tables), expected)
 
 
@@ -108,7 +113,7 @@ def outcome(tables: str, book: File) -> tuple:
     bill, usage = book.sheet("SKUs"), book.sheet("Projects")
     projects, matched_kg = allocate(bill, usage)
     allocated_kg = sum(projects.values())
-    if abs(allocated_kg - matched_kg) > 1e-9 * max(1, sum(abs(line[4] or 0) for line in bill)):
+    if not is_negligible(allocated_kg - matched_kg, bill):
         return "unreconciled", *[None] * 6
     top_ten = sum(sorted(projects.values())[-10:]) / allocated_kg if allocated_kg else None
     counts = len({line[2] for line in usage}), len(project_ids(projects))
@@ -116,6 +121,6 @@ def outcome(tables: str, book: File) -> tuple:
 
 
 def test_analysis_run(spark, tables):
-    expected = [(book.path, *outcome(tables, book)) for book in workbooks_in(tables)]
+    expected = [(book.path, *outcome(tables, book)) for book in read_workbooks(tables)]
     assert {"ok", "bad_export", "unreconciled"} < {row[1] for row in expected}
     assert_rows(deliveries.workbook_analysis_run(spark, tables), expected)

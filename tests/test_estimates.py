@@ -46,8 +46,8 @@ def test_quantiles_are_near_their_exact_positions(spark, tables):
     assert len(rows) == 5 * len(footprints)
     for category, percentile, projects, kg in rows:
         assert projects == len(footprints[category])
-        positions = enumerate(footprints[category], start=1)
-        near = [value for position, value in positions if abs(position - percentile * projects / 100) <= projects / 500 + 1]
+        positions, exact = enumerate(footprints[category], start=1), percentile * projects / 100
+        near = [value for position, value in positions if abs(position - exact) <= projects / 500 + 1]
         assert pytest.approx(kg) in near
 
 
@@ -130,7 +130,8 @@ def test_equal_mixes_share_a_segment_and_credits_count_as_nothing(spark):
     bill = [billed("disk", 9.0, category=""), billed("link", 5.0, category="net"), billed("refund", -3.0)]
     uses = [("disk", "p1", 0.1), ("disk", "p2", 0.8), ("refund", "p2", 0.5), ("link", "p3", 1.0), ("refund", "p4", 0.5)]
     rows = sorted(project_segments(allocation_of(spark, bill, [used(*use) for use in uses])).collect())
-    assert_rows([(row.project_id, row.positive_kg, row.distance) for row in rows], [("p1", 1, 0), ("p2", 8, 0), ("p3", 5, 0)])
+    expected = [("p1", 1, 0), ("p2", 8, 0), ("p3", 5, 0)]
+    assert_rows([(row.project_id, row.positive_kg, row.distance) for row in rows], expected)
     assert rows[0].segment == rows[1].segment != rows[2].segment
 
 

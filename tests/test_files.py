@@ -135,7 +135,8 @@ def test_ingest_from_a_folder(spark, tmp_path):
     assert_rows(rejected, [(f"file:{drop}/{name}.xlsx", "unreadable") for name in ("bad", "empty")])
 
     exports = scan_exports(spark, str(drop.parent))
-    assert_rows(exports.select("workbook_path", "sheet_name"), [(f"file:{drop}/good.xlsx", s) for s in ("SKUs", "Projects")])
+    copied = [(f"file:{drop}/good.xlsx", sheet) for sheet in ("SKUs", "Projects")]
+    assert_rows(exports.select("workbook_path", "sheet_name"), copied)
     assert_rows(ingest_exports(exports, USAGE, output).drop("file_path"), [(1, "a", "disk", "07", "NA", 0.25)])
 
 

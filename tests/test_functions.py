@@ -45,8 +45,10 @@ def test_composite_key_is_null_if_a_part_is(spark):
 
 def test_a_dot_is_a_wildcard_only_in_a_regular_expression(spark):
     values = ["I3.4xLarge", "i3-4xlarge", "i3\r4xlarge", "i3\n4xlarge", None]
-    assert evaluate(spark, lambda sku: text.text_matches(sku, "i3.4X"), values) == [True, False, False, False, False]
-    assert evaluate(spark, lambda sku: text.text_matches(sku, "i3.4X", True), values) == [True, True, True, False, False]
+    literal = evaluate(spark, lambda sku: text.text_matches(sku, "i3.4X"), values)
+    wildcard = evaluate(spark, lambda sku: text.text_matches(sku, "i3.4X", regex=True), values)
+    assert literal == [True, False, False, False, False]
+    assert wildcard == [True, True, True, False, False]
 
 
 def test_saved_flags(spark):

@@ -41,7 +41,8 @@ def test_an_unreconciled_allocation_stores_nothing(spark, tmp_path, caplog):
 
 def test_a_statement_has_five_skus_and_a_remainder(spark, tmp_path):
     bill = [billed(f"sku {kg}", float(kg)) for kg in range(1, 101)]
-    issue_statements(raw_bill(spark, bill), raw_usage(spark, [used(line[1], "p1", 1.0) for line in bill]), str(tmp_path))
+    usage = [used(line[1], "p1", 1.0) for line in bill]
+    issue_statements(raw_bill(spark, bill), raw_usage(spark, usage), str(tmp_path))
     (record,) = spark.read.json(str(tmp_path / STATEMENTS)).collect()
     assert (record.project_id, record.total_kg) == ("p1", 5050)
     largest = [(f"sku {kg}", 1, kg) for kg in range(100, 95, -1)]
@@ -57,7 +58,8 @@ def test_the_quarantine_keeps_lines_unchanged_and_apart(spark, tmp_path):
     assert_rows(stored["bill_quarantine"], failing)
     assert_rows(stored["bill_passed"], [(3, *bill[2])])
     assert_rows(stored["usage_passed"], [(1, *usage[0])])
-    assert_rows(stored["usage_quarantine"].selectExpr("isnan(input_share)", "reasons"), [(True, ["null_key", "null_share"])])
+    quarantined = stored["usage_quarantine"].selectExpr("isnan(input_share)", "reasons")
+    assert_rows(quarantined, [(True, ["null_key", "null_share"])])
 
 
 def build_from(spark, data_dir: str, database: str, folder: Path) -> None:
@@ -87,10 +89,21 @@ def test_a_rebuilt_warehouse_holds_exactly_the_new_relations(spark, worked_examp
         warehouse.require_passing(outcomes)
 
 
+def test_a_warehouse_over_tables_with_spreadsheet_headers_and_no_row_ids(spark, worked_example, tmp_path):
+    create_database(spark, "sheets", str(tmp_path))
+    for raw, layout in zip(RawTables(spark, worked_example).sources(), LAYOUTS, strict=True):
+        raw.drop(layout.row_id).toDF(*layout.headers.values()).write.saveAsTable(f"sheets.{layout.name}")
+    warehouse.build_warehouse(spark, "sheets.bill", "sheets.usage", "sheets")
+    assert_matches_definition(warehouse.describe_warehouse(spark, "sheets"), "warehouse_build", worked_example)
+
+
 def test_each_kind_of_check_finds_its_failures(spark):
-    table = small_table(spark, [("a", -1.0), ("b", 0.0), ("b", None), (None, -2.0), (None, 1.0)], "kind string, kg double")
+    rows = [("a", -1.0), ("b", 0.0), ("b", None), (None, -2.0), (None, 1.0)]
+    table = small_table(spark, rows, "kind string, kg double")
     unique, accepted = checks.unique("t", "kind"), checks.accepted_values("t", "kind", ["a"])
     declared = [*checks.not_null("t", "kg"), unique, accepted, checks.non_negative("t", "kg")]
     outcomes = checks.run_checks({"t": table}, declared).select("check_name", "failures")
     assert_rows(outcomes, [("not_null", 1), ("unique", 1), ("accepted_values", 1), ("non_negative", 2)])
     assert_rows(unique.failures(table), [("b", 2)])
+    credits_are_b = checks.expression_is_true("t", "kg", "credits_are_b", "kg >= 0 OR kind = 'b'")
+    assert_rows(credits_are_b.failures(table), [("a", -1.0)])

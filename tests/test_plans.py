@@ -128,7 +128,8 @@ def test_near_matches_are_exact_when_every_bucket_is_crowded(spark, either_plan,
     probes = {("x", mistyped(text)) for _, text in sorted(targets)}
     pairs = ((p, t) for p, t in itertools.product(probes, targets) if p[0] == t[0])
     distances = ((*probe, text, brute_force.edit_distance(probe[1], text)) for probe, (_, text) in pairs)
-    found = similarity.near_matches(*(small_table(spark, list(s), "block string, text string") for s in (probes, targets)))
+    sides = (small_table(spark, list(side), "block string, text string") for side in (probes, targets))
+    found = similarity.near_matches(*sides)
     assert_rows(found, [row for row in distances if row[3] <= 2])
 
 
@@ -137,7 +138,7 @@ def test_intermediate_tables_go_to_the_shared_folder_and_short_lived_ones_go_awa
         return Path(table.inputFiles()[0].removeprefix("file:"))
 
     lasting = file_of(scratch.materialize(spark.range(3)))
-    with scratch.short_lived_scratch(spark):
+    with scratch.short_lived_scratch():
         (passing,) = run_together(spark, lambda: file_of(scratch.materialize(spark.range(3))))
         assert passing.exists()
     assert lasting.exists() and not passing.exists()

@@ -8,6 +8,7 @@ import pytest
 from carbon_ledger import LedgerError, clean_usage
 from carbon_ledger.operators import levers
 from carbon_ledger.operators.bundles import frequent_sku_bundles
+from carbon_ledger.plans import limits
 from carbon_ledger.queries.allocation import allocation_pools
 from carbon_ledger.queries.quality import sku_match_candidates
 from carbon_ledger.queries.savings import lever_greedy_plan
@@ -18,8 +19,8 @@ from tests.support.tables import raw_usage, used
 
 def test_pools(spark, tables):
     billed_kg = {tuple(row[:2]): row[5] for row in defined_rows("bridge_key_overlap", tables)}
-    lines = defined_rows("matched_usage", tables)
-    links = [(project, (provider, sku)) for _, provider, sku, project, _, share in lines if project and (share or 0) > 0]
+    lines = [line for line in defined_rows("matched_usage", tables) if (line[-1] or 0) > 0]
+    links = [(project, (provider, sku)) for _, provider, sku, project, *_ in lines if project]
     expected = []
     for pool in brute_force.components(links):
         keys = pool & billed_kg.keys()
@@ -47,14 +48,14 @@ def test_greedy_plan(spark, tables):
 
 def test_greedy_plan_is_the_same_when_its_steps_run_on_the_cluster(spark, odd_tables, monkeypatch):
     expected = rows_of(lever_greedy_plan(spark, odd_tables))
-    monkeypatch.setattr(levers.limits, "task_rows", lambda _: 0)
+    monkeypatch.setattr(limits, "task_rows", lambda _: 0)
     assert_rows(lever_greedy_plan(spark, odd_tables), expected, ordered=True)
 
 
 def test_an_oversized_catalog_is_refused(spark):
-    rules = spark.range(levers.MOST_LEVERS + 1)
+    columns = ["id AS lever", "'literal' AS match_kind", "'x' AS match_text", "0.1 AS reduction_rate"]
     with pytest.raises(LedgerError, match="at most"):
-        levers.read_catalog(rules.selectExpr("id lever", "'literal' match_kind", "'x' match_text", "0.1 reduction_rate"))
+        levers.read_catalog(spark.range(levers.MOST_LEVERS + 1).selectExpr(*columns))
 
 
 def test_match_candidates(spark, tables):
@@ -82,6 +83,6 @@ def test_bundles_count_a_project_that_uses_everything(spark, divided_plans):
     baskets["0 0"].pop()
     usage = raw_usage(spark, [used(sku, project, 1.0) for project, skus in baskets.items() for sku in skus])
     items = {project: [f"a || {sku}" for sku in skus] for project, skus in baskets.items() if project != "giant"}
-    counts = Counter(bundle for own in items.values() for size in (2, 3) for bundle in itertools.combinations(own, size))
+    counts = Counter(bundle for own in items.values() for n in (2, 3) for bundle in itertools.combinations(own, n))
     expected = [(*(*bundle, "")[:3], 4) for bundle, count in counts.items() if count == 3]
     assert_rows(frequent_sku_bundles(clean_usage(usage), min_projects=4).drop("lift"), expected)
