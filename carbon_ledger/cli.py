@@ -11,13 +11,16 @@ from carbon_ledger.errors import LedgerError, ReconciliationError
 from carbon_ledger.functions.labels import REGION_SUFFIX
 from carbon_ledger.jobs import ingest, warehouse
 from carbon_ledger.jobs.allocation_run import run_allocation
-from carbon_ledger.jobs.analysis import run_analysis
+from carbon_ledger.jobs.analysis import Assumptions, run_analysis
 from carbon_ledger.jobs.charts import build_chart_data
 from carbon_ledger.jobs.corrections import write_bill_history
 from carbon_ledger.jobs.quarantine import quarantine_sources
 from carbon_ledger.jobs.restatement import ProjectTotals
 from carbon_ledger.jobs.statements import issue_statements
 from carbon_ledger.jobs.workbook_analysis import run_workbook_analysis
+from carbon_ledger.operators.levers import STANDARD_LEVERS, read_catalog
+from carbon_ledger.operators.portfolio import GROWTH
+from carbon_ledger.operators.regions import MATERIAL_SHARE
 from carbon_ledger.plans.scope import stack
 from carbon_ledger.queries.catalog import all_queries
 from carbon_ledger.schema import BILL, LAYOUTS, USAGE
@@ -60,6 +63,9 @@ _ARGUMENTS = {
     "--bill-csv": {"help": "for a single workbook: the export of its bill"},
     "--usage-csv": {"help": "for a single workbook: the export of its usage"},
     "--folder-per-workbook": {"action": "store_true", "help": "give each workbook a subfolder in every output"},
+    "--growth": {"type": float, "default": GROWTH, "help": "next year's projects relative to today's"},
+    "--material-share": {"type": float, "default": MATERIAL_SHARE, "help": "least share of a material region"},
+    "--levers": {"help": "a Parquet catalog of savings levers to size in place of the three standard ones"},
     "--region-suffix": {"default": REGION_SUFFIX, "help": "the hosting domain, which chart labels leave out"},
     "--bill-table": {"required": True, "help": "catalog name of the raw bill"},
     "--usage-table": {"required": True, "help": "catalog name of the raw usage"},
@@ -74,6 +80,7 @@ _ARGUMENTS = {
 }
 
 _DELIVERY = ("--workbooks", "--exports", "--bill-csv", "--usage-csv")
+_ANALYSIS = ("--output", "--growth", "--material-share", "--levers", "--region-suffix")
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
@@ -109,17 +116,18 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("analyze", "--bill", "--usage", "--output", "--region-suffix")
+@_command("analyze", "--bill", "--usage", *_ANALYSIS)
 def _analyze(spark: SparkSession, options: Namespace) -> None:
     """Publish the whole analysis of one bill, with the data behind its charts."""
-    _show(run_analysis(*_sources(spark, options), options.output, source_name=options.bill))
+    _show(run_analysis(*_sources(spark, options), options.output, options.bill, _assumptions(spark, options)))
     build_chart_data(spark, options.output, f"{options.output}/charts", suffix=options.region_suffix)
 
 
-@_command("analyze-workbooks", *_DELIVERY, "--output", "--folder-per-workbook", "--region-suffix")
+@_command("analyze-workbooks", *_DELIVERY, *_ANALYSIS, "--folder-per-workbook")
 def _analyze_workbooks(spark: SparkSession, options: Namespace) -> None:
     """Publish the whole analysis of each workbook and, if only one passes, the data behind its charts."""
-    report = run_workbook_analysis(*_delivery(spark, options), options.output, options.folder_per_workbook)
+    assumptions = _assumptions(spark, options)
+    report = run_workbook_analysis(*_delivery(spark, options), options.output, options.folder_per_workbook, assumptions)
     _show(report)
     passed = report.where(F.col("status") == OK).take(2)
     if not passed:
@@ -230,6 +238,13 @@ def _sources(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFr
     return read_lines(spark, options.bill, BILL), read_lines(spark, options.usage, USAGE)
 
 
+def _assumptions(spark: SparkSession, options: Namespace) -> Assumptions:
+    levers = read_catalog(spark.read.parquet(options.levers)) if options.levers else STANDARD_LEVERS
+    if not levers:
+        raise LedgerError(f"{options.levers} holds no levers.")
+    return Assumptions(options.growth, levers, options.material_share)
+
+
 def _delivery(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame | None]:
     workbooks = read_files(spark, options.workbooks, scan_workbooks)
     exports = [read_files(spark, options.exports, scan_exports)] if options.exports else []

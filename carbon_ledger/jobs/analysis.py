@@ -1,5 +1,7 @@
 """The whole analysis, from the sources to twelve CSV tables and three JSON records."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -7,12 +9,11 @@ from pyspark.sql import functions as F
 
 from carbon_ledger.functions.numbers import total
 from carbon_ledger.jobs.ingest import SOURCE_NOTES
-from carbon_ledger.operators import categories, portfolio, projects
+from carbon_ledger.operators import categories, portfolio, projects, regions
 from carbon_ledger.operators.allocation import Allocation, allocate
 from carbon_ledger.operators.audit import source_audit
-from carbon_ledger.operators.levers import reduction_levers
+from carbon_ledger.operators.levers import STANDARD_LEVERS, Lever, reduction_levers
 from carbon_ledger.operators.reconciliation import require_reconciled
-from carbon_ledger.operators.regions import region_proxy_intensity
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.scope import WHOLE, stack
 from carbon_ledger.plans.scratch import materialize, short_lived_scratch
@@ -27,14 +28,35 @@ _CONTROL_COLUMNS = ("billed_emissions_kgco2", "exact_allocated_emissions_kgco2",
 Outputs = dict[str, DataFrame]
 
 
+@dataclass(frozen=True)
+class Assumptions:
+    """The choices behind an analysis that do not follow from its inputs.
+
+    Attributes:
+        growth: Next year's number of projects relative to this year's.
+        levers: The savings levers to size.
+        material_share: The matched share from which a region counts towards the average.
+        non_customer_regions: A regular expression for the names of regions that never do.
+    """
+
+    growth: float = portfolio.GROWTH
+    levers: Sequence[Lever] = STANDARD_LEVERS
+    material_share: float = regions.MATERIAL_SHARE
+    non_customer_regions: str = regions.NON_CUSTOMER_REGIONS
+
+
+STANDARD_ASSUMPTIONS = Assumptions()
+
+
 class Analysis:
     """The published results of an allocation, in groups that share intermediate tables.
 
     The usage is read twice, for the allocation's key and project totals. All else follows from those and the bill.
     """
 
-    def __init__(self, allocation: Allocation):
+    def __init__(self, allocation: Allocation, assumptions: Assumptions = STANDARD_ASSUMPTIONS):
         self._allocation = allocation
+        self._assumed = assumptions
         self._scope = allocation.scope
         self._keys = allocation.keys
         self._projects = allocation.projects
@@ -53,7 +75,7 @@ class Analysis:
     def calculation_summary(self) -> DataFrame:
         """One record per unit of its project concentration and required cut in intensity."""
         figures, hotspots = run_together(self._keys.sparkSession, lambda: self.figures, lambda: self.hotspots)
-        return portfolio.calculation_summary(figures, hotspots, self._scope)
+        return portfolio.calculation_summary(figures, hotspots, self._scope, self._assumed.growth)
 
     def outputs(self) -> Outputs:
         """Every output but the source notes, by file name."""
@@ -65,7 +87,7 @@ class Analysis:
         bill, scope = self._allocation.bill, self._scope
         return {
             "source_audit.json": source_audit(bill, self._keys, self._projects, scope),
-            "reduction_levers.csv": reduction_levers(bill, scope),
+            "reduction_levers.csv": reduction_levers(bill, scope, self._assumed.levers),
         }
 
     def _project_outputs(self) -> Outputs:
@@ -73,7 +95,7 @@ class Analysis:
         return {
             "calculation_summary.json": self.calculation_summary(),
             "portfolio_summary.csv": portfolio.portfolio_summary(self.figures, scope),
-            "growth_targets.csv": portfolio.growth_targets(self.figures, scope),
+            "growth_targets.csv": portfolio.growth_targets(self.figures, scope, self._assumed.growth),
             "project_emissions_exact.csv": projects.project_emissions(self._projects, scope),
             "project_hotspots.csv": self.hotspots.orderBy(*scope.by("rank")),
             "project_match_flag.csv": projects.project_match_flag(self._projects, scope),
@@ -91,11 +113,18 @@ class Analysis:
         return outputs
 
     def _region_outputs(self) -> Outputs:
-        return {"region_proxy_intensity.csv": region_proxy_intensity(self._projects, self._scope)}
+        materiality = self._assumed.material_share, self._assumed.non_customer_regions
+        return {"region_proxy_intensity.csv": regions.region_proxy_intensity(self._projects, self._scope, *materiality)}
 
 
 @short_lived_scratch()
-def run_analysis(raw_bill: DataFrame, raw_usage: DataFrame, output_dir: str, source_name: str) -> DataFrame:
+def run_analysis(
+    raw_bill: DataFrame,
+    raw_usage: DataFrame,
+    output_dir: str,
+    source_name: str,
+    assumptions: Assumptions = STANDARD_ASSUMPTIONS,
+) -> DataFrame:
     """Clean, audit and allocate one bill and publish its 15 outputs in `output_dir`, in place of earlier ones.
 
     Returns:
@@ -113,7 +142,7 @@ def run_analysis(raw_bill: DataFrame, raw_usage: DataFrame, output_dir: str, sou
         workbook_bill_total_kg=total("billed_kg"),
         workbook_project_share_total=total("weight"),
     )
-    outputs = {**Analysis(allocation).outputs(), SOURCE_NOTES: notes}
+    outputs = {**Analysis(allocation, assumptions).outputs(), SOURCE_NOTES: notes}
     folder = OutputFolder(raw_bill.sparkSession, output_dir)
     folder.write(outputs)
     return manifest(folder, outputs)

@@ -7,7 +7,7 @@ same Spark jobs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbon_ledger.jobs.analysis import Analysis
+from carbon_ledger.jobs.analysis import STANDARD_ASSUMPTIONS, Analysis, Assumptions
 from carbon_ledger.jobs.ingest import SOURCE_NOTES, load_delivery
 from carbon_ledger.operators.deliveries import allocate_workbooks, source_notes
 from carbon_ledger.operators.reconciliation import reconcile
@@ -25,7 +25,11 @@ _HEADLINE = ("billed_kg", "allocated_kg", "overhead_kg", "projects", "allocated_
 
 @short_lived_scratch()
 def run_workbook_analysis(
-    workbook_files: DataFrame, export_files: DataFrame | None, output_dir: str, folder_per_workbook: bool = False
+    workbook_files: DataFrame,
+    export_files: DataFrame | None,
+    output_dir: str,
+    folder_per_workbook: bool = False,
+    assumptions: Assumptions = STANDARD_ASSUMPTIONS,
 ) -> DataFrame:
     """Analyse every workbook alone and publish the 15 outputs of those that pass, in place of earlier ones.
 
@@ -47,7 +51,7 @@ def run_workbook_analysis(
     verdicts = materialize(_verdicts(workbooks, notes, reconcile(keys, scope=trial.scope)))
     passed = verdicts.where(F.col("status") == OK)
 
-    analysis = Analysis(trial.only(passed))
+    analysis = Analysis(trial.only(passed), assumptions)
     outputs = {**analysis.outputs(), SOURCE_NOTES: notes.join(passed, "file_path", "left_semi")}
     OutputFolder(spark, output_dir).write(outputs, partition_by=["file_path"] if folder_per_workbook else [])
 

@@ -31,19 +31,18 @@ def frequent_sku_bundles(usage: DataFrame, min_projects: int = 20) -> DataFrame:
         `item_1` to `item_3` in ascending order ('' as the third of a pair), the exact number of `projects`, and
         `lift`, the ratio of that number to what independent choices would give.
     """
-    active = usage.where("input_share > 0 AND project_id != ''")
-    uses = materialize(active.select("project_id", composite_key(*KEY).alias("item")).distinct())
-    items = _frequent_items(uses, min_projects)
-    entries = balanced_join(uses, items.select("item", "id"), ["item"], left_id=["project_id"])
-    entries = materialize(entries.select("project_id", "id"))
+    uses = usage.where("input_share > 0 AND project_id != ''").withColumn("item", composite_key(*KEY))
+    candidates = _candidate_items(uses, min_projects)
+    numbered = balanced_join(uses, candidates, ["item"], left_id=["usage_row"])
+    entries = materialize(numbered.select("project_id", "id").distinct())
 
     giants = _giant_projects(entries, at_most=min(min_projects // 2, _BITS_IN_MASK))
-    items = _with_giant_masks(items, entries, giants)
+    items = materialize(candidates.join(_supports(entries, giants), "id"))
     entries = entries.where(~F.col("project_id").isin(giants))
 
     def frequent(occurrences: DataFrame, members: Sequence[str]) -> DataFrame:
-        candidates = occurrences.groupBy(*members).count().where(F.col("count") >= min_projects - len(giants))
-        return _described(materialize(candidates), members, items).where(F.col("projects") >= min_projects)
+        counted = occurrences.groupBy(*members).count().where(F.col("count") >= min_projects - len(giants))
+        return _described(materialize(counted), members, items).where(F.col("projects") >= min_projects)
 
     pair_uses = _extended(entries, [], "a", "b")
     pairs = materialize(frequent(pair_uses, ["a", "b"]))
@@ -58,10 +57,10 @@ def frequent_sku_bundles(usage: DataFrame, min_projects: int = 20) -> DataFrame:
     )
 
 
-def _frequent_items(uses: DataFrame, min_projects: int) -> DataFrame:
-    """The items with enough `support`, with an `id` that ascends from the rarest to the commonest."""
-    supports = uses.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_projects)
-    return materialize(rank_rows(supports, ["support", "item"]).selectExpr("item", "support", "rank AS id"))
+def _candidate_items(uses: DataFrame, min_projects: int) -> DataFrame:
+    """Each `item` that has enough lines to be frequent, with an `id` that ascends from the rarest to the commonest."""
+    common = uses.groupBy("item").count().where(F.col("count") >= min_projects)
+    return materialize(rank_rows(common, ["count", "item"]).selectExpr("item", "rank AS id"))
 
 
 def _giant_projects(entries: DataFrame, at_most: int) -> list[str]:
@@ -71,14 +70,14 @@ def _giant_projects(entries: DataFrame, at_most: int) -> list[str]:
     return [row.project_id for row in too_large.orderBy(F.desc("count")).take(at_most)]
 
 
-def _with_giant_masks(items: DataFrame, entries: DataFrame, giants: list[str]) -> DataFrame:
-    """Add to each item a `mask` with one bit for each of the `giants` that uses it."""
-    if not giants:
-        return items.withColumn("mask", F.lit(0))
-    bit = F.create_map(*(F.lit(part) for i, project in enumerate(giants) for part in (project, 1 << i)))
-    used = entries.where(F.col("project_id").isin(giants))
-    masks = used.groupBy("id").agg(F.bit_or(bit[F.col("project_id")]).alias("mask"))
-    return materialize(items.join(masks, "id", "left").fillna(0, ["mask"]))
+def _supports(entries: DataFrame, giants: list[str]) -> DataFrame:
+    """For each `id`, its number of projects, `support`, and a `mask` with one bit for each of `giants` among them."""
+    place = F.array_position(F.lit(giants).cast("array<string>"), F.col("project_id"))
+    return (
+        entries.withColumn("place", place.cast("int"))
+        .groupBy("id")
+        .agg(F.count("*").alias("support"), F.expr("bit_or(if(place > 0, shiftleft(1L, place - 1), 0)) AS mask"))
+    )
 
 
 def _extended(entries: DataFrame, prefix: Sequence[str], rarer: str, commoner: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbon_ledger.functions.labels import REGION_SUFFIX, intensity_band, short_region
-from carbon_ledger.operators.portfolio import BASELINE, FLAT_TARGET, GROWTH
+from carbon_ledger.operators.portfolio import BASELINE, FLAT_TARGET
 from carbon_ledger.operators.projects import ALLOCATED
 from carbon_ledger.operators.regions import INDEX, IS_MATERIAL
 from carbon_ledger.plans.ranking import rank_rows
@@ -37,7 +37,7 @@ def footprint_percent(mix: DataFrame, category: str, group_by: Sequence[str] = (
 
 def project_funnel(counts: DataFrame) -> DataFrame:
     """All projects, those with usage and those with an allocation, from a record of `project_counts`."""
-    return _bars(counts, "projects", {label: F.col(count) for label, count in _FUNNEL.items()})
+    return _bars(counts, "projects", [(F.lit(label), F.col(count)) for label, count in _FUNNEL.items()])
 
 
 def top_project_report(ranked_projects: DataFrame, count: int = 10, suffix: str = REGION_SUFFIX) -> DataFrame:
@@ -68,32 +68,34 @@ def region_ranking_report(regions: DataFrame, suffix: str = REGION_SUFFIX) -> Da
     )
 
 
-def growth_report(targets: DataFrame, growth: float = GROWTH, stretch: float = STRETCH) -> DataFrame:
+def growth_report(targets: DataFrame, stretch: float = STRETCH) -> DataFrame:
     """The three `growth_targets` in tonnes, and a stretch goal below today's emissions."""
+    scenario = F.col("scenario")
+    is_usual = ~scenario.isin(BASELINE, FLAT_TARGET)
 
     def tonnes(chosen: Column) -> Column:
         return F.max(F.when(chosen, F.col("total_emissions_kgco2"))) / KG_PER_TONNE
 
-    scenario = F.col("scenario")
     record = WHOLE.aggregate(
         targets,
         current=tonnes(scenario == BASELINE),
-        usual=tonnes(~scenario.isin(BASELINE, FLAT_TARGET)),
+        usual=tonnes(is_usual),
         flat=tonnes(scenario == FLAT_TARGET),
+        growth_percent=F.max(F.when(is_usual, F.regexp_substr(scenario, F.lit("-?[0-9]+")).cast("int"))),
     )
-    bars = {
-        "Current": F.col("current"),
-        f"{growth - 1:+.0%} projects BAU": F.col("usual"),
-        "Flat-emissions target": F.col("flat"),
-        f"Stretch ({stretch - 1:+.0%} abs.)": F.col("current") * stretch,
-    }
+    bars = [
+        (F.lit("Current"), F.col("current")),
+        (F.format_string("%+d%% projects BAU", "growth_percent"), F.col("usual")),
+        (F.lit("Flat-emissions target"), F.col("flat")),
+        (F.lit(f"Stretch ({stretch - 1:+.0%} abs.)"), F.col("current") * stretch),
+    ]
     return _bars(record, "tonnes", bars)
 
 
-def _bars(record: DataFrame, measure: str, values: dict[str, Column]) -> DataFrame:
-    """One numbered row for each label of `values`."""
-    bars = (
-        {"position": F.lit(position).cast("bigint"), "label": F.lit(label), measure: value}
-        for position, (label, value) in enumerate(values.items(), start=1)
+def _bars(record: DataFrame, measure: str, bars: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """One numbered row for each label and value of `bars`."""
+    rows = (
+        {"position": F.lit(position).cast("bigint"), "label": label, measure: value}
+        for position, (label, value) in enumerate(bars, start=1)
     )
-    return WHOLE.rows(record, *bars)
+    return WHOLE.rows(record, *rows)

@@ -4,6 +4,7 @@ Lines that the same levers apply to shrink alike, so the bill is read once and r
 step then works on that table, whose size depends on the catalog rather than on the bill.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -32,6 +33,7 @@ def lever_greedy_plan(bill: DataFrame, levers: Sequence[Lever]) -> DataFrame:
 
     Ties go to the smaller name, and the roadmap ends when no lever saves more than `MICRO_KG`.
     """
+    levers = sorted((lever for lever in levers if not math.isnan(lever.rate)), key=lambda lever: lever.name)
     combinations = lever_combinations(bill, levers)
     # There are usually a few hundred combinations, for which a Spark job per step would be all overhead.
     if combinations.count() <= limits.task_rows(bill.sparkSession):
@@ -39,7 +41,7 @@ def lever_greedy_plan(bill: DataFrame, levers: Sequence[Lever]) -> DataFrame:
     else:
         remaining_after = partial(_remaining_in_cluster, combinations)
 
-    unused = dict(sorted(enumerate(levers), key=lambda entry: entry[1].name))
+    unused = dict(enumerate(levers))
     factors = [1.0] * len(levers)
     remaining, steps = remaining_after(factors), []
     while unused:

@@ -54,9 +54,8 @@ def balanced_join(
     hot_keys = _hot_keys(sizes if right_id else sizes.withColumn("right_rows", F.lit(1)), on)
     left = _sliced(left, on, hot_keys, left_id, own="_left_slice", other="_right_slice")
     right = _sliced(right, on, hot_keys, right_id or on, own="_right_slice", other="_left_slice")
-    # With the hash in front, the sort before the merge compares numbers instead of long, similar texts.
-    cell = ["_key_hash", "_left_slice", "_right_slice"]
-    return left.join(right, [*cell, *on], how).drop(*cell)
+    # With the cell in front, the sort before the merge compares numbers instead of long, similar texts.
+    return left.join(right, ["_cell", *on], how).drop("_cell")
 
 
 def size_in_bytes(frame: DataFrame) -> int:
@@ -110,7 +109,12 @@ def _hot_keys(sizes: DataFrame, on: list[str]) -> DataFrame:
 def _sliced(
     frame: DataFrame, on: list[str], hot_keys: DataFrame, row_id: Sequence[str], own: str, other: str
 ) -> DataFrame:
-    """Put each row into one slice `own` and copy it to all slices `other`. A key that is not hot has one of each."""
+    """Put each row into one slice `own` and copy it to all slices `other`. A key that is not hot has one of each.
+
+    The column `_cell` combines the key's hash with both slices.
+    """
     tagged = frame.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_key_hash", "left")
     placed = tagged.withColumn(own, F.pmod(F.xxhash64(*row_id), F.coalesce(own, F.lit(1))))
-    return placed.withColumn(other, F.expr(f"explode(sequence(0L, coalesce({other}, 1) - 1))"))
+    copied = placed.withColumn(other, F.expr(f"explode(sequence(0L, coalesce({other}, 1) - 1))"))
+    cell = F.expr("_key_hash ^ (shiftleft(_left_slice, 32) + _right_slice)")
+    return copied.withColumn("_cell", cell).drop(*hot_keys.columns)

@@ -1,7 +1,8 @@
 """Exact ranks and running totals over groups of any size.
 
 A window function handles each group, or a whole ungrouped table, in one task. Here the sort order is first cut into
-slices of similar size. The window runs inside each slice, and the totals of a group's earlier slices are added on.
+slices of similar size, one for each task. The window runs inside each slice, and the totals of a group's earlier slices
+are added on.
 """
 
 import json
@@ -16,7 +17,7 @@ from carbon_ledger.plans import limits
 from carbon_ledger.plans.scratch import materialize
 
 _MOST_SLICES = 10_000
-_DRAWS_PER_SLICE = 16
+_DRAWS_PER_SLICE = 48
 
 
 def rank_rows(
@@ -60,7 +61,9 @@ def rank_rows(
         added[f"{name}_before"] = _plus(F.sum(name).over(before), F.col(f"_earlier_{name}"))
         added[f"{name}_total"] = F.coalesce(f"_all_{name}", F.sum(name).over(whole), F.lit(0))
     return (
-        sliced.join(F.broadcast(elsewhere), ["_slice", *group_by], "left")
+        sliced.drop("_position")
+        .repartitionById(len(cuts) + 1, "_slice")
+        .join(F.broadcast(elsewhere), ["_slice", *group_by], "left")
         .select(*frame.columns, *(value.alias(name) for name, value in added.items()))
         .withColumns({"rank": F.col("_rows_before") + 1, "group_rows": F.col("_rows_total")})
         .drop("_rows_before", "_rows_total")
@@ -83,7 +86,7 @@ def top_rows(frame: DataFrame, order_by: Sequence[Column | str], count: int, gro
 def _draw_cuts(placed: DataFrame) -> list[str]:
     """Positions, as JSON, that divide the rows about evenly. They affect the balance of the work, not its result."""
     spark, rows = placed.sparkSession, placed.count()
-    slices = min(max(4 * limits.parallelism(spark), math.ceil(rows / limits.task_rows(spark))), _MOST_SLICES)
+    slices = min(max(limits.parallelism(spark), math.ceil(rows / limits.task_rows(spark))), _MOST_SLICES)
     draws = slices * _DRAWS_PER_SLICE
     if rows <= min(draws, limits.task_rows(spark)):
         return []

@@ -59,6 +59,10 @@ class BatchTable:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
+    def latest(self) -> DataFrame:
+        """The rows of the last complete batch, for a table in which each batch is a whole new version."""
+        return self.read(self.batches()[-1:]).drop("batch")
+
     def _path(self, batch: int) -> str:
         return f"{self.folder}/batch={batch}"
 

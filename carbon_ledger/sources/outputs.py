@@ -68,7 +68,8 @@ class OutputFolder:
 
     def _write(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
         kind = file_format(name)
-        frame.write.save(f"{self.path}/{name}", kind, "overwrite", list(partition_by) or None, **_OPTIONS[kind])
+        writer = frame.write.option("partitionOverwriteMode", "static")
+        writer.save(f"{self.path}/{name}", kind, "overwrite", list(partition_by) or None, **_OPTIONS[kind])
 
 
 def file_format(name: str) -> str:

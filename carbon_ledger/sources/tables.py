@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.schema import BILL, USAGE
 from carbon_ledger.sources.filesystem import exists, full_path
 
@@ -29,7 +30,8 @@ class RawTables:
 
     def sources(self) -> tuple[DataFrame, DataFrame]:
         """The bill and the usage."""
-        return self.bill(), self.usage()
+        bill, usage = run_together(self.spark, self.bill, self.usage)
+        return bill, usage
 
     def bill_revisions(self) -> DataFrame:
         """Corrections to the bill."""
@@ -81,7 +83,7 @@ def write_once(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Store `frame` as Parquet, unless a complete table is at `path`. What a stopped write has left is replaced."""
     if not is_complete(frame.sparkSession, path):
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, "overwrite", list(partition_by) or None)
+        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

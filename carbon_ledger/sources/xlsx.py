@@ -5,6 +5,7 @@ typing them is left to Spark expressions.
 """
 
 import io
+import math
 import posixpath
 import sys
 import zlib
@@ -29,6 +30,9 @@ _DAMAGE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError
 # Cells take far more memory than the archive, so they are handed back to Spark after this much of it.
 _PACKED_BYTES_PER_BATCH = 2**20
 
+# Larger parts are parsed row by row, which is slower but never holds the whole XML tree.
+_BYTES_PARSED_AT_ONCE = 2**21
+
 
 def unpack_workbooks(files: DataFrame, sheets: Mapping[str, str]) -> DataFrame:
     """Replace `file_bytes` by `readable` and by one column per wanted sheet, null where the file has no such sheet.
@@ -119,6 +123,11 @@ class _Workbook:
         return "".join(piece.findtext(self._text, "") for piece in (string, *string.findall(self._run)))
 
     def _elements(self, part: str, tag: str) -> Iterator[Element]:
+        if self._archive.getinfo(part).file_size <= _BYTES_PARSED_AT_ONCE:
+            return fromstring(self._archive.read(part)).iter(tag)
+        return self._streamed_elements(part, tag)
+
+    def _streamed_elements(self, part: str, tag: str) -> Iterator[Element]:
         with self._archive.open(part) as stream:
             for _, element in iterparse(stream):
                 if element.tag == tag:
@@ -147,7 +156,9 @@ def _number_text(stored: str) -> str:
     if stored.isdigit():
         return stored
     number = float(stored)
-    return str(int(number)) if number.is_integer() else stored
+    if number.is_integer():
+        return str(int(number))
+    return repr(number) if math.isfinite(number) else stored
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,12 @@
 """What all streaming jobs share: their feeds, their checkpoint and the way in which a batch reaches their tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,23 @@ def read_feed(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives. It needs the output mode 'update'.
+
+    On a stream, `dropDuplicates` sends all copies of a row to one task. An aggregation merges them before the shuffle.
+    """
+    return running_totals(feed, feed.columns).where("is_new").drop("is_new")
+
+
+def running_totals(feed: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
+    """Aggregate a stream, adding whether each group `is_new` in the batch that updates it.
+
+    Spark sets `current_timestamp` to the time of the batch, and to the same time again if the batch is replayed.
+    """
+    groups = feed.withColumn("batch_time", F.current_timestamp()).groupBy(*by)
+    return groups.agg(*totals, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+
 @dataclass(frozen=True)
 class History:
     """A stored table to be played back as a feed, in the order of its column `arrival`."""
@@ -74,7 +93,10 @@ class StreamJob(ABC):
         return self.result()
 
     def stored(self, rows: DataFrame) -> DataFrame:
-        """A batch as a table of the job's own session, to be read more than once or joined with other tables."""
+        """A batch as a table of the job's own session, to be read more than once or joined with other tables.
+
+        This also reads a replayed batch to its end, which Spark needs in order to store the plan's state.
+        """
         return materialize(rows, self.spark)
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:

@@ -13,7 +13,7 @@ from carbon_ledger.plans.scope import stack
 from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import BILL, KEY, USAGE
 from carbon_ledger.sources.batches import BatchTable, KeyedTable
-from carbon_ledger.streaming.base import StreamJob
+from carbon_ledger.streaming.base import StreamJob, first_arrivals
 
 LATE_AFTER_HOURS = 24
 
@@ -39,7 +39,7 @@ class RestatedPortfolioStream(StreamJob):
         self._versions.append(batch + 1, self._provider_totals())
 
     def result(self) -> DataFrame:
-        return self._versions.read(self._versions.batches()[-1:]).drop("batch")
+        return self._versions.latest()
 
     def _provider_totals(self) -> DataFrame:
         providers = self._sources.keys.current().where("bill_lines > 0").groupBy("provider")
@@ -64,7 +64,8 @@ class RevisionActivityStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = KeyedTable(spark, f"{folder}/daily_counts", self._COUNTS, self._DAY)
+        # Version n holds the counts after batch n. The table is small: it has no row for any single revision.
+        self._versions = BatchTable(spark, f"{folder}/daily_counts", self._COUNTS)
 
     def plan(self, bill_revisions: DataFrame, usage_revisions: DataFrame) -> DataFrame:
         revisions = _one_feed(bill_revisions, usage_revisions).select(
@@ -75,22 +76,24 @@ class RevisionActivityStream(StreamJob):
             F.expr("unix_micros(received_at) - unix_micros(revised_at) AS delay"),
             F.expr(IS_DELETE).alias("is_delete"),
         )
-        return (
-            revisions.dropDuplicates(["feed", "revision_id"])
-            .groupBy(*self._DAY)
-            .agg(
-                F.count("*").alias("revisions"),
-                F.count_if("is_delete").alias("deletes"),
-                F.count_if(F.col("delay") > LATE_AFTER_HOURS * MICROS_PER_HOUR).alias("late_revisions"),
-                F.floor(F.max("delay") / MICROS_PER_SECOND).alias("max_delay_seconds"),
-            )
+        return first_arrivals(revisions).select(
+            *self._DAY,
+            F.lit(1).alias("revisions"),
+            F.col("is_delete").cast("int").alias("deletes"),
+            (F.col("delay") > LATE_AFTER_HOURS * MICROS_PER_HOUR).cast("int").alias("late_revisions"),
+            F.floor(F.col("delay") / MICROS_PER_SECOND).alias("max_delay_seconds"),
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._days.upsert(rows)
+        days = stack(self.stored(self._merged(rows)), self._versions.latest())
+        self._versions.append(batch, self._merged(days))
 
     def result(self) -> DataFrame:
-        return self._days.current()
+        return self._versions.latest()
+
+    def _merged(self, counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("revisions", "deletes", "late_revisions"))
+        return counts.groupBy(*self._DAY).agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds"))
 
 
 class FollowUpStream(StreamJob):
@@ -99,6 +102,8 @@ class FollowUpStream(StreamJob):
     A batch reopens only the bill corrections that share a key with it and lie close enough in time.
     """
 
+    output_mode = "update"
+
     _REVISIONS = "feed string, revision_id bigint, provider string, sku string, revised_at timestamp, moment bigint"
     _FOLLOW_UPS = (
         "revision_id bigint, provider string, sku string, revised_at timestamp, follow_ups bigint, "
@@ -114,7 +119,7 @@ class FollowUpStream(StreamJob):
         changes = _one_feed(bill_revisions, usage_revisions).where(f"NOT {IS_DELETE}")
         # Parquet keeps statistics for `moment`, a number, so reading a period skips the files of other periods.
         timed = changes.selectExpr("feed", "revision_id", *KEY, "revised_at", "unix_micros(revised_at) AS moment")
-        return timed.dropDuplicates(["feed", "revision_id"])
+        return first_arrivals(timed)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         arrived = self._revisions.append(batch, self.stored(rows))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carbon_ledger.functions.numbers import total
 from carbon_ledger.operators.allocation import WEIGHT, as_facts, key_weights
-from carbon_ledger.operators.cleaning import clean_bill, clean_lines, clean_usage
+from carbon_ledger.operators.cleaning import clean_lines, clean_usage
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scope import stack
@@ -15,7 +15,7 @@ from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import BILL, KEY, SHARED_OVERHEAD, USAGE
 from carbon_ledger.sources.batches import BatchTable, KeyedTable
 from carbon_ledger.sources.buckets import BucketedLines
-from carbon_ledger.streaming.base import StreamJob
+from carbon_ledger.streaming.base import StreamJob, running_totals
 
 
 class BillAllocationStream(StreamJob):
@@ -88,9 +88,10 @@ class UsageCoverageStream(StreamJob):
 
     output_mode = "update"
 
+    # `last_batch` keeps a replayed batch from adding its new projects a second time.
     _COVERAGE = (
         "provider string, sku string, billed_kg double, total_share double, usage_lines bigint, "
-        "active_projects bigint, matched boolean"
+        "active_projects bigint, last_batch bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str, raw_bill: DataFrame):
@@ -98,26 +99,26 @@ class UsageCoverageStream(StreamJob):
         super().__init__(spark, folder)
         self._coverage = KeyedTable(spark, f"{folder}/coverage", self._COVERAGE, KEY)
         if not self._coverage.exists():
-            billed = clean_bill(raw_bill).groupBy(*KEY).agg(total("emissions_kg").alias("billed_kg"))
-            unused = ("0 AS total_share", "0 AS usage_lines", "0 AS active_projects", "false AS matched")
+            billed = clean_lines(raw_bill, BILL).groupBy(*KEY).agg(total("emissions_kg").alias("billed_kg"))
+            unused = ("0 AS total_share", "0 AS usage_lines", "0 AS active_projects", "-1 AS last_batch")
             self._coverage.upsert(billed.selectExpr("*", *unused))
 
     def plan(self, usage: DataFrame) -> DataFrame:
         lines = clean_lines(usage, USAGE)
-        first_uses = lines.where("input_share > 0").select(*KEY, "project_id").dropDuplicates()
-        return (
-            stack(lines.select(*KEY, "input_share"), first_uses)
-            .groupBy(*KEY)
-            .agg(
-                total("input_share").alias("total_share"),
-                F.expr("count_if(project_id IS NULL) AS usage_lines"),
-                F.count("project_id").alias("active_projects"),
-            )
-        )
+        of_keys = lines.select(*KEY, "input_share", F.lit(1).alias("line"))
+        of_projects = lines.where("input_share > 0").select(*KEY, "project_id")
+        totals = [total("input_share").alias("total_share"), F.count("line").alias("usage_lines")]
+        return running_totals(stack(of_keys, of_projects), [*KEY, "project_id"], *totals)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        billed = self._coverage.initial().select(*KEY, "billed_kg")
-        self._coverage.upsert(billed.join(self.stored(rows), list(KEY)).selectExpr("*", "total_share > 0 AS matched"))
+        updates = rows.groupBy(*KEY).agg(
+            F.sum("total_share").alias("total_share"),
+            F.sum("usage_lines").alias("usage_lines"),
+            F.expr("count_if(is_new AND project_id IS NOT NULL) AS new_projects"),
+        )
+        outdated = self._coverage.current().where(F.col("last_batch") < batch).drop("total_share", "usage_lines")
+        updated = {"active_projects": F.col("active_projects") + F.col("new_projects"), "last_batch": F.lit(batch)}
+        self._coverage.upsert(outdated.join(self.stored(updates), list(KEY)).withColumns(updated))
 
     def result(self) -> DataFrame:
-        return self._coverage.current()
+        return self._coverage.current().drop("last_batch").withColumn("matched", F.col("total_share") > 0)

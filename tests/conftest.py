@@ -19,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Every test generates new code and runs it on few rows, so the optimising compiler would never pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Not UTC, so that a result that depends on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -48,12 +48,17 @@ def test_refusals_exit_with_one(tmp_path, command):
     assert not (tmp_path / "out").exists()
 
 
-def test_an_analysis_of_a_catalog_table_and_a_csv_file(spark, tmp_path):
+def test_an_analysis_of_a_catalog_table_and_a_csv_file_under_other_assumptions(spark, tmp_path):
     raw_bill(spark, WORKED_BILL).createOrReplaceTempView("march_bill")
     percents = [(*line[:4], f"{line[4]:%}") for line in WORKED_USAGE]
     (tmp_path / "usage.csv").write_text(csv_text(USAGE_HEADER, *percents))
-    assert run(f"analyze --bill table:march_bill --usage {tmp_path}/usage.csv --output {tmp_path}/out") == 0
-    assert "p1 (eu),0.305" in text_of(tmp_path / "out/charts/top_projects.csv")
+    tables = write_tables(tmp_path / "tables", lever_rules=[("smaller_disks", "literal", "GP3", 0.5)])
+    assumptions = f"--growth 1.5 --material-share 0.2 --levers {tables}/lever_rules.parquet"
+    assert run(f"analyze --bill table:march_bill --usage {tmp_path}/usage.csv --output {tmp_path}", assumptions) == 0
+    assert "p1 (eu),0.305" in text_of(tmp_path / "charts/top_projects.csv")
+    assert "+50% projects BAU,0.9" in text_of(tmp_path / "charts/growth.csv")
+    assert text_of(tmp_path / "charts/region_ranking.csv").splitlines()[1:] == ["1,eu,1.0,elevated"]
+    assert "smaller_disks,80.0,0.5,40.0" in text_of(tmp_path / "reduction_levers.csv")
 
 
 def test_one_workbook_from_analysis_to_charts(tmp_path):

@@ -1,11 +1,17 @@
 """The corners of the two file formats. The damaged files are made up for the tests."""
 
+import subprocess
+import sys
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from carbon_ledger import clean_usage
 from carbon_ledger.jobs.ingest import ingest_exports, ingest_workbooks
 from carbon_ledger.schema import BILL, USAGE
+from carbon_ledger.sources import xlsx
 from carbon_ledger.sources.exports import Exports, read_csv_table, scan_exports
 from carbon_ledger.sources.tables import small_table
 from carbon_ledger.sources.workbooks import Workbooks, scan_workbooks
@@ -75,6 +81,22 @@ def test_workbook_verdicts(spark):
     assert_rows(workbooks.validation(), expected)
 
 
+@pytest.mark.parametrize("rows", [3, 20_000])
+def test_sheets_of_any_size_are_read_whole(rows):
+    lines = [["a", f"disk {number}", "x", "y", Xml("<c><v>0.10000000000000001</v></c>")] for number in range(rows)]
+    sheet = xlsx.read_sheets(delivery(lines, []), [BILL.sheet])[BILL.sheet]
+    assert [row["cells"] for row in sheet["rows"]] == [[*line[:4], "0.1"] for line in lines]
+
+
+def test_unpacking_works_where_the_package_is_not_installed():
+    program = (
+        "import pickle, sys; sys.modules['carbon_ledger'] = None; "
+        "read, content = pickle.load(sys.stdin.buffer); print(read(content, ['SKUs']))"
+    )
+    task = cloudpickle.dumps((xlsx.read_sheets, delivery([["a", "disk"]], [])))
+    assert b"disk" in subprocess.run([sys.executable, "-c", program], input=task, capture_output=True).stdout
+
+
 def test_csv_syntax(spark):
     records = ['a,"x, ""y""\r\n\r\nz",b\\,3.5" slot,"1.5"', "", "short,NA", '""', "a,b,c,d,2,surplus"]
     text = "\N{BYTE ORDER MARK}\r\n" + "\r\n".join([BILL_LINE, *records])

@@ -12,6 +12,7 @@ from carbon_ledger.jobs.quarantine import quarantine_sources
 from carbon_ledger.jobs.statements import STATEMENTS, issue_statements
 from carbon_ledger.operators import checks
 from carbon_ledger.operators.allocation import allocate_staged
+from carbon_ledger.plans.scratch import scratch_folder
 from carbon_ledger.schema import LAYOUTS
 from carbon_ledger.sources.tables import create_database, small_table
 from tests.support.compare import assert_matches_definition, assert_rows, rows_of
@@ -19,8 +20,11 @@ from tests.support.samples import UNRECONCILED_BILL, UNRECONCILED_USAGE
 from tests.support.tables import billed, raw_bill, raw_usage, used
 
 
-def test_the_allocation_run_stores_its_trail(spark, odd_tables, tmp_path):
+def test_the_allocation_run_stores_its_trail_and_nothing_else(spark, odd_tables, tmp_path):
+    scratch = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    earlier = set(scratch.iterdir())
     assert run_allocation(*RawTables(spark, odd_tables).sources(), str(tmp_path)).first().reconciled
+    assert set(scratch.iterdir()) == earlier
     definitions = {
         "source_audit": "source_audit",
         "flagged_bill": "bill_match_coverage",

@@ -4,6 +4,7 @@ import itertools
 import statistics
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -146,6 +147,12 @@ def test_intermediate_tables_go_to_the_shared_folder_and_short_lived_ones_go_awa
     assert lasting.is_relative_to(shared.removeprefix("file:"))
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
+        scratch.scratch_folder(cluster, "table")
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

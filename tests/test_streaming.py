@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from carbon_ledger import RawTables
-from carbon_ledger.streaming.base import StreamJob, read_feed
+from carbon_ledger.streaming.base import StreamJob, first_arrivals, read_feed
 from carbon_ledger.streaming.corrections import FollowUpStream, RestatedPortfolioStream, RevisionActivityStream
 from carbon_ledger.streaming.lines import BillAllocationStream, UsageCoverageStream
 from carbon_ledger.streaming.workbooks import WorkbookIntakeStream
@@ -54,6 +54,16 @@ def run_with_a_crash(new_job: Callable[[], StreamJob], tables: list[DataFrame],
     return resumed
 
 
+def test_copies_count_once_within_a_batch_and_across_restarts(spark, tmp_path):
+    feed, batches = str(tmp_path / "feed"), []
+    for rows in (spark.range(900).selectExpr("id % 3 AS id"), spark.range(2, 5), spark.range(5)):
+        rows.write.parquet(feed, "append")
+        writer = first_arrivals(read_feed(spark, feed, "id bigint")).writeStream.outputMode("update")
+        writer = writer.foreachBatch(lambda new, _: batches.append(sorted(row.id for row in new.collect())))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    assert batches == [[0, 1, 2], [3, 4], []]
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_survives_a_crash(spark, odd_tables, tmp_path, name):
     job, fixed, feeds = JOBS[name]
