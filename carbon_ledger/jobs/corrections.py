@@ -39,7 +39,7 @@ class RevisedTable:
 
     def __init__(self, raw: DataFrame, layout: Layout, folder: str):
         lines = clean_source(raw, layout).select(layout.row_id, *layout.columns)
-        self.source = BucketedLines.store(lines, f"{folder}/source")
+        self.source = BucketedLines.store(lines, f"{folder}/source", source=raw)
         self._layout = layout
         self._winners = KeyedTable(
             raw.sparkSession, f"{folder}/revisions", layout.revision_schema, layout.address, EFFECT_ORDER

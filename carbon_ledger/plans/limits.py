@@ -1,9 +1,10 @@
-"""The two size limits by which plans are chosen. They change how work is divided, never a result."""
+"""The size limits by which plans are chosen. They change how work is divided, never a result."""
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.carbonLedger.broadcastBytes"
 TASK_ROWS = "spark.carbonLedger.taskRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -17,5 +18,11 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for work that adaptive execution cannot merge. A single machine needs only one per core."""
+    tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(tasks, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else tasks
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether Spark runs in local mode, without separate executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

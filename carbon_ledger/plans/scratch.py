@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from carbon_ledger.plans.concurrency import run_together
+from carbon_ledger.plans.limits import is_single_machine
 from carbon_ledger.sources.filesystem import make_process_folder, temporary_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -67,7 +68,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="carbon-ledger-"))
     return context.getCheckpointDir()

@@ -74,13 +74,12 @@ class KeyedTable:
         spark: The session.
         folder: Where the table is kept. It has one writer at a time.
         schema: Its columns.
-        key: The columns that identify a row.
-        version: The columns whose greatest value marks a key's current row. By default the last write wins.
+        key: The columns that identify a row. They are never null.
+        version: The columns whose greatest value marks a key's current row. Without them the last write wins, and a
+            write must not repeat a key.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], version: Sequence[str] = ("batch",)
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], version: Sequence[str] = ()):
         self._log = BatchTable(spark, folder, schema)
         self._key = list(key)
         self._version = list(version)
@@ -94,20 +93,27 @@ class KeyedTable:
         written = self._log.batches()
         batch = written[-1] + 1 if written else 0
         if written and batch % SNAPSHOT_EVERY == 0:
-            earlier = self._since_snapshot(written)
+            earlier = self._log.read(_since_snapshot(written))
             rows = self._newest(earlier.unionByName(rows.withColumn("batch", F.lit(batch)).select(*earlier.columns)))
         self._log.append(batch, rows)
 
     def current(self) -> DataFrame:
         """The current row of every key. Later writes do not affect the returned table."""
-        return self._newest(self._since_snapshot(self._log.batches()))
+        batches = _since_snapshot(self._log.batches())
+        if self._version:
+            return self._newest(self._log.read(batches))
+        # Any change beats the snapshot, which is therefore only filtered. It is not shuffled while the changes are few.
+        snapshot, changes = self._log.read(batches[:1]).drop("batch"), self._log.read(batches[1:])
+        return self._newest(changes).unionByName(snapshot.join(changes, self._key, "left_anti"))
 
     def initial(self) -> DataFrame:
         """The rows of the first write."""
         return self._log.read([0]).drop("batch")
 
-    def _since_snapshot(self, written: list[int]) -> DataFrame:
-        return self._log.read([batch for batch in written if batch // SNAPSHOT_EVERY == written[-1] // SNAPSHOT_EVERY])
-
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return top_rows(versions, [F.desc(column) for column in self._version], 1, self._key).drop("rank", "batch")
+        newest_first = [F.desc(column) for column in (*self._version, "batch")]
+        return top_rows(versions, newest_first, 1, self._key).drop("rank", "batch")
+
+
+def _since_snapshot(written: list[int]) -> list[int]:
+    return [batch for batch in written if batch // SNAPSHOT_EVERY == written[-1] // SNAPSHOT_EVERY]

@@ -28,10 +28,13 @@ class BucketedLines:
     buckets: int
 
     @classmethod
-    def store(cls, lines: DataFrame, folder: str) -> "BucketedLines":
-        """Write `lines` to `folder`, unless an earlier run has done so, and return what is there."""
+    def store(cls, lines: DataFrame, folder: str, source: DataFrame) -> "BucketedLines":
+        """Write `lines` to `folder`, unless an earlier run has done so, and return what is there.
+
+        The number of buckets follows from the size of `source`, the table behind the lines, which is cheap to count.
+        """
         spark = lines.sparkSession
-        (buckets,) = numbered_children(spark, folder, "buckets") or [_buckets_for(lines)]
+        (buckets,) = numbered_children(spark, folder, "buckets") or [_buckets_for(source)]
         path, placed = f"{folder}/buckets={buckets}", lines.withColumn("bucket", _bucket(buckets))
         if buckets > 1:
             # Rebalancing lets several tasks write the bucket of a hot key.
@@ -52,9 +55,9 @@ class BucketedLines:
         return self.stored.where(f"bucket IN ({', '.join(map(str, wanted)) or 'NULL'})").drop("bucket")
 
 
-def _buckets_for(lines: DataFrame) -> int:
-    lines_per_bucket = _TASKS_PER_BUCKET * limits.task_rows(lines.sparkSession)
-    return min(max(math.ceil(lines.count() / lines_per_bucket), 1), _MOST_BUCKETS)
+def _buckets_for(source: DataFrame) -> int:
+    lines_per_bucket = _TASKS_PER_BUCKET * limits.task_rows(source.sparkSession)
+    return min(max(math.ceil(source.count() / lines_per_bucket), 1), _MOST_BUCKETS)
 
 
 def _bucket(buckets: int) -> Column:

@@ -1,19 +1,24 @@
 """What all streaming jobs share: their feeds, their checkpoint and the way in which a batch reaches their tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from carbon_ledger.plans import limits
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.scratch import materialize, scratch_folder, short_lived_scratch
 from carbon_ledger.sources.batches import arrival_batches
 
+_STARTING = Lock()
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -77,7 +82,8 @@ class StreamJob(ABC):
         """Look for new data at the interval `every`, such as '5 minutes', or else process what is there and stop."""
         writer = self.plan(*feeds).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        with _state_partitions(self.spark):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def play_back(self, *histories: History, batches: int = 3) -> DataFrame:
         """Run a new job over stored tables as if they had arrived in `batches` deliveries, and return its result.
@@ -102,3 +108,18 @@ class StreamJob(ABC):
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         with short_lived_scratch():
             self.apply(rows, batch)
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let a query start with `limits.parallelism` partitions of state, each of which it must save after every batch.
+
+    Spark takes that number from the session's shuffle partitions as the query starts, and keeps it for good.
+    """
+    with _STARTING:
+        configured = spark.conf.get(limits.SHUFFLE_PARTITIONS)
+        spark.conf.set(limits.SHUFFLE_PARTITIONS, limits.parallelism(spark))
+        try:
+            yield
+        finally:
+            spark.conf.set(limits.SHUFFLE_PARTITIONS, configured)

@@ -44,21 +44,21 @@ class BillAllocationStream(StreamJob):
         usage = clean_usage(raw_usage).select(USAGE.row_id, *USAGE.columns)
         self._weights, self._receivers = run_together(
             spark,
-            partial(BatchTable(spark, f"{folder}/weights", self._WEIGHTS).append, 0, key_weights(usage)),
-            partial(BucketedLines.store, usage.where("input_share > 0"), f"{folder}/usage"),
+            partial(BucketedLines.store, key_weights(usage).where(F.col(WEIGHT) > 0), f"{folder}/weights", usage),
+            partial(BucketedLines.store, usage.where("input_share > 0"), f"{folder}/usage", usage),
         )
 
     def plan(self, bill: DataFrame) -> DataFrame:
         return clean_lines(bill, BILL)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        flagged = materialize(balanced_join(self.stored(rows), self._weights, KEY, "left", left_id=["bill_row"]))
-        is_matched = F.expr(f"({WEIGHT} > 0) IS TRUE")
-        unmatched = flagged.where(~is_matched).withColumn("allocation_method", F.lit(SHARED_OVERHEAD))
+        lines = self.stored(rows)
+        arrived = lines.groupBy(*KEY).agg(F.count("*").alias("bill_lines"))
+        keys = materialize(self._weights.near(lines).join(arrived, list(KEY)))
         facts, overhead = run_together(
             self.spark,
-            lambda: self.facts.append(batch, self._allocated(flagged.where(is_matched))),
-            lambda: self.overhead.append(batch, unmatched),
+            lambda: self.facts.append(batch, self._allocated(lines, keys)),
+            lambda: self.overhead.append(batch, self._unmatched(lines, keys)),
         )
         entries = stack(
             facts.selectExpr(*self._GROUP, "1 AS entries", "allocated_emissions_kgco2 AS total_kg"),
@@ -69,11 +69,15 @@ class BillAllocationStream(StreamJob):
     def result(self) -> DataFrame:
         return self._summed(self._totals.read())
 
-    def _allocated(self, matched: DataFrame) -> DataFrame:
-        arrived = matched.groupBy(*KEY).agg(F.count("*").alias("right_rows"))
-        sizes = self._weights.withColumnRenamed("usage_lines", "left_rows").join(arrived, list(KEY), "left")
-        usage = self._receivers.near(matched)
-        return as_facts(balanced_join(usage, matched, KEY, left_id=["usage_row"], right_id=["bill_row"], sizes=sizes))
+    def _allocated(self, lines: DataFrame, matched_keys: DataFrame) -> DataFrame:
+        weighted = materialize(balanced_join(lines, matched_keys.select(*KEY, WEIGHT), KEY, left_id=["bill_row"]))
+        sizes = matched_keys.selectExpr(*KEY, "usage_lines AS left_rows", "bill_lines AS right_rows")
+        usage = self._receivers.near(matched_keys)
+        return as_facts(balanced_join(usage, weighted, KEY, left_id=["usage_row"], right_id=["bill_row"], sizes=sizes))
+
+    def _unmatched(self, lines: DataFrame, matched_keys: DataFrame) -> DataFrame:
+        unmatched = balanced_join(lines, matched_keys.select(*KEY), KEY, "left_anti", left_id=["bill_row"])
+        return unmatched.withColumn("allocation_method", F.lit(SHARED_OVERHEAD))
 
     def _summed(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy(*self._GROUP).agg(F.sum("entries").alias("entries"), total("total_kg").alias("total_kg"))

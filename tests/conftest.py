@@ -39,6 +39,14 @@ def divided_plans(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture(scope="session")
+def divided_session(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for name, value in DIVIDED_PLANS.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(params=["plain", "divided"])
 def either_plan(request: pytest.FixtureRequest) -> None:
     if request.param == "divided":

@@ -34,10 +34,20 @@ def test_a_keyed_table_keeps_the_greatest_version_across_snapshots(spark, tmp_pa
     assert {path.split("/")[-2] for path in table.current().inputFiles()} == {"batch=4", "batch=5"}
 
 
+def test_without_a_version_the_last_write_wins_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 3)
+    schema, expected = "value int, name string", {}
+    table = KeyedTable(spark, str(tmp_path), schema, ["name"])
+    for value, name in [(5, "a"), (1, "b"), (2, "a"), (3, "c"), (0, "b")]:
+        table.upsert(small_table(spark, [(value, name)], schema))
+        expected[name] = value, name
+        assert_rows(table.current(), expected.values())
+
+
 def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, divided_plans, tmp_path):
     lines = spark.range(4000).selectExpr("id", "'a' AS provider", "if(id % 3 = 0, 'hot', string(id % 100)) AS sku")
-    BucketedLines.store(lines, str(tmp_path))
-    stored = BucketedLines.store(lines.limit(1), str(tmp_path))
+    BucketedLines.store(lines, str(tmp_path), source=lines)
+    stored = BucketedLines.store(lines.limit(1), str(tmp_path), source=lines.limit(1))
     assert (stored.buckets, stored.all().count()) == (10, 4000)
     wanted = lines.where("sku = '7'")
     nearby = stored.near(wanted)

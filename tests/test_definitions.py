@@ -1,6 +1,10 @@
 """Every query that has a SQL definition returns exactly what that SQL returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from carbon_ledger.queries.catalog import all_queries
 from carbon_ledger.queries.definitions import defined_names
@@ -8,29 +12,35 @@ from tests.support.compare import assert_matches_definition
 
 QUERIES = all_queries()
 
-each_query = pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
-
 # What Spark falls back on for a join without equal keys, and for Python that is called row by row.
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@each_query
-def test_generated_tables(spark, generated_tables, name):
-    assert_matches_definition(QUERIES[name](spark, generated_tables), name, generated_tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, divided_session) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run several at a time, since one query on small tables leaves most cores idle."""
 
+    def compare(session: SparkSession, name: str, data_dir: str) -> DataFrame:
+        result = QUERIES[name](session, data_dir)
+        assert_matches_definition(result, name, data_dir)
+        return result
 
-@each_query
-def test_odd_rows_with_divided_plans(spark, odd_tables, divided_plans, capsys, name):
-    result = QUERIES[name](spark, odd_tables)
-    assert_matches_definition(result, name, odd_tables)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    pool, started = ThreadPoolExecutor(5), {}
+    for test in request.session.items:
+        if request.fixturename in test.fixturenames:
+            name, data = test.callspec.params["name"], test.callspec.params["data"]
+            session = divided_session if data == "odd_tables" else spark
+            started[name, data] = pool.submit(compare, session, name, request.getfixturevalue(data))
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_empty_tables(spark, empty_tables, name):
-    assert_matches_definition(QUERIES[name](spark, empty_tables), name, empty_tables)
+@pytest.mark.parametrize("data", ["generated_tables", "odd_tables", "empty_tables"])
+@pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
+def test_query_matches_its_definition_with_a_scalable_plan(comparisons, capsys, name, data):
+    comparisons.pop((name, data)).result().explain()
+    plan = capsys.readouterr().out
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in defined_names()])
