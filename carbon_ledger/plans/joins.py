@@ -13,6 +13,9 @@ from carbon_ledger.plans.scratch import materialize
 # Any key beyond the hottest 10,000 causes under a ten-thousandth of the work, and is joined undivided.
 _MOST_HOT_KEYS = 10_000
 
+# This many slices spread a key evenly over all tasks. More would only make more copies of the other side.
+_SLICES_PER_TASK = 32
+
 # When key sizes are estimated, a key that just fills a task is expected to be drawn this often.
 _DRAWS_PER_TASK = 100
 
@@ -90,12 +93,13 @@ def _estimated_sizes(frame: DataFrame, on: list[str]) -> DataFrame:
 def _hot_keys(sizes: DataFrame, on: list[str]) -> DataFrame:
     """The hashes of the keys whose pairs overfill a task, each with the number of slices for either side."""
     task_rows = limits.task_rows(sizes.sparkSession)
+    most_slices = _SLICES_PER_TASK * limits.parallelism(sizes.sparkSession)
     left_rows, right_rows = (F.greatest(rows, F.lit(1.0)) for rows in ("left_rows", "right_rows"))
 
     def slices(own_rows: Column, other_rows: Column) -> Column:
         # A slice and the whole other side fill a task. If both sides are large, square cells copy the fewest rows.
         rows_per_slice = F.greatest(task_rows / other_rows, F.lit(math.sqrt(task_rows)))
-        return F.max(F.ceil(own_rows / rows_per_slice))
+        return F.max(F.least(F.ceil(own_rows / rows_per_slice), F.lit(most_slices)))
 
     return materialize(
         sizes.where(left_rows * right_rows > task_rows)

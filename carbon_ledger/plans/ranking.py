@@ -5,13 +5,11 @@ slices of similar size, one for each task. The window runs inside each slice, an
 are added on.
 """
 
-import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from carbon_ledger.plans import limits
 from carbon_ledger.plans.scratch import materialize
@@ -45,13 +43,18 @@ def rank_rows(
     group = F.xxhash64(F.lit(0), *group_by)
     position = F.struct(group.alias("group"), *(column.alias(f"by_{i}") for i, column in enumerate(order)))
     placed = frame.withColumns({"_position": position, "_rows": F.lit(1)})
-    cuts = _draw_cuts(placed)
-    sliced = _with_slice(placed, cuts)
-
-    # A group only continues in another slice if a cut falls inside it, so this table has at most two rows per cut.
-    divided = sliced.where(group.isin([json.loads(cut)["group"] for cut in cuts]))
+    rows = frame.count()
+    slices = _slices_for(frame.sparkSession, rows)
+    cuts = _cuts(placed, rows, slices)
+    sliced = _with_slice(placed, cuts, slices)
+
+    # A group only continues in another slice if a cut falls inside it, so `elsewhere` has at most two rows per cut.
+    divided = sliced
+    if group_by:
+        cut_groups = F.broadcast(cuts.select(F.explode("cuts.group").alias("_cut_group")))
+        divided = sliced.join(cut_groups, group == F.col("_cut_group"), "left_semi")
     sums = ["_rows", *sums]
-    elsewhere = _other_slices(divided, group_by, sums, minima)
+    elsewhere = _other_slices(divided.where(F.lit(slices > 1)), group_by, sums, minima)
 
     whole = Window.partitionBy("_slice", *group_by).orderBy(*order)
     whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -61,8 +64,7 @@ def rank_rows(
         added[f"{name}_before"] = _plus(F.sum(name).over(before), F.col(f"_earlier_{name}"))
         added[f"{name}_total"] = F.coalesce(f"_all_{name}", F.sum(name).over(whole), F.lit(0))
     return (
-        sliced.drop("_position")
-        .repartitionById(len(cuts) + 1, "_slice")
+        sliced.repartitionById(slices, "_slice")
         .join(F.broadcast(elsewhere), ["_slice", *group_by], "left")
         .select(*frame.columns, *(value.alias(name) for name, value in added.items()))
         .withColumns({"rank": F.col("_rows_before") + 1, "group_rows": F.col("_rows_total")})
@@ -83,27 +85,35 @@ def top_rows(frame: DataFrame, order_by: Sequence[Column | str], count: int, gro
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _draw_cuts(placed: DataFrame) -> list[str]:
-    """Positions, as JSON, that divide the rows about evenly. They affect the balance of the work, not its result."""
-    spark, rows = placed.sparkSession, placed.count()
-    slices = min(max(limits.parallelism(spark), math.ceil(rows / limits.task_rows(spark))), _MOST_SLICES)
-    draws = slices * _DRAWS_PER_SLICE
-    if rows <= min(draws, limits.task_rows(spark)):
-        return []
-    drawn = placed.select("_position").sample(min(1.0, draws / rows), seed=0).limit(2 * draws)
-    spaced = f"filter(sort_array(collect_list(_position)), (cut, i) -> (i + 1) % {_DRAWS_PER_SLICE} = 0)"
-    return drawn.selectExpr(f"transform({spaced}, cut -> to_json(cut))").first()[0]
+def _slices_for(spark: SparkSession, rows: int) -> int:
+    """Enough slices to keep all tasks busy and none overfull, but no more than there are rows to draw cuts from."""
+    busy = min(limits.parallelism(spark), rows // _DRAWS_PER_SLICE)
+    return min(max(busy, math.ceil(rows / limits.task_rows(spark)), 1), _MOST_SLICES)
+
 
+def _cuts(placed: DataFrame, rows: int, slices: int) -> DataFrame:
+    """One row with the ascending positions, `cuts`, that divide the rows about evenly.
+
+    They affect the balance of the work, not its result. Rows are drawn by their hash, so every run draws the same.
+    """
+    one_in = max(rows // (slices * _DRAWS_PER_SLICE), 1)
+    drawn = placed.where(F.xxhash64("_position") % one_in == 0).selectExpr("sort_array(collect_set(_position)) AS at")
+    evenly = f"transform(sequence(1L, {slices - 1}), i -> get(at, int(i * size(at) div {slices})))"
+    return drawn.selectExpr(f"{evenly} AS cuts")
 
-def _with_slice(placed: DataFrame, cuts: list[str]) -> DataFrame:
-    """Add `_slice`, the number of cuts at or before each row, by a binary search unrolled for code generation."""
-    in_order = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_position"].dataType)))
-    sliced = placed.withColumn("_slice", F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
+
+def _with_slice(placed: DataFrame, cuts: DataFrame, slices: int) -> DataFrame:
+    """Replace `_position` by `_slice`, the number of cuts up to it, in a binary search unrolled for code generation.
+
+    Each step passes its one value through `explode`. Spark would substitute plain projections into one another, and
+    the expression would triple in size with every step.
+    """
+    sliced, in_order = placed.withColumn("_slice", F.lit(0)), cuts.scalar()
+    for power in reversed(range((slices - 1).bit_length())):
         further = F.col("_slice") + 2**power
         is_reached = F.try_element_at(in_order, further) <= F.col("_position")
-        sliced = sliced.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
-    return sliced
+        sliced = sliced.withColumn("_slice", F.explode(F.array(F.when(is_reached, further).otherwise(F.col("_slice")))))
+    return sliced.drop("_position")
 
 
 def _other_slices(divided: DataFrame, group_by: Sequence[str], sums: Sequence[str], minima: Sequence[str]) -> DataFrame:

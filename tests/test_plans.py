@@ -2,6 +2,7 @@
 
 import itertools
 import statistics
+import time
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -92,6 +93,12 @@ def test_ranks_equal_a_plain_window_without_one_large_task(spark, uncoalesced, g
     assert largest_task_share(ranked) < 0.25
 
 
+def test_a_ranking_in_ten_thousand_slices_is_planned_quickly(spark, divided_plans, capsys):
+    ranked, started = rank_rows(spark.range(160_000), ["id"]), time.monotonic()
+    assert ", 10000)" in plan_of(ranked, capsys)
+    assert time.monotonic() - started < 30
+
+
 def test_medians_of_odd_and_even_groups(spark):
     groups = {"one": [4.0], "even": [1.0, 2.0, 4.0, 9.0], "odd": [-1.0, 0.0, 0.0, 7.0, 8.0]}
     rows = [(name, i, value) for name, values in groups.items() for i, value in enumerate(values)]
