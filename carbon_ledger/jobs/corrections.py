@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from carbon_ledger.operators.cleaning import clean_lines, clean_source
 from carbon_ledger.operators.revisions import EFFECT_ORDER, bill_history, revised_lines
+from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scratch import materialize, short_lived_scratch
-from carbon_ledger.schema import BILL, Layout
+from carbon_ledger.schema import BILL, KEY, Layout
 from carbon_ledger.sources.batches import KeyedTable, arrival_batches
 from carbon_ledger.sources.buckets import BucketedLines
 from carbon_ledger.sources.tables import write_table
@@ -29,9 +30,13 @@ class Snapshot:
         """All current lines, each with its `origin` and `origin_id`."""
         return revised_lines(self.source.all(), self.winners, self.layout)
 
-    def lines_near(self, keys: DataFrame) -> DataFrame:
-        """Some of the current lines, among them all those of `keys`."""
-        return revised_lines(self.source.near(keys), self.winners, self.layout)
+    def lines_of(self, wanted: DataFrame) -> DataFrame:
+        """The current lines of the keys, or of the projects, in the stored table `wanted`, shaped like source lines."""
+        layout, columns = self.layout, wanted.columns
+        stored = self.source.near(wanted) if columns == list(KEY) else self.source.all()
+        source = balanced_join(stored, wanted, columns, "left_semi", left_id=[layout.row_id])
+        winners = balanced_join(self.winners, wanted, columns, "left_semi", left_id=["revision_id"])
+        return revised_lines(source, winners, layout).withColumnRenamed("origin_id", layout.row_id)
 
 
 class RevisedTable:

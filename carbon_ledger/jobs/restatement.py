@@ -15,10 +15,9 @@ from carbon_ledger.operators.allocation import Allocation, key_totals
 from carbon_ledger.operators.cleaning import clean_lines
 from carbon_ledger.operators.revisions import change_status
 from carbon_ledger.plans.concurrency import run_together
-from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scope import stack
 from carbon_ledger.plans.scratch import materialize, materialize_all, short_lived_scratch
-from carbon_ledger.schema import BILL, KEY, USAGE, Layout
+from carbon_ledger.schema import BILL, KEY, USAGE
 from carbon_ledger.sources.batches import KeyedTable
 
 _KEY_TOTALS = (
@@ -32,11 +31,11 @@ _PROJECT_TOTALS = "project_id string, allocated_kg double"
 
 @dataclass(frozen=True)
 class Revised:
-    """Both inputs after a batch of corrections, and the keys that the batch touched."""
+    """After a batch of corrections: the lines on the keys that it touched, and the whole usage."""
 
-    bill: Snapshot
+    touched_bill: DataFrame
+    touched_usage: DataFrame
     usage: Snapshot
-    touched_keys: DataFrame
 
 
 class RevisedSources:
@@ -59,22 +58,19 @@ class RevisedSources:
 
     def apply(self, bill_revisions: DataFrame, usage_revisions: DataFrame) -> Revised:
         """Merge a batch of each feed and total the keys that they touch again."""
-
-        def merged(table: RevisedTable, revisions: DataFrame) -> Snapshot:
-            table.merge(revisions)
-            return table.snapshot()
-
         addressed = stack(clean_lines(bill_revisions, BILL), clean_lines(usage_revisions, USAGE))
         bill, usage, touched = run_together(
             self._spark,
-            partial(merged, self._bill, bill_revisions),
-            partial(merged, self._usage, usage_revisions),
+            partial(_merged, self._bill, bill_revisions),
+            partial(_merged, self._usage, usage_revisions),
             partial(materialize, addressed.select(*KEY).distinct()),
         )
-        totals = key_totals(*(_lines_of(side.lines_near(touched), touched, side.layout) for side in (bill, usage)))
+        bill_lines, usage_lines = run_together(
+            self._spark, partial(bill.lines_of, touched), partial(usage.lines_of, touched)
+        )
         without_lines = {"bill_lines": 0, "usage_lines": 0, "matched": False}
-        self.keys.upsert(touched.join(totals, list(KEY), "left").fillna(without_lines))
-        return Revised(bill, usage, touched)
+        self.keys.upsert(touched.join(key_totals(bill_lines, usage_lines), list(KEY), "left").fillna(without_lines))
+        return Revised(bill_lines, usage_lines, usage)
 
 
 class ProjectTotals:
@@ -93,12 +89,11 @@ class ProjectTotals:
     def apply(self, bill_revisions: DataFrame, usage_revisions: DataFrame) -> None:
         """Update, add and remove totals. One revised share changes a weight, and so every project on that key."""
         revised = self._sources.apply(bill_revisions, usage_revisions)
-        on_touched_keys = _lines_of(revised.usage.lines_near(revised.touched_keys), revised.touched_keys, USAGE)
-        involved = stack(on_touched_keys, clean_lines(usage_revisions, USAGE))
+        involved = stack(revised.touched_usage, clean_lines(usage_revisions, USAGE))
         affected, keys = materialize_all(involved.select("project_id").distinct(), self._sources.keys.current())
-        usage = _lines_of(revised.usage.lines(), affected, USAGE)
-        restated = Allocation(revised.bill.lines(), usage, stored_keys=keys).allocated_by("project_id")
-        self._totals.upsert(affected.join(restated, "project_id", "left"))
+        # Project totals need the bill only as it is summed up in the key totals.
+        restated = Allocation(revised.touched_bill, revised.usage.lines_of(affected), stored_keys=keys)
+        self._totals.upsert(affected.join(restated.allocated_by("project_id"), "project_id", "left"))
 
     def current(self) -> DataFrame:
         """The `allocated_kg` of every project that has an allocation now."""
@@ -111,7 +106,6 @@ class ProjectTotals:
         return before.join(after, "project_id", "full").withColumn("status", change_status())
 
 
-def _lines_of(revised_lines: DataFrame, wanted: DataFrame, layout: Layout) -> DataFrame:
-    """The lines that agree with a row of `wanted` in all its columns, in the shape of cleaned source lines."""
-    lines = revised_lines.withColumnRenamed("origin_id", layout.row_id)
-    return balanced_join(lines, wanted, wanted.columns, "left_semi", left_id=[layout.row_id])
+def _merged(table: RevisedTable, revisions: DataFrame) -> Snapshot:
+    table.merge(revisions)
+    return table.snapshot()

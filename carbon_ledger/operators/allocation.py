@@ -117,7 +117,7 @@ class Allocation:
         bill: Cleaned or staged bill lines.
         usage: Usage lines prepared in the same way.
         scope: The units, such as workbooks, that are each allocated alone.
-        stored_keys: `key_totals` that are already known. `usage` may then be a part of the lines behind them.
+        stored_keys: `key_totals` that are already known. The lines may then be a part of those behind them.
     """
 
     bill: DataFrame

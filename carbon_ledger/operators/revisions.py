@@ -25,7 +25,7 @@ FOLLOW_UP_HOURS = 72
 def revised_lines(source: DataFrame, winners: DataFrame, layout: Layout) -> DataFrame:
     """The cleaned `source` after its corrections, each line with its `origin` and its id there, `origin_id`.
 
-    `winners` is a stored table of the winning revision of each revised address, deletes included.
+    `winners` holds the winning revision of each revised address, deletes included. It is read several times.
     """
     address = list(layout.address)
     untouched = balanced_join(source, winners.select(*address), address, "left_anti", left_id=[layout.row_id])

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,8 +62,9 @@ def balanced_join(
     return left.join(right, ["_cell", *on], how).drop("_cell")
 
 
+@lru_cache(maxsize=16)
 def size_in_bytes(frame: DataFrame) -> int:
-    """Measure how much memory the rows of `frame` take, uncompressed."""
+    """Measure how much memory the rows of `frame` take, uncompressed. Several joins can share one measurement."""
     fields = (_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
     return frame.selectExpr(f"sum(16L + {' + '.join(fields)})").collect()[0][0] or 0
 
