@@ -5,7 +5,7 @@ exclude those of other products, while a site appears with any product. So terms
 are bound to others, and each founds a family unless the earlier families already hold many of its SKUs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
@@ -20,9 +20,11 @@ from carbon_ledger.plans.scratch import materialize
 
 UNCLASSIFIED = "(unclassified)"
 
+# Families are founded on this many of the commonest terms, which bounds the matrix of their correlations.
 _VOCABULARY = 1024
 _FEWEST_SKUS = 3
 _SAME_NAME_CORRELATION = 0.7
+# A term founds no family if more than this part of its SKUs already has one.
 _MOST_OVERLAP = 0.3
 
 
@@ -53,31 +55,42 @@ def discover_sku_families(bill: DataFrame, levers: Sequence[Lever]) -> DataFrame
 
 
 def _family_names(skus: DataFrame) -> dict[str, str]:
-    """The founding term of each family with the family's name, in the order in which they claim SKUs."""
+    """The founding term of each family with the family's name, in the order in which they claim SKUs.
+
+    A family is named by the words of the terms that nearly always come with its founder, in their usual order.
+    """
     terms = skus.selectExpr("posexplode(terms) AS (place, term)").groupBy("term")
     counted = terms.agg(F.count("*").alias("skus"), F.avg("place").alias("place"))
     common = counted.where(F.col("skus") >= _FEWEST_SKUS).orderBy(F.desc("skus"), "term").take(_VOCABULARY)
     if not common:
         return {}
-    place = {row.term: row.place for row in common}
-    vocabulary = list(place)
+    usual_place = {row.term: row.place for row in common}
+    vocabulary = list(usual_place)
     correlation = _correlation(skus, vocabulary)
     frequency = np.array([row.skus for row in common]) / skus.count()
-    deviation = np.sqrt(frequency * (1 - frequency))
-    together = correlation * np.outer(deviation, deviation) + np.outer(frequency, frequency)
-    bond = (correlation.clip(min=0) ** 4).sum(axis=1).round(1)
 
-    names, claimed = {}, np.zeros(len(vocabulary))
-    for founder in sorted(range(len(vocabulary)), key=lambda term: (-bond[term], -len(vocabulary[term]))):
-        if claimed[founder] <= _MOST_OVERLAP * frequency[founder]:
-            claimed += together[founder]
-            companions = np.flatnonzero(correlation[founder] >= _SAME_NAME_CORRELATION)
-            words = {word for term in companions for word in vocabulary[term].split()}
-            name = " ".join(sorted(words, key=lambda word: (place.get(word, 0), word)))
-            names[vocabulary[founder]] = f"{name} ({vocabulary[founder]})" if name in names.values() else name
+    names = {}
+    for founder in _founders(vocabulary, frequency, correlation):
+        companions = np.flatnonzero(correlation[founder] >= _SAME_NAME_CORRELATION)
+        words = {word for term in companions for word in vocabulary[term].split()}
+        name = " ".join(sorted(words, key=lambda word: (usual_place.get(word, 0), word)))
+        names[vocabulary[founder]] = f"{name} ({vocabulary[founder]})" if name in names.values() else name
     return names
 
 
+def _founders(vocabulary: list[str], frequency: np.ndarray, correlation: np.ndarray) -> Iterator[int]:
+    """The positions of the terms that found a family, given the part of all SKUs that shows each term."""
+    deviation = np.sqrt(frequency * (1 - frequency))
+    joint_frequency = correlation * np.outer(deviation, deviation) + np.outer(frequency, frequency)
+    # The fourth power lets a few close bonds outweigh many loose ones. Rounding lets the longer of two equals go first.
+    bond = (correlation.clip(min=0) ** 4).sum(axis=1).round(1)
+    claimed = np.zeros(len(vocabulary))
+    for term in sorted(range(len(vocabulary)), key=lambda term: (-bond[term], -len(vocabulary[term]))):
+        if claimed[term] <= _MOST_OVERLAP * frequency[term]:
+            claimed += joint_frequency[term]
+            yield term
+
+
 def _correlation(skus: DataFrame, vocabulary: list[str]) -> np.ndarray:
     """How the terms' presence is correlated across SKUs. A term that every SKU has is correlated only with itself."""
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(skus)

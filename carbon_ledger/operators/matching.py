@@ -32,7 +32,7 @@ def match_rule_sensitivity(allocation: Allocation) -> DataFrame:
     A looser rule only merges exact keys, so the rules are applied to the key totals rather than to the lines.
     """
     variants = (
-        F.struct(*named(dict(zip(_LOOSE_KEY, (F.lit(rule), provider("provider"), sku("sku")), strict=True))))
+        F.struct(F.lit(rule).alias("rule"), provider("provider").alias("loose_provider"), sku("sku").alias("loose_sku"))
         for rule, (provider, sku) in enumerate(MATCH_RULES.values())
     )
     keys = allocation.keys.select("*", F.inline(F.array(*variants)))

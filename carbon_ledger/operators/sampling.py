@@ -16,6 +16,7 @@ def bill_audit_sample(bill: DataFrame, points: int = 1000) -> DataFrame:
     laid_out = rank_rows(weighed, ["bill_row"], sums=["grams"])
 
     def points_below(position: str) -> str:
+        # Point i lies below a position p if (2i + 1) * total < 2 * points * p. Decimals keep that from overflowing.
         return f"({2 * points} * cast({position} AS decimal(20)) + grams_total - 1) div (2BD * grams_total)"
 
     hits = f"{points_below('grams_before + grams')} - {points_below('grams_before')}"

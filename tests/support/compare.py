@@ -6,7 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from carbon_ledger.queries.definitions import definition
 
@@ -35,9 +35,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def defined_rows(name: str, data_dir: str) -> list[tuple]:
+def defined_rows(name: str, data_dir: str) -> list[Row]:
     """The rows that the SQL definition of `name` gives."""
-    return rows_of(run_sql(definition(name), data_dir))
+    return [Row(**fields) for fields in run_sql(definition(name), data_dir).to_pylist()]
+
+
+def key_of(row: Row) -> tuple[str, str]:
+    return row.provider, row.sku
 
 
 def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:

@@ -16,7 +16,7 @@ from carbon_ledger.operators.levers import Lever
 from carbon_ledger.queries import estimates
 from carbon_ledger.queries.projects import approx_project_quantiles
 from carbon_ledger.queries.quality import approx_usage_profile
-from tests.support.compare import assert_rows, defined_rows, rows_of
+from tests.support.compare import assert_rows, defined_rows, key_of, rows_of
 from tests.support.tables import allocation_of, billed, raw_bill, used
 
 
@@ -58,8 +58,9 @@ def test_category_model_halves_the_errors_of_always_guessing_the_commonest(spark
     assert len(tested) >= 100
     assert sum(row.predicted_category != row.actual_category for row in tested) <= baseline_errors / 2
     assert all(0 <= row.confidence <= 1 for row in rows)
-    unbilled = [row[:2] for row in defined_rows("bridge_key_overlap", generated_tables) if row[2] == "usage_only"]
-    assert_rows([row[:2] for row in rows if row.key_role == "unbilled"], unbilled)
+    keys = defined_rows("bridge_key_overlap", generated_tables)
+    unbilled = [key_of(row) for row in keys if row.presence == "usage_only"]
+    assert_rows([key_of(row) for row in rows if row.key_role == "unbilled"], unbilled)
 
 
 @pytest.mark.parametrize("held_out_label", ["Disk", "never seen"])
@@ -81,7 +82,7 @@ def test_models_with_one_example_or_none(spark, bill, category, kg):
 
 def log_errors(examples: dict[str, tuple[float, float]], predictions: list) -> tuple[float, float]:
     """The error in log kg on held-out keys: of the predictions, and of a line through the other (share, kg)."""
-    tested = {(row.provider, row.sku): row.predicted_kg for row in predictions if row.key_role == "test"}
+    tested = {key_of(row): row.predicted_kg for row in predictions if row.key_role == "test"}
     assert len(tested) >= 100
     line = np.polyfit(*np.log([point for key, point in examples.items() if key not in tested]).T, deg=1)
     log_share, log_kg = np.log([examples[key] for key in tested]).T
@@ -91,11 +92,12 @@ def log_errors(examples: dict[str, tuple[float, float]], predictions: list) -> t
 def test_emissions_model_is_no_worse_than_a_line(spark, generated_tables):
     keys = defined_rows("bridge_key_overlap", generated_tables)
     predictions = estimates.unbilled_emissions_model(spark, generated_tables).collect()
-    error, line_error = log_errors({row[:2]: (row[6], row[5]) for row in keys if row[7] and row[5] > 1e-6}, predictions)
+    examples = {key_of(row): (row.total_share, row.billed_kg) for row in keys if row.matched and row.billed_kg > 1e-6}
+    error, line_error = log_errors(examples, predictions)
     assert error <= 1.1 * line_error
     assert all(0 < row.predicted_kg < math.inf for row in predictions)
-    unbilled = [(*row[:2], None) for row in keys if row[2] == "usage_only" and row[6] > 0]
-    assert_rows([(*row[:2], row.billed_kg) for row in predictions if row.key_role == "unbilled"], unbilled)
+    unbilled = [(*key_of(row), None) for row in keys if row.presence == "usage_only" and row.total_share > 0]
+    assert_rows([(*key_of(row), row.billed_kg) for row in predictions if row.key_role == "unbilled"], unbilled)
 
 
 def test_emissions_model_learns_from_the_description(spark):
@@ -148,8 +150,26 @@ def test_families_follow_the_product_and_not_the_site(spark):
 
 
 def test_families_account_for_the_whole_bill(spark, tables):
-    bill = defined_rows("clean_bill", tables)
-    covered = {row[2] for row in defined_rows("lever_hits", tables)}
-    expected = len(bill), sum(row[5] or 0 for row in bill), sum(row[5] or 0 for row in bill if row[0] not in covered)
+    kg = {line.bill_row: line.emissions_kg or 0 for line in defined_rows("clean_bill", tables)}
+    uncovered = kg.keys() - {hit.bill_row for hit in defined_rows("lever_hits", tables)}
+    expected = len(kg), sum(kg.values()), sum(kg[row] for row in uncovered)
     families = estimates.sku_family_discovery(spark, tables)
     assert_rows(families.groupBy().sum("bill_lines", "billed_kg", "uncovered_kg"), [expected])
+
+
+def test_models_cope_with_odd_rows(spark, odd_tables, divided_plans):
+    keys = defined_rows("bridge_key_overlap", odd_tables)
+    unbilled = {key_of(row): row.total_share for row in keys if row.presence == "usage_only"}
+
+    categories = estimates.usage_category_model(spark, odd_tables).collect()
+    assert {key_of(row) for row in categories if row.key_role == "unbilled"} == unbilled.keys()
+    assert {row.predicted_category for row in categories} <= {"Disk", "Network", "NA"}
+
+    amounts = estimates.unbilled_emissions_model(spark, odd_tables).collect()
+    assert {key_of(row) for row in amounts if row.key_role == "unbilled"} == {k for k in unbilled if unbilled[k] > 0}
+    assert all(0 < row.predicted_kg < math.inf for row in amounts)
+
+    positive_kg = sum((+kg for kg in category_footprints(odd_tables).values()), start=Counter())
+    segments = estimates.project_segments(spark, odd_tables).collect()
+    assert {row.project_id for row in segments} == {project for project, kg in positive_kg.items() if kg > 1e-6}
+    assert all(0 <= row.segment < 8 and 0 <= row.distance <= math.sqrt(2) for row in segments)

@@ -1,26 +1,28 @@
 """The iterative searches agree with brute force over the same tables."""
 
 import itertools
+import math
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 
 from carbon_ledger import LedgerError, clean_usage
-from carbon_ledger.operators import levers
+from carbon_ledger.operators import levers, roadmap
 from carbon_ledger.operators.bundles import frequent_sku_bundles
 from carbon_ledger.plans import limits
 from carbon_ledger.queries.allocation import allocation_pools
 from carbon_ledger.queries.quality import sku_match_candidates
 from carbon_ledger.queries.savings import lever_greedy_plan
 from tests.support import brute_force
-from tests.support.compare import assert_rows, defined_rows, rows_of
-from tests.support.tables import raw_usage, used
+from tests.support.compare import assert_rows, defined_rows, key_of, rows_of
+from tests.support.tables import allocation_of, billed, raw_usage, used
 
 
 def test_pools(spark, tables):
-    billed_kg = {tuple(row[:2]): row[5] for row in defined_rows("bridge_key_overlap", tables)}
-    lines = [line for line in defined_rows("matched_usage", tables) if (line[-1] or 0) > 0]
-    links = [(project, (provider, sku)) for _, provider, sku, project, *_ in lines if project]
+    billed_kg = {key_of(row): row.billed_kg for row in defined_rows("bridge_key_overlap", tables)}
+    lines = [line for line in defined_rows("matched_usage", tables) if (line.input_share or 0) > 0]
+    links = [(line.project_id, key_of(line)) for line in lines if line.project_id]
     expected = []
     for pool in brute_force.components(links):
         keys = pool & billed_kg.keys()
@@ -30,7 +32,7 @@ def test_pools(spark, tables):
 
 
 def test_greedy_plan(spark, tables):
-    remaining = {row[0]: row[5] or 0.0 for row in defined_rows("clean_bill", tables)}
+    remaining = {line.bill_row: line.emissions_kg or 0.0 for line in defined_rows("clean_bill", tables)}
     claims = defaultdict(list)
     for lever, rate, bill_row, *_ in defined_rows("lever_hits", tables):
         claims[lever, rate].append(bill_row)
@@ -52,6 +54,14 @@ def test_greedy_plan_is_the_same_when_its_steps_run_on_the_cluster(spark, odd_ta
     assert_rows(lever_greedy_plan(spark, odd_tables), expected, ordered=True)
 
 
+def test_a_lever_whose_rate_is_not_a_number_is_sized_but_saves_nothing(spark):
+    catalog = [levers.Lever("known", "disk", 0.5), levers.Lever("unknown", "disk", math.nan)]
+    sources = allocation_of(spark, [billed("disk", 8.0)], [])
+    savings = levers.lever_catalog_savings(sources.keys, catalog).select("lever", "baseline_kg", "saving_kg")
+    assert_rows(savings, [("known", 8, 4), ("unknown", 8, None)])
+    assert_rows(roadmap.lever_greedy_plan(sources.bill, catalog), [(1, "known", 4, 4)])
+
+
 def test_an_oversized_catalog_is_refused(spark):
     columns = ["id AS lever", "'literal' AS match_kind", "'x' AS match_text", "0.1 AS reduction_rate"]
     with pytest.raises(LedgerError, match="at most"):
@@ -59,20 +69,23 @@ def test_an_oversized_catalog_is_refused(spark):
 
 
 def test_match_candidates(spark, tables):
-    def fold(text: str) -> str:
-        return " ".join(text.lower().split())
+    def folded(presence: str) -> list[SimpleNamespace]:
+        keys = []
+        for row in defined_rows("bridge_key_overlap", tables):
+            if row.sku and row.presence == presence:
+                provider, sku = (" ".join(text.lower().split()) for text in key_of(row))
+                keys.append(SimpleNamespace(row=row, provider=provider, sku=sku, letters=Counter(sku)))
+        return keys
 
-    sides = defaultdict(list)
-    for provider, sku, presence, _, _, kg, share, _ in defined_rows("bridge_key_overlap", tables):
-        if sku:
-            sides[presence].append((fold(provider), fold(sku), Counter(fold(sku)), (provider, sku), kg + share))
     expected = []
-    for unbilled, unused in itertools.product(sides["usage_only"], sides["bill_only"]):
-        is_possible = unbilled[0] == unused[0] and abs(len(unbilled[1]) - len(unused[1])) <= 2
-        if is_possible and (unbilled[2] - unused[2]).total() <= 2:
-            distance = 0 if unbilled[1] == unused[1] else brute_force.edit_distance(unbilled[1], unused[1])
-            expected += [(*unbilled[3], *unused[3], distance, unbilled[4], unused[4])] * (distance <= 2)
-    assert {row[4] for row in expected} == {0, 1, 2}
+    for unbilled, unused in itertools.product(folded("usage_only"), folded("bill_only")):
+        is_possible = unbilled.provider == unused.provider and abs(len(unbilled.sku) - len(unused.sku)) <= 2
+        if is_possible and (unbilled.letters - unused.letters).total() <= 2:
+            distance = 0 if unbilled.sku == unused.sku else brute_force.edit_distance(unbilled.sku, unused.sku)
+            if distance <= 2:
+                amounts = unbilled.row.total_share, unused.row.billed_kg
+                expected.append((*key_of(unbilled.row), *key_of(unused.row), distance, *amounts))
+    assert {distance for *_, distance, _, _ in expected} == {0, 1, 2}
     assert_rows(sku_match_candidates(spark, tables), expected)
 
 
