@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ logger = logging.getLogger(__name__)
 
 Handler = Callable[[SparkSession, Namespace], None]
 
+_MISSING_INPUT = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+
 _CORRECTION_FEEDS = {"bill_revisions": BILL.revision_schema, "usage_revisions": USAGE.revision_schema}
 
 # Each streaming job, the raw tables that it starts from, and the subfolders and schemas of its feeds.
@@ -94,6 +97,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except LedgerError as refusal:
         logger.error("%s", refusal)
         return 1
+    except AnalysisException as failure:
+        if failure.getCondition() not in _MISSING_INPUT:
+            raise
+        logger.error("%s", str(failure).splitlines()[0])
+        return 1
     return 0
 
 

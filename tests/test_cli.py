@@ -48,6 +48,12 @@ def test_refusals_exit_with_one(tmp_path, command):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("location", ["{folder}/mislaid.xlsx", "table:mislaid"])
+def test_a_missing_input_is_named_without_a_traceback(tmp_path, caplog, location):
+    assert run(f"analyze-workbooks --workbooks {location.format(folder=tmp_path)} --output {tmp_path}/out") == 1
+    assert "mislaid" in caplog.text
+
+
 def test_an_analysis_of_a_catalog_table_and_a_csv_file_under_other_assumptions(spark, tmp_path):
     raw_bill(spark, WORKED_BILL).createOrReplaceTempView("march_bill")
     percents = [(*line[:4], f"{line[4]:%}") for line in WORKED_USAGE]
