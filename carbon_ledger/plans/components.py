@@ -5,21 +5,12 @@ of the nodes whatever the shape of the graph, so even a chain needs only a logar
 Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
-import sys
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbon_ledger.plans import limits
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scratch import materialize
 
-# The code travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the graph whose edges join the bigint nodes `a` and `b`.
@@ -29,12 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simplified(edges)
     merges = []
-    while edges.count() > limits.task_rows(edges.sparkSession):
+    while not edges.isEmpty():
         merged = materialize(_merge_targets(edges, seed=len(merges)))
         edges = _simplified(_relabelled(_relabelled(edges, "a", merged), "b", merged))
         merges.append(merged)
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint"))
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         labels = materialize(_relabelled(merged, "component", labels))
     return labels
@@ -56,21 +47,3 @@ def _relabelled(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     labels = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
     joined = balanced_join(frame, labels, [column], "left", left_id=frame.columns)
     return joined.withColumn(column, F.coalesce("label", column)).select(*frame.columns)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Finish a graph that has been contracted to the size of one task."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            smaller, larger = sorted((root(a), root(b)))
-            parents[larger] = smaller
-    nodes = list(parents)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})
