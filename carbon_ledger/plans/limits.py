@@ -12,6 +12,12 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def require_broadcastable(spark: SparkSession, size: int, what: str) -> None:
+    """Refuse a model of `size` bytes that is too large to be collected and copied to every executor."""
+    if size > broadcast_bytes(spark):
+        raise ValueError(f"{what} take {size} bytes, more than {BROADCAST_BYTES} allows.")
+
+
 def task_rows(spark: SparkSession) -> int:
     """The number of rows above which a key or group is divided among several tasks."""
     return int(spark.conf.get(TASK_ROWS, "200000"))

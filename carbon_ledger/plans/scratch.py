@@ -5,9 +5,8 @@ Each process works in a new subfolder of its own, which is removed when the proc
 intermediate tables sooner, as soon as it has published its results.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -19,6 +18,8 @@ from carbon_ledger.plans.limits import is_single_machine
 from carbon_ledger.sources.filesystem import make_process_folder, temporary_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_WAREHOUSE_DIR = "spark.sql.warehouse.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Dictionaries and statistics double the time to write a table that is unsorted and is read only a few times.
 _QUICK_PARQUET = {
@@ -42,9 +43,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once, now, and return a scan of the result in the frame's session or in `reader`."""
     spark = reader or frame.sparkSession
+    return _store(frame, scratch_folder(spark, "table"), spark)
+
+
+def materialize_last(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `build`, and keep nothing else that it took to get there.
+
+    Shuffle files are released after each step rather than at some later garbage collection, so the disk needed is
+    that of the largest step. The intermediate tables go at the end.
+    """
     path = scratch_folder(spark, "table")
-    frame.write.options(**_QUICK_PARQUET).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with short_lived_scratch(), ExitStack() as restore:
+        restore.callback(spark.conf.set, _RELEASE_SHUFFLES, spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+        return _store(build(), path, spark)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -63,12 +75,14 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
+def _store(frame: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    frame.write.options(**_QUICK_PARQUET).parquet(path)
+    return reader.read.schema(frame.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
         return configured
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="carbon-ledger-"))
-    return context.getCheckpointDir()
+    return spark.conf.get(_WAREHOUSE_DIR)
