@@ -166,10 +166,10 @@ def _parse(steps: np.ndarray, edges: np.ndarray) -> np.ndarray:
     restart[column[symbols[states == 0]]] = -width * reached[states == 0]
     table = np.tile(restart, reached.max(initial=0) + 1)
     table[width * states + column[symbols]] = width * reached
+    table[:width] = restart
 
     state, phrases = np.zeros((2, steps.shape[1]), np.int32)
     for step in steps:
         state = table.take(np.abs(state) + column.take(step))
         phrases += state <= 0
-    # The first phrase starts from state 0, where a known byte follows an edge instead of a restart.
-    return phrases + (column[steps[0]] > 0)
+    return phrases
