@@ -28,7 +28,7 @@ _FINDINGS = "array<struct<paragraph: long, family: string, probability: double,
 
 _EXAMPLES_PER_FAMILY = 300
 _HELD_OUT_EVERY = 5
-_STEPS, _LEARNING_RATE, _RIDGE = 120, 0.5, 0.02
+_STEPS, _LEARNING_RATE, _MOMENTUM, _RIDGE = 60, 0.3, 0.8, 1.0
 
 
 @dataclass(frozen=True)
@@ -181,15 +181,16 @@ def _examples(
 
 
 def _fit(features: _Features, labels: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and the bias of a ridge-penalised multinomial logistic regression, by AdaGrad."""
+    """The weights and the bias of a ridge-penalised multinomial logistic regression, by AdaGrad with momentum."""
     by_gram, truth = features.transposed(), np.eye(classes)[labels]
     # The last row is the bias.
-    weights, squares = np.zeros((2, features.shape[1] + 1, classes))
+    weights, squares, velocity = np.zeros((3, features.shape[1] + 1, classes))
     for _ in range(_STEPS):
         errors = _softmax(features.times(weights) + weights[-1]) - truth
         gradient = np.vstack([by_gram.times(errors) + _RIDGE * weights[:-1], errors.sum(axis=0)])
         squares += gradient**2
-        weights -= _LEARNING_RATE * gradient / (1 + np.sqrt(squares))
+        velocity = _MOMENTUM * velocity + gradient / (1 + np.sqrt(squares))
+        weights -= _LEARNING_RATE * velocity
     return weights[:-1], weights[-1]
 
 
