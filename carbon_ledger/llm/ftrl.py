@@ -36,7 +36,7 @@ class Ftrl:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 8.0
     l2: float = 0.05
     batch_size: int = 16
     updates: int = 8000

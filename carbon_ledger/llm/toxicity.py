@@ -29,7 +29,7 @@ _HASH_BITS = 40
 
 # The log-count ratio is smoothed with so many documents of each class's share, and lowered by so many standard errors.
 _PRIOR_DOCS = 1.0
-_MARGIN_ERRORS = 4.0
+_MARGIN_ERRORS = 2.5
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ def train_toxicity_model(
     """Fit a model. The same rows give the same model, however they are ordered or partitioned.
 
     Args:
-        docs: Rows of `doc_id` and `text`. Repeated rows are one example, and a null text is empty.
+        docs: Rows of `doc_id` and `text`. Copies with the same label are one example, and a null text is empty.
         labels: Rows of `doc_id` and `toxic`, 0 or 1. Null is no label, and of several labels the highest counts.
         max_examples: The most documents of each class that are learned from. They are chosen by a hash of the id, and
             weighted to stand for all labels of their class.
@@ -112,8 +112,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
     # Ids are chosen first, so that only their texts move. The second choice keeps the bound if texts share an id.
     chosen = first_of_each_class(labels, F.xxhash64("doc_id"))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
-    texts = materialize(texts.withColumn("place", F.xxhash64("doc_id", "text")))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct()
+    texts = materialize(texts.withColumn("place", F.xxhash64("toxic", "text")))
     places = first_of_each_class(texts.select("toxic", "place"), F.col("place"))
     sample = texts.join(F.broadcast(places), ["toxic", "place"], "left_semi")
     return sample.select("toxic", "place", map_text("text", distinct_grams, "array<long>").alias("grams"))
