@@ -1,5 +1,7 @@
 """Ready-made corpus queries: each takes a session and a folder of Parquet tables, and applies one operator to all rows."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def definition(query: str) -> str:
+    """The result of `archived_pages` or `benchmark_overlap` in plain SQL, for DuckDB with the tables as views."""
+    return (files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(0, of=5))
