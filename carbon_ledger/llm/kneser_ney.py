@@ -197,11 +197,13 @@ def _scan(texts: pa.Array, order: int, cached_keys: np.ndarray, cached_weights:
     """For each text its tokens, the weight of its cached n-grams, and the keys of those that the model may also have."""
     ids, bounds = _padded_ids(texts, order)
     owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    # Column n holds the key of the n + 1 words from each position on. Those that run past a text's end are left out.
+    # Column n holds the key of the n + 1 words from each position on.
     keys = np.empty((len(ids), order), np.uint64)
     for length in range(order):
         keys[:, length] = _longer_keys(keys[:, length - 1] if length else np.full(1, _SEED, np.uint64), np.roll(ids, -length))
-    is_whole = np.arange(order) < (bounds[owners + 1] - np.arange(len(ids)))[:, None]
+    # An n-gram must end within its text, and no earlier than the padding does, where it is the first word's context.
+    last = np.arange(len(ids))[:, None] + np.arange(order)
+    is_whole = (last < bounds[owners + 1, None]) & (last >= bounds[owners, None] + order - 2)
 
     slots = keys.view(np.int64) % len(cached_keys)
     is_cached = is_whole & (cached_keys[slots] == keys)
