@@ -13,21 +13,28 @@ ROW_KEY = ["_id", "_content"]
 _OVERSAMPLING = 2
 
 
-def row_key(docs: DataFrame, *content: str) -> list[Column]:
+def row_key(*content: str) -> list[Column]:
     """The columns `ROW_KEY`, which name a document by its id and a hash of its `content`, and are never null.
 
     Unlike the id alone, they tell apart different documents whose ids are equal or missing. Unlike a row number, they
     are the same in every scan and in every attempt of a task.
     """
-    return [value.alias(name) for name, value in _key_values(docs, *content).items()]
+    # The hash skips nulls, so it is told where they are.
+    nulls = [F.col(name).isNull() for name in ("doc_id", *content)]
+    values = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64(*nulls, *content)
+    return [value.alias(name) for name, value in zip(ROW_KEY, values, strict=True)]
 
 
 def attach(docs: DataFrame, facts: DataFrame, *content: str) -> DataFrame:
-    """Add to `docs` the columns of `facts`, which has at most one row per `row_key`; null where it has none."""
-    added = [name for name in facts.columns if name not in ROW_KEY]
-    docs = docs.drop(*added).alias("docs")
-    is_same = [value == facts[name] for name, value in _key_values(docs, *content).items()]
-    return docs.join(facts, is_same, "left").select("docs.*", *(facts[name] for name in added))
+    """Add to `docs` the columns of `facts`, which has at most one row per `row_key`; null where it has none.
+
+    The key is computed before the join, so a text is shuffled only if the caller goes on to use it.
+    """
+    docs, key = docs.drop(*facts.drop(*ROW_KEY).columns), ROW_KEY
+    while {name.lower() for name in docs.columns} & set(key):
+        key = [f"_{name}" for name in key]
+    keyed = docs.withColumns(dict(zip(key, row_key(*content), strict=True)))
+    return keyed.join(facts.withColumnsRenamed(dict(zip(ROW_KEY, key, strict=True))), key, "left").drop(*key)
 
 
 def with_fields(docs: DataFrame, record: Column) -> DataFrame:
@@ -46,10 +53,3 @@ def sample_texts(frame: DataFrame, group: str, count: int) -> DataFrame:
     cutoffs = materialize(drawn.groupBy(group).agg(cutoff.alias("cutoff")))
     likely = balanced_join(drawn, cutoffs, [group], left_id=["draw"]).where("draw <= cutoff")
     return top_rows(likely, ["draw"], count, [group]).select(group, "text")
-
-
-def _key_values(docs: DataFrame, *content: str) -> dict[str, Column]:
-    # The hash skips nulls, so it is told where they are.
-    nulls = [docs[name].isNull() for name in ("doc_id", *content)]
-    values = F.coalesce(docs["doc_id"].cast("long"), F.lit(0)), F.xxhash64(*nulls, *(docs[name] for name in content))
-    return dict(zip(ROW_KEY, values, strict=True))

@@ -8,7 +8,7 @@ one sum, and no word has to find its way back into its text.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carbon_ledger.llm.arrays import bounds_of, group_sums, list_array
 from carbon_ledger.llm.texts import NOT_SPACE, Words, map_text, text_chunks, valid_text
+from carbon_ledger.plans import limits
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scope import stack
 from carbon_ledger.plans.scratch import materialize, materialize_last
@@ -25,6 +26,9 @@ from carbon_ledger.plans.scratch import materialize, materialize_last
 # Weights are whole multiples of this many nats, so that a sum does not depend on the order of its terms.
 _UNIT = 2.0**-22
 
+# So much text is counted in memory before the counts are shuffled.
+_COUNTED_BYTES = 2**22
+
 # The ids of the padding before a text and of the mark at its end.
 _BEGIN, _END = 0, 1
 
@@ -33,6 +37,7 @@ _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # The seed of Spark's `xxhash64`, which is also the key of the empty n-gram, and the five primes of XXH64.
 _SEED = 42
+_EMPTY_KEY = np.full(1, _SEED, np.uint64)
 _PRIMES = np.array(
     [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
 )
@@ -125,16 +130,13 @@ def _count_ngrams(trusted: DataFrame, order: int) -> list[DataFrame]:
 
     Below the highest order, that is the number of different words which come before it.
     """
-    words = _word_columns(order)
-
-    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
-            ids, _ = _padded_ids(chunk, order)
-            last = np.flatnonzero(ids != _BEGIN)
-            yield pa.record_batch([ids[last - back] for back in reversed(range(order))], words)
-
+    words, shards = _word_columns(order), limits.parallelism(trusted.sparkSession)
+    columns = [*words, "count"]
+    schema = ", ".join(["shard int", *(f"{name} array<int>" for name in columns)])
     texts = trusted.select(valid_text("text").alias("text"))
-    longest = texts.mapInArrow(ngrams, ", ".join(f"{word} int" for word in words)).groupBy(*words).count()
+    parcels = texts.mapInArrow(partial(_parcels, order=order, shards=shards), schema).repartitionById(shards, "shard")
+    longest = parcels.select("shard", F.inline(F.arrays_zip(*columns))).groupBy("shard", *words)
+    longest = longest.agg(F.sum("count").alias("count")).drop("shard")
     counts = [materialize(longest).withColumn("seen", F.col("count"))]
     for length in reversed(range(1, order)):
         shorter = counts[0].groupBy(*_word_columns(length)).agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))
@@ -142,6 +144,22 @@ def _count_ngrams(trusted: DataFrame, order: int) -> list[DataFrame]:
     return counts
 
 
+def _parcels(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Count each chunk's longest n-grams into one row of lists per shard, which shuffles in under half the bytes."""
+    words = _word_columns(order)
+    for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"], _COUNTED_BYTES)):
+        ids, _ = _padded_ids(chunk, order)
+        last = np.flatnonzero(ids != _BEGIN)
+        columns = [ids[last - back] for back in reversed(range(order))]
+        shard = (reduce(_longer_keys, columns, _EMPTY_KEY) % shards).astype(np.int32)
+        counted = pa.table([shard, *columns], ["shard", *words]).group_by(["shard", *words], use_threads=False)
+        counted = counted.aggregate([([], "count_all")]).sort_by([("shard", "ascending"), (words[0], "ascending")])
+        present, owners = np.unique(counted["shard"], return_inverse=True)
+        values = (counted[name].to_numpy().astype(np.int32) for name in (*words, "count_all"))
+        lists = [list_array(own, owners, len(present)) for own in values]
+        yield pa.record_batch([present, *lists], ["shard", *words, "count"])
+
+
 def _discounts(grams: DataFrame) -> tuple[int, Column]:
     """The number of `grams`, and each one's discount, estimated from how many have a count of 1, 2, 3 and 4."""
     distinct, *having = grams.select(F.count("*"), *(F.count_if(F.col("count") == count) for count in (1, 2, 3, 4))).first()
@@ -200,7 +218,7 @@ def _scan(texts: pa.Array, order: int, cached_keys: np.ndarray, cached_weights:
     # Column n holds the key of the n + 1 words from each position on.
     keys = np.empty((len(ids), order), np.uint64)
     for length in range(order):
-        keys[:, length] = _longer_keys(keys[:, length - 1] if length else np.full(1, _SEED, np.uint64), np.roll(ids, -length))
+        keys[:, length] = _longer_keys(keys[:, length - 1] if length else _EMPTY_KEY, np.roll(ids, -length))
     # An n-gram must end within its text, and no earlier than the padding does, where it is the first word's context.
     last = np.arange(len(ids))[:, None] + np.arange(order)
     is_whole = (last < bounds[owners + 1, None]) & (last >= bounds[owners, None] + order - 2)

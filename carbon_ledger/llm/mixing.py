@@ -75,7 +75,7 @@ def _decisions(docs: DataFrame, recipe: Recipe) -> DataFrame:
         # The group stands for the source in joins, and sorts as the sources do with null last.
         group = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")).alias("group")
         size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")
-        sized = docs.select(*row_key(docs, *_CONTENT), group, size)
+        sized = docs.select(*row_key(*_CONTENT), group, size)
         sized = materialize(sized.groupBy(*sized.columns).agg(F.sum("size").alias("words")))
         # Documents of one size share a rate. A source of n words has fewer than the root of 2n sizes, so none is hot.
         sizes = materialize(sized.groupBy("group", "size").agg(F.sum("words").alias("words")))

@@ -27,7 +27,7 @@ def score_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.9) ->
 
     def build() -> DataFrame:
         group = F.coalesce(F.concat(F.lit("="), F.col("lang").cast("string")), F.lit("")).alias("group")
-        scored = log_probabilities(docs.select(*row_key(docs, *_CONTENT), group, "text"), model)
+        scored = log_probabilities(docs.select(*row_key(*_CONTENT), group, "text"), model)
         perplexity = F.expr("if(n_tokens > 1, exp(-log_probability / n_tokens), NULL) AS perplexity")
         scored = materialize(scored.groupBy(*ROW_KEY, "group", F.expr("n_tokens - 1 AS n_words"), perplexity).count())
 

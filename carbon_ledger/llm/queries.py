@@ -16,6 +16,7 @@ from carbon_ledger.llm.repeats import find_repeats
 from carbon_ledger.llm.simhash import near_duplicate_classes
 from carbon_ledger.llm.toxicity import score_toxicity, train_toxicity_model
 from carbon_ledger.llm.warc import read_archives, write_archives
+from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scratch import scratch_folder
 
 STANDARD_MIX = Recipe(weights=(5, 2, 1), volume=1.0, max_copies=3)
@@ -94,8 +95,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under a model of all documents labelled as good, and whether to keep it."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    trusted = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    return score_quality(docs, train_ngram_model(trusted)).select("doc_id", "lang", "n_words", "perplexity", "threshold", "keep")
+    good = labels.where("quality = 1").select("doc_id")
+    model = train_ngram_model(balanced_join(docs.select("doc_id", "text"), good, ["doc_id"], "left_semi", left_id=["text"]))
+    return score_quality(docs, model).select("doc_id", "lang", "n_words", "perplexity", "threshold", "keep")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ def find_repeats(
     if not 0 < length <= MOST_BYTES - _PIECE_WINDOWS or shard_bytes > MOST_BYTES:
         raise ValueError(f"The length must be positive, and a shard can hold at most {MOST_BYTES} bytes.")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.select(*row_key(docs, "text"), data.alias("data")).where(F.length("data") >= length)
+    texts = docs.select(*row_key("text"), data.alias("data")).where(F.length("data") >= length)
     found = materialize_last(docs.sparkSession, lambda: _repeated_ranges(_pieces(texts, length), length, shard_bytes))
 
     @F.arrow_udf("spans array<struct<start: long, end: long>>, kept binary")

@@ -58,7 +58,7 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each of the `near_duplicate_classes`: one with its smallest id."""
     firsts = _classes(docs, shingle_words, max_distance, bucket_rows).where("doc_id <=> component_id")
     keepers = firsts.groupBy("component").agg(*(F.min(name).alias(name) for name in ROW_KEY))
-    distinct = docs.select(F.struct("*").alias("doc"), *row_key(docs, "text")).dropDuplicates(ROW_KEY)
+    distinct = docs.select(F.struct("*").alias("doc"), *row_key("text")).dropDuplicates(ROW_KEY)
     return distinct.join(keepers, ROW_KEY, "left_semi").select("doc.*")
 
 
@@ -98,7 +98,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows
 
     def build() -> DataFrame:
         printed = fingerprint("text", shingle_words).alias("fingerprint")
-        rows = materialize(docs.select(F.col("doc_id").cast("long"), *row_key(docs, "text"), printed))
+        rows = materialize(docs.select(F.col("doc_id").cast("long"), *row_key("text"), printed))
         nodes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
         links = close_links(nodes.select("fingerprint"), max_distance, bucket_rows)
         labels = connected_components(links).withColumnRenamed("node", "fingerprint")
