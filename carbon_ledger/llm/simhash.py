@@ -76,18 +76,22 @@ def close_links(fingerprints: DataFrame, max_distance: int = 3, bucket_rows: int
     @F.arrow_udf("array<long>")
     def finer_masks(masks: pa.Array) -> pa.Array:
         distinct = masks.dictionary_encode()
-        return pa.array([_masks(mask, max_distance, 1) for mask in distinct.dictionary.to_pylist()]).take(distinct.indices)
+        finer = [_masks(mask, max_distance, 1) for mask in distinct.dictionary.to_pylist()]
+        return pa.array(finer).take(distinct.indices)
 
     bucket, masks, settled = ["mask", "bits"], F.lit(np.array(_masks(0, max_distance, _EQUAL_BLOCKS))), []
     while True:
         placed = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-        placed = (materialize(placed.distinct()) if settled else placed).withColumn("bits", F.expr("fingerprint & mask"))
+        # Two crowded buckets can lead to the same finer one.
+        placed = materialize(placed.distinct()) if settled else placed
+        placed = placed.withColumn("bits", F.expr("fingerprint & mask"))
         crowded = materialize(placed.groupBy(*bucket).count().where(F.col("count") > bucket_rows))
         if crowded.isEmpty():
             break
         sizes = crowded.withColumnRenamed("count", "left_rows")
         settled.append(balanced_join(placed, crowded, bucket, "left_anti", left_id=["fingerprint"], sizes=sizes))
         fingerprints = balanced_join(placed, crowded, bucket, "left_semi", left_id=["fingerprint"], sizes=sizes)
+        masks = finer_masks("mask")
 
     in_order = reduce(DataFrame.unionByName, settled, placed).repartition(*bucket).sortWithinPartitions(*bucket)
     return in_order.mapInArrow(partial(_verify_buckets, max_distance=max_distance), "a long, b long")
@@ -139,7 +143,7 @@ def _masks(fixed: int, max_distance: int, equal_blocks: int) -> list[int]:
 
 
 def _verify_buckets(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Join sorted rows with themselves by bucket. A batch's last bucket may continue, so it is also part of the next."""
+    """Join sorted rows with themselves by bucket. A batch's last bucket may go on, so it is also part of the next."""
     rows = np.zeros((3, 0), np.int64)
     for batch in batches:
         rows = np.hstack([rows, [batch[name].to_numpy() for name in ("mask", "bits", "fingerprint")]])
