@@ -18,7 +18,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """For each position of `data`, the eight bytes from there on as one little-endian number, with zeros past the end."""
+    """For each position of `data`, the next eight bytes as one little-endian number, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 

@@ -113,5 +113,6 @@ def _spans(words: Words, hits: np.ndarray) -> pa.Array:
         return offsets - np.searchsorted(continuation_bytes, offsets)
 
     origins = characters_before(words.offsets[owners])
-    ranges = [characters_before(offsets) - origins for offsets in (words.starts[hits[is_first]], words.ends[hits[is_last]])]
+    ends = words.starts[hits[is_first]], words.ends[hits[is_last]]
+    ranges = [characters_before(offsets) - origins for offsets in ends]
     return list_array(pa.StructArray.from_arrays(ranges, ["start", "end"]), owners, len(words.counts))

@@ -86,41 +86,41 @@ def log_probabilities(texts: DataFrame, model: NgramModel, cache_slots: int = 2*
     schema = "n_tokens long, weight long, keys array<long>"
     scan = map_text("text", lambda chunk: _scan(chunk, order, *cache.value), schema)
     # The numbers of the rows are stored with them, so every later read agrees on them.
-    scanned = materialize(texts.select(F.struct(*columns).alias("own"), F.monotonically_increasing_id().alias("row"), scan.alias("scan")))
+    row = F.monotonically_increasing_id().alias("row")
+    scanned = materialize(texts.select(F.struct(*columns).alias("own"), row, scan.alias("scan")))
 
     asked = scanned.select("row", F.explode("scan.keys").alias("key"))
     answers = asked.join(model.weights, "key").groupBy("row").agg(F.sum("weight").alias("joined"))
     unknown_word = model.weights.where(F.col("key") == _SEED).select(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
     weight = F.col("scan.n_tokens") * unknown_word + F.col("scan.weight") + F.coalesce("joined", F.lit(0))
-    return scanned.join(answers, "row", "left").select("own.*", "scan.n_tokens", (weight * _UNIT).alias("log_probability"))
+    log_probability = (weight * _UNIT).alias("log_probability")
+    return scanned.join(answers, "row", "left").select("own.*", "scan.n_tokens", log_probability)
 
 
 def _estimate(trusted: DataFrame, order: int, min_count: int) -> DataFrame:
-    counts = _count_ngrams(trusted, order)
-    terms, lower = [], None
-    for length, grams in enumerate(counts, 1):
-        words = _word_columns(length)
-        context = words[:-1]
-        distinct, discount = _discounts(grams)
-        grams = grams.withColumn("own", F.when(F.col("seen") >= min_count, F.col("count") - discount).otherwise(0.0))
-
-        # Each context's back-off weight is the part of its counts, `spare`, that discounting and pruning take away.
-        sums = {"total": F.sum("count"), "spare": F.sum(F.expr("count - own")), "uses": F.sum("seen")}
-        grams = grams.withColumn("context", _key(context))
-        contexts = grams.groupBy("context").agg(*(value.alias(name) for name, value in sums.items()), F.max("own").alias("most"))
-        contexts = materialize(contexts.where(F.lit(length == 1) | (F.col("most") > 0)).drop("most"))
-
-        kept = grams.where(F.col("seen") >= min_count)
-        kept = kept.select(_key(words).alias("key"), "context", _key(words[1:]).alias("suffix"), "seen", "own")
-        kept = balanced_join(kept, contexts.drop("uses"), ["context"], left_id=["key"])
-        # Below single words lies a uniform choice among all known words and one unknown.
-        uniform = 1 / (distinct + 1) if lower is None else 1.0
-        kept = kept.withColumn("lower", F.lit(uniform)) if lower is None else balanced_join(kept, lower, ["suffix"], left_id=["key"])
-        kept = materialize(kept.selectExpr("key", "seen", "(own + spare * lower) / total AS probability", "log1p(own / (spare * lower)) AS nats"))
-
-        lower = kept.select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
-        back_off = F.log(F.col("spare") / F.col("total") * uniform)
-        terms += [kept.drop("probability"), contexts.select("context", "uses", back_off).toDF("key", "seen", "nats")]
+    terms, shorter = [], None
+    for length, grams in enumerate(_count_ngrams(trusted, order), 1):
+        words, (distinct, discount) = _word_columns(length), _discounts(grams)
+        own = F.when(F.col("seen") >= min_count, F.col("count") - discount).otherwise(0.0)
+        keys = {"key": _key(words), "context": _key(words[:-1]), "suffix": _key(words[1:])}
+        grams = grams.withColumns({**keys, "own": own})
+
+        # A context's back-off weight is the part of its counts, `spare`, that discounting and pruning take away.
+        sums = "sum(count) AS total", "sum(count - own) AS spare", "sum(seen) AS uses"
+        contexts = grams.groupBy("context").agg(*map(F.expr, sums))
+        contexts = materialize(contexts if shorter is None else contexts.where("spare < total"))
+        kept = balanced_join(grams.where("own > 0"), contexts.drop("uses"), ["context"], left_id=["key"])
+        back_off = F.expr("spare / total")
+
+        if shorter is None:
+            # Below single words lies a uniform choice among all known words and one unknown.
+            kept, back_off = kept.withColumn("lower", F.lit(1 / (distinct + 1))), back_off / (distinct + 1)
+        else:
+            kept = balanced_join(kept, shorter, ["suffix"], left_id=["key"])
+        interpolated = "(own + spare * lower) / total AS probability", "log1p(own / (spare * lower)) AS nats"
+        kept = materialize(kept.selectExpr("key", "seen", *interpolated))
+        shorter = kept.selectExpr("key AS suffix", "probability AS lower")
+        terms += [kept, contexts.select("context", "uses", F.log(back_off)).toDF("key", "seen", "nats")]
     weight = F.round(F.sum("nats") / _UNIT).cast("int")
     return stack(*terms).groupBy("key").agg(weight.alias("weight"), F.max("seen").alias("seen"))
 
@@ -139,8 +139,8 @@ def _count_ngrams(trusted: DataFrame, order: int) -> list[DataFrame]:
     longest = longest.agg(F.sum("count").alias("count")).drop("shard")
     counts = [materialize(longest).withColumn("seen", F.col("count"))]
     for length in reversed(range(1, order)):
-        shorter = counts[0].groupBy(*_word_columns(length)).agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))
-        counts.insert(0, materialize(shorter))
+        shorter = counts[0].groupBy(*_word_columns(length))
+        counts.insert(0, materialize(shorter.agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))))
     return counts
 
 
@@ -162,7 +162,7 @@ def _parcels(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iter
 
 def _discounts(grams: DataFrame) -> tuple[int, Column]:
     """The number of `grams`, and each one's discount, estimated from how many have a count of 1, 2, 3 and 4."""
-    distinct, *having = grams.select(F.count("*"), *(F.count_if(F.col("count") == count) for count in (1, 2, 3, 4))).first()
+    distinct, *having = grams.selectExpr("count(*)", *(f"count_if(count = {count})" for count in (1, 2, 3, 4))).first()
     discounts = _USUAL_DISCOUNTS
     if all(having):
         scale = having[0] / (having[0] + 2 * having[1])
@@ -211,8 +211,10 @@ def _cache(weights: DataFrame, slots: int) -> tuple[np.ndarray, np.ndarray, np.n
     return cache[0].view(np.uint64), cache[1], cache[2].view(np.uint64)
 
 
-def _scan(texts: pa.Array, order: int, cached_keys: np.ndarray, cached_weights: np.ndarray, signatures: np.ndarray) -> pa.Array:
-    """For each text its tokens, the weight of its cached n-grams, and the keys of those that the model may also have."""
+def _scan(
+    texts: pa.Array, order: int, cached_keys: np.ndarray, cached_weights: np.ndarray, signatures: np.ndarray
+) -> pa.Array:
+    """For each text its tokens, the weight of its cached n-grams, and the keys of others that the model may have."""
     ids, bounds = _padded_ids(texts, order)
     owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
     # Column n holds the key of the n + 1 words from each position on.

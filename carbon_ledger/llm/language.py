@@ -62,12 +62,14 @@ def train_language_model(
         passages, _ = _passages(docs["text"].combine_chunks())
         distinct = {passage.tobytes().rstrip(b"\0") for passage in passages}
         sample = b"".join(sorted(distinct, key=xxhash.xxh64_intdigest))[:sample_bytes]
-        return pa.table({"lang": docs["lang"][:1], "size": [len(sample)], "edges": [suffix_automaton(sample).tobytes()]})
+        edges = suffix_automaton(sample).tobytes()
+        return pa.table({"lang": docs["lang"][:1], "size": [len(sample)], "edges": [edges]})
 
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
     sample = sample_texts(usable.withColumn("lang", F.col("lang").cast("string")), "lang", sample_docs)
     by_language = sample.withColumn("text", valid_text("text")).groupBy("lang")
-    rows = by_language.applyInArrow(learn, "lang string, size long, edges binary").orderBy("lang").take(max_languages + 1)
+    learned = by_language.applyInArrow(learn, "lang string, size long, edges binary")
+    rows = learned.orderBy("lang").take(max_languages + 1)
     if len(rows) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages; raise max_languages if that is right.")
     automata = [np.frombuffer(row.edges, np.int32).reshape(-1, 3) for row in rows]
@@ -83,9 +85,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         the cross entropy. A text that is null or has no letter gets 'und', 0 and null, as does every text under a
         model without languages.
     """
-    undetermined = F.struct(
-        F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte")
-    )
+    undetermined = F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, double(NULL) AS bits_per_byte)")
     if not model.languages:
         return with_fields(docs, undetermined)
     automata = docs.sparkSession.sparkContext.broadcast(model.automata)
@@ -142,7 +142,7 @@ def count_phrases(texts: pa.Array, automata: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-case words of `texts` in rows of `PASSAGE_BYTES` padded with zeros, and the bounds of each text's rows."""
+    """The lower-case words of `texts` in zero-padded rows of `PASSAGE_BYTES`, and the bounds of each text's rows."""
     words = Words.split(pc.utf8_lower(texts), _LETTERS)
     letters, word_bounds = words.spaced()
     lengths = np.diff(word_bounds[words.bounds])

@@ -30,7 +30,7 @@ FAMILIES = {
         ("Licensed to the Apache Software Foundation (ASF) under one",),
     ),
     "bsd": LicenceFamily(
-        ("BSD License", "BSD 2-Clause", "BSD 3-Clause", "New BSD License", "Simplified BSD License", "BSD-style license"),
+        ("BSD License", "BSD-style license", "BSD 2-Clause", "BSD 3-Clause", "New BSD", "Simplified BSD"),
         ("BSD-2-Clause", "BSD-3-Clause"),
         ("Redistribution and use in source and binary forms, with or without",),
     ),
@@ -46,7 +46,13 @@ FAMILIES = {
     "agpl": LicenceFamily(("GNU Affero General Public License", "GNU AGPL", "AGPL"), ("AGPL-3.0",)),
     "gfdl": LicenceFamily(("GNU Free Documentation License", "GFDL"), ("GFDL-1.2", "GFDL-1.3")),
     "cc-by": LicenceFamily(
-        ("CC BY 3.0", "CC BY 4.0", "CC BY license", "Creative Commons Attribution 4.0", "Creative Commons Attribution License"),
+        (
+            "CC BY 3.0",
+            "CC BY 4.0",
+            "CC BY license",
+            "Creative Commons Attribution 4.0",
+            "Creative Commons Attribution License",
+        ),
         ("CC-BY-3.0", "CC-BY-4.0"),
     ),
     "cc-by-sa": LicenceFamily(("CC BY-SA", "Creative Commons Attribution-ShareAlike"), ("CC-BY-SA",)),
@@ -73,7 +79,7 @@ FAMILIES = {
 
 # The words that put a work under a licence, and what commonly stands before and after them.
 GRANTS = ("under {}", "under the {}", "under a {}", "the terms of the {}", "governed by a {}", "License: {}")
-OPENINGS = ("", "Licensed", "Released", "Distributed", "This work is licensed", "Text is available", "Copyright (c) 2020")
+OPENINGS = ("", "Licensed", "Released", "Distributed", "This work is licensed", "Text is available", "Copyright 2020")
 CLOSINGS = ("", "version 2", "version 3", "Version 2.0", "4.0 International", "See the LICENSE file for details")
 
 # Sentences that speak of a licence, or share words with one, without granting it.

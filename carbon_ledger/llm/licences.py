@@ -24,7 +24,7 @@ from carbon_ledger.llm.texts import ALPHANUMERIC, Words, map_text, valid_text
 UNKNOWN = "unknown"
 
 _GRAM_SHAPES = ((0,), (0, 1), (0, 1, 2))
-_FINDINGS = "array<struct<paragraph: long, family: string, probability: double, similarity: double, confirmed: boolean>>"
+_FINDING = "struct<paragraph: long, family: string, probability: double, similarity: double, confirmed: boolean>"
 
 _EXAMPLES_PER_FAMILY = 300
 _HELD_OUT_EVERY = 5
@@ -104,9 +104,9 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     A paragraph gets its likeliest class, on a tie the earlier one. A null or empty text has no findings.
 
     Returns:
-        `docs` with `findings`, one for each paragraph that is not 'unknown': its number from 0, `family`, `probability`,
-        `similarity` to the nearest template and whether that has `confirmed` it; `licences`, the confirmed families in
-        alphabetical order; and `licence`, the first confirmed in the text, or 'unknown'.
+        `docs` with `findings`, one for each paragraph that is not 'unknown': its number from 0, `family`,
+        `probability`, `similarity` to the nearest template and whether that has `confirmed` it; `licences`, the
+        confirmed families in alphabetical order; and `licence`, the first confirmed in the text, or 'unknown'.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -127,7 +127,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
         }
         return list_array(pa.StructArray.from_arrays(fields.values(), list(fields)), owners, len(texts))
 
-    scanned = with_fields(docs, F.struct(map_text("text", scan, _FINDINGS).alias("findings")))
+    scanned = with_fields(docs, F.struct(map_text("text", scan, f"array<{_FINDING}>").alias("findings")))
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]
     licence = F.coalesce(F.get(confirmed, 0), F.lit(UNKNOWN))
     return scanned.withColumns({"licences": F.sort_array(F.array_distinct(confirmed)), "licence": licence})
@@ -166,14 +166,15 @@ def _examples(
     families: Mapping[str, wording.LicenceFamily], phrases: Mapping[str, list[str]], ordinary: Sequence[str]
 ) -> Iterator[tuple[str, int]]:
     """Paragraphs with the number of their class. Every other made-up one stands between ordinary paragraphs."""
-    generator = random.Random(0)
+    # With a generator of their own, the wordings are the same whatever the ordinary paragraphs are.
+    wordings, settings = random.Random(0), random.Random(1)
 
     def varied(core: str) -> str:
-        opening, closing, before, after, is_bare = (generator.randrange(2**32) for _ in range(5))
-        text = f"{wording.OPENINGS[opening % len(wording.OPENINGS)]} {core} {wording.CLOSINGS[closing % len(wording.CLOSINGS)]}"
-        return text if is_bare % 2 or not ordinary else f"{ordinary[before % len(ordinary)]} {text} {ordinary[after % len(ordinary)]}"
+        text = f"{wordings.choice(wording.OPENINGS)} {core} {wordings.choice(wording.CLOSINGS)}"
+        return f" {text} ".join(settings.choices(ordinary, k=2)) if ordinary and settings.random() < 0.5 else text
 
-    mentions = [mention.format(name) for family in families.values() for name in family.names for mention in wording.MENTIONS]
+    names = [name for family in families.values() for name in family.names]
+    mentions = [mention.format(name) for name in names or ["licence"] for mention in wording.MENTIONS]
     for label, cores in [(0, mentions), (0, ["", *wording.LOOKALIKES]), *enumerate(phrases.values(), 1)]:
         for number in range(max(_EXAMPLES_PER_FAMILY, 2 * len(cores))):
             yield varied(cores[number // 2 % len(cores)]), label

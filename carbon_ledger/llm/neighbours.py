@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from carbon_ledger.llm.arrays import enumerate_groups, list_array
@@ -28,6 +29,7 @@ from carbon_ledger.plans.scratch import materialize
 Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 _SCORED_QUERIES = 128
+_MOST_TASKS = 2**16
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
 
     Returns:
         A table that can be stored and searched later. It has a row for each distinct vector of each shard: `shard`,
-        `dimension`, `node`, the ascending `vec_ids` that have this `embedding`, and the nodes that are its `neighbours`.
+        `dimension`, `node`, the ascending `vec_ids` that have this `embedding`, and the nodes of its `neighbours`.
     """
 
     def build(rows: pa.Table) -> pa.Table:
@@ -72,12 +74,14 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
 
     rows = materialize(_usable(vectors))
     shards = _parts(rows, settings.shard_rows)
-    rows = rows.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+    rows = rows.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
     schema = "shard int, dimension int, embedding array<double>, node int, vec_ids array<long>, neighbours array<int>"
-    return materialize(rows.groupBy("shard", "dimension").applyInArrow(build, schema))
+    return materialize(_dealt_out(rows, "shard", shards).applyInArrow(build, schema))
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int = 5, *, width: int = 96, block_rows: int = 2**15) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int = 5, *, width: int = 96, block_rows: int = 2**15
+) -> DataFrame:
     """The `k` nearest rows found for each row of `vec_id` and `embedding` in `queries`, apart from its own id.
 
     Args:
@@ -123,18 +127,24 @@ def _parts(rows: DataFrame, part_rows: int) -> int:
     return max(math.ceil(rows.count() / part_rows), 1)
 
 
+def _dealt_out(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group `rows` by their numbered `part` and dimension, and give the parts to the tasks in turn.
+
+    Spark would merge tasks by their few bytes, although each part takes seconds.
+    """
+    tasks = min(parts, _MOST_TASKS)
+    placed = rows.withColumn("task", (F.col(part) % tasks).cast("int"))
+    return placed.repartitionById(tasks, "task").groupBy("task", part, "dimension")
+
+
 def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, propose: Proposer) -> DataFrame:
     queries = materialize(_usable(queries))
     shards, blocks = (index.select(F.max("shard")).first()[0] or 0) + 1, _parts(queries, block_rows)
     nodes = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     queries = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     queries = queries.withColumn("block", F.pmod("draw", F.lit(blocks)).cast("int"))
-    nodes, queries = (
-        side.withColumn("cell", F.col("shard") * blocks + F.col("block"))
-        .repartitionById(shards * blocks, "cell")
-        .groupBy("cell", "dimension")
-        for side in (nodes, queries)
-    )
+    cell = F.col("shard").cast("long") * blocks + F.col("block")
+    nodes, queries = (_dealt_out(side.withColumn("cell", cell), "cell", shards * blocks) for side in (nodes, queries))
     schema = "query_id long, vec_id long, score double"
     found = nodes.cogroup(queries).applyInArrow(lambda shard, block: _search_cell(shard, block, k, propose), schema)
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -147,8 +157,9 @@ def _search_cell(nodes: pa.Table, queries: pa.Table, k: int, propose: Proposer)
     if not len(nodes):
         return results[0]
     nodes = nodes.sort_by("node")
-    vectors, edges, members = _scaled(_matrix(nodes["embedding"])), _matrix(nodes["neighbours"]), nodes["vec_ids"].combine_chunks()
-    points, ids, id_bounds = _unit(vectors), members.values.to_numpy(), members.offsets.to_numpy()
+    vectors, members = _scaled(_matrix(nodes["embedding"])), nodes["vec_ids"].combine_chunks()
+    points, edges = _unit(vectors), _matrix(nodes["neighbours"])
+    ids, id_bounds = members.values.to_numpy(), members.offsets.to_numpy()
 
     for batch in queries.combine_chunks().to_batches(_SCORED_QUERIES):
         asked = _scaled(_matrix(batch["embedding"]))
@@ -159,8 +170,9 @@ def _search_cell(nodes: pa.Table, queries: pa.Table, k: int, propose: Proposer)
 
         # Equal vectors tie, so only the smallest ids of a node can win, one of which may be the query's own.
         pair, member = enumerate_groups(np.minimum(np.diff(id_bounds)[node], k + 1))
-        pairs = pa.table([batch["vec_id"].take(query[pair]), ids[id_bounds[node[pair]] + member], score[pair]], results[0].column_names)
-        pairs = pairs.to_pandas().query("query_id != vec_id").sort_values(["score", "vec_id"], ascending=[False, True])
+        query_ids, vec_ids = batch["vec_id"].to_numpy()[query[pair]], ids[id_bounds[node[pair]] + member]
+        pairs = pd.DataFrame({"query_id": query_ids, "vec_id": vec_ids, "score": score[pair]})
+        pairs = pairs[query_ids != vec_ids].sort_values(["score", "vec_id"], ascending=[False, True])
         best = pairs.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
         results.append(pa.Table.from_pandas(best, preserve_index=False))
     return pa.concat_tables(results)

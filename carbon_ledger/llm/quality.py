@@ -1,4 +1,4 @@
-"""A quality filter: documents that a model of trusted text finds unusually surprising for their language are flagged."""
+"""A quality filter that flags the documents of each language which most surprise a model of trusted text."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ def score_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.9) ->
     words, has no perplexity, is not kept and has no part in a threshold.
 
     Returns:
-        `docs` with `n_words`; `perplexity`; `threshold`, the least perplexity that at least `quantile` of the language's
-        documents do not exceed; and `keep`, whether the perplexity is within it. Ties are thus kept or rejected together.
+        `docs` with `n_words`; `perplexity`; `threshold`, the least perplexity that at least `quantile` of the
+        language's documents do not exceed; and `keep`, whether the perplexity is within it, so that ties fare alike.
     """
     if not 0 < quantile <= 1:
         raise ValueError("The quantile must be above 0 and at most 1.")
@@ -36,6 +36,7 @@ def score_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.9) ->
         within = ranked.where(F.col("docs_before") / F.col("docs_total") < quantile)
         thresholds = materialize(within.groupBy("group").agg(F.max("perplexity").alias("threshold")))
         judged = balanced_join(scored, thresholds, ["group"], "left", left_id=ROW_KEY)
-        return judged.selectExpr(*ROW_KEY, "n_words", "perplexity", "threshold", "(perplexity <= threshold) IS TRUE AS keep")
+        keep = "(perplexity <= threshold) IS TRUE AS keep"
+        return judged.selectExpr(*ROW_KEY, "n_words", "perplexity", "threshold", keep)
 
     return attach(docs, materialize_last(docs.sparkSession, build), *_CONTENT)

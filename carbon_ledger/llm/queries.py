@@ -1,4 +1,4 @@
-"""Ready-made corpus queries: each takes a session and a folder of Parquet tables, and applies one operator to all rows."""
+"""Ready-made queries: each takes a session and a folder of Parquet tables, and applies one operator to all rows."""
 
 from importlib.resources import files
 
@@ -96,7 +96,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under a model of all documents labelled as good, and whether to keep it."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     good = labels.where("quality = 1").select("doc_id")
-    model = train_ngram_model(balanced_join(docs.select("doc_id", "text"), good, ["doc_id"], "left_semi", left_id=["text"]))
+    trusted = balanced_join(docs.select("doc_id", "text"), good, ["doc_id"], "left_semi", left_id=["text"])
+    model = train_ngram_model(trusted)
     return score_quality(docs, model).select("doc_id", "lang", "n_words", "perplexity", "threshold", "keep")
 
 

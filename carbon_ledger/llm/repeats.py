@@ -75,7 +75,8 @@ def find_repeats(
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
         results = (
-            _cut(text.as_py(), own.values, whole_characters) if own.is_valid else None for text, own in zip(texts, ranges)
+            _cut(text.as_py(), own.values, whole_characters) if own.is_valid else None
+            for text, own in zip(texts, ranges, strict=True)
         )
         return pa.array(results, pa.struct({"spans": pa.list_(span), "kept": pa.binary()}))
 
@@ -120,10 +121,11 @@ def _repeated_ranges(pieces: DataFrame, length: int, shard_bytes: int) -> DataFr
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (np.frombuffer(run, _ENTRY) for batch in batches for run in batch["run"].to_pylist())
         entries = _merge_runs(runs)
-        start = entries["start"].astype(np.int64)
-        yield pa.record_batch({**{name: entries[name].copy() for name in ROW_KEY}, "start": start, "end": start + length})
+        keys, start = {name: entries[name].copy() for name in ROW_KEY}, entries["start"].astype(np.int64)
+        yield pa.record_batch({**keys, "start": start, "end": start + length})
 
-    across = shards.where("run IS NOT NULL").select("anchor", "part", "run").groupBy("anchor", "part").applyInArrow(merge, _FOUND)
+    divided = shards.where("run IS NOT NULL").select("anchor", "part", "run")
+    across = divided.groupBy("anchor", "part").applyInArrow(merge, _FOUND)
     found = shards.where("run IS NULL").select(*across.columns).union(across)
     return found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -178,7 +180,8 @@ def _copy_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ranges = zip((offsets[text[rows]] + start[rows]).tolist(), (offsets[text[rows]] + end[rows]).tolist())
             copies = pa.array([data[first:stop].tobytes() for first, stop in ranges], pa.binary())
             keys = {name: batch[name].take(text[rows]) for name in ROW_KEY}
-            yield pa.record_batch({**keys, "anchor": anchor[rows], "pieces": pieces[rows], "start": start[rows], "data": copies})
+            places = {"anchor": anchor[rows], "pieces": pieces[rows], "start": start[rows]}
+            yield pa.record_batch({**keys, **places, "data": copies})
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:

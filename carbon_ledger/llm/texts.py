@@ -10,7 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carbon_ledger.llm.arrays import ODD_CONSTANT, bounds_of, chunks, eight_bytes, enumerate_groups, group_sums, scramble
+from carbon_ledger.llm.arrays import (
+    ODD_CONSTANT,
+    bounds_of,
+    chunks,
+    eight_bytes,
+    enumerate_groups,
+    group_sums,
+    scramble,
+)
 
 # Working arrays are some tens of times as large as the text that they describe.
 CHUNK_BYTES = 2**19

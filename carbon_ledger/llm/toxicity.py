@@ -63,7 +63,8 @@ def train_toxicity_model(
     examples = materialize(_examples(docs, labels, max_examples))
     labelled, sampled = (dict(frame.groupBy("toxic").count().collect()) for frame in (labels, examples))
     if len(sampled) < 2:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), math.log((sampled.get(1, 0) + 1) / (sampled.get(0, 0) + 1)))
+        odds = (sampled.get(1, 0) + 1) / (sampled.get(0, 0) + 1)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), math.log(odds))
 
     grams, values = _gram_values(examples, clean=sampled[0], toxic=sampled[1])
     rows, is_toxic = _sparse_rows(examples, grams, values)

@@ -41,7 +41,9 @@ def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, widt
     return np.vstack([_search(points, edges, batch, width)[0] for batch in batches])
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Choose up to `degree` of each node's distinct `candidates`: first under the strict rule, then the relaxed one."""
     distances = np.where(candidates == NO_NODE, np.inf, _distances(points[candidates], points[nodes]))
     order = distances.argsort(axis=1, kind="stable")
@@ -54,7 +56,8 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     for factor in (1, alpha**2):
         nearest_chosen = np.full(candidates.shape, np.inf, np.float32)
         for column in range(candidates.shape[1]):
-            is_new = (factor * nearest_chosen[:, column] > distances[:, column]) & (counts < degree) & ~is_chosen[:, column]
+            is_uncovered = factor * nearest_chosen[:, column] > distances[:, column]
+            is_new = is_uncovered & (counts < degree) & ~is_chosen[:, column]
             is_chosen[:, column] |= is_new
             counts += is_new
             rows = np.flatnonzero(is_chosen[:, column])

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carbon_ledger.llm.warc_format import Record, dictionary_frame, encode_record, labelled_digest, parse_digest, read_records
+from carbon_ledger.llm.warc_format import (
+    Record,
+    dictionary_frame,
+    encode_record,
+    labelled_digest,
+    parse_digest,
+    read_records,
+)
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scratch import materialize, materialize_last
 from carbon_ledger.sources.filesystem import exists, full_path
@@ -30,6 +37,7 @@ _RECORD_COLUMNS = (
     "payload_bytes long, payload_digest string, headers map<string, string>, payload binary"
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _DICTIONARY_BYTES = 110 * 2**10
 _BATCH_BYTES = 2**22
 
@@ -92,7 +100,9 @@ def write_archives(
     return materialize_last(spark, write)
 
 
-def read_archives(spark: SparkSession, path: str, *, streamed: bool = False, max_record_bytes: int = 2**28) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, *, streamed: bool = False, max_record_bytes: int = 2**28
+) -> DataFrame:
     """Read every record of the `.warc.zst` files at or below `path`, validating headers, lengths and digests.
 
     Args:
@@ -146,7 +156,7 @@ def _page_record(page: dict, date: str) -> bytes:
         headers["WARC-Profile"] = _REVISIT_PROFILE
         headers["WARC-Refers-To"] = record_id(page["response_id"])
         headers["Refers-To-Page-ID"] = page["response_id"]
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    head = _HTTP_HEAD.format(len(page["payload"]))
     return encode_record(headers, head.encode() + (b"" if is_revisit else page["payload"]))
 
 

@@ -178,7 +178,8 @@ def _headers(head: bytes) -> dict[str, str]:
 def _check_digests(record: Record) -> None:
     headers = record.headers
     has_payload = headers["warc-type"] != "revisit" and not {"warc-truncated", "warc-segment-number"} & headers.keys()
-    covered = {"warc-block-digest": record.block, "warc-payload-digest": record.split_block()[1] if has_payload else None}
+    payload = record.split_block()[1] if has_payload else None
+    covered = {"warc-block-digest": record.block, "warc-payload-digest": payload}
     for name, content in covered.items():
         algorithm, stated = parse_digest(headers.get(name, ""))
         if stated and content is not None and hashlib.new(algorithm, content).digest() != stated:

@@ -32,20 +32,25 @@ def test_overlapping_windows_in_odd_rows(spark):
     random = Random(1)
 
     def text(words: int) -> str:
-        return "".join(random.choice(["a", "A", "ab", "É", "é", "7"]) + random.choice([" ", ", ", "\n", "_"]) for _ in range(words))
+        spellings, separators = ["a", "A", "ab", "É", "é", "7"], [" ", ", ", "\n", "_"]
+        return "".join(random.choice(spellings) + random.choice(separators) for _ in range(words))
 
-    items = [*((item, text(random.randint(3, 9))) for item in range(5, 15)), (5, text(6)), (None, text(5)), (1, None), (2, "?!")]
+    items = [(item, text(random.randint(3, 9))) for item in range(5, 15)]
+    items += [(5, text(6)), (None, text(5)), (1, None), (2, "?!")]
     texts = [None, "", "...", *(text(random.randrange(30)) for _ in range(200))] * 2
     automaton = benchmark_automaton(with_clashes(small_table(spark, items * 2, ITEMS)), window=4)
     found = find_contamination(with_clashes(documents(spark, [(None, own) for own in texts])), automaton)
-    assert_rows(found.select("text", "n_words", "n_hit", "items", "contaminated"), [(own, *brute_force(own, items, 4)) for own in texts])
+    expected = [(own, *brute_force(own, items, 4)) for own in texts]
+    assert_rows(found.select("text", "n_words", "n_hit", "items", "contaminated"), expected)
 
 
 def test_spans_point_into_the_original_text_and_no_match_crosses_texts(spark, capsys):
-    benchmark = small_table(spark, [("q1", "Où est la gare?", "second left")], "item_id string, question string, answer string")
+    schema = "item_id string, question string, answer string"
+    benchmark = small_table(spark, [("q1", "Où est la gare?", "second left")], schema)
     automaton = benchmark_automaton(benchmark, ["question", "answer"])
     long = f"{prose(Random(2), 200_000)} 🙂 où  EST—\n la où--est, LA gare! ÿ Second\tleft"
-    docs = documents(spark, list(enumerate([long, "the second", "left over", "second left", "second left.", "second leftover"]))).coalesce(1)
+    texts = [long, "the second", "left over", "second left", "second left.", "second leftover"]
+    docs = documents(spark, list(enumerate(texts))).coalesce(1)
     found = find_contamination(docs, automaton).where("contaminated")
     plan = plan_of(found, capsys)
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
@@ -55,7 +60,8 @@ def test_spans_point_into_the_original_text_and_no_match_crosses_texts(spark, ca
 
 
 def test_an_empty_benchmark_hits_nothing_and_an_oversized_one_is_refused(spark):
-    found = find_contamination(documents(spark, [(1, "some words")]), benchmark_automaton(small_table(spark, [], ITEMS)))
+    automaton = benchmark_automaton(small_table(spark, [], ITEMS))
+    found = find_contamination(documents(spark, [(1, "some words")]), automaton)
     assert_rows(found.select("n_words", "n_hit", "items", "spans"), [(2, 0, [], [])])
     with pytest.raises(ValueError, match="max_bytes"):
         benchmark_automaton(small_table(spark, [(1, "too many bytes")], ITEMS), max_bytes=10)

@@ -29,7 +29,10 @@ def greedy_phrases(text: str, sample: bytes) -> int:
 
 
 @settings(max_examples=30, deadline=None, database=None)
-@given(st.text("abé ", min_size=1, max_size=40), st.lists(st.tuples(st.text("aAbcÉ .1"), st.sampled_from([1, 70])), min_size=1))
+@given(
+    st.text("abé ", min_size=1, max_size=40),
+    st.lists(st.tuples(st.text("aAbcÉ .1"), st.sampled_from([1, 70])), min_size=1),
+)
 def test_phrases_are_the_longest_matches(sample, repeated):
     texts = [text * times for text, times in repeated]
     phrases, _ = language.count_phrases(pa.array(texts), [language.suffix_automaton(sample.encode())])
@@ -44,7 +47,8 @@ def test_odd_rows_and_whole_texts(spark, capsys):
     assert model.languages == ["aa", "bb", "cc", "tiny"]
 
     mostly_bb = f"{prose(random, 3000, SYLLABLES['aa'])} {prose(random, 150_000, SYLLABLES['bb'])}"
-    cases = [(None, "und"), ("", "und"), ("42 … 🙂", "und"), ("ДАНЕ ПРОСКО!", "cc"), (mostly_bb, "bb"), *[("kalo", "aa")] * 2]
+    cases = [(None, "und"), ("", "und"), ("42 … 🙂", "und"), ("ДАНЕ ПРОСКО!", "cc"), (mostly_bb, "bb")]
+    cases += [("kalo", "aa")] * 2
     found = identify_language(with_clashes(documents(spark, [(None, text, "bb") for text, _ in cases])), model)
     assert_rows(found.select("text", "lang_pred"), cases)
     assert all(0 <= row.score <= 1 and row["a.b"] == "mine" for row in found.collect())

@@ -45,7 +45,8 @@ def test_new_wordings_and_odd_rows(spark, model, capsys):
 
 
 def test_every_paragraph_of_a_long_text_is_read(spark, model):
-    lines = [prose(Random(line), 20) for line in range(10_000)] + ["Released under the MIT License."] * 2 + ["License: CC0"]
+    lines = [prose(Random(line), 20) for line in range(10_000)]
+    lines += ["Released under the MIT License.", "Released under the MIT License.", "License: CC0"]
     row = scan_licences(documents(spark, [(1, "\n".join(lines))]), model).first()
     assert [finding.paragraph for finding in row.findings] == [10_000, 10_001, 10_002]
     assert (row.licence, row.licences) == ("mit", ["mit", "public-domain"])
@@ -62,7 +63,7 @@ def test_ordinary_paragraphs_are_unknown_with_confidence(model):
 
 
 def test_the_generated_corpus_agrees_with_a_search_for_its_notices(spark, generated_tables):
-    markers = {"apache": "Apache", "cc-by-nc": "CC BY-NC", "gpl": "GNU", "mit": "MIT License", "proprietary": "All rights"}
+    markers = {"apache": "Apache", "cc-by-nc": "CC BY-NC", "gpl": "GNU", "mit": "MIT L", "proprietary": "All rights"}
     expected = [
         (doc["doc_id"], ",".join(family for family, marker in markers.items() if re.search(marker, doc["text"])))
         for doc in stored_rows(generated_tables, "documents")

@@ -41,7 +41,7 @@ def test_recall_with_a_third_of_the_rows_in_one_spot(spark):
 
 
 def test_odd_vectors(spark):
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [4e-300, 0.0]), (4, [-1.0, 0.0]), (4, [3.0, 4.0])]
+    usable = [*[(0, [1.0, 0.0])] * 2, (3, [1e300, 0.0]), (2, [4e-300, 0.0]), (4, [-1.0, 0.0]), (4, [3.0, 4.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     others = [(None, [1.0, 0.0]), (1000, [1.0, 0.0, 0.0]), *((50 * (i + 1), own) for i, own in enumerate(unusable))]
     table = with_clashes(small_table(spark, [*usable, *others], VECTORS))
@@ -59,6 +59,6 @@ def test_relaxed_pruning_keeps_a_far_point_but_not_one_just_behind_another(alpha
 
 def test_recall_on_the_generated_embeddings(spark, generated_tables):
     exact = brute_force([(row["vec_id"], row["embedding"]) for row in stored_rows(generated_tables, "embeddings")])
-    found = {(query, near): score for query, _, near, score in rows_of(queries.nearest_embeddings(spark, generated_tables))}
-    assert len(found) == len(exact)
-    assert sum(found.get((query, near)) == pytest.approx(score, rel=1e-12) for query, _, near, score in exact) >= 0.9 * len(exact)
+    found = {(row[0], row[2]): row[3] for row in rows_of(queries.nearest_embeddings(spark, generated_tables))}
+    hits = [found.get((query, near)) == pytest.approx(score, rel=1e-12) for query, _, near, score in exact]
+    assert len(found) == len(exact) and np.mean(hits) >= 0.9

@@ -64,7 +64,8 @@ def test_thresholds_by_language_on_odd_rows(spark, either_plan):
     random = Random(1)
     model = train_ngram_model(with_clashes(documents(spark, [(doc, prose(random, 100)) for doc in range(50)])))
     rows = [(doc, prose(random, 30), ["xx", "xx", "", None][doc % 4]) for doc in range(200)]
-    rows += [*[rows[0]] * 30, (0, "#$% &*!", "xx"), (None, prose(random, 100_000), "yy"), (-1, None, "xx"), (-2, " ", "zz")]
+    rows += [*[rows[0]] * 30, (0, "#$% &*!", "xx"), (None, prose(random, 100_000), "yy")]
+    rows += [(-1, None, "xx"), (-2, " ", "zz")]
     scored = score_quality(with_clashes(documents(spark, rows)), model, quantile=0.8).collect()
     assert_rows([row[:3] for row in scored], rows)
     for row in scored:

@@ -50,7 +50,8 @@ def test_query_matches_its_definition(spark, generated_tables, query):
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
     folder = write_tables(spark, tmp_path)
-    results = run_together(spark, *(lambda query=query: query(spark.newSession(), folder).collect() for query in EVERY_QUERY))
+    runs = (lambda query=query: query(spark.newSession(), folder).collect() for query in EVERY_QUERY)
+    results = run_together(spark, *runs)
     assert results == [[]] * len(EVERY_QUERY)
 
 
@@ -61,7 +62,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     # The insult is made up for the test.
     toxic = {doc: f"{prose(random, 40)} grumblewort {prose(random, 40)}" for doc in range(200, 240)}
     planted = {300: texts[7], 301: texts[8].upper(), 302: None, 303: "", 304: f"{prose(random, 50)} {question.title()}"}
-    sharing = {doc: (f"{prose(random, 300)} {mark}", f"{mark} {prose(random, 300)}") for doc, mark in ((400, "<"), (401, ">"))}
+    sharing = {doc: (prose(random, 300) + mark, mark + prose(random, 300)) for doc, mark in ((400, "<"), (401, ">"))}
     texts |= toxic | planted | {doc: passage.join(own) for doc, own in sharing.items()}
     rows = [(doc, text, None, ["a", "b", None][doc % 3], text and len(text) or None) for doc, text in texts.items()]
     labels = [(doc, 1, int(doc in toxic)) for doc in range(230)]
@@ -73,7 +74,8 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
         left -= removed
         assert docs.dtypes == columns and {row.doc_id for row in docs.collect()} == left
     texts |= {doc: "".join(own) for doc, own in sharing.items()}
-    assert_rows(docs.select("doc_id", "text", "n_chars"), [(doc, texts[doc], texts[doc] and len(texts[doc])) for doc in left])
+    expected = [(doc, texts[doc], texts[doc] and len(texts[doc])) for doc in left]
+    assert_rows(docs.select("doc_id", "text", "n_chars"), expected)
 
     mixed = corpus_pipeline.run(spark, folder).collect()
     assert all(row.doc_id in left and row.text == texts[row.doc_id] for row in mixed)

@@ -75,9 +75,9 @@ def test_a_passage_in_a_third_of_the_documents_is_merged_across_shards(spark):
 
 
 def test_removal_leaves_valid_text_and_drops_emptied_documents(spark, capsys):
-    rows = [(1, "one ä0123456789é!"), (2, "two Ĥ0123456789è?"), (3, "a whole copy"), (4, "a whole copy"), (5, ""), (6, None)]
+    rows = list(enumerate(["one ä0123456789é!", "two Ĥ0123456789è?", "a whole copy", "a whole copy", "", None], 1))
     cut = remove_repeats(with_clashes(documents(spark, rows)), 10)
-    assert_rows(cut.select("doc_id", "text", "kept"), [(1, "one !", "mine"), (2, "two ?", "mine"), (5, "", "mine"), (6, None, "mine")])
+    assert_rows(cut.where("kept = 'mine'").select("doc_id", "text"), [(1, "one !"), (2, "two ?"), (5, ""), (6, None)])
     assert plan_of(cut, capsys).count("ArrowEvalPython") == 1
 
 

@@ -40,7 +40,8 @@ def test_no_link_is_lost_in_chains_or_crowded_buckets(spark, distance, bucket_ro
     random = Random(distance)
     prints = [random.getrandbits(64)]
     for _ in range(300):
-        prints.append(prints[-1] ^ sum(1 << bit for bit in random.sample(range(64), random.randint(distance, distance + 1))))
+        flipped = random.sample(range(64), random.randint(distance, distance + 1))
+        prints.append(prints[-1] ^ sum(1 << bit for bit in flipped))
     prints += [prints[0] ^ sum(1 << bit for bit in random.sample(range(64), 3)) for _ in range(600)]
     signed = {own - 2**63 for own in prints}
     session = spark.newSession()

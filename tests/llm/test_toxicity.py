@@ -39,7 +39,8 @@ def test_single_updates_follow_the_published_rule():
 
 def test_words_pairs_and_skip_grams_are_found_anywhere_in_a_text(spark, capsys):
     random = Random(2)
-    toxic, harmless = ["grumblewort", "soggy biscuit", "you {} turnip"], ["biscuit soggy", "turnip {} you", "you turnip"]
+    toxic = ["grumblewort", "soggy biscuit", "you {} turnip"]
+    harmless = ["biscuit soggy", "turnip {} you", "you turnip"]
 
     def around(phrase: str, words: int = 20) -> str:
         return f"{prose(random, words)} {phrase.format(prose(random, 1))} {prose(random, 10)}"
@@ -73,5 +74,6 @@ def test_held_out_accuracy(spark, generated_tables):
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows(generated_tables, "labels")}
     rows = queries.toxicity_scores(spark, generated_tables).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
-    clean, toxic = ([row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == label] for label in (0, 1))
+    held_out = [row for row in rows if row.held_out]
+    clean, toxic = ([row.predicted for row in held_out if truth.get(row.doc_id) == label] for label in (0, 1))
     assert np.mean(clean) <= 0.02 and np.mean(toxic) >= 0.7

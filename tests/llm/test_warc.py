@@ -61,7 +61,8 @@ def test_archives_start_with_their_dictionary_and_hold_one_record_per_frame(spar
     content = files[0].read_bytes()
     magic, size = struct.unpack_from("<II", content)
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size]))
-    assert magic == 0x184D2A5D and zstandard.get_frame_parameters(content[8 + size :]).dict_id == dictionary.dict_id() > 0
+    assert magic == 0x184D2A5D
+    assert zstandard.get_frame_parameters(content[8 + size :]).dict_id == dictionary.dict_id() > 0
     record = zstandard.ZstdDecompressor(dictionary).decompressobj().decompress(content[8 + size :])
     assert record.count(b"WARC/1.1\r\n") == 1 and record.endswith(b"</html>\r\n\r\n")
 
@@ -93,7 +94,8 @@ def test_a_bad_record_spoils_no_other(record, complaint):
 
 def test_plain_dictionaries_other_skippable_frames_and_broken_frames():
     dictionary = zstandard.ZstdCompressionDict(HEAD)
-    frame = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True, write_content_size=False).compress(SOUND)
+    encoder = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True, write_content_size=False)
+    frame = encoder.compress(SOUND)
     start = struct.pack("<II", 0x184D2A5D, len(HEAD)) + HEAD + frame + struct.pack("<II", 0x184D2A50, 1) + b"?"
     assert outcomes(start + frame) == [b"hello"] * 2 and outcomes(b"") == []
     assert outcomes(start + frame[:-1]) == [b"hello", "the archive ends within a frame"]
