@@ -1,6 +1,5 @@
 """An equi-join that stays balanced when one key holds a large part of the rows."""
 
-import math
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -17,6 +16,13 @@ _MOST_HOT_KEYS = 10_000
 # This many slices spread a key evenly over all tasks. More would only make more copies of the other side.
 _SLICES_PER_TASK = 32
 
+# A hot key is cut into this many cells for each task, unless a cell would then fill less than this part of a task.
+_CELLS_PER_TASK = 4
+_SMALLEST_CELL = 1 / 16
+
+# A table is not measured if its files are this many times the limit. Few filters would leave so little of them.
+_HOPELESS_SIZE = 64
+
 # When key sizes are estimated, a key that just fills a task is expected to be drawn this often.
 _DRAWS_PER_TASK = 100
 
@@ -33,8 +39,9 @@ def balanced_join(
 ) -> DataFrame:
     """Return the rows of `left.join(right, on, how)` without giving any task a whole hot key.
 
-    `right` is measured first, so it should be cheap to read twice. If it is within the limit, it is broadcast.
-    Otherwise each hot key is cut into a grid of slices: a row goes to one slice of its own side and is copied to every
+    Unless its files are far too large, `right` is measured first, so it should be cheap to read twice. If it is within
+    the limit, it is broadcast, and only the keys that multiply into more rows than a task should make are shuffled.
+    A shuffled hot key is cut into a grid of slices: a row goes to one slice of its own side and is copied to every
     slice of the other. Slices follow from the row's values, so a retried task repeats its output.
 
     Args:
@@ -48,18 +55,29 @@ def balanced_join(
     """
     if right_id and (how != "inner" or sizes is None):
         raise ValueError("The right side can only be divided in an inner join with known sizes.")
-    spark, on = left.sparkSession, list(on)
-    if size_in_bytes(right) <= limits.broadcast_bytes(spark):
-        if right_id and _fans_out_widely(sizes):
-            left = left.repartition(limits.parallelism(spark), *left_id)
+    on, is_small = list(on), _fits_broadcast(right)
+    if is_small and (not right_id or _overfull(sizes).isEmpty()):
         return left.join(F.broadcast(right), on, how)
 
     sizes = _estimated_sizes(left, on) if sizes is None else sizes
-    hot_keys = _hot_keys(sizes if right_id else sizes.withColumn("right_rows", F.lit(1)), on)
-    left = _sliced(left, on, hot_keys, left_id, own="_left_slice", other="_right_slice")
-    right = _sliced(right, on, hot_keys, right_id or on, own="_right_slice", other="_left_slice")
-    # With the cell in front, the sort before the merge compares numbers instead of long, similar texts.
-    return left.join(right, ["_cell", *on], how).drop("_cell")
+    hot_keys = F.broadcast(_hot_keys(sizes if right_id else sizes.withColumn("right_rows", F.lit(1)), on))
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (left, right))
+    grids = (side.join(hot_keys, "_key_hash", "inner" if is_small else "left") for side in (left, right))
+    left_cells = _sliced(next(grids), left_id, own="_left_slice", other="_right_slice")
+    right_cells = _sliced(next(grids), right_id or on, own="_right_slice", other="_left_slice")
+    if not is_small:
+        # With the cell in front, the sort before the merge compares numbers instead of long, similar texts.
+        return left_cells.join(right_cells, ["_cell", *on], how).drop("_cell")
+
+    # The cells are dealt out in turn. Adaptive execution would merge them, as it sees only the few rows going in.
+    tasks = limits.parallelism(left.sparkSession)
+    left_cells, right_cells = (
+        cells.withColumn("_task", F.pmod("_cell", F.lit(tasks)).cast("int")).repartitionById(tasks, "_task")
+        for cells in (left_cells, right_cells)
+    )
+    hot = left_cells.join(right_cells.hint("merge"), ["_task", "_cell", *on]).drop("_task", "_cell")
+    cold = left.join(hot_keys, "_key_hash", "left_anti").drop("_key_hash")
+    return cold.join(F.broadcast(right.drop("_key_hash")), on).unionByName(hot)
 
 
 @lru_cache(maxsize=16)
@@ -80,11 +98,17 @@ def _value_bytes(value: str, data_type: DataType) -> str:
     return "8"
 
 
-def _fans_out_widely(sizes: DataFrame) -> bool:
-    """Whether some left rows each meet so many right rows that they must not sit together in one task."""
-    task_rows = limits.task_rows(sizes.sparkSession)
-    is_hot = F.col("left_rows").cast("double") * F.col("right_rows") > task_rows
-    return not sizes.where(is_hot & (F.col("right_rows") > math.sqrt(task_rows))).isEmpty()
+def _fits_broadcast(frame: DataFrame) -> bool:
+    limit = limits.broadcast_bytes(frame.sparkSession)
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored = sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    return stored <= _HOPELESS_SIZE * limit and size_in_bytes(frame) <= limit
+
+
+def _overfull(sizes: DataFrame) -> DataFrame:
+    """The `sizes` of the keys that give more `pairs` than one task should make."""
+    pairs = F.greatest("left_rows", F.lit(1.0)) * F.greatest("right_rows", F.lit(1.0))
+    return sizes.withColumn("pairs", pairs).where(F.col("pairs") > limits.task_rows(sizes.sparkSession))
 
 
 def _estimated_sizes(frame: DataFrame, on: list[str]) -> DataFrame:
@@ -94,33 +118,33 @@ def _estimated_sizes(frame: DataFrame, on: list[str]) -> DataFrame:
 
 def _hot_keys(sizes: DataFrame, on: list[str]) -> DataFrame:
     """The hashes of the keys whose pairs overfill a task, each with the number of slices for either side."""
-    task_rows = limits.task_rows(sizes.sparkSession)
-    most_slices = _SLICES_PER_TASK * limits.parallelism(sizes.sparkSession)
-    left_rows, right_rows = (F.greatest(rows, F.lit(1.0)) for rows in ("left_rows", "right_rows"))
+    task_rows, tasks = limits.task_rows(sizes.sparkSession), limits.parallelism(sizes.sparkSession)
+    even_cell = F.col("pairs") / (_CELLS_PER_TASK * tasks)
+    cell_pairs = F.least(F.greatest(even_cell, F.lit(_SMALLEST_CELL * task_rows)), F.lit(task_rows))
 
-    def slices(own_rows: Column, other_rows: Column) -> Column:
-        # A slice and the whole other side fill a task. If both sides are large, square cells copy the fewest rows.
-        rows_per_slice = F.greatest(task_rows / other_rows, F.lit(math.sqrt(task_rows)))
-        return F.max(F.least(F.ceil(own_rows / rows_per_slice), F.lit(most_slices)))
+    def slices(own: str, other: str) -> Column:
+        # A slice and the whole other side fill a cell. If both sides are large, square cells copy the fewest rows.
+        own_rows, other_rows = (F.greatest(f"{side}_rows", F.lit(1.0)) for side in (own, other))
+        rows_per_slice = F.greatest(cell_pairs / other_rows, F.sqrt(cell_pairs))
+        count = F.least(F.ceil(own_rows / rows_per_slice), F.lit(_SLICES_PER_TASK * tasks))
+        return F.max(count).alias(f"_{own}_slices")
 
     return materialize(
-        sizes.where(left_rows * right_rows > task_rows)
+        _overfull(sizes)
         .groupBy(F.xxhash64(*on).alias("_key_hash"))
-        .agg(slices(left_rows, right_rows).alias("_left_slice"), slices(right_rows, left_rows).alias("_right_slice"))
-        .orderBy((F.col("_left_slice") * F.col("_right_slice")).desc())
+        .agg(slices("left", "right"), slices("right", "left"))
+        .orderBy((F.col("_left_slices") * F.col("_right_slices")).desc())
         .limit(_MOST_HOT_KEYS)
     )
 
 
-def _sliced(
-    frame: DataFrame, on: list[str], hot_keys: DataFrame, row_id: Sequence[str], own: str, other: str
-) -> DataFrame:
+def _sliced(frame: DataFrame, row_id: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row into one slice `own` and copy it to all slices `other`. A key that is not hot has one of each.
 
-    The column `_cell` combines the key's hash with both slices.
+    The column `_cell` replaces those of `_hot_keys`. It numbers a key's cells in a row, starting from the key's hash.
     """
-    tagged = frame.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_key_hash", "left")
-    placed = tagged.withColumn(own, F.pmod(F.xxhash64(*row_id), F.coalesce(own, F.lit(1))))
-    copied = placed.withColumn(other, F.expr(f"explode(sequence(0L, coalesce({other}, 1) - 1))"))
-    cell = F.expr("_key_hash ^ (shiftleft(_left_slice, 32) + _right_slice)")
-    return copied.withColumn("_cell", cell).drop(*hot_keys.columns)
+    grid = frame.fillna(1, ["_left_slices", "_right_slices"])
+    placed = grid.withColumn(own, F.pmod(F.xxhash64(*row_id), F.col(f"{own}s")))
+    copied = placed.withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
+    cell = F.expr("shiftright(_key_hash, 1) + _left_slice * _right_slices + _right_slice")
+    return copied.withColumn("_cell", cell).drop("_key_hash", "_left_slices", "_right_slices", own, other)

@@ -15,10 +15,11 @@ DIVIDED_PLANS = {limits.BROADCAST_BYTES: "0", limits.TASK_ROWS: "16", "spark.sql
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Every test generates new code and runs it on few rows, so the optimising compiler would never pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Not UTC, so that a result that depends on the session's time zone fails.
@@ -55,6 +56,8 @@ def either_plan(request: pytest.FixtureRequest) -> None:
 
 @pytest.fixture(scope="session")
 def generated_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the generated tables sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """The plan shapes give the same rows as their plain counterparts, and really divide hot keys and groups."""
 
 import itertools
+import re
 import statistics
 import time
 from pathlib import Path
@@ -16,9 +17,12 @@ from carbon_ledger.plans.components import connected_components
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.joins import balanced_join, size_in_bytes
 from carbon_ledger.plans.ranking import middle_mean, rank_rows, top_rows
+from carbon_ledger.queries.deliveries import workbook_validation
+from carbon_ledger.queries.quality import source_audit
 from carbon_ledger.sources.tables import small_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of
+from tests.support.plans import executed_plans, task_rows
 
 
 @pytest.fixture
@@ -60,6 +64,35 @@ def test_pairs_of_a_hot_key_are_spread_over_tasks(spark, uncoalesced, left_rows,
     assert largest_task_share(pairs) < 0.25
 
 
+@pytest.mark.parametrize("left_rows, right_rows", [(20_000, 400), (1, 300_000)])
+def test_a_broadcast_join_spreads_a_hot_key_and_moves_no_other(spark, capsys, left_rows, right_rows):
+    def side(hot_rows: int, name: str) -> DataFrame:
+        rows = spark.range(0, hot_rows + 60_000, numPartitions=4)
+        return rows.selectExpr(f"greatest(id - {hot_rows}, -1) AS key", f"id AS {name}")
+
+    sizes = small_table(spark, [(-1, left_rows, right_rows)], "key bigint, left_rows bigint, right_rows bigint")
+    left, right = side(left_rows, "a"), side(right_rows, "b")
+    pairs = balanced_join(left, right, ["key"], left_id=["a"], right_id=["b"], sizes=sizes)
+    tasks = task_rows(pairs)
+    assert sum(tasks) == left_rows * right_rows + 60_000 and max(tasks) < 2 * statistics.mean(tasks)
+    cold_branch = plan_of(pairs, capsys).partition("SortMergeJoin")[0]
+    assert "BroadcastHashJoin" in cold_branch and " Exchange" not in cold_branch
+
+
+def test_a_table_that_is_far_too_large_is_not_even_measured(spark):
+    with executed_plans(spark) as plans:
+        balanced_join(spark.range(10), spark.range(10**13), ["id"], left_id=["id"])
+    assert plans and not any(str(10**13) in plan for plan in plans)
+
+
+def test_the_audit_scans_the_bill_once_and_workbooks_are_shuffled_once(spark, generated_tables, capsys):
+    with executed_plans(spark) as plans:
+        source_audit(spark, generated_tables).collect()
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", "".join(plans))
+    assert sorted(scanned) == ["bill_skus", "project_sku_usage", "project_sku_usage"]
+    assert plan_of(workbook_validation(spark, generated_tables), capsys).count("Exchange") == 1
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark, divided_plans, capsys):
     left, right = skewed(spark, 100, "line"), skewed(spark, 10, "value").withColumn("list", F.array_repeat("key", 50))
     size = size_in_bytes(right)
@@ -150,10 +183,19 @@ def test_intermediate_tables_go_to_the_shared_folder_and_short_lived_ones_go_awa
         (passing,) = run_together(spark, lambda: file_of(scratch.materialize(spark.range(3))))
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
-    shared = spark.conf.get(scratch.CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(scratch.CHECKPOINT_DIR, None) or spark.conf.get("spark.sql.warehouse.dir")
     assert lasting.is_relative_to(shared.removeprefix("file:"))
 
 
+def test_only_the_last_table_of_a_computation_is_kept(spark):
+    folder = Path(scratch.scratch_folder(spark, "probe").removeprefix("file:")).parent
+    earlier = set(folder.iterdir())
+    numbers = spark.range(9).selectExpr("id % 2 AS odd")
+    result = scratch.materialize_last(spark, lambda: scratch.materialize(numbers).groupBy("odd").count())
+    assert len(set(folder.iterdir()) - earlier) == 1
+    assert_rows(result, [(0, 5), (1, 4)])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
