@@ -1 +1 @@
-"""Estimates and groupings learned with Spark ML. They advise people; the allocation never depends on them."""
+"""Estimates and groupings learned from the tables. They advise people; the allocation never depends on them."""

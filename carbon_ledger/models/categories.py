@@ -1,22 +1,23 @@
-"""Guessing the usage category of SKUs that are used but not billed."""
+"""Guessing the usage category of SKUs that are used but not billed.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is multinomial naive Bayes. Its counts stay in a table, so any number of terms and categories can be learned.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbon_ledger.models.features import category_names, key_role, key_terms
+from carbon_ledger.models.features import key_role, key_terms
+from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scope import stack
-from carbon_ledger.plans.scratch import materialize
+from carbon_ledger.plans.scratch import materialize, materialize_last
 from carbon_ledger.schema import KEY
 
-_VOCABULARY = 2**14
+# Every key has this term, so its counts are the sizes of the categories, and it brings every category to every key.
+_ANY_KEY = ""
 
 
 def predict_usage_categories(bill: DataFrame, usage: DataFrame) -> DataFrame:
-    """Learn usage categories from the words of billed keys, with naive Bayes, and predict them for other keys.
+    """Learn usage categories from the words of billed keys, and predict them for other keys.
 
     A key is an example if its bill lines show exactly one category other than ''.
 
@@ -24,21 +25,19 @@ def predict_usage_categories(bill: DataFrame, usage: DataFrame) -> DataFrame:
         The held-out examples, whose `actual_category` shows how far to trust the model, and the unbilled keys, each
         with its `key_role`, `predicted_category` and `confidence`. The last two are null without training keys.
     """
-    keys = materialize(_labelled_keys(bill, usage))
-    training, wanted = keys.where("key_role = 'train'"), keys.where("key_role != 'train'")
-    described = [*KEY, "key_role", "actual_category"]
-    names = category_names(training, "actual_category")
-    if not names:
-        return wanted.selectExpr(*described, "string(NULL) AS predicted_category", "double(NULL) AS confidence")
-
-    label = (F.array_position(F.lit(names), F.col("actual_category")) - 1).cast("double")
-    words = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY)
-    model = Pipeline(stages=[words, NaiveBayes()]).fit(training.withColumn("label", label))
-    return model.transform(wanted).select(
-        *described,
-        F.get(F.lit(names), F.col("prediction").cast("int")).alias("predicted_category"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+
+    def predict() -> DataFrame:
+        term = F.explode(F.array_append(key_terms(), _ANY_KEY))
+        terms = materialize(_labelled_keys(bill, usage)).withColumn("term", term)
+        counts = terms.where("key_role = 'train'").groupBy("term", F.col("actual_category").alias("category")).count()
+        described = [*KEY, "key_role", "actual_category"]
+        scores = _log_likelihoods(terms.where("key_role != 'train'").select(*described, "term"), materialize(counts))
+        odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy(*KEY)))
+        likeliest = F.max(F.struct(F.round("odds", 9), "category"))["category"]
+        keys = scores.withColumn("odds", odds).groupBy(*described)
+        return keys.agg(likeliest.alias("predicted_category"), (1 / F.sum("odds")).alias("confidence"))
+
+    return materialize_last(bill.sparkSession, predict)
 
 
 def _labelled_keys(bill: DataFrame, usage: DataFrame) -> DataFrame:
@@ -49,4 +48,22 @@ def _labelled_keys(bill: DataFrame, usage: DataFrame) -> DataFrame:
         F.expr("if(min(category) = max(category), min(category), NULL) AS actual_category"),
     )
     role = key_role(F.col("actual_category").isNotNull(), is_unbilled=F.col("first_bill_row").isNull())
-    return keys.withColumn("key_role", role).where("key_role IS NOT NULL").withColumn("terms", key_terms())
+    return keys.withColumn("key_role", role).where("key_role IS NOT NULL")
+
+
+def _log_likelihoods(terms: DataFrame, counts: DataFrame) -> DataFrame:
+    """The `score` of each `category` for each key of `terms`, with add-one smoothing. Unseen terms are ignored."""
+    is_word, key = F.col("term") != _ANY_KEY, terms.drop("term").columns
+    sizes = counts.groupBy("category").agg(F.sum(F.when(is_word, F.col("count"))).alias("words"))
+    vocabulary = counts.where(is_word).select("term", F.lit(1).alias("known")).distinct()
+    # Each known term also gets a row without a category, by which a key's known terms are counted.
+    model = materialize(stack(counts.where(is_word), counts.where(~is_word).join(sizes, "category"), vocabulary))
+    evidence = balanced_join(terms, model, ["term"], "left", left_id=KEY).groupBy(*key, "category")
+    evidence = evidence.agg(
+        F.sum(F.log(F.col("count") + is_word.cast("int"))).alias("support"),
+        F.max("words").alias("words"),
+        F.count("known").alias("known"),
+    )
+    all_words = F.col("words") + model.where("known = 1").count()
+    known = F.sum("known").over(Window.partitionBy(*KEY))
+    return evidence.select(*key, "category", (F.col("support") - known * F.log(all_words)).alias("score"))

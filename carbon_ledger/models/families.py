@@ -1,31 +1,29 @@
 """Finding the product families behind the SKU descriptions, to show where a new savings lever would pay.
 
 A description mixes a product's wording with sites, plans and codes. The terms of one product come and go together and
-exclude those of other products, while a site appears with any product. So terms are taken in order of how closely they
-are bound to others, and each founds a family unless the earlier families already hold many of its SKUs.
+exclude those of other products, while a site appears with any product. So every SKU votes for the term that is most
+closely bound to others, and a term that wins most of its SKUs founds a family. The SKUs that are left vote again,
+without the terms that the families have used up.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbon_ledger.functions.numbers import safe_ratio, total
 from carbon_ledger.models.features import sku_word_pairs, sku_words
 from carbon_ledger.operators.levers import Lever, with_levers
-from carbon_ledger.plans.scratch import materialize
+from carbon_ledger.plans import limits
+from carbon_ledger.plans.joins import balanced_join
+from carbon_ledger.plans.scope import stack
+from carbon_ledger.plans.scratch import materialize, materialize_last
 
 UNCLASSIFIED = "(unclassified)"
 
-# Families are founded on this many of the commonest terms, which bounds the matrix of their correlations.
-_VOCABULARY = 1024
-_FEWEST_SKUS = 3
 _SAME_NAME_CORRELATION = 0.7
-# A term founds no family if more than this part of its SKUs already has one.
-_MOST_OVERLAP = 0.3
+# A term founds a family if at least this part of its SKUs vote for it.
+_FOUNDING_VOTES = 0.7
 
 
 def discover_sku_families(bill: DataFrame, levers: Sequence[Lever]) -> DataFrame:
@@ -34,66 +32,87 @@ def discover_sku_families(bill: DataFrame, levers: Sequence[Lever]) -> DataFrame
     Returns:
         Per `family`: `match_text`, which all its SKUs contain and a new lever could use; its `skus`, `bill_lines` and
         `billed_kg`; the `uncovered_kg` and `uncovered_share` that none of `levers` applies to; and its largest SKU as
-        `example_sku`. SKUs that fit no family are `UNCLASSIFIED`.
+        `example_sku`. A SKU that fits no family is one of its own, and lines without a SKU are `UNCLASSIFIED`.
     """
-    terms = F.array_union(sku_words(), sku_word_pairs())
-    skus = bill.groupBy("sku").agg(F.count("*").alias("lines"), total("emissions_kg").alias("kg"))
-    skus = materialize(with_levers(skus, levers).withColumn("terms", terms))
-    families = _family_names(skus)
-    texts, names = (F.lit(list(values)).cast("array<string>") for values in (families.keys(), families.values()))
-    uncovered_kg = total("kg", where=F.size("levers") == 0)
-    sized = skus.groupBy(F.get(F.array_intersect(texts, "terms"), 0).alias("match_text")).agg(
-        F.count("*").alias("skus"),
-        F.sum("lines").alias("bill_lines"),
-        total("kg").alias("billed_kg"),
-        uncovered_kg.alias("uncovered_kg"),
-        safe_ratio(uncovered_kg, total("kg")).alias("uncovered_share"),
-        F.max(F.struct("kg", "sku"))["sku"].alias("example_sku"),
-    )
-    family = F.coalesce(F.map_from_arrays(texts, names)[F.col("match_text")], F.lit(UNCLASSIFIED))
-    return sized.select(family.alias("family"), "*").orderBy(F.desc("uncovered_kg"), "family")
-
-
-def _family_names(skus: DataFrame) -> dict[str, str]:
-    """The founding term of each family with the family's name, in the order in which they claim SKUs.
+
+    def size_families() -> DataFrame:
+        skus = bill.groupBy("sku").agg(F.count("*").alias("lines"), total("emissions_kg").alias("kg"))
+        skus = with_levers(skus, levers).withColumn("terms", F.array_union(sku_words(), sku_word_pairs()))
+        skus = materialize(skus.withColumn("wording", F.array_join("terms", ",")))
+        placed = balanced_join(skus, _families(skus), ["wording"], "left", left_id=["sku"])
+
+        own_text, uncovered_kg = F.nullif(F.lower("sku"), F.lit("")), total("kg", where=F.size("levers") == 0)
+        family = F.coalesce("name", own_text, F.lit(UNCLASSIFIED)).alias("family")
+        sized = placed.groupBy(family, F.coalesce("term", own_text).alias("match_text")).agg(
+            F.count("*").alias("skus"),
+            F.sum("lines").alias("bill_lines"),
+            total("kg").alias("billed_kg"),
+            uncovered_kg.alias("uncovered_kg"),
+            safe_ratio(uncovered_kg, total("kg")).alias("uncovered_share"),
+            F.max(F.struct("kg", "sku"))["sku"].alias("example_sku"),
+        )
+        is_ambiguous = F.count("*").over(Window.partitionBy("family")) > 1
+        in_full = F.format_string("%s (%s)", "family", "match_text")
+        return sized.withColumn("family", F.when(is_ambiguous, in_full).otherwise(F.col("family")))
+
+    return materialize_last(bill.sparkSession, size_families).orderBy(F.desc("uncovered_kg"), "family")
+
+
+def _families(skus: DataFrame) -> DataFrame:
+    """The founding `term` and the `name` of the family of each `wording` that has one.
 
     A family is named by the words of the terms that nearly always come with its founder, in their usual order.
     """
-    terms = skus.selectExpr("posexplode(terms) AS (place, term)").groupBy("term")
-    counted = terms.agg(F.count("*").alias("skus"), F.avg("place").alias("place"))
-    common = counted.where(F.col("skus") >= _FEWEST_SKUS).orderBy(F.desc("skus"), "term").take(_VOCABULARY)
-    if not common:
-        return {}
-    usual_place = {row.term: row.place for row in common}
-    vocabulary = list(usual_place)
-    correlation = _correlation(skus, vocabulary)
-    frequency = np.array([row.skus for row in common]) / skus.count()
-
-    names = {}
-    for founder in _founders(vocabulary, frequency, correlation):
-        companions = np.flatnonzero(correlation[founder] >= _SAME_NAME_CORRELATION)
-        words = {word for term in companions for word in vocabulary[term].split()}
-        name = " ".join(sorted(words, key=lambda word: (usual_place.get(word, 0), word)))
-        names[vocabulary[founder]] = f"{name} ({vocabulary[founder]})" if name in names.values() else name
-    return names
-
-
-def _founders(vocabulary: list[str], frequency: np.ndarray, correlation: np.ndarray) -> Iterator[int]:
-    """The positions of the terms that found a family, given the part of all SKUs that shows each term."""
-    deviation = np.sqrt(frequency * (1 - frequency))
-    joint_frequency = correlation * np.outer(deviation, deviation) + np.outer(frequency, frequency)
-    # The fourth power lets a few close bonds outweigh many loose ones. Rounding lets the longer of two equals go first.
-    bond = (correlation.clip(min=0) ** 4).sum(axis=1).round(1)
-    claimed = np.zeros(len(vocabulary))
-    for term in sorted(range(len(vocabulary)), key=lambda term: (-bond[term], -len(vocabulary[term]))):
-        if claimed[term] <= _MOST_OVERLAP * frequency[term]:
-            claimed += joint_frequency[term]
-            yield term
-
-
-def _correlation(skus: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How the terms' presence is correlated across SKUs. A term that every SKU has is correlated only with itself."""
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(skus)
-    correlation = np.nan_to_num(Correlation.corr(vectors, "features").first()[0].toArray())
-    np.fill_diagonal(correlation, 1)
-    return correlation
+    wordings = skus.groupBy("wording", "terms").agg(F.count("*").alias("votes"))
+    wordings = materialize(wordings.withColumn("voter", F.monotonically_increasing_id()))
+    uses = wordings.selectExpr("voter", "votes", "posexplode(terms) AS (place, term)")
+    terms = materialize(uses.groupBy("term").agg(F.sum("votes").alias("skus"), F.avg("place").alias("place")))
+    pairs = materialize(_correlations(wordings, terms, skus.count()))
+
+    # The fourth power lets a few close bonds outweigh many loose ones, and a bond seen only once counts for little.
+    bond = F.round(F.sum(F.expr("pow(correlation * together / (together + 1), 4)")), 1)
+    bonds = materialize(pairs.groupBy("term", "skus").agg(bond.alias("bond")))
+    members = _elect(balanced_join(uses.drop("place"), bonds, ["term"], left_id=["voter"]))
+
+    companions = pairs.where(F.col("correlation") >= _SAME_NAME_CORRELATION)
+    companions = companions.join(members.select("term").distinct(), "term")
+    words = companions.selectExpr("term", "explode(split(other, ' ')) AS word")
+    words = balanced_join(words, terms.selectExpr("term AS word", "place"), ["word"], left_id=["term"])
+    name = F.array_join(F.sort_array(F.collect_set(F.struct("place", "word")))["word"], " ")
+    names = materialize(words.groupBy("term").agg(name.alias("name")))
+    named = balanced_join(members, names, ["term"], left_id=["voter"])
+    return materialize(named.join(wordings, "voter").select("wording", "term", "name"))
+
+
+def _correlations(wordings: DataFrame, terms: DataFrame, all_skus: int) -> DataFrame:
+    """Each `term` beside itself and each `other` that it attracts, with their SKUs `together` and their `correlation`.
+
+    Pairs are formed once per distinct wording, so the length of a description alone bounds their number.
+    """
+    spread = wordings.repartition(limits.parallelism(wordings.sparkSession), "voter")
+    pairs = spread.withColumn("term", F.explode("terms")).withColumn("other", F.explode("terms"))
+    pairs = pairs.groupBy("term", "other").agg(F.sum("votes").alias("together"))
+    pairs = balanced_join(pairs, terms.select("term", "skus"), ["term"], left_id=["other"])
+    pairs = balanced_join(pairs, terms.selectExpr("term AS other", "skus AS other_skus"), ["other"], left_id=["term"])
+    both, own, other = (F.col(count) / max(all_skus, 1) for count in ("together", "skus", "other_skus"))
+    correlation = F.try_divide(both - own * other, F.sqrt(own * (1 - own) * other * (1 - other)))
+    correlation = F.when(F.expr("term = other"), 1.0).otherwise(correlation)
+    return pairs.withColumn("correlation", correlation).where("correlation > 0")
+
+
+def _elect(ballots: DataFrame) -> DataFrame:
+    """Each `voter` that joins a family, with its `term`. In every round at least the best term that is left wins."""
+    members, quorum = [], _FOUNDING_VOTES * F.col("skus")
+    while True:
+        ballots = materialize(ballots)
+        if members and ballots.isEmpty():
+            return stack(*members)
+        best = F.max(F.struct("bond", F.length("term"), "term", "skus")).alias("best")
+        choices = ballots.groupBy("voter", "votes").agg(best).select("votes", "best.term", "best.skus")
+        founders = choices.groupBy("term", "skus").agg(F.sum("votes").alias("votes")).where(F.col("votes") >= quorum)
+        claimed = balanced_join(ballots, materialize(founders.select("term")), ["term"], left_id=["voter"])
+        members.append(materialize(claimed.groupBy("voter").agg(best).select("voter", "best.term")))
+
+        ballots = ballots.join(members[-1], "voter", "left_anti")
+        viable = ballots.groupBy("term", "skus").agg(F.sum("votes").alias("votes")).where(F.col("votes") >= quorum)
+        ballots = balanced_join(ballots, materialize(viable.select("term")), ["term"], left_id=["voter"])

@@ -3,11 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbon_ledger.errors import LedgerError
-
-# A model keeps parameters for every category, so their number must be bounded.
-MOST_CATEGORIES = 1000
-
 _HELD_OUT_ONE_IN = 5
 
 _WORD = r"\p{L}[\p{L}\p{M}]++"
@@ -35,11 +30,3 @@ def key_role(is_example: Column, is_unbilled: Column) -> Column:
     """
     held_out = F.col("first_bill_row") % _HELD_OUT_ONE_IN == 0
     return F.when(is_example & held_out, "test").when(is_example, "train").when(is_unbilled, "unbilled")
-
-
-def category_names(frame: DataFrame, column: str) -> list[str]:
-    """The sorted distinct values of a category column."""
-    names = sorted(row[0] for row in frame.select(column).distinct().take(MOST_CATEGORIES + 1))
-    if len(names) > MOST_CATEGORIES:
-        raise LedgerError(f"A model can tell apart at most {MOST_CATEGORIES} values of {column}.")
-    return names

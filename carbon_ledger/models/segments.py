@@ -1,14 +1,16 @@
 """Grouping projects by what their emissions come from, so that advice can be aimed at each group."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from carbon_ledger.functions.numbers import total
-from carbon_ledger.models.features import category_names
 from carbon_ledger.operators.allocation import Allocation
+from carbon_ledger.plans.joins import balanced_join
+from carbon_ledger.plans.ranking import rank_rows
 from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import MICRO_KG
 
@@ -28,26 +30,35 @@ def project_segments(allocation: Allocation, segments: int = 8) -> DataFrame:
     mixes = _mixes(allocation)
     if mixes.isEmpty():
         return mixes.selectExpr("project_id", "positive_kg", "0 AS segment", "0D AS distance")
-    points = mixes.withColumn("features", array_to_vector(F.col("mix")))
-    assigned = _best_clustering(points, segments).transform(points)
+    assigned = _best_clustering(mixes, segments).transform(mixes)
     centres = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = "zip_with(mix, centre, (own, mean) -> (own - mean) * (own - mean))"
+    centres = centres.selectExpr("*", "aggregate(centre, 0D, (sum, x) -> sum + x * x) AS from_origin")
+    # A mix is as far from the centre as the origin is, except in the few categories that it has.
+    square = "aggregate(mix, from_origin, (sum, own) -> sum + own.part * (own.part - 2 * centre[own.place]))"
     return assigned.join(F.broadcast(centres), "segment").selectExpr(
-        "project_id", "positive_kg", "segment", f"sqrt(aggregate({squares}, 0D, (sum, x) -> sum + x)) AS distance"
+        "project_id", "positive_kg", "segment", f"sqrt(greatest({square}, 0)) AS distance"
     )
 
 
 def _mixes(allocation: Allocation) -> DataFrame:
-    """The `positive_kg` of each project to cluster, and its `mix`: one fraction per category, in order of name."""
-    per_category = (
-        F.greatest(total("allocated_kg", where=F.col("usage_category") == name), F.lit(0.0))
-        for name in category_names(allocation.bill, "usage_category")
-    )
-    lines = allocation.allocated_lines("usage_category")
-    projects = lines.groupBy("project_id").agg(F.array(*per_category).cast("array<double>").alias("kg"))
-    sized = projects.withColumn("positive_kg", F.aggregate("kg", F.lit(0.0), lambda so_far, kg: so_far + kg))
-    sizeable = sized.where(F.col("positive_kg") > MICRO_KG)
-    return materialize(sizeable.selectExpr("project_id", "positive_kg", "transform(kg, x -> x / positive_kg) AS mix"))
+    """Each project to cluster with its `positive_kg` and `mix`, the `place` and `part` of each category that it has.
+
+    `features` holds the mix again, as a sparse vector.
+    """
+    cells = allocation.allocated_by("project_id", "usage_category").where("allocated_kg > 0")
+    cells = materialize(cells.select("project_id", "usage_category", "allocated_kg"))
+    places = rank_rows(cells.select("usage_category").distinct(), ["usage_category"])
+    places = materialize(places.selectExpr("usage_category", "int(rank - 1) AS place"))
+    projects = balanced_join(cells, places, ["usage_category"], left_id=["project_id"]).groupBy("project_id")
+    projects = projects.agg(F.expr("sort_array(collect_list(struct(place, allocated_kg AS kg))) AS cells"))
+    sized = projects.selectExpr("*", "aggregate(cells.kg, 0D, (sum, kg) -> sum + kg) AS positive_kg")
+    mix = "transform(cells, cell -> struct(cell.place AS place, cell.kg / positive_kg AS part)) AS mix"
+    mixes = sized.where(F.col("positive_kg") > MICRO_KG).selectExpr("project_id", "positive_kg", mix)
+
+    # Spark has no function that builds a sparse vector, but it can read one from the fields that store it.
+    fields = f"struct(0 AS type, {places.count()} AS size, mix.place AS indices, mix.part AS values) AS vector"
+    features = F.from_json(F.to_json(F.struct(F.expr(fields))), StructType().add("vector", VectorUDT()))["vector"]
+    return materialize(mixes.withColumn("features", features))
 
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:

@@ -1,7 +1,6 @@
 """Estimating the emissions of usage that the bill lacks."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +9,11 @@ from carbon_ledger.models.features import key_role, key_terms
 from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import KEY, MICRO_KG
 
-_VOCABULARY = 256
-_FEWEST_KEYS_FOR_WORDS = 100
+_HASHED_FEATURES = 2**16
 # Ridge penalty: a word's effect counts for half once this many keys show it.
 _PRIOR_KEYS = 20
+# Likewise, the words as a whole count for half once this many spared keys have shown that they help.
+_PRIOR_WITNESSES = 5
 # Keeps an estimate a positive, finite double.
 _LOG_KG_LIMIT = 700.0
 
@@ -36,8 +36,7 @@ def estimate_unbilled_emissions(keys: DataFrame) -> DataFrame:
         return used.selectExpr("*", "double(NULL) AS predicted_kg")
 
     estimates = used.withColumn("log_kg", mean_log_kg + (slope or 0.0) * (F.log("total_share") - mean_log_share))
-    if examples >= _FEWEST_KEYS_FOR_WORDS:
-        estimates = _corrected_by_words(estimates, examples)
+    estimates = _corrected_by_words(estimates, examples)
     bounded = F.least(F.greatest("log_kg", F.lit(-_LOG_KG_LIMIT)), F.lit(_LOG_KG_LIMIT))
     return estimates.where("key_role != 'train'").select(*used.columns, F.exp(bounded).alias("predicted_kg"))
 
@@ -45,11 +44,13 @@ def estimate_unbilled_emissions(keys: DataFrame) -> DataFrame:
 def _corrected_by_words(estimates: DataFrame, examples: int) -> DataFrame:
     """Fit the words on three quarters of the training keys, and trust them as far as they help on the last quarter."""
     described = estimates.withColumns({"terms": key_terms(), "label": F.log("billed_kg") - F.col("log_kg")})
-    training, spared = described.where("key_role = 'train'"), F.xxhash64(*KEY) % 4 == 0
-    words = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY)
-    ridge = LinearRegression(regParam=_PRIOR_KEYS / examples, standardization=False, solver="normal")
-    model = Pipeline(stages=[words, ridge]).fit(training.where(~spared))
+    described = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES).transform(described)
+    training, quarter = described.where("key_role = 'train'"), F.pmod(F.xxhash64(*KEY), F.lit(4))
+    # The quarter after the first that has keys is spared, so that something is always left to fit.
+    spared = quarter == training.select(F.min(quarter) + 1).first()[0]
+    ridge = LinearRegression(regParam=_PRIOR_KEYS / examples, standardization=False, solver="l-bfgs", tol=1e-4)
+    model = ridge.fit(training.where(~spared))
     best_weight = "try_divide(sum(prediction * label), sum(prediction * prediction))"
-    (weight,) = model.transform(training.where(spared)).selectExpr(best_weight).first()
-    trust = min(max(weight or 0.0, 0.0), 1.0)
+    weight, witnesses = model.transform(training.where(spared)).selectExpr(best_weight, "count(*)").first()
+    trust = min(max(weight or 0.0, 0.0), 1.0) * witnesses / (witnesses + _PRIOR_WITNESSES)
     return model.transform(described).withColumn("log_kg", F.col("log_kg") + trust * F.col("prediction"))

@@ -1,5 +1,6 @@
 """Sketches stay within their error bounds, and models beat a simple baseline on keys that they have not seen."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 from random import Random
@@ -149,6 +150,24 @@ def test_families_follow_the_product_and_not_the_site(spark):
         assert sum(family.match_text in sku.lower() for sku in skus) == 100
 
 
+def test_every_one_of_many_families_is_found_however_few_skus_it_has(spark):
+    words = ["".join(letters) for letters in itertools.product("bcdfghjklmnp", repeat=3)]
+    products = [" ".join(words[first : first + 3]) for first in range(0, 1503, 3)]
+    lines = [billed(f"{product} #{size}X", 1.0) for product in products[:-1] for size in range(5)]
+    bill = clean_bill(raw_bill(spark, [*lines, billed(products[-1], 1e6), billed("8086", 9.0)]))
+    families = discover_sku_families(bill, []).select("family", "skus")
+    assert_rows(families, [(products[-1], 1), ("8086", 1), *((product, 5) for product in products[:-1])], ordered=True)
+
+
+def test_models_take_any_number_of_categories(spark):
+    names = ["".join(letters) for letters in itertools.product("bcdfghjklmnp", repeat=3)]
+    bill = [billed(name, 1.0, category=name.upper()) for name in names]
+    sources = allocation_of(spark, bill, [used("bbb", "p1", 0.5), used("new ppp", "p2", 0.5)])
+    assert_rows(project_segments(sources), [("p1", 1, 0, 0)])
+    unbilled = predict_usage_categories(sources.bill, sources.usage).where("key_role = 'unbilled'")
+    assert_rows(unbilled.select("sku", "predicted_category"), [("new ppp", "PPP")])
+
+
 def test_families_account_for_the_whole_bill(spark, tables):
     kg = {line.bill_row: line.emissions_kg or 0 for line in defined_rows("clean_bill", tables)}
     uncovered = kg.keys() - {hit.bill_row for hit in defined_rows("lever_hits", tables)}
