@@ -3,11 +3,11 @@
 The search grows level by level: only frequent items can form a frequent pair, and only frequent pairs that share their
 rarest item can form a frequent triple. Combinations are counted as they are generated and never stored.
 
-A project that uses a large part of all SKUs would still generate too many. The largest few, fewer than a bundle needs,
-are therefore set aside: every frequent bundle also shows up in the other projects, and a bit mask on each item then
-tells exactly which of those set aside use it too.
+A large basket is cut into blocks, and each pair of blocks is expanded on its own, so no task holds or pairs up all
+items of a project, however many large projects there are.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,8 +21,6 @@ from carbon_ledger.plans.scope import WHOLE, stack
 from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import KEY
 
-_BITS_IN_MASK = 63
-
 
 def frequent_sku_bundles(usage: DataFrame, min_projects: int = 20) -> DataFrame:
     """Every set of two or three keys on which at least `min_projects` projects all have a positive share.
@@ -35,19 +33,16 @@ def frequent_sku_bundles(usage: DataFrame, min_projects: int = 20) -> DataFrame:
     candidates = _candidate_items(uses, min_projects)
     numbered = balanced_join(uses, candidates, ["item"], left_id=["usage_row"])
     entries = materialize(numbered.select("project_id", "id").distinct())
-
-    giants = _giant_projects(entries, at_most=min(min_projects // 2, _BITS_IN_MASK))
-    items = materialize(candidates.join(_supports(entries, giants), "id"))
-    entries = entries.where(~F.col("project_id").isin(giants))
+    items = materialize(candidates.join(entries.groupBy("id").agg(F.count("*").alias("support")), "id"))
 
     def frequent(occurrences: DataFrame, members: Sequence[str]) -> DataFrame:
-        counted = occurrences.groupBy(*members).count().where(F.col("count") >= min_projects - len(giants))
-        return _described(materialize(counted), members, items).where(F.col("projects") >= min_projects)
+        counted = occurrences.groupBy(*members).agg(F.count("*").alias("projects"))
+        return _described(materialize(counted.where(F.col("projects") >= min_projects)), members, items)
 
     pair_uses = _extended(entries, [], "a", "b")
     pairs = materialize(frequent(pair_uses, ["a", "b"]))
-    frequent_pair_uses = balanced_join(pair_uses, pairs.select("a", "b"), ["a", "b"], left_id=["project_id"])
-    triples = frequent(_extended(frequent_pair_uses.withColumnRenamed("b", "id"), ["a"], "b", "c"), ["a", "b", "c"])
+    frequent_uses = materialize(balanced_join(pair_uses, pairs.select("a", "b"), ["a", "b"], left_id=["project_id"]))
+    triples = frequent(_extended(frequent_uses.withColumnRenamed("b", "id"), ["a"], "b", "c"), ["a", "b", "c"])
 
     bundles = WHOLE.attach(stack(pairs, triples), WHOLE.aggregate(uses, everyone=F.count_distinct("project_id")))
     return bundles.selectExpr(
@@ -63,37 +58,29 @@ def _candidate_items(uses: DataFrame, min_projects: int) -> DataFrame:
     return materialize(rank_rows(common, ["count", "item"]).selectExpr("item", "rank AS id"))
 
 
-def _giant_projects(entries: DataFrame, at_most: int) -> list[str]:
-    """The largest of the projects whose pairs of items alone would overfill a task."""
-    sizes = entries.groupBy("project_id").count()
-    too_large = sizes.where(F.pow("count", 2) / 2 > limits.task_rows(entries.sparkSession))
-    return [row.project_id for row in too_large.orderBy(F.desc("count")).take(at_most)]
-
-
-def _supports(entries: DataFrame, giants: list[str]) -> DataFrame:
-    """For each `id`, its number of projects, `support`, and a `mask` with one bit for each of `giants` among them."""
-    place = F.array_position(F.lit(giants).cast("array<string>"), F.col("project_id"))
-    return (
-        entries.withColumn("place", place.cast("int"))
-        .groupBy("id")
-        .agg(F.count("*").alias("support"), F.expr("bit_or(if(place > 0, shiftleft(1L, place - 1), 0)) AS mask"))
-    )
-
-
 def _extended(entries: DataFrame, prefix: Sequence[str], rarer: str, commoner: str) -> DataFrame:
     """Extend each project's `prefix` by two of the items (`id`) that are known to be frequent with it."""
-    group = ["project_id", *prefix]
-    spread = entries.repartition(limits.parallelism(entries.sparkSession), *group)
-    baskets = spread.groupBy(*group).agg(F.expr("sort_array(collect_list(id)) AS ids")).where("size(ids) > 1")
-    firsts = baskets.selectExpr("*", f"posexplode(ids) AS (place, {rarer})")
-    return firsts.selectExpr(*group, rarer, f"explode(slice(ids, place + 2, size(ids))) AS {commoner}")
+    spark, basket = entries.sparkSession, ["project_id", *prefix]
+    sizes = entries.groupBy(*basket).agg(F.count("*").alias("left_rows"))
+    blocks = F.ceil(F.col("left_rows") / math.sqrt(limits.task_rows(spark)))
+    large = materialize(sizes.withColumn("blocks", blocks).where("blocks > 1"))
+    placed = balanced_join(entries, large, basket, "left", left_id=["id"], sizes=large).fillna(1, ["blocks"])
+
+    # An item goes to the cell in which its own block meets each other block, and itself.
+    copies = placed.selectExpr("*", "pmod(xxhash64(id), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
+    copies = copies.selectExpr(*basket, "id", "own", "least(own, other) AS low", "greatest(own, other) AS high")
+    cells = copies.repartition(limits.parallelism(spark), *basket, "low", "high").groupBy(*basket, "low", "high")
+    sides = cells.agg(*(F.expr(f"collect_list(if(own = {side}, id, NULL)) AS {side}_ids") for side in ("low", "high")))
+    pairs = sides.withColumn("x", F.explode("low_ids")).withColumn("y", F.explode("high_ids"))
+    once = pairs.where("low < high OR x < y")
+    return once.selectExpr(*basket, f"least(x, y) AS {rarer}", f"greatest(x, y) AS {commoner}")
 
 
 def _described(candidates: DataFrame, members: Sequence[str], items: DataFrame) -> DataFrame:
-    """Look up the members of each candidate, and add the projects that were set aside to its count."""
+    """Look up the name and the support of each member of each candidate."""
     for member in members:
-        fields = (f"{field} AS {field}_{member}" for field in ("item", "support", "mask"))
-        candidates = candidates.join(items.selectExpr(f"id AS {member}", *fields), member)
+        fields = items.selectExpr(f"id AS {member}", f"item AS item_{member}", f"support AS support_{member}")
+        candidates = balanced_join(candidates, fields, [member], left_id=members)
 
     def each(template: str, separator: str) -> str:
         return separator.join(template.format(member) for member in members)
@@ -101,6 +88,6 @@ def _described(candidates: DataFrame, members: Sequence[str], items: DataFrame)
     return candidates.selectExpr(
         *members,
         f"sort_array(array({each('item_{}', ', ')})) AS items",
-        f"count + bit_count({each('mask_{}', ' & ')}) AS projects",
+        "projects",
         f"{each('double(support_{})', ' * ')} AS support_product",
     )

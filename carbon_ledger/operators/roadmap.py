@@ -6,17 +6,12 @@ step then works on that table, whose size depends on the catalog rather than on
 
 import math
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbon_ledger.operators.levers import Lever, lever_combinations
-from carbon_ledger.plans import limits
 from carbon_ledger.schema import MICRO_KG
 from carbon_ledger.sources.tables import small_table
 
@@ -35,37 +30,23 @@ def lever_greedy_plan(bill: DataFrame, levers: Sequence[Lever]) -> DataFrame:
     """
     levers = sorted((lever for lever in levers if not math.isnan(lever.rate)), key=lambda lever: lever.name)
     combinations = lever_combinations(bill, levers)
-    # There are usually a few hundred combinations, for which a Spark job per step would be all overhead.
-    if combinations.count() <= limits.task_rows(bill.sparkSession):
-        remaining_after = partial(_remaining_in_memory, combinations.toArrow())
-    else:
-        remaining_after = partial(_remaining_in_cluster, combinations)
-
     unused = dict(enumerate(levers))
     factors = [1.0] * len(levers)
-    remaining, steps = remaining_after(factors), []
+    remaining, steps = _remaining(combinations, factors), []
     while unused:
         savings = {number: lever.rate * remaining.per_lever[number] for number, lever in unused.items()}
         best = max(savings, key=savings.get)
         if savings[best] <= MICRO_KG:
             break
         factors[best] = 1 - levers[best].rate
-        remaining = remaining_after(factors)
+        remaining = _remaining(combinations, factors)
         steps.append((len(steps) + 1, unused.pop(best).name, savings[best], remaining.on_bill))
     return small_table(bill.sparkSession, steps, "step_no int, lever string, saving_kg double, remaining_kg double")
 
 
-def _remaining_in_cluster(combinations: DataFrame, factors: list[float]) -> _Remaining:
+def _remaining(combinations: DataFrame, factors: list[float]) -> _Remaining:
     whole_bill = len(factors)
     left = F.aggregate("levers", "kg", lambda kg, lever: kg * F.get(F.lit(factors), lever))
     claims = combinations.select(F.explode(F.array_append("levers", whole_bill)).alias("lever"), left.alias("kg"))
     kg = dict(claims.groupBy("lever").sum("kg").collect())
     return _Remaining([kg.get(lever, 0.0) for lever in range(len(factors))], kg.get(whole_bill, 0.0))
-
-
-def _remaining_in_memory(combinations: pa.Table, factors: list[float]) -> _Remaining:
-    claimed_row = pc.list_parent_indices(combinations["levers"]).to_numpy()
-    claiming_lever = pc.list_flatten(combinations["levers"]).to_numpy()
-    left = combinations["kg"].to_numpy().copy()
-    np.multiply.at(left, claimed_row, np.array(factors)[claiming_lever])
-    return _Remaining(np.bincount(claiming_lever, left[claimed_row], len(factors)).tolist(), float(left.sum()))

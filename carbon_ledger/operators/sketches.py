@@ -50,10 +50,9 @@ def approx_project_quantiles(allocation: Allocation, percentiles: Sequence[int]
 def approx_heavy_skus(usage: DataFrame, min_fraction: float = 0.005) -> DataFrame:
     """The keys that hold at least `min_fraction` of all usage lines, with their lines and the `total_lines`.
 
-    A first scan keeps a few hundred counters per task, which cannot miss such a key. A second counts the candidates.
+    The counts are exact: one partially aggregated scan is quicker than a sketch and a second scan to confirm it. The
+    total reads no column.
     """
-    hashed = usage.select(*KEY, F.xxhash64(*KEY).alias("key_hash"))
-    (candidates,) = hashed.stat.freqItems(["key_hash"], min_fraction / 2).first()
-    counts = hashed.where(F.col("key_hash").isin(candidates)).groupBy(*KEY).agg(F.count("*").alias("approx_lines"))
+    counts = usage.groupBy(*KEY).agg(F.count("*").alias("approx_lines"))
     counts = WHOLE.attach(counts, WHOLE.aggregate(usage, total_lines=F.count("*")))
     return counts.where(F.col("approx_lines") / F.col("total_lines") >= min_fraction)

@@ -8,14 +8,14 @@ from types import SimpleNamespace
 import pytest
 
 from carbon_ledger import LedgerError, clean_usage
-from carbon_ledger.operators import levers, roadmap
+from carbon_ledger.operators import bundles, levers, roadmap
 from carbon_ledger.operators.bundles import frequent_sku_bundles
-from carbon_ledger.plans import limits
 from carbon_ledger.queries.allocation import allocation_pools
 from carbon_ledger.queries.quality import sku_match_candidates
 from carbon_ledger.queries.savings import lever_greedy_plan
 from tests.support import brute_force
-from tests.support.compare import assert_rows, defined_rows, key_of, rows_of
+from tests.support.compare import assert_rows, defined_rows, key_of
+from tests.support.plans import task_rows
 from tests.support.tables import allocation_of, billed, raw_usage, used
 
 
@@ -48,12 +48,6 @@ def test_greedy_plan(spark, tables):
     assert_rows(lever_greedy_plan(spark, tables), expected, ordered=True)
 
 
-def test_greedy_plan_is_the_same_when_its_steps_run_on_the_cluster(spark, odd_tables, monkeypatch):
-    expected = rows_of(lever_greedy_plan(spark, odd_tables))
-    monkeypatch.setattr(limits, "task_rows", lambda _: 0)
-    assert_rows(lever_greedy_plan(spark, odd_tables), expected, ordered=True)
-
-
 def test_a_lever_whose_rate_is_not_a_number_is_sized_but_saves_nothing(spark):
     catalog = [levers.Lever("known", "disk", 0.5), levers.Lever("unknown", "disk", math.nan)]
     sources = allocation_of(spark, [billed("disk", 8.0)], [])
@@ -65,7 +59,8 @@ def test_a_lever_whose_rate_is_not_a_number_is_sized_but_saves_nothing(spark):
 def test_an_oversized_catalog_is_refused(spark):
     columns = ["id AS lever", "'literal' AS match_kind", "'x' AS match_text", "0.1 AS reduction_rate"]
     with pytest.raises(LedgerError, match="at most"):
-        levers.read_catalog(spark.range(levers.MOST_LEVERS + 1).selectExpr(*columns))
+        levers.read_catalog(spark.range(1001).selectExpr(*columns))
+    assert len(levers.read_catalog(spark.range(1001).selectExpr(*columns), max_levers=1001)) == 1001
 
 
 def test_match_candidates(spark, tables):
@@ -99,3 +94,14 @@ def test_bundles_count_a_project_that_uses_everything(spark, divided_plans):
     counts = Counter(bundle for own in items.values() for n in (2, 3) for bundle in itertools.combinations(own, n))
     expected = [(*(*bundle, "")[:3], 4) for bundle, count in counts.items() if count == 3]
     assert_rows(frequent_sku_bundles(clean_usage(usage), min_projects=4).drop("lift"), expected)
+
+
+def test_many_large_baskets_give_exact_bundles_from_even_tasks(spark, divided_plans):
+    baskets = {f"p{project}": [sku for sku in range(40) if (sku + 1) * (project + 1) % 11] for project in range(25)}
+    usage = raw_usage(spark, [used(f"{sku:02}", project, 1.0) for project, skus in baskets.items() for sku in skus])
+    counts = Counter(bundle for own in baskets.values() for n in (2, 3) for bundle in itertools.combinations(own, n))
+    expected = [(*[*(f"a || {sku:02}" for sku in skus), ""][:3], n) for skus, n in counts.items() if n >= 20]
+    assert_rows(frequent_sku_bundles(clean_usage(usage)).drop("lift"), expected)
+
+    tasks = task_rows(bundles._extended(spark.range(300).selectExpr("'giant' AS project_id", "id"), [], "a", "b"))
+    assert sum(tasks) == math.comb(300, 2) and max(tasks) < sum(tasks) / 6
