@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carbon_ledger.functions.text import strip
+from carbon_ledger.functions.text import strip, strip_sql
 
 # The ways in which a spreadsheet says that a number is missing.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
@@ -22,10 +22,18 @@ def is_bad_number(text: Column) -> Column:
     return text.isNotNull() & ~stripped.rlike(_DECIMAL) & ~stripped.isin(*MISSING_TOKENS)
 
 
-def strict_number(text: Column, label: str) -> Column:
+def strict_number_sql(text: str, label: str) -> str:
+    """`strict_number` of the SQL expression `text`, as SQL that views can hold too."""
+    stripped = strip_sql(text)
+    return (
+        f"CASE WHEN {stripped} RLIKE r'{_DECIMAL}' THEN double({stripped}) "
+        f"WHEN {stripped} NOT IN {MISSING_TOKENS} THEN raise_error('{label} is not a number: ' || {text}) END"
+    )
+
+
+def strict_number(column: str, label: str) -> Column:
     """Read a decimal number. Missing text gives null; other text fails the job with a message that names `label`."""
-    failure = F.raise_error(F.concat(F.lit(f"{label} is not a number: "), text))
-    return F.when(is_bad_number(text), failure).otherwise(_decimal_or_null(strip(text)))
+    return F.expr(strict_number_sql(f"`{column}`", label))
 
 
 def parse_percent(text: Column) -> Column:

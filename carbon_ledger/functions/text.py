@@ -15,20 +15,25 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 
 
-def strip_sql(column: str) -> str:
-    """`strip` of a stored column, as SQL that views can hold too.
+def strip_sql(text: str) -> str:
+    """`strip` of the SQL expression `text`, as SQL that views can hold too.
 
     Trimming by a set of characters decodes the whole string and triples the cost of a scan, so values that begin and
     end with a printable ASCII byte are passed through untouched.
     """
-    last_byte = f"substring(cast(`{column}` AS binary), -1)"
-    unpadded = f"`{column}` >= '!' AND `{column}` < '~' AND {last_byte} BETWEEN X'21' AND X'7E'"
-    return f"if({unpadded}, `{column}`, btrim(`{column}`, '{_ESCAPED_WHITESPACE}'))"
+    last_byte = f"substring(cast({text} AS binary), -1)"
+    unpadded = f"{text} >= '!' AND {text} < '~' AND {last_byte} BETWEEN X'21' AND X'7E'"
+    return f"if({unpadded}, {text}, btrim({text}, '{_ESCAPED_WHITESPACE}'))"
+
+
+def normalize_text_sql(text: str) -> str:
+    """`normalize_text` of the SQL expression `text`."""
+    return f"coalesce({strip_sql(text)}, '')"
 
 
 def normalize_text(column: str) -> Column:
     """A text column stripped at both ends, with '' for null."""
-    return F.expr(f"coalesce({strip_sql(column)}, '')")
+    return F.expr(normalize_text_sql(f"`{column}`"))
 
 
 def collapse_whitespace(text: Column | str) -> Column:

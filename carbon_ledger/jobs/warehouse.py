@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from carbon_ledger.errors import FailedChecksError
-from carbon_ledger.functions.text import composite_key_sql, strip_sql
+from carbon_ledger.functions.text import composite_key_sql
 from carbon_ledger.operators import marts
 from carbon_ledger.operators.allocation import WEIGHT, Allocation
 from carbon_ledger.operators.checks import accepted_values, non_negative, not_null, run_checks, unique
-from carbon_ledger.operators.cleaning import normalize_headers, require_sources
+from carbon_ledger.operators.cleaning import cleaning_sql, normalize_headers, numbered, require_sources
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.scope import stack
-from carbon_ledger.plans.scratch import short_lived_scratch
+from carbon_ledger.plans.scratch import materialize, short_lived_scratch
 from carbon_ledger.schema import BILL, SHARED_OVERHEAD, USAGE, Layout
 from carbon_ledger.sources.tables import create_database
 
@@ -100,6 +100,8 @@ def build_warehouse(
 ) -> None:
     """Publish `VIEWS` and `TABLES` in `database`, in place of earlier ones, also those of a build that was stopped.
 
+    A raw table without positions is numbered once and stored as `numbered_<table>`, so that every read agrees on them.
+
     Args:
         spark: The session.
         bill_table: Catalog name of the raw bill.
@@ -109,20 +111,29 @@ def build_warehouse(
     """
     require_sources(spark.table(bill_table), spark.table(usage_table))
     create_database(spark, database, location)
+    folder = spark.catalog.getDatabase(database).locationUri
+
+    def store(name: str, table: DataFrame) -> str:
+        table.write.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=f"{folder}/{name}")
+        return f"{database}.{name}"
+
+    def staging_sql(table: str, layout: Layout) -> str:
+        if layout.row_id not in (raw := spark.table(table)).columns:
+            table = store(f"numbered_{layout.table}", numbered(normalize_headers(raw, layout), layout))
+        cleaned = cleaning_sql(spark.table(table), layout, keep_nulls=True)
+        columns = ", ".join(f"{sql} AS {name}" for name, sql in cleaned.items())
+        keys = ", ".join(f"{composite_key_sql(*parts)} AS {name}" for name, parts in layout.text_keys.items())
+        return f"SELECT *, {keys} FROM (SELECT {layout.row_id}, {columns} FROM {table})"
+
     views = {
-        STAGED_BILL: _staging_sql(spark, bill_table, BILL),
-        STAGED_USAGE: _staging_sql(spark, usage_table, USAGE),
+        STAGED_BILL: staging_sql(bill_table, BILL),
+        STAGED_USAGE: staging_sql(usage_table, USAGE),
         **{name: query.format(database=database) for name, query in _INTERMEDIATE_SQL.items()},
     }
     for name, query in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
     staged = Allocation(spark.table(f"{database}.{STAGED_BILL}"), spark.table(f"{database}.{STAGED_USAGE}"))
-    folder = spark.catalog.getDatabase(database).locationUri
-
-    def store(name: str, table: DataFrame) -> None:
-        table.write.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=f"{folder}/{name}")
-
     run_together(spark, *(partial(store, name, RELATIONS[name](staged)) for name in TABLES))
 
 
@@ -148,7 +159,12 @@ def check_warehouse(spark: SparkSession, database: str) -> DataFrame:
 
 def check_before_publishing(staged: Allocation) -> DataFrame:
     """Run all `CHECKS` on the relations that a staged allocation would give, without publishing them."""
-    return run_checks({name: RELATIONS[name](staged) for name in {check.relation for check in CHECKS}}, CHECKS)
+    # Shares and weights of allocations are positive, so only credits can fail the one check of the facts.
+    credits = Allocation(staged.bill.where("emissions_kg < 0"), staged.usage, stored_keys=staged.keys)
+    builders = {check.relation: partial(RELATIONS[check.relation], staged) for check in CHECKS}
+    builders |= {ALLOCATIONS: credits.facts, REGION_SHARES: lambda: materialize(RELATIONS[REGION_SHARES](staged))}
+    relations = run_together(staged.bill.sparkSession, *builders.values())
+    return run_checks(dict(zip(builders, relations, strict=True)), CHECKS)
 
 
 def require_passing(outcomes: DataFrame) -> None:
@@ -157,17 +173,3 @@ def require_passing(outcomes: DataFrame) -> None:
     if failed:
         lines = (f"{row.relation_name}.{row.column_name} {row.check_name}: {row.failures}" for row in sorted(failed))
         raise FailedChecksError("\n".join([f"{len(failed)} of {len(CHECKS)} data tests failed.", *lines]))
-
-
-def _staging_sql(spark: SparkSession, table: str, layout: Layout) -> str:
-    """The staging of a raw table as a view. Lines that have no position of their own are numbered as they are read."""
-    raw = spark.table(table)
-    stored_as = dict(zip(normalize_headers(raw, layout).columns, raw.columns, strict=True))
-    position = f"`{stored_as[layout.row_id]}`" if layout.row_id in stored_as else "monotonically_increasing_id() + 1"
-    columns = [
-        f"{position} AS {layout.row_id}",
-        *(f"{strip_sql(stored_as[column])} AS {column}" for column in layout.dimensions),
-        f"nanvl(double(`{stored_as[layout.measure]}`), NULL) AS {layout.measure}",
-    ]
-    keys = (f"{composite_key_sql(*parts)} AS {name}" for name, parts in layout.text_keys.items())
-    return f"SELECT *, {', '.join(keys)} FROM (SELECT {', '.join(columns)} FROM {table})"

@@ -3,6 +3,8 @@
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +74,9 @@ def run_checks(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> D
 
 
 def _count_failures(relation: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    counts = {f"failures_{i}": F.count_if(check.fails(F.col(check.column))) for i, check in enumerate(checks)}
+    conditions = [check.fails(F.col(check.column)) for check in checks]
+    failing = checks[0].subjects(relation).where(reduce(or_, conditions))
+    counts = {f"failures_{i}": F.count_if(condition) for i, condition in enumerate(conditions)}
     rows = (
         {
             "relation_name": F.lit(check.relation),
@@ -82,4 +86,4 @@ def _count_failures(relation: DataFrame, checks: Sequence[Check]) -> DataFrame:
         }
         for check, count in zip(checks, counts, strict=True)
     )
-    return WHOLE.rows(WHOLE.aggregate(checks[0].subjects(relation), **counts), *rows)
+    return WHOLE.rows(WHOLE.aggregate(failing, **counts), *rows)

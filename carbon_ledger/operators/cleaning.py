@@ -7,13 +7,13 @@ NaN becomes null, and no line is dropped or merged.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NullType, NumericType, StringType
+from pyspark.sql.types import FractionalType, NullType, NumericType, StringType, StructField
 
 from carbon_ledger.errors import SchemaError
-from carbon_ledger.functions.numbers import strict_number
-from carbon_ledger.functions.text import composite_key, normalize_text, strip_sql
+from carbon_ledger.functions.numbers import strict_number_sql
+from carbon_ledger.functions.text import composite_key, normalize_text_sql, strip_sql
 from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import BILL, USAGE, Layout
 
@@ -51,11 +51,17 @@ def clean_lines(raw: DataFrame, layout: Layout, keep_nulls: bool = False) -> Dat
             fails the Spark job that first reads it.
     """
     lines = normalize_headers(raw, layout)
+    return lines.withColumns({name: F.expr(sql) for name, sql in cleaning_sql(lines, layout, keep_nulls).items()})
+
+
+def cleaning_sql(raw: DataFrame, layout: Layout, keep_nulls: bool) -> dict[str, str]:
+    """For each column of `layout`, the SQL that cleans it from `raw`. The warehouse's views hold the same text."""
+    lines = normalize_headers(raw, layout)
     require_columns(lines, layout.columns, layout.name)
-    if not_text := [name for name in layout.dimensions if not isinstance(lines.schema[name].dataType, StringType)]:
-        lines = lines.withColumns({name: _as_text(lines, name) for name in not_text})
-    text = {name: F.expr(strip_sql(name)) if keep_nulls else normalize_text(name) for name in layout.dimensions}
-    return lines.withColumns({**text, layout.measure: _measure(lines, layout.measure)})
+    stored = dict(zip(lines.columns, raw.schema, strict=True))
+    tidy = strip_sql if keep_nulls else normalize_text_sql
+    text = {name: tidy(_text_sql(stored[name])) for name in layout.dimensions}
+    return {**text, layout.measure: _measure_sql(stored[layout.measure], layout.measure)}
 
 
 def normalize_headers(raw: DataFrame, layout: Layout) -> DataFrame:
@@ -100,17 +106,17 @@ def _stage_source(raw: DataFrame, layout: Layout) -> DataFrame:
     return with_text_keys(lines.select(layout.row_id, *layout.columns), layout)
 
 
-def _as_text(lines: DataFrame, name: str) -> Column:
+def _text_sql(stored: StructField) -> str:
     """A whole number becomes its digits, so that a numeric project id equals the same id typed as text."""
-    if isinstance(lines.schema[name].dataType, FractionalType):
-        return F.expr(f"if({name} = try_cast({name} AS bigint), string(bigint({name})), string({name}))")
-    return F.col(name).cast("string")
-
-
-def _measure(lines: DataFrame, name: str) -> Column:
-    data_type = lines.schema[name].dataType
-    if isinstance(data_type, StringType):
-        return strict_number(F.col(name), name)
-    if isinstance(data_type, NumericType | NullType):
-        return F.expr(f"nanvl(double({name}), NULL)")
-    raise SchemaError(f"The column {name} must hold numbers, not {data_type.simpleString()}.")
+    value = f"`{stored.name}`"
+    if isinstance(stored.dataType, FractionalType):
+        return f"if({value} = try_cast({value} AS bigint), string(bigint({value})), string({value}))"
+    return f"string({value})"
+
+
+def _measure_sql(stored: StructField, label: str) -> str:
+    if isinstance(stored.dataType, StringType):
+        return strict_number_sql(f"`{stored.name}`", label)
+    if isinstance(stored.dataType, NumericType | NullType):
+        return f"nanvl(double(`{stored.name}`), NULL)"
+    raise SchemaError(f"The column {label} must hold numbers, not {stored.dataType.simpleString()}.")

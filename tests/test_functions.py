@@ -57,13 +57,13 @@ def test_saved_flags(spark):
 
 def test_numbers_and_missing_tokens(spark):
     expected = {" 1.5\t": 1.5, "-.5": -0.5, "+2.": 2.0, "1E-3": 0.001, " ": None, "N/A": None, "NaN": None, None: None}
-    assert_maps(spark, lambda value: numbers.strict_number(value, "amount"), expected)
+    assert_maps(spark, lambda _: numbers.strict_number("value", "amount"), expected)
 
 
 @pytest.mark.parametrize("value", ["abc", "1d", "1,204.50", "Infinity", "0x1p3", "1 2", "nan", "١٢"])
 def test_text_that_is_no_number_fails(spark, value):
     with pytest.raises(SparkRuntimeException, match="amount is not a number"):
-        evaluate(spark, lambda column: numbers.strict_number(column, "amount"), [value])
+        evaluate(spark, lambda _: numbers.strict_number("value", "amount"), [value])
 
 
 def test_percent_text_is_always_divided(spark):

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from carbon_ledger import RawTables, run_allocation
 from carbon_ledger.errors import FailedChecksError
@@ -13,7 +14,7 @@ from carbon_ledger.jobs.statements import STATEMENTS, issue_statements
 from carbon_ledger.operators import checks
 from carbon_ledger.operators.allocation import allocate_staged
 from carbon_ledger.plans.scratch import scratch_folder
-from carbon_ledger.schema import LAYOUTS
+from carbon_ledger.schema import BILL, LAYOUTS
 from carbon_ledger.sources.tables import create_database, small_table
 from tests.support.compare import assert_matches_definition, assert_rows, rows_of
 from tests.support.samples import UNRECONCILED_BILL, UNRECONCILED_USAGE
@@ -101,6 +102,24 @@ def test_a_warehouse_over_tables_with_spreadsheet_headers_and_no_row_ids(spark,
     assert_matches_definition(warehouse.describe_warehouse(spark, "sheets"), "warehouse_build", worked_example)
 
 
+def test_views_stage_text_amounts_and_numeric_ids_as_the_operators_do(spark, tmp_path):
+    def build(amounts: list[str | None]) -> None:
+        all_text = ", ".join(f"{column} string" for column in BILL.columns)
+        text_bill = small_table(spark, [billed("disk", amount) for amount in amounts], all_text)
+        text_bill.write.saveAsTable("typed.bill", mode="overwrite")
+        warehouse.build_warehouse(spark, "typed.bill", "typed.usage", "typed")
+
+    create_database(spark, "typed", str(tmp_path))
+    numeric_ids = {"project_id": F.lit(43).cast("bigint"), "region_name": F.lit(7.0)}
+    raw_usage(spark, [used("disk", "", 1.0)]).withColumns(numeric_ids).write.saveAsTable("typed.usage")
+    build([" 1e1 ", "NA", None])
+    assert_rows(spark.table(f"typed.{warehouse.STAGED_BILL}").select("emissions_kg"), [(10.0,), (None,), (None,)])
+    assert_rows(spark.table(f"typed.{warehouse.STAGED_USAGE}").select("project_id", "region_name"), [("43", "7")])
+    assert "monotonically" not in spark.sql(f"SHOW CREATE TABLE typed.{warehouse.STAGED_BILL}").first()[0]
+    with pytest.raises(Exception, match="emissions_kg is not a number: 3d"):
+        build(["3d"])
+
+
 def test_each_kind_of_check_finds_its_failures(spark):
     rows = [("a", -1.0), ("b", 0.0), ("b", None), (None, -2.0), (None, 1.0)]
     table = small_table(spark, rows, "kind string, kg double")
