@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbon_ledger.operators.allocation import Allocation, allocate
-from carbon_ledger.operators.audit import project_regions, source_audit
+from carbon_ledger.operators.audit import source_audit
 from carbon_ledger.operators.projects import project_emissions
 from carbon_ledger.operators.reconciliation import reconcile
 from carbon_ledger.plans.concurrency import run_together
@@ -29,7 +29,7 @@ def run_allocation(raw_bill: DataFrame, raw_usage: DataFrame, output_dir: str) -
     """
     spark = raw_bill.sparkSession
     allocation = allocate(raw_bill, raw_usage)
-    audit = materialize(source_audit(allocation.bill, allocation.keys, project_regions(allocation.usage)))
+    audit = materialize(source_audit(allocation.bill, allocation.usage))
     summary = allocation_summary(allocation)
     outcome = summary.first()
     if outcome.reconciled:

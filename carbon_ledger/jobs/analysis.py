@@ -11,7 +11,7 @@ from carbon_ledger.functions.numbers import total
 from carbon_ledger.jobs.ingest import SOURCE_NOTES
 from carbon_ledger.operators import categories, portfolio, projects, regions
 from carbon_ledger.operators.allocation import Allocation, allocate
-from carbon_ledger.operators.audit import source_audit
+from carbon_ledger.operators.audit import audit_record, bill_grains
 from carbon_ledger.operators.levers import STANDARD_LEVERS, Lever, reduction_levers
 from carbon_ledger.operators.reconciliation import require_reconciled
 from carbon_ledger.plans.concurrency import run_together
@@ -84,10 +84,11 @@ class Analysis:
         return {name: frame for group in prepared for name, frame in group.items()}
 
     def _audit_outputs(self) -> Outputs:
-        bill, scope = self._allocation.bill, self._scope
+        scope = self._scope
+        grains = materialize(bill_grains(self._allocation.bill, scope))
         return {
-            "source_audit.json": source_audit(bill, self._keys, self._projects, scope),
-            "reduction_levers.csv": reduction_levers(bill, scope, self._assumed.levers),
+            "source_audit.json": audit_record(grains, self._keys, self._projects, scope),
+            "reduction_levers.csv": reduction_levers(grains, scope, self._assumed.levers),
         }
 
     def _project_outputs(self) -> Outputs:

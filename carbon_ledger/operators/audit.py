@@ -9,33 +9,51 @@ from pyspark.sql import functions as F
 
 from carbon_ledger.functions.numbers import or_zero, total
 from carbon_ledger.functions.text import collapse_whitespace
-from carbon_ledger.operators.allocation import roll_up, usage_measures
+from carbon_ledger.operators.allocation import key_totals, roll_up, usage_measures
 from carbon_ledger.plans.scope import WHOLE, Scope
+from carbon_ledger.plans.scratch import materialize_all
 from carbon_ledger.schema import CATEGORIES, FULL_GRAIN, KEY, MICRO_KG, PROJECT_REGION
 
 
-def source_audit(bill: DataFrame, keys: DataFrame, projects: DataFrame, scope: Scope = WHOLE) -> DataFrame:
+def source_audit(bill: DataFrame, usage: DataFrame) -> DataFrame:
+    """The `audit_record` of cleaned sources, from one scan of the bill and two of the usage."""
+    grains, projects = materialize_all(bill_grains(bill), project_regions(usage))
+    return audit_record(grains, key_totals(grains, usage), projects)
+
+
+def audit_record(grains: DataFrame, keys: DataFrame, projects: DataFrame, scope: Scope = WHOLE) -> DataFrame:
     """The 23-field audit record of each unit.
 
     Args:
-        bill: Cleaned bill lines.
+        grains: The stored `bill_grains`.
         keys: The `key_totals` of bill and usage.
-        projects: The usage rolled up per project and region, by `project_regions` or by an allocation.
+        projects: The usage, stored as rolled up per project and region, by `project_regions` or by an allocation.
         scope: The units to audit.
     """
     return scope.record(
-        grain_profile(bill, scope),
-        bill_profile(bill, scope),
+        grain_profile(grains, scope),
+        bill_profile(grains, scope),
         usage_profile(projects, scope),
         key_overlap_profile(keys, scope),
-        whitespace_profile(bill, scope),
+        whitespace_profile(grains, scope),
+    )
+
+
+def bill_grains(bill: DataFrame, scope: Scope = WHOLE) -> DataFrame:
+    """Per full grain, the first `bill_row`, the `emissions_kg`, and the `lines`, `zero_lines` and `micro_lines`."""
+    return bill.groupBy(*scope.by(*FULL_GRAIN)).agg(
+        F.min("bill_row").alias("bill_row"),
+        F.sum("emissions_kg").alias("emissions_kg"),
+        F.count("*").alias("lines"),
+        F.count_if(F.col("emissions_kg") == 0).alias("zero_lines"),
+        F.count_if(F.col("emissions_kg") <= MICRO_KG).alias("micro_lines"),
     )
 
 
-def grain_profile(bill: DataFrame, scope: Scope = WHOLE) -> DataFrame:
+def grain_profile(grains: DataFrame, scope: Scope = WHOLE) -> DataFrame:
     """How many distinct values the bill has at each grain, and how many of its keys are ambiguous."""
     return scope.aggregate(
-        _bill_keys(bill, scope),
+        _bill_keys(grains, scope),
         bill_rows=F.coalesce(F.sum("bill_lines"), F.lit(0)),
         bill_unique_sku_descriptions=F.count_distinct("sku"),
         bill_unique_provider_sku=F.count("*"),
@@ -47,12 +65,12 @@ def grain_profile(bill: DataFrame, scope: Scope = WHOLE) -> DataFrame:
     )
 
 
-def bill_profile(bill: DataFrame, scope: Scope = WHOLE) -> DataFrame:
+def bill_profile(grains: DataFrame, scope: Scope = WHOLE) -> DataFrame:
     """The bill's total, its zero lines, and its micro lines, which include zeros and credits."""
     return scope.aggregate(
-        bill,
-        bill_zero_emission_rows=F.count_if(F.col("emissions_kg") == 0),
-        bill_micro_rows_leq_1e_6=F.count_if(F.col("emissions_kg") <= MICRO_KG),
+        grains,
+        bill_zero_emission_rows=F.coalesce(F.sum("zero_lines"), F.lit(0)),
+        bill_micro_rows_leq_1e_6=F.coalesce(F.sum("micro_lines"), F.lit(0)),
         bill_total_kg=total("emissions_kg"),
     )
 
@@ -89,11 +107,11 @@ def key_overlap_profile(keys: DataFrame, scope: Scope = WHOLE) -> DataFrame:
     )
 
 
-def whitespace_profile(bill: DataFrame, scope: Scope = WHOLE) -> DataFrame:
+def whitespace_profile(grains: DataFrame, scope: Scope = WHOLE) -> DataFrame:
     """How many bill lines repeat another's full grain, exactly or but for white space."""
-    grains = _collapsed(bill).groupBy(*scope.by(*FULL_GRAIN)).count()
-    repeats = F.expr("coalesce(sum(count - 1), 0)")
-    return scope.aggregate(grains, whitespace_only_near_duplicate_full_grain_groups=repeats)
+    groups = _collapsed(grains).groupBy(*scope.by(*FULL_GRAIN)).agg(F.sum("lines").alias("lines"))
+    repeats = F.expr("coalesce(sum(lines - 1), 0)")
+    return scope.aggregate(groups, whitespace_only_near_duplicate_full_grain_groups=repeats)
 
 
 def project_regions(usage: DataFrame, scope: Scope = WHOLE) -> DataFrame:
@@ -117,7 +135,7 @@ def bridge_key_overlap(keys: DataFrame) -> DataFrame:
 def ambiguous_bill_keys(bill: DataFrame) -> DataFrame:
     """The keys with several bill lines, which the usage cannot tell apart because it has no categories."""
     return (
-        _bill_keys(bill, WHOLE)
+        _bill_keys(bill_grains(bill), WHOLE)
         .where("bill_lines > 1")
         .withColumn("surplus_lines", F.col("bill_lines") - F.col("grains"))
         .select(*KEY, "bill_lines", "product_categories", "usage_categories", "surplus_lines", "billed_kg")
@@ -126,15 +144,12 @@ def ambiguous_bill_keys(bill: DataFrame) -> DataFrame:
 
 def whitespace_near_duplicates(bill: DataFrame) -> DataFrame:
     """The full grains that several bill lines share once runs of white space are collapsed."""
-    spellings = bill.groupBy(*FULL_GRAIN).agg(
-        F.count("*").alias("lines"), F.min("bill_row").alias("first_row"), F.sum("emissions_kg").alias("kg")
-    )
-    groups = _collapsed(spellings).groupBy(*FULL_GRAIN)
+    groups = _collapsed(bill_grains(bill)).groupBy(*FULL_GRAIN)
     return groups.agg(
         F.sum("lines").alias("bill_lines"),
         F.count("*").alias("spellings"),
-        F.min("first_row").alias("first_bill_row"),
-        total("kg").alias("billed_kg"),
+        F.min("bill_row").alias("first_bill_row"),
+        total("emissions_kg").alias("billed_kg"),
     ).where("bill_lines > 1")
 
 
@@ -151,10 +166,9 @@ def multi_region_projects(usage: DataFrame) -> DataFrame:
     return regions.where("regions > 1")
 
 
-def _bill_keys(bill: DataFrame, scope: Scope) -> DataFrame:
-    """Per key, its lines, full grains and distinct categories. Repeated lines are merged before the key's shuffle."""
+def _bill_keys(grains: DataFrame, scope: Scope) -> DataFrame:
+    """Per key of `bill_grains`, its lines, full grains and distinct categories."""
     key = scope.by(*KEY)
-    grains = bill.groupBy(*scope.by(*FULL_GRAIN)).agg(F.count("*").alias("lines"), F.sum("emissions_kg").alias("kg"))
     ranks = {column: F.dense_rank().over(Window.partitionBy(*key).orderBy(column)) for column in CATEGORIES}
     return (
         grains.withColumns({f"{column}_rank": rank.cast("bigint") for column, rank in ranks.items()})
@@ -164,7 +178,7 @@ def _bill_keys(bill: DataFrame, scope: Scope) -> DataFrame:
             F.max("product_category_rank").alias("product_categories"),
             F.max("usage_category_rank").alias("usage_categories"),
             F.count("*").alias("grains"),
-            total("kg").alias("billed_kg"),
+            total("emissions_kg").alias("billed_kg"),
         )
     )
 

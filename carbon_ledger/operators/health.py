@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbon_ledger.operators.allocation import Allocation
-from carbon_ledger.operators.audit import project_regions, usage_profile, whitespace_profile
+from carbon_ledger.operators.audit import bill_grains, project_regions, usage_profile, whitespace_profile
 from carbon_ledger.operators.reconciliation import reconcile
 
 # Shares at full precision add up to 1 far more closely than this, and shares rounded for an export do not.
@@ -21,7 +21,7 @@ def health_checks(allocation: Allocation, share_tolerance: float = SHARE_TOLERAN
     scope = allocation.scope
     record = scope.record(
         usage_profile(project_regions(allocation.usage, scope), scope),
-        whitespace_profile(allocation.bill, scope),
+        whitespace_profile(bill_grains(allocation.bill, scope), scope),
         reconcile(allocation.key_totals(), scope=scope),
     )
     shares, regions = F.col("project_share_total"), F.col("max_regions_per_project")

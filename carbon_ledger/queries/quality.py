@@ -12,7 +12,7 @@ from carbon_ledger.sources.tables import RawTables
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grain, ambiguity and overlap of bill and usage, in one record."""
     sources = analysis_allocation(spark, data_dir)
-    return audit.source_audit(sources.bill, sources.key_totals(), audit.project_regions(sources.usage))
+    return audit.source_audit(sources.bill, sources.usage)
 
 
 def source_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from carbon_ledger import ReconciliationError
 from carbon_ledger.operators.allocation import allocate_staged
-from carbon_ledger.operators.audit import bill_profile
+from carbon_ledger.operators.audit import bill_grains, bill_profile
 from carbon_ledger.operators.projects import project_chargeback, project_hotspots, project_match_flag
 from carbon_ledger.operators.reconciliation import key_reconciliation, reconcile, require_reconciled
 from carbon_ledger.operators.regions import region_proxy_intensity
@@ -92,7 +92,7 @@ def test_material_regions(spark):
 
 def test_micro_rows_include_zeros_and_credits(spark):
     bill = raw_bill(spark, [billed("disk", kg) for kg in (-1.0, 0.0, 1e-6, 2e-6, None)])
-    assert_rows(bill_profile(bill).drop("bill_total_kg"), [(1, 3)])
+    assert_rows(bill_profile(bill_grains(bill)).drop("bill_total_kg"), [(1, 3)])
 
 
 skus = st.sampled_from("wxyz")
