@@ -4,8 +4,6 @@ The source lines are written once and never again. Corrections are stored beside
 read, so merging a batch costs as much as the batch, and merging it twice changes nothing.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from carbon_ledger.operators.cleaning import clean_lines, clean_source
@@ -18,27 +16,6 @@ from carbon_ledger.sources.buckets import BucketedLines
 from carbon_ledger.sources.tables import write_table
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """A bill or usage as it stood after some batch: its `source` lines and the `winners` among their revisions."""
-
-    source: BucketedLines
-    winners: DataFrame
-    layout: Layout
-
-    def lines(self) -> DataFrame:
-        """All current lines, each with its `origin` and `origin_id`."""
-        return revised_lines(self.source.all(), self.winners, self.layout)
-
-    def lines_of(self, wanted: DataFrame) -> DataFrame:
-        """The current lines of the keys, or of the projects, in the stored table `wanted`, shaped like source lines."""
-        layout, columns = self.layout, wanted.columns
-        stored = self.source.near(wanted) if columns == list(KEY) else self.source.all()
-        source = balanced_join(stored, wanted, columns, "left_semi", left_id=[layout.row_id])
-        winners = balanced_join(self.winners, wanted, columns, "left_semi", left_id=["revision_id"])
-        return revised_lines(source, winners, layout).withColumnRenamed("origin_id", layout.row_id)
-
-
 class RevisedTable:
     """A bill or usage that is kept in `folder`. It starts from `raw`, unless an earlier run has started it."""
 
@@ -46,17 +23,30 @@ class RevisedTable:
         lines = clean_source(raw, layout).select(layout.row_id, *layout.columns)
         self.source = BucketedLines.store(lines, f"{folder}/source", source=raw)
         self._layout = layout
-        self._winners = KeyedTable(
-            raw.sparkSession, f"{folder}/revisions", layout.revision_schema, layout.address, EFFECT_ORDER
-        )
+        stored_as = layout.revision_schema, layout.address, EFFECT_ORDER, self.source.buckets
+        self._winners = KeyedTable(raw.sparkSession, f"{folder}/revisions", *stored_as)
 
     def merge(self, revisions: DataFrame) -> None:
         """Take in a batch of raw revisions. Deletes are kept too, so a late, older revision cannot undo one."""
         self._winners.upsert(clean_lines(revisions, self._layout))
 
-    def snapshot(self) -> Snapshot:
-        """The table after all revisions that have been merged so far."""
-        return Snapshot(self.source, materialize(self._winners.current()), self._layout)
+    def lines(self) -> DataFrame:
+        """All current lines, each with its `origin` and `origin_id`."""
+        return revised_lines(self.source.all(), materialize(self._winners.current()), self._layout)
+
+    def lines_of(self, wanted: DataFrame) -> DataFrame:
+        """The current lines of the keys, or of the projects, in the stored table `wanted`, shaped like source lines.
+
+        For keys, only their buckets are read.
+        """
+        layout, columns = self._layout, wanted.columns
+        if columns == list(KEY):
+            source, winners = self.source.near(wanted), self._winners.current(near=wanted)
+        else:
+            source, winners = self.source.all(), self._winners.current()
+        source = balanced_join(source, wanted, columns, "left_semi", left_id=[layout.row_id])
+        winners = balanced_join(winners, wanted, columns, "left_semi", left_id=["revision_id"])
+        return revised_lines(source, materialize(winners), layout).withColumnRenamed("origin_id", layout.row_id)
 
 
 def merge_revisions(raw: DataFrame, revisions: DataFrame, layout: Layout, folder: str, batches: int = 3) -> DataFrame:
@@ -64,7 +54,7 @@ def merge_revisions(raw: DataFrame, revisions: DataFrame, layout: Layout, folder
     table = RevisedTable(raw, layout, folder)
     for batch in arrival_batches(revisions, "received_at", batches):
         table.merge(batch)
-    return table.snapshot().lines()
+    return table.lines()
 
 
 @short_lived_scratch()

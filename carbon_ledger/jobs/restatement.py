@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from carbon_ledger.jobs.corrections import RevisedTable, Snapshot
+from carbon_ledger.jobs.corrections import RevisedTable
 from carbon_ledger.operators.allocation import Allocation, key_totals
 from carbon_ledger.operators.cleaning import clean_lines
 from carbon_ledger.operators.revisions import change_status
@@ -31,11 +31,12 @@ _PROJECT_TOTALS = "project_id string, allocated_kg double"
 
 @dataclass(frozen=True)
 class Revised:
-    """After a batch of corrections: the lines on the keys that it touched, and the whole usage."""
+    """After a batch of corrections: the keys that it touched, the lines on them, and the whole usage."""
 
+    touched_keys: DataFrame
     touched_bill: DataFrame
     touched_usage: DataFrame
-    usage: Snapshot
+    usage: RevisedTable
 
 
 class RevisedSources:
@@ -48,7 +49,8 @@ class RevisedSources:
             partial(RevisedTable, raw_bill, BILL, f"{folder}/bill"),
             partial(RevisedTable, raw_usage, USAGE, f"{folder}/usage"),
         )
-        self.keys = KeyedTable(self._spark, f"{folder}/key_totals", _KEY_TOTALS, KEY)
+        buckets = max(self._bill.source.buckets, self._usage.source.buckets, key=lambda buckets: buckets.count)
+        self.keys = KeyedTable(self._spark, f"{folder}/key_totals", _KEY_TOTALS, KEY, buckets=buckets)
         if not self.keys.exists():
             self.keys.upsert(key_totals(self._bill.source.all(), self._usage.source.all()))
 
@@ -59,18 +61,18 @@ class RevisedSources:
     def apply(self, bill_revisions: DataFrame, usage_revisions: DataFrame) -> Revised:
         """Merge a batch of each feed and total the keys that they touch again."""
         addressed = stack(clean_lines(bill_revisions, BILL), clean_lines(usage_revisions, USAGE))
-        bill, usage, touched = run_together(
+        *_, touched = run_together(
             self._spark,
-            partial(_merged, self._bill, bill_revisions),
-            partial(_merged, self._usage, usage_revisions),
+            partial(self._bill.merge, bill_revisions),
+            partial(self._usage.merge, usage_revisions),
             partial(materialize, addressed.select(*KEY).distinct()),
         )
         bill_lines, usage_lines = run_together(
-            self._spark, partial(bill.lines_of, touched), partial(usage.lines_of, touched)
+            self._spark, partial(self._bill.lines_of, touched), partial(self._usage.lines_of, touched)
         )
         without_lines = {"bill_lines": 0, "usage_lines": 0, "matched": False}
         self.keys.upsert(touched.join(key_totals(bill_lines, usage_lines), list(KEY), "left").fillna(without_lines))
-        return Revised(bill_lines, usage_lines, usage)
+        return Revised(touched, bill_lines, usage_lines, self._usage)
 
 
 class ProjectTotals:
@@ -104,8 +106,3 @@ class ProjectTotals:
         before = self._totals.initial().withColumnRenamed("allocated_kg", "before_kg")
         after = self.current().withColumnRenamed("allocated_kg", "after_kg")
         return before.join(after, "project_id", "full").withColumn("status", change_status())
-
-
-def _merged(table: RevisedTable, revisions: DataFrame) -> Snapshot:
-    table.merge(revisions)
-    return table.snapshot()

@@ -6,14 +6,16 @@ nothing, and writing an incomplete one again starts it afresh. Earlier batches a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carbon_ledger.plans.ranking import top_rows
+from carbon_ledger.sources.buckets import UNDIVIDED, Buckets
 from carbon_ledger.sources.filesystem import numbered_children
-from carbon_ledger.sources.tables import is_complete, small_table, write_once
+from carbon_ledger.sources.tables import is_complete, small_table
 
 # Part of the stored format: every batch of a keyed table whose number is a multiple of this holds the whole table, so
 # that a reader never merges more batches than this.
@@ -35,6 +37,7 @@ class BatchTable:
     spark: SparkSession
     folder: str
     schema: str
+    buckets: Buckets = UNDIVIDED
 
     def has(self, batch: int) -> bool:
         """Whether `batch` has been written completely."""
@@ -43,21 +46,22 @@ class BatchTable:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Add `rows` as `batch`, unless that has already happened, and return the batch as stored."""
         columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
-        write_once(rows.select(*columns), self._path(batch))
-        return self.spark.read.schema(self.schema).parquet(self._path(batch))
+        self.buckets.write_once(rows.select(*columns), self._path(batch))
+        return self.read([batch]).drop("batch")
 
     def batches(self) -> list[int]:
         """The complete batches, in order. They are written one after another, so only the last can be incomplete."""
         begun = numbered_children(self.spark, self.folder, "batch")
         return begun[:-1] if begun and not self.has(begun[-1]) else begun
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some or all complete batches, each with its `batch`."""
+    def read(self, batches: Sequence[int] | None = None, in_buckets: Column | str = "true") -> DataFrame:
+        """The rows of some or all complete batches and buckets, each with its `batch`."""
         paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
         schema = f"{self.schema}, batch bigint"
         if not paths:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        rows = self.spark.read.schema(f"{schema}, bucket int").option("basePath", self.folder).parquet(*paths)
+        return rows.where(in_buckets).drop("bucket")
 
     def latest(self) -> DataFrame:
         """The rows of the last complete batch, for a table in which each batch is a whole new version."""
@@ -77,10 +81,20 @@ class KeyedTable:
         key: The columns that identify a row. They are never null.
         version: The columns whose greatest value marks a key's current row. Without them the last write wins, and a
             write must not repeat a key.
+        buckets: How the rows are divided by provider and SKU, which must then be part of `key`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], version: Sequence[str] = ()):
-        self._log = BatchTable(spark, folder, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        version: Sequence[str] = (),
+        buckets: Buckets = UNDIVIDED,
+    ):
+        self.buckets = buckets
+        self._log = BatchTable(spark, folder, schema, buckets)
         self._key = list(key)
         self._version = list(version)
 
@@ -97,13 +111,14 @@ class KeyedTable:
             rows = self._newest(earlier.unionByName(rows.withColumn("batch", F.lit(batch)).select(*earlier.columns)))
         self._log.append(batch, rows)
 
-    def current(self) -> DataFrame:
-        """The current row of every key. Later writes do not affect the returned table."""
+    def current(self, near: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those in the buckets of `near`. Later writes do not affect the result."""
         batches = _since_snapshot(self._log.batches())
+        read = self._log.read if near is None else partial(self._log.read, in_buckets=self.buckets.holding(near))
         if self._version:
-            return self._newest(self._log.read(batches))
+            return self._newest(read(batches))
         # Any change beats the snapshot, which is therefore only filtered. It is not shuffled while the changes are few.
-        snapshot, changes = self._log.read(batches[:1]).drop("batch"), self._log.read(batches[1:])
+        snapshot, changes = read(batches[:1]).drop("batch"), read(batches[1:])
         return self._newest(changes).unionByName(snapshot.join(changes, self._key, "left_anti"))
 
     def initial(self) -> DataFrame:

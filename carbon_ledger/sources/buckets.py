@@ -1,7 +1,7 @@
-"""Fixed lines that are looked up by key again and again, as a stream does with every batch.
+"""Tables that are looked up by key again and again, as a stream does with every batch.
 
-They are stored once, in one subfolder per hash bucket of the key. A batch with few keys then reads a few buckets
-instead of the whole table.
+They are stored in one subfolder per hash bucket of the key. A batch with few keys then reads a few buckets instead of
+the whole table.
 """
 
 import math
@@ -21,27 +21,61 @@ _MOST_BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
-class BucketedLines:
-    """Stored lines with the column `bucket`, and the number of `buckets` that their keys were hashed into."""
+class Buckets:
+    """A division of all keys into `count` buckets. With one, a table need not have keys at all."""
 
-    stored: DataFrame
-    buckets: int
+    count: int = 1
 
     @classmethod
-    def store(cls, lines: DataFrame, folder: str, source: DataFrame) -> "BucketedLines":
-        """Write `lines` to `folder`, unless an earlier run has done so, and return what is there.
-
-        The number of buckets follows from the size of `source`, the table behind the lines, which is cheap to count.
-        """
-        spark = lines.sparkSession
-        (buckets,) = numbered_children(spark, folder, "buckets") or [_buckets_for(source)]
-        path, placed = f"{folder}/buckets={buckets}", lines.withColumn("bucket", _bucket(buckets))
-        if buckets > 1:
+    def of_folder(cls, folder: str, source: DataFrame) -> "Buckets":
+        """The buckets that an earlier run chose for `folder`, or else enough for `source`, which is cheap to count."""
+        if chosen := numbered_children(source.sparkSession, folder, "buckets"):
+            return cls(*chosen)
+        lines_per_bucket = _TASKS_PER_BUCKET * limits.task_rows(source.sparkSession)
+        return cls(min(max(math.ceil(source.count() / lines_per_bucket), 1), _MOST_BUCKETS))
+
+    def subfolder(self, folder: str) -> str:
+        """Where in `folder` to store a table so that `of_folder` finds these buckets again."""
+        return f"{folder}/buckets={self.count}"
+
+    def bucket(self) -> Column:
+        """The bucket of a row's key."""
+        return F.pmod(F.hash(*KEY), F.lit(self.count)) if self.count > 1 else F.lit(0)
+
+    def holding(self, keys: DataFrame) -> Column:
+        """Whether the column `bucket` names the bucket of any of `keys`."""
+        if self.count == 1:
+            return F.lit(True)
+        wanted = keys.agg(F.collect_set(self.bucket())).first()[0]
+        return F.expr(f"bucket IN ({', '.join(map(str, [-1, *wanted]))})")
+
+    def write_once(self, rows: DataFrame, path: str) -> None:
+        """Store `rows` with their `bucket`, unless a complete table is at `path`."""
+        placed = rows.withColumn("bucket", self.bucket())
+        if self.count > 1:
             # Rebalancing lets several tasks write the bucket of a hot key.
             write_once(placed.hint("rebalance", "bucket"), path, partition_by=["bucket"])
         else:
             write_once(placed, path)
-        return cls(spark.read.schema(placed.schema).parquet(path), buckets)
+
+
+UNDIVIDED = Buckets()
+
+
+@dataclass(frozen=True)
+class BucketedLines:
+    """Fixed lines, `stored` once with the column `bucket`, and the `buckets` that their keys were hashed into."""
+
+    stored: DataFrame
+    buckets: Buckets
+
+    @classmethod
+    def store(cls, lines: DataFrame, folder: str, source: DataFrame) -> "BucketedLines":
+        """Write `lines`, which come from the table `source`, to `folder` unless an earlier run has done so."""
+        buckets = Buckets.of_folder(folder, source)
+        buckets.write_once(lines, buckets.subfolder(folder))
+        reader = lines.sparkSession.read.schema(lines.withColumn("bucket", buckets.bucket()).schema)
+        return cls(reader.parquet(buckets.subfolder(folder)), buckets)
 
     def all(self) -> DataFrame:
         """Every line."""
@@ -49,16 +83,4 @@ class BucketedLines:
 
     def near(self, keys: DataFrame) -> DataFrame:
         """The lines of the given `keys`, among the other lines of their buckets."""
-        if self.buckets == 1:
-            return self.all()
-        wanted = keys.agg(F.collect_set(_bucket(self.buckets))).first()[0]
-        return self.stored.where(f"bucket IN ({', '.join(map(str, wanted)) or 'NULL'})").drop("bucket")
-
-
-def _buckets_for(source: DataFrame) -> int:
-    lines_per_bucket = _TASKS_PER_BUCKET * limits.task_rows(source.sparkSession)
-    return min(max(math.ceil(source.count() / lines_per_bucket), 1), _MOST_BUCKETS)
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.hash(*KEY), F.lit(buckets))
+        return self.stored.where(self.buckets.holding(keys)).drop("bucket")

@@ -13,15 +13,22 @@ from carbon_ledger.plans.scope import stack
 from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import BILL, KEY, USAGE
 from carbon_ledger.sources.batches import BatchTable, KeyedTable
+from carbon_ledger.sources.tables import small_table
 from carbon_ledger.streaming.base import StreamJob, first_arrivals
 
 LATE_AFTER_HOURS = 24
 
 
 class RestatedPortfolioStream(StreamJob):
-    """Keeps each provider's billed, matched and overhead kg current while both inputs are being corrected."""
+    """Keeps each provider's billed, matched and overhead kg current while both inputs are being corrected.
 
-    _TOTALS = "provider string, bill_lines bigint, billed_kg double, matched_kg double, overhead_kg double"
+    The totals are stored per bucket of keys, so a batch adds up only the buckets that it touches.
+    """
+
+    _MEASURES = ("bill_lines", "billed_kg", "matched_kg", "overhead_kg")
+    _TOTALS = (
+        "key_bucket int, provider string, bill_lines bigint, billed_kg double, matched_kg double, overhead_kg double"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, raw_bill: DataFrame, raw_usage: DataFrame):
         """Store the sources and their totals, unless an earlier run on `folder` has done so."""
@@ -29,21 +36,23 @@ class RestatedPortfolioStream(StreamJob):
         self._sources = RevisedSources(raw_bill, raw_usage, folder)
         # Version 0 holds the totals of the sources, and version n + 1 those after batch n.
         self._versions = BatchTable(spark, f"{folder}/provider_totals", self._TOTALS)
-        self._versions.append(0, self._provider_totals())
+        self._versions.append(0, self._subtotals(self._sources.keys.current()))
 
     def plan(self, bill_revisions: DataFrame, usage_revisions: DataFrame) -> DataFrame:
         return _one_feed(bill_revisions, usage_revisions)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._sources.apply(*_two_feeds(self.stored(rows)))
-        self._versions.append(batch + 1, self._provider_totals())
+        keys, touched = self._sources.keys, self._sources.apply(*_two_feeds(self.stored(rows))).touched_keys
+        earlier = self._versions.latest().withColumn("bucket", F.col("key_bucket"))
+        unchanged = earlier.where(~keys.buckets.holding(touched))
+        self._versions.append(batch + 1, stack(unchanged, self._subtotals(keys.current(near=touched))))
 
     def result(self) -> DataFrame:
-        return self._versions.latest()
+        return self._versions.latest().groupBy("provider").agg(*(F.sum(name).alias(name) for name in self._MEASURES))
 
-    def _provider_totals(self) -> DataFrame:
-        providers = self._sources.keys.current().where("bill_lines > 0").groupBy("provider")
-        return providers.agg(
+    def _subtotals(self, keys: DataFrame) -> DataFrame:
+        billed = keys.where("bill_lines > 0").withColumn("key_bucket", self._sources.keys.buckets.bucket())
+        return billed.groupBy("key_bucket", "provider").agg(
             F.sum("bill_lines").alias("bill_lines"),
             total("billed_kg").alias("billed_kg"),
             total("billed_kg", where=F.col("matched")).alias("matched_kg"),
@@ -99,12 +108,14 @@ class RevisionActivityStream(StreamJob):
 class FollowUpStream(StreamJob):
     """Pairs each bill correction with the usage corrections that follow on its key, or shows that there are none.
 
-    A batch reopens only the bill corrections that share a key with it and lie close enough in time.
+    A batch reopens only the bill corrections that share a key with it and lie close enough in time. The table
+    `periods` says which moments each earlier batch covers, so that batches of other times are not even listed.
     """
 
     output_mode = "update"
 
     _REVISIONS = "feed string, revision_id bigint, provider string, sku string, revised_at timestamp, moment bigint"
+    _PERIODS = "arrival bigint, earliest bigint, latest bigint"
     _FOLLOW_UPS = (
         "revision_id bigint, provider string, sku string, revised_at timestamp, follow_ups bigint, "
         "first_follow_up_at timestamp"
@@ -113,6 +124,7 @@ class FollowUpStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._revisions = BatchTable(spark, f"{folder}/revisions", self._REVISIONS)
+        self._periods = KeyedTable(spark, f"{folder}/periods", self._PERIODS, ["arrival"])
         self._follow_ups = KeyedTable(spark, f"{folder}/follow_ups", self._FOLLOW_UPS, ["revision_id"])
 
     def plan(self, bill_revisions: DataFrame, usage_revisions: DataFrame) -> DataFrame:
@@ -126,8 +138,11 @@ class FollowUpStream(StreamJob):
         first, last = arrived.agg(F.min("moment"), F.max("moment")).first()
         if first is None:
             return
-        window = FOLLOW_UP_HOURS * MICROS_PER_HOUR
-        nearby = self._revisions.read().where(F.col("moment").between(first - window, last + window))
+        self._periods.upsert(small_table(self.spark, [(batch, first, last)], self._PERIODS))
+        start, end = first - FOLLOW_UP_HOURS * MICROS_PER_HOUR, last + FOLLOW_UP_HOURS * MICROS_PER_HOUR
+        overlapping = self._periods.current().where((F.col("earliest") <= end) & (F.col("latest") >= start))
+        nearby = self._revisions.read([period.arrival for period in overlapping.collect()])
+        nearby = nearby.where(F.col("moment").between(start, end))
         touched = materialize(arrived.select(*KEY).distinct())
         bill, usage = _two_feeds(balanced_join(nearby, touched, KEY, "left_semi", left_id=["revision_id"]))
         self._follow_ups.upsert(usage_follow_ups(bill.where(F.col("moment") <= last), usage))

@@ -14,7 +14,7 @@ from carbon_ledger.plans.scope import stack
 from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import BILL, KEY, SHARED_OVERHEAD, USAGE
 from carbon_ledger.sources.batches import BatchTable, KeyedTable
-from carbon_ledger.sources.buckets import BucketedLines
+from carbon_ledger.sources.buckets import BucketedLines, Buckets
 from carbon_ledger.streaming.base import StreamJob, running_totals
 
 
@@ -101,7 +101,8 @@ class UsageCoverageStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, raw_bill: DataFrame):
         """Start the coverage table with every key of `raw_bill`, unless an earlier run on `folder` has done so."""
         super().__init__(spark, folder)
-        self._coverage = KeyedTable(spark, f"{folder}/coverage", self._COVERAGE, KEY)
+        buckets = Buckets.of_folder(f"{folder}/coverage", raw_bill)
+        self._coverage = KeyedTable(spark, buckets.subfolder(f"{folder}/coverage"), self._COVERAGE, KEY, (), buckets)
         if not self._coverage.exists():
             billed = clean_lines(raw_bill, BILL).groupBy(*KEY).agg(total("emissions_kg").alias("billed_kg"))
             unused = ("0 AS total_share", "0 AS usage_lines", "0 AS active_projects", "-1 AS last_batch")
@@ -120,9 +121,10 @@ class UsageCoverageStream(StreamJob):
             F.sum("usage_lines").alias("usage_lines"),
             F.expr("count_if(is_new AND project_id IS NOT NULL) AS new_projects"),
         )
-        outdated = self._coverage.current().where(F.col("last_batch") < batch).drop("total_share", "usage_lines")
+        updates = self.stored(updates)
+        outdated = self._coverage.current(updates).where(F.col("last_batch") < batch).drop("total_share", "usage_lines")
         updated = {"active_projects": F.col("active_projects") + F.col("new_projects"), "last_batch": F.lit(batch)}
-        self._coverage.upsert(outdated.join(self.stored(updates), list(KEY)).withColumns(updated))
+        self._coverage.upsert(outdated.join(updates, list(KEY)).withColumns(updated))
 
     def result(self) -> DataFrame:
         return self._coverage.current().drop("last_batch").withColumn("matched", F.col("total_share") > 0)

@@ -3,13 +3,14 @@
 from carbon_ledger import RawTables
 from carbon_ledger.jobs.corrections import RevisedTable
 from carbon_ledger.jobs.restatement import ProjectTotals
-from carbon_ledger.schema import BILL
+from carbon_ledger.schema import BILL, USAGE
 from carbon_ledger.sources import batches
 from carbon_ledger.sources.batches import BatchTable, KeyedTable, arrival_batches
-from carbon_ledger.sources.buckets import BucketedLines
+from carbon_ledger.sources.buckets import BucketedLines, Buckets
 from carbon_ledger.sources.tables import small_table
+from carbon_ledger.streaming.corrections import RestatedPortfolioStream
 from tests.support.compare import assert_matches_definition, assert_rows
-from tests.support.tables import billed, hour, raw_bill
+from tests.support.tables import billed, hour, raw_bill, raw_usage, used
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
@@ -48,7 +49,7 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, divided_plans, tmp_p
     lines = spark.range(4000).selectExpr("id", "'a' AS provider", "if(id % 3 = 0, 'hot', string(id % 100)) AS sku")
     BucketedLines.store(lines, str(tmp_path), source=lines)
     stored = BucketedLines.store(lines.limit(1), str(tmp_path), source=lines.limit(1))
-    assert (stored.buckets, stored.all().count()) == (10, 4000)
+    assert (stored.buckets.count, stored.all().count()) == (10, 4000)
     wanted = lines.where("sku = '7'")
     nearby = stored.near(wanted)
     assert_rows(nearby.where("sku = '7'"), wanted.collect())
@@ -56,6 +57,22 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, divided_plans, tmp_p
     assert stored.near(lines.limit(0)).isEmpty()
 
 
+def test_a_batch_on_one_key_needs_no_other_bucket(spark, divided_plans, tmp_path):
+    skus = [f"sku {number}" for number in range(1500)]
+    bill, usage = [billed(sku, 1.0) for sku in skus], [used(sku, "p1", 1.0) for sku in skus]
+    sources = raw_bill(spark, bill), raw_usage(spark, usage)
+    job = RestatedPortfolioStream(spark, str(tmp_path), *sources)
+    (own,) = sources[0].where("sku = 'sku 7'").select(Buckets(4).bucket()).first()
+    others = [path for path in tmp_path.glob("**/bucket=*/*.parquet") if path.parent.name != f"bucket={own}"]
+    assert len(others) >= 9
+    for path in others:
+        path.write_bytes(b"spoiled for the test, so that reading it fails")
+
+    correction = small_table(spark, [(1, "upsert", *billed("sku 7", 5.0), hour(0), hour(0))], BILL.revision_schema)
+    job.apply(job.plan(correction, small_table(spark, [], USAGE.revision_schema)), 0)
+    assert_rows(job.result(), [("a", 1500, 1504, 1504, 0)])
+
+
 def test_arrival_batches_are_consecutive_and_complete(spark):
     parts = [sorted(row.id for row in part.collect()) for part in arrival_batches(spark.range(90), "id", 3)]
     assert sum(parts, []) == list(range(90))
@@ -72,7 +89,7 @@ def test_a_late_older_revision_undoes_neither_an_update_nor_a_delete(spark, tmp_
     for batch in (newer, older, older, newer):
         table = RevisedTable(source, BILL, str(tmp_path))
         table.merge(small_table(spark, batch, BILL.revision_schema))
-        lines = table.snapshot().lines().select("origin", "origin_id", "sku", "emissions_kg")
+        lines = table.lines().select("origin", "origin_id", "sku", "emissions_kg")
         assert_rows(lines, [("revision", 1, "updated", 2.0), ("source", 4, "kept", 1.0), ("source", 5, "kept", 1.0)])
 
 
