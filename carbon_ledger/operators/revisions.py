@@ -11,7 +11,8 @@ from carbon_ledger.functions.numbers import total
 from carbon_ledger.functions.times import MICROS_PER_HOUR, utc_day
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.ranking import rank_rows
-from carbon_ledger.plans.scope import stack
+from carbon_ledger.plans.scope import WHOLE, stack
+from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import FULL_GRAIN, KEY, MICRO_KG, Layout
 
 # Of two revisions, the one that is greater in these columns took effect later.
@@ -73,10 +74,11 @@ def bill_history(bill: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def restated_bill_timeline(history: DataFrame) -> DataFrame:
-    """Each provider's `billed_kg` as it stood at the end of every UTC day on which its `bill_history` changed.
+    """Every provider's `billed_kg` at the end of every UTC day on which the `bill_history` changed for any provider.
 
-    This is the total that a report of that day would have shown. `change_kg` is what the day's corrections added, and
-    `versions_opened` and `versions_closed` count them.
+    Days are those on which corrections took effect, so they include corrections that arrived only later. A provider's
+    balance is carried over the days that do not touch it, and each day therefore adds up to the whole bill. `change_kg`
+    is what the day's corrections added, and `versions_opened` and `versions_closed` count them.
     """
     moves = stack(
         history.selectExpr("provider", "valid_from AS moment", "emissions_kg AS kg", "true AS opens"),
@@ -88,8 +90,13 @@ def restated_bill_timeline(history: DataFrame) -> DataFrame:
         F.count_if(F.col("opens").isNull()).alias("versions_closed"),
         total("kg").alias("change_kg"),
     )
+    days = materialize(days)
+    # The calendar is one short list, as a year adds at most 366 days to it.
+    calendar = WHOLE.attach(days.select("provider").distinct(), WHOLE.aggregate(days, days=F.collect_set("day")))
+    every_day = stack(days, calendar.select("provider", F.explode("days").alias("day"))).fillna(0)
+    every_day = every_day.groupBy("provider", "day").agg(*(F.sum(name).alias(name) for name in days.columns[2:]))
     so_far = Window.partitionBy("provider").orderBy(F.asc_nulls_first("day"))
-    return days.withColumn("billed_kg", F.sum("change_kg").over(so_far)).where("day IS NOT NULL")
+    return every_day.withColumn("billed_kg", F.sum("change_kg").over(so_far)).where("day IS NOT NULL")
 
 
 def usage_follow_ups(bill_revisions: DataFrame, usage_revisions: DataFrame, hours: int = FOLLOW_UP_HOURS) -> DataFrame:
