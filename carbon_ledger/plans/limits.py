@@ -1,9 +1,10 @@
-"""The size limits by which plans are chosen. They change how work is divided, never a result."""
+"""Size limits. They decide how work is divided, or refuse outright what one task cannot hold; none cuts a result."""
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.carbonLedger.broadcastBytes"
 TASK_ROWS = "spark.carbonLedger.taskRows"
+SHEET_BYTES = "spark.carbonLedger.sheetBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -23,6 +24,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "200000"))
 
 
+def sheet_bytes(spark: SparkSession) -> int:
+    """The largest unpacked size of a sheet. A workbook with a larger one is rejected, so that it exhausts no task."""
+    return int(spark.conf.get(SHEET_BYTES, str(2**29)))
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for work that adaptive execution cannot merge. A single machine needs only one per core."""
     tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))

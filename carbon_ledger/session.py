@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A join whose smaller side turns out to be under this size in every partition need not sort the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A megabyte of workbooks takes seconds to unpack, so small shuffles should not be merged into too few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state grows with the data, so it is kept on disk rather than on the heap.

@@ -3,10 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,14 +35,13 @@ def numbered_children(spark: SparkSession, folder: str, kind: str) -> list[int]:
     return sorted(int(number) for found_kind, _, number in names if found_kind == kind)
 
 
-def empty_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, datetime]]:
-    """The path and time of change of each file of no bytes at or below the paths that match `pattern`."""
-    filesystem, location = _locate(spark, pattern)
-    for root in filesystem.globStatus(location):
-        entries = filesystem.listFiles(root.getPath(), True)
-        while entries.hasNext():
-            if (entry := entries.next()).getLen() == 0:
-                yield entry.getPath().toString(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for `scan`. The list is handed over without leaving the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    locations = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(locations, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([^:/]+):///', '$1:/') AS path"
+    return DataFrame(listed.toDF(), spark).selectExpr(path)
 
 
 def make_process_folder(spark: SparkSession, folder: str) -> str:

@@ -10,12 +10,15 @@ from carbon_ledger.sources.exports import read_csv_table
 CATALOG_PREFIX = "table:"
 
 
-def read_lines(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
-    """A raw bill or usage: `table:<name>` in the catalog, a path that ends in `.csv`, or any other path as Parquet."""
+def read_lines(spark: SparkSession, location: str, layout: Layout, multi_line: bool = True) -> DataFrame:
+    """A raw bill or usage: `table:<name>` in the catalog, a path that ends in `.csv`, or any other path as Parquet.
+
+    Turn `multi_line` off for CSV whose fields hold no line breaks, so that several tasks can share a large file.
+    """
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
     if _ends_in(location, ".csv"):
-        return read_csv_table(spark, location, layout)
+        return read_csv_table(spark, location, layout, multi_line)
     return spark.read.parquet(location)
 
 

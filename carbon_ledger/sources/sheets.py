@@ -12,10 +12,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from carbon_ledger.functions.numbers import is_bad_number
 from carbon_ledger.functions.text import strip
-from carbon_ledger.plans import limits
 from carbon_ledger.schema import Layout
-from carbon_ledger.sources.filesystem import empty_files
-from carbon_ledger.sources.tables import small_table
+from carbon_ledger.sources.filesystem import listed_files
 
 OK = "ok"
 
@@ -24,18 +22,20 @@ SHEET_TYPE = StructType().add("header", ArrayType(StringType())).add("rows", Arr
 
 
 def scan_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """The files with `extension` at or below `path`, as `file_path`, `delivered_at` and `file_bytes`."""
+    """The files with `extension` at or below `path`, as `file_path`, `delivered_at` and `file_bytes`.
+
+    Spark's scan passes over empty files, but an empty delivery must be reported like any other faulty one. Those files
+    are added, without a time.
+    """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
     found = reader.load(path).select("path", "modificationTime", "content")
-    # Spark's scan passes over empty files, but an empty delivery must be reported like any other faulty one.
-    empty = [(*file, b"") for file in empty_files(spark, path) if file[0].endswith(f".{extension}")]
-    return small_table(spark, empty, "file_path string, delivered_at timestamp, file_bytes binary").union(found)
+    empty = listed_files(found).join(found, "path", "left_anti").select("path", F.lit(None), F.lit(b""))
+    return found.union(empty).toDF("file_path", "delivered_at", "file_bytes")
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
-    """Each `file_path` once, spread over all tasks, since reading a file costs far more than moving it."""
-    tasks = limits.parallelism(files.sparkSession)
-    return files.dropDuplicates(["file_path"]).repartition(tasks, F.xxhash64("file_path"))
+    """Each `file_path` once. One shuffle, before which every task merges its own copies, also spreads the files."""
+    return files.dropDuplicates(["file_path"])
 
 
 def header_positions(sheet: Column, layout: Layout) -> Column:
@@ -79,8 +79,17 @@ def line_count(sheet: Column) -> Column:
     return F.size(sheet["rows"]).cast("bigint")
 
 
-def raw_lines(files: DataFrame, layout: Layout, number: str) -> DataFrame:
-    """Replace the columns `sheet` and `positions` by the sheet's rows: their `number` and the text of each column."""
+def raw_lines(files: DataFrame, layout: Layout, number: str, extra_columns: bool = False) -> DataFrame:
+    """Replace the columns `sheet` and `positions` by the sheet's rows: their `number` and the text of each column.
+
+    With `extra_columns`, the lists `extra_headers` and `extra_values` hold all other columns that have a header.
+    """
     kept = files.drop("sheet", "positions").columns
-    cells = (f"get(cells, positions[{i}]) AS {column}" for i, column in enumerate(layout.columns))
-    return files.selectExpr(*kept, "positions", "inline(sheet.rows)").selectExpr(*kept, f"number AS {number}", *cells)
+    cells = [F.get("cells", F.col("positions")[i]).alias(column) for i, column in enumerate(layout.columns)]
+    headers = F.transform("sheet.header", lambda text, i: F.struct(strip(text).alias("text"), i.alias("place")))
+    extra = F.filter(headers, lambda header: (header["text"] != "") & ~F.array_contains("positions", header["place"]))
+    if extra_columns:
+        values = F.transform("extra.place", lambda place: F.get("cells", place))
+        cells += [F.col("extra.text").alias("extra_headers"), values.alias("extra_values")]
+    rows = files.withColumn("extra", extra).selectExpr(*kept, "positions", "extra", "inline(sheet.rows)")
+    return rows.select(*kept, F.col("number").alias(number), *cells)

@@ -72,11 +72,12 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{placement}", location=location and full_path(spark, location))
 
 
-def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as the Parquet table `name` in `folder`, in place of an earlier one, and return it as stored."""
     path = f"{folder}/{name}"
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.select(*frame.columns) if partition_by else stored
 
 
 def write_once(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -51,6 +51,10 @@ class Workbooks:
         """`check` the files now and keep the result, so that each is unpacked once however often it is used."""
         return cls(materialize(cls.check(files).files))
 
+    def only(self, paths: DataFrame) -> "Workbooks":
+        """The workbooks whose `file_path` is among `paths`. They are selected now, so that no other is read again."""
+        return Workbooks(materialize(self.files.join(paths, "file_path", "left_semi")))
+
     def validation(self) -> DataFrame:
         """Each file's `status`, what is `missing`, and its numbers of bad cells and lines.
 
@@ -62,7 +66,7 @@ class Workbooks:
         """The `file_path` and other `columns` of the files whose status is 'ok'."""
         return self.files.where(F.col("status") == sheets.OK).select("file_path", *columns)
 
-    def lines(self, layout: Layout) -> DataFrame:
+    def lines(self, layout: Layout, extra_columns: bool = False) -> DataFrame:
         """The cleaned lines of one sheet of the accepted files, each with its `file_path` and `sheet_row`."""
         files = self.accepted(F.col(layout.name).alias("sheet"), F.col(f"{layout.name}_positions").alias("positions"))
-        return clean_lines(sheets.raw_lines(files, layout, number="sheet_row"), layout)
+        return clean_lines(sheets.raw_lines(files, layout, "sheet_row", extra_columns), layout)

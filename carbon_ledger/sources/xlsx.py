@@ -8,10 +8,10 @@ import io
 import math
 import posixpath
 import sys
-import zlib
 from collections.abc import Collection, Iterator, Mapping
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
-from zipfile import BadZipFile, ZipFile
+from typing import IO
+from xml.etree.ElementTree import Element, fromstring, iterparse
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,13 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from carbon_ledger.plans import limits
+from carbon_ledger.schema import LAYOUTS
 from carbon_ledger.sources.sheets import SHEET_TYPE
 
 # The code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What a damaged, encrypted or foreign file raises while it is unpacked.
-_DAMAGE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+# The last row and the last column that the format allows.
+_MOST_ROWS, _MOST_COLUMNS = 2**20, 2**14
+
+# The memory that even an absent cell takes once its row has been unpacked.
+_CELL_BYTES = 8
+
+_READ_HEADERS = {layout.sheet: list(layout.headers.values()) for layout in LAYOUTS}
 
 # Cells take far more memory than the archive, so they are handed back to Spark after this much of it.
 _PACKED_BYTES_PER_BATCH = 2**20
@@ -43,12 +50,12 @@ def unpack_workbooks(files: DataFrame, sheets: Mapping[str, str]) -> DataFrame:
     """
     kept = files.drop("file_bytes").schema
     added = [StructField("readable", BooleanType()), *(StructField(column, SHEET_TYPE) for column in sheets)]
-    schema = StructType([*kept.fields, *added])
+    schema, max_bytes = StructType([*kept.fields, *added]), limits.sheet_bytes(files.sparkSession)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sheet_type = to_arrow_type(SHEET_TYPE)
         for batch in _small_batches(batches):
-            books = [read_sheets(content.as_py(), sheets.values()) for content in batch["file_bytes"]]
+            books = [read_sheets(content.as_py(), sheets.values(), max_bytes) for content in batch["file_bytes"]]
             readable = pa.array([book is not None for book in books])
             cells = [pa.array([(book or {}).get(name) for book in books], sheet_type) for name in sheets.values()]
             yield pa.record_batch([*batch.select(kept.names).columns, readable, *cells], schema.names)
@@ -56,21 +63,25 @@ def unpack_workbooks(files: DataFrame, sheets: Mapping[str, str]) -> DataFrame:
     return files.mapInArrow(unpack, schema)
 
 
-def read_sheets(content: bytes, names: Collection[str]) -> dict[str, dict] | None:
-    """The header and rows of those of the named sheets that a workbook has, or None if it is no valid workbook."""
+def read_sheets(content: bytes, names: Collection[str], max_bytes: int = sys.maxsize) -> dict[str, dict] | None:
+    """The header and rows of those of the named sheets that a workbook has.
+
+    The result is None if it is no valid workbook, or if one of its parts would unpack to more than `max_bytes`.
+    """
     try:
         with ZipFile(io.BytesIO(content)) as archive:
-            book = _Workbook(archive)
+            book = _Workbook(archive, max_bytes)
             return {name: book.sheet(name) for name in names if name in book.sheet_parts}
-    except _DAMAGE:
+    # Each decompressor and parser fails in its own way on damaged bytes, and no file may stop the others.
+    except Exception:
         return None
 
 
 class _Workbook:
-    def __init__(self, archive: ZipFile):
-        self._archive = archive
+    def __init__(self, archive: ZipFile, max_bytes: int):
+        self._archive, self._max_bytes = archive, max_bytes
         main_part = self._linked_parts("")["officeDocument"]
-        root, parts = fromstring(archive.read(main_part)), self._linked_parts(main_part)
+        root, parts = self._parsed(main_part), self._linked_parts(main_part)
         if not root.tag.endswith("workbook"):
             raise ValueError("The archive is another kind of document.")
         namespace = root.tag.removesuffix("workbook")
@@ -86,27 +97,36 @@ class _Workbook:
         self._shared = [self._joined_text(string) for string in strings]
 
     def sheet(self, name: str) -> dict:
-        """Row 1 as the header, and every other row that holds a value, cut to the header's width."""
-        header, rows, number = [], [], 0
+        """Row 1 as the header, and every other row that holds a value, cut to the header's width.
+
+        In extra columns, which are only handed back, flags and fractions stay as the file stores them.
+        """
+        header, extra, rows, number = [], set(), [], 0
         for row in self._elements(self.sheet_parts[name], self._row):
             number = int(row.get("r", number + 1))
-            values = self._values(row)
+            values = self._values(row, extra)
+            if not 0 < number <= _MOST_ROWS or values and not 0 <= min(values) <= max(values) < _MOST_COLUMNS:
+                raise ValueError("A cell lies outside any sheet.")
             if number == 1:
                 header = [values.get(column, "") for column in range(max(values, default=-1) + 1)]
+                leftmost = {text.strip(): column for column, text in sorted(values.items(), reverse=True)}
+                extra = values.keys() - {leftmost.get(text) for text in _READ_HEADERS.get(name, ())}
             elif values:
                 rows.append({"number": number, "cells": [values.get(column) for column in range(len(header))]})
+            if len(rows) * len(header) * _CELL_BYTES > self._max_bytes:
+                raise ValueError("The sheet is too large for one task.")
         return {"header": header, "rows": rows}
 
-    def _values(self, row: Element) -> dict[int, str]:
+    def _values(self, row: Element, extra: Collection[int]) -> dict[int, str]:
         values, column = {}, -1
         for cell in row:
             address = cell.get("r")
             column = _column_index(address.rstrip("0123456789")) if address else column + 1
-            if value := self._cell_text(cell):
+            if value := self._cell_text(cell, column in extra):
                 values[column] = value
         return values
 
-    def _cell_text(self, cell: Element) -> str | None:
+    def _cell_text(self, cell: Element, as_stored: bool) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             return "".join(map(self._joined_text, cell.findall(self._inline)))
@@ -115,20 +135,29 @@ class _Workbook:
             return None
         if kind == "s":
             return self._shared[int(stored)]
-        if kind == "b":
+        if kind == "b" and not as_stored:
             return str(stored == "1")
-        return _number_text(stored) if kind == "n" else stored
+        return _number_text(stored, as_stored) if kind == "n" else stored
 
     def _joined_text(self, string: Element) -> str:
         return "".join(piece.findtext(self._text, "") for piece in (string, *string.findall(self._run)))
 
     def _elements(self, part: str, tag: str) -> Iterator[Element]:
         if self._archive.getinfo(part).file_size <= _BYTES_PARSED_AT_ONCE:
-            return fromstring(self._archive.read(part)).iter(tag)
+            return self._parsed(part).iter(tag)
         return self._streamed_elements(part, tag)
 
+    def _parsed(self, part: str) -> Element:
+        with self._open(part) as stream:
+            return fromstring(stream.read())
+
+    def _open(self, part: str) -> IO[bytes]:
+        if self._archive.getinfo(part).file_size > self._max_bytes:
+            raise ValueError("The part is too large for one task.")
+        return self._archive.open(part)
+
     def _streamed_elements(self, part: str, tag: str) -> Iterator[Element]:
-        with self._archive.open(part) as stream:
+        with self._open(part) as stream:
             for _, element in iterparse(stream):
                 if element.tag == tag:
                     yield element
@@ -138,7 +167,7 @@ class _Workbook:
         """The archive paths that `part` refers to, under both the id and the type of each link."""
         folder, name = posixpath.split(part)
         parts = {}
-        for link in fromstring(self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+        for link in self._parsed(posixpath.join(folder, "_rels", f"{name}.rels")):
             path = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
             parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = path
         return parts
@@ -151,14 +180,14 @@ def _column_index(letters: str) -> int:
     return number - 1
 
 
-def _number_text(stored: str) -> str:
+def _number_text(stored: str, as_stored: bool) -> str:
     """A whole number as its digits, so that a numeric project id equals the same id typed as text."""
     if stored.isdigit():
         return stored
     number = float(stored)
     if number.is_integer():
         return str(int(number))
-    return repr(number) if math.isfinite(number) else stored
+    return repr(number) if math.isfinite(number) and not as_stored else stored
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

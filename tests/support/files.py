@@ -19,7 +19,7 @@ class Xml(str):
     """A cell or a row that is given as ready markup."""
 
 
-def workbook(sheets: Mapping[str, Sequence], shared_strings: Sequence[str] = ()) -> bytes:
+def workbook(sheets: Mapping[str, Sequence], shared_strings: Sequence[str] = (), method: int = ZIP_DEFLATED) -> bytes:
     """An XLSX file. Text is stored inline, and None leaves a cell out."""
     entries = "".join(f'<sheet name="{name}" sheetId="{i + 1}" r:id="link{i}"/>' for i, name in enumerate(sheets))
     links = [("worksheet", f"worksheets/part{i}.xml") for i in range(len(sheets))]
@@ -32,7 +32,7 @@ def workbook(sheets: Mapping[str, Sequence], shared_strings: Sequence[str] = ())
     for i, rows in enumerate(sheets.values()):
         markup = "".join(_row(number, row) for number, row in enumerate(rows, start=1))
         parts[f"xl/worksheets/part{i}.xml"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{markup}</sheetData></worksheet>'
-    return archive(parts)
+    return archive(parts, method)
 
 
 def delivery(bill: Sequence[Sequence], usage: Sequence[Sequence]) -> bytes:
@@ -40,9 +40,9 @@ def delivery(bill: Sequence[Sequence], usage: Sequence[Sequence]) -> bytes:
     return workbook({BILL.sheet: [BILL_HEADER, *bill], USAGE.sheet: [USAGE_HEADER, *usage]})
 
 
-def archive(parts: Mapping[str, str]) -> bytes:
+def archive(parts: Mapping[str, str], method: int = ZIP_DEFLATED) -> bytes:
     content = io.BytesIO()
-    with ZipFile(content, "w", ZIP_DEFLATED) as packed:
+    with ZipFile(content, "w", method) as packed:
         for name, text in parts.items():
             packed.writestr(name, text)
     return content.getvalue()
