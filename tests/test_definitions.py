@@ -4,11 +4,12 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from carbon_ledger.queries.catalog import all_queries
 from carbon_ledger.queries.definitions import defined_names
 from tests.support.compare import assert_matches_definition
+from tests.support.plans import executed_plans
 
 QUERIES = all_queries()
 
@@ -20,10 +21,10 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 def comparisons(request, spark, divided_session) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected comparisons, run several at a time, since one query on small tables leaves most cores idle."""
 
-    def compare(session: SparkSession, name: str, data_dir: str) -> DataFrame:
-        result = QUERIES[name](session, data_dir)
-        assert_matches_definition(result, name, data_dir)
-        return result
+    def compare(session: SparkSession, name: str, data_dir: str) -> list[str]:
+        with executed_plans(session) as plans:
+            assert_matches_definition(QUERIES[name](session, data_dir), name, data_dir)
+        return plans
 
     pool, started = ThreadPoolExecutor(5), {}
     for test in request.session.items:
@@ -37,10 +38,9 @@ def comparisons(request, spark, divided_session) -> Iterator[dict[tuple[str, str
 
 @pytest.mark.parametrize("data", ["generated_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
-def test_query_matches_its_definition_with_a_scalable_plan(comparisons, capsys, name, data):
-    comparisons.pop((name, data)).result().explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def test_query_matches_its_definition_with_scalable_plans(comparisons, name, data):
+    plans = comparisons.pop((name, data)).result()
+    assert plans and not [operator for plan in plans for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in defined_names()])
