@@ -13,12 +13,15 @@ from carbon_ledger.functions.labels import REGION_SUFFIX
 from carbon_ledger.jobs import ingest, warehouse
 from carbon_ledger.jobs.allocation_run import run_allocation
 from carbon_ledger.jobs.analysis import Assumptions, run_analysis
-from carbon_ledger.jobs.charts import build_chart_data
+from carbon_ledger.jobs.annual_close import close_years
+from carbon_ledger.jobs.charts import build_chart_data, chart_workbooks
 from carbon_ledger.jobs.corrections import write_bill_history
 from carbon_ledger.jobs.quarantine import quarantine_sources
 from carbon_ledger.jobs.restatement import ProjectTotals
 from carbon_ledger.jobs.statements import issue_statements
 from carbon_ledger.jobs.workbook_analysis import run_workbook_analysis
+from carbon_ledger.operators.accounts import ACCOUNT_MONTH
+from carbon_ledger.operators.cleaning import require_columns
 from carbon_ledger.operators.levers import STANDARD_LEVERS, read_catalog
 from carbon_ledger.operators.portfolio import GROWTH
 from carbon_ledger.operators.regions import MATERIAL_SHARE
@@ -57,15 +60,17 @@ _STREAMS = {
 _ARGUMENTS = {
     "--bill": {"required": True, "help": "the raw bill: a Parquet path, a .csv path or table:<name>"},
     "--usage": {"required": True, "help": "the raw usage: a Parquet path, a .csv path or table:<name>"},
+    "--split-csv": {"action": "store_true", "help": "no CSV field holds a line break, so tasks can share a large file"},
     "--tables": {"required": True, "help": "folder of raw Parquet tables"},
     "--output": {"required": True, "help": "folder to write to"},
     "--input": {"required": True, "help": "output folder of an earlier analysis"},
-    "--workbook": {"help": "after analyze-workbooks: the file_path of the workbook to chart"},
+    "--workbook": {"help": "after analyze-workbooks: the file_path of one workbook to chart instead of all"},
     "--workbooks": {"required": True, "help": "an XLSX file, a folder of them, a .parquet table or table:<name>"},
     "--exports": {"help": "a folder of CSV exports, a .parquet table or table:<name>"},
     "--bill-csv": {"help": "for a single workbook: the export of its bill"},
     "--usage-csv": {"help": "for a single workbook: the export of its usage"},
     "--folder-per-workbook": {"action": "store_true", "help": "give each workbook a subfolder in every output"},
+    "--extra-columns": {"action": "store_true", "help": "also store the overhead with its sheets' extra columns"},
     "--growth": {"type": float, "default": GROWTH, "help": "next year's projects relative to today's"},
     "--material-share": {"type": float, "default": MATERIAL_SHARE, "help": "least share of a material region"},
     "--levers": {"help": "a Parquet catalog of savings levers to size in place of the three standard ones"},
@@ -82,6 +87,7 @@ _ARGUMENTS = {
     "query": {"choices": list(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
 }
 
+_SOURCES = ("--bill", "--usage", "--split-csv")
 _DELIVERY = ("--workbooks", "--exports", "--bill-csv", "--usage-csv")
 _ANALYSIS = ("--output", "--growth", "--material-share", "--levers", "--region-suffix")
 
@@ -124,27 +130,40 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("analyze", "--bill", "--usage", *_ANALYSIS)
+@_command("analyze", *_SOURCES, *_ANALYSIS)
 def _analyze(spark: SparkSession, options: Namespace) -> None:
     """Publish the whole analysis of one bill, with the data behind its charts."""
     _show(run_analysis(*_sources(spark, options), options.output, options.bill, _assumptions(spark, options)))
     build_chart_data(spark, options.output, f"{options.output}/charts", suffix=options.region_suffix)
 
 
-@_command("analyze-workbooks", *_DELIVERY, *_ANALYSIS, "--folder-per-workbook")
+@_command("analyze-workbooks", *_DELIVERY, *_ANALYSIS, "--folder-per-workbook", "--extra-columns")
 def _analyze_workbooks(spark: SparkSession, options: Namespace) -> None:
-    """Publish the whole analysis of each workbook and, if only one passes, the data behind its charts."""
-    assumptions = _assumptions(spark, options)
-    report = run_workbook_analysis(*_delivery(spark, options), options.output, options.folder_per_workbook, assumptions)
+    """Publish the whole analysis of each workbook, with the data behind its charts."""
+    choices = options.folder_per_workbook, _assumptions(spark, options), options.extra_columns
+    report = run_workbook_analysis(*_delivery(spark, options), options.output, *choices)
     _show(report)
-    passed = report.where(F.col("status") == OK).take(2)
-    if not passed:
+    build_chart_data(spark, options.output, f"{options.output}/charts", suffix=options.region_suffix)
+    if report.where(F.col("status") == OK).isEmpty():
         raise LedgerError("No workbook could be analysed.")
-    if len(passed) == 1:
-        build_chart_data(spark, options.output, f"{options.output}/charts", passed[0].file_path, options.region_suffix)
 
 
-@_command("allocate", "--bill", "--usage", "--output")
+@_command("chart-workbooks", *_DELIVERY, *_ANALYSIS)
+def _chart_workbooks(spark: SparkSession, options: Namespace) -> None:
+    """Publish only the data behind each workbook's charts."""
+    assumptions = _assumptions(spark, options)
+    _show(chart_workbooks(*_delivery(spark, options), options.output, assumptions, options.region_suffix))
+
+
+@_command("close-years", "--workbooks", "--output")
+def _close_years(spark: SparkSession, options: Namespace) -> None:
+    """Total each account's reconciled months by year. The workbooks must come as a table with account and month."""
+    workbooks = read_files(spark, options.workbooks, scan_workbooks)
+    require_columns(workbooks, ACCOUNT_MONTH, "table of workbooks")
+    _show(close_years(workbooks, options.output))
+
+
+@_command("allocate", *_SOURCES, "--output")
 def _allocate(spark: SparkSession, options: Namespace) -> None:
     """Store the allocation with its audit trail."""
     summary = run_allocation(*_sources(spark, options), options.output)
@@ -159,7 +178,7 @@ def _chart_data(spark: SparkSession, options: Namespace) -> None:
     _show(build_chart_data(spark, options.input, options.output, options.workbook, options.region_suffix))
 
 
-@_command("issue-statements", "--bill", "--usage", "--output")
+@_command("issue-statements", *_SOURCES, "--output")
 def _issue_statements(spark: SparkSession, options: Namespace) -> None:
     """Write each project's carbon statement."""
     issue_statements(*_sources(spark, options), options.output)
@@ -187,7 +206,7 @@ def _cross_check(spark: SparkSession, options: Namespace) -> None:
     _show(ingest.cross_check_sources(*_delivery(spark, options), options.output))
 
 
-@_command("quarantine-lines", "--bill", "--usage", "--output")
+@_command("quarantine-lines", *_SOURCES, "--output")
 def _quarantine_lines(spark: SparkSession, options: Namespace) -> None:
     """Separate the raw lines that fail a data test from those that pass."""
     _show(quarantine_sources(*_sources(spark, options), options.output).groupBy("source_table", "reason").count())
@@ -243,7 +262,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sources(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
-    return read_lines(spark, options.bill, BILL), read_lines(spark, options.usage, USAGE)
+    multi_line = not options.split_csv
+    return read_lines(spark, options.bill, BILL, multi_line), read_lines(spark, options.usage, USAGE, multi_line)
 
 
 def _assumptions(spark: SparkSession, options: Namespace) -> Assumptions:

@@ -1,15 +1,22 @@
-"""Rebuilding the data behind the six presentation charts from the saved outputs of an analysis run."""
+"""The data behind the six presentation charts, from the saved outputs of an analysis run or straight from workbooks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbon_ledger.functions.labels import REGION_SUFFIX
+from carbon_ledger.jobs.analysis import STANDARD_ASSUMPTIONS, Analysis, Assumptions, Outputs
+from carbon_ledger.jobs.workbook_analysis import STATUS_TABLE, screen_workbooks
 from carbon_ledger.operators import reports
 from carbon_ledger.operators.regions import INDEX
-from carbon_ledger.plans.concurrency import run_together
-from carbon_ledger.plans.scope import WHOLE, stack
+from carbon_ledger.plans.scope import WHOLE, Scope, stack
 from carbon_ledger.plans.scratch import short_lived_scratch
+from carbon_ledger.sources.filesystem import exists
 from carbon_ledger.sources.outputs import OutputFolder
+from carbon_ledger.sources.sheets import OK
+from carbon_ledger.sources.tables import write_table
+
+# A workbook often has one material region, whose index is 1 but for rounding error.
+_WORKBOOK_INDEX_DECIMALS = 9
 
 _MIX = "billed_emissions_kgco2 double, share_of_total double"
 
@@ -41,8 +48,8 @@ def build_chart_data(
 ) -> DataFrame:
     """Read `CHART_INPUTS` from `input_dir` and write one CSV table per chart to `output_dir`.
 
-    For the outputs of a run over workbooks, `workbook` is the `file_path` of the one to chart. `suffix` is the
-    hosting domain, which labels leave out of a region's name.
+    The outputs of a run over workbooks give charts for each, with its `file_path`, or for `workbook` alone. `suffix`
+    is the hosting domain, which labels leave out of a region's name.
 
     Returns:
         The bars of all charts, as written: `report`, `position`, `label`, `value` and, for regions, `band`.
@@ -50,44 +57,68 @@ def build_chart_data(
     Raises:
         MissingOutputsError: If any of the inputs is missing.
     """
-    source, target = OutputFolder(spark, input_dir), OutputFolder(spark, output_dir)
+    source, scope = OutputFolder(spark, input_dir), WHOLE
     source.require(CHART_INPUTS)
-    charts = _charts(spark, {name: _saved(source, name, workbook) for name in CHART_INPUTS}, suffix)
-    target.write({f"{name}.csv": bars.orderBy("position") for name, bars in charts.items()})
+    is_wanted = F.lit(True) if workbook is None else F.col("file_path") == workbook
+    if workbook is not None or exists(spark, f"{input_dir}/{STATUS_TABLE}"):
+        passed = spark.read.parquet(f"{input_dir}/{STATUS_TABLE}").where(F.col("status") == OK)
+        scope = Scope(passed.where(is_wanted).select("file_path"))
+    units = "".join(f"{column} string, " for column in scope.columns)
+    saved = {name: source.read(name, units + schema).where(is_wanted) for name, schema in CHART_INPUTS.items()}
+    return _publish(saved, OutputFolder(spark, output_dir), suffix, scope)
+
+
+@short_lived_scratch()
+def chart_workbooks(
+    workbook_files: DataFrame,
+    export_files: DataFrame | None,
+    output_dir: str,
+    assumptions: Assumptions = STANDARD_ASSUMPTIONS,
+    suffix: str = REGION_SUFFIX,
+) -> DataFrame:
+    """Write the six charts of every workbook that passes, and the table `workbook_status`, in place of earlier ones.
+
+    Returns:
+        The bars, as `build_chart_data` gives them.
+    """
+    screened = screen_workbooks(workbook_files, export_files)
+    write_table(screened.verdicts, output_dir, STATUS_TABLE)
+    outputs = Analysis(screened.allocation, assumptions).outputs()
+    return _publish(outputs, OutputFolder(workbook_files.sparkSession, output_dir), suffix, screened.allocation.scope)
+
+
+def _publish(outputs: Outputs, target: OutputFolder, suffix: str, scope: Scope) -> DataFrame:
+    charts = _charts(outputs, suffix, scope)
+    target.write({f"{name}.csv": bars.orderBy(*scope.by("position")) for name, bars in charts.items()})
     written = {name: target.read(f"{name}.csv", bars.schema) for name, bars in charts.items()}
-    return stack(*(bars.select(F.lit(name).alias("report"), "*") for name, bars in written.items()))
+    all_bars = stack(*(bars.withColumn("report", F.lit(name)) for name, bars in written.items()))
+    return all_bars.select(*scope.by("report", "position", "label", "value", "band"))
 
 
-def _saved(source: OutputFolder, name: str, workbook: str | None) -> DataFrame:
-    if workbook is None:
-        return source.read(name, CHART_INPUTS[name])
-    return source.read(name, f"file_path string, {CHART_INPUTS[name]}").where(F.col("file_path") == workbook)
+def _charts(outputs: Outputs, suffix: str, scope: Scope) -> dict[str, DataFrame]:
+    def bars(report: DataFrame, measure: str, *extra: str) -> DataFrame:
+        return report.select(*scope.by("position", "label"), F.col(measure).cast("double").alias("value"), *extra)
 
+    def footprint(dimension: str) -> DataFrame:
+        mix = outputs[f"{dimension}_mix.csv"]
+        return bars(reports.footprint_percent(mix, f"{dimension}_category", scope.columns), "percent")
 
-def _charts(spark: SparkSession, saved: dict[str, DataFrame], suffix: str) -> dict[str, DataFrame]:
-    by_usage, by_product, regions = run_together(
-        spark,
-        lambda: reports.footprint_percent(saved["usage_mix.csv"], "usage_category"),
-        lambda: reports.footprint_percent(saved["product_mix.csv"], "product_category"),
-        lambda: reports.region_ranking_report(saved["region_proxy_intensity.csv"], suffix),
-    )
-    counts = _project_counts(saved["portfolio_summary.csv"], saved["calculation_summary.json"])
+    counts = _project_counts(outputs["portfolio_summary.csv"], outputs["calculation_summary.json"], scope)
+    largest = reports.top_project_report(outputs["project_hotspots.csv"], suffix=suffix, scope=scope)
+    decimals = _WORKBOOK_INDEX_DECIMALS if scope.columns else None
+    regions = reports.region_ranking_report(outputs["region_proxy_intensity.csv"], suffix, scope, decimals)
     return {
-        "usage_footprint": _bars(by_usage, "percent"),
-        "product_footprint": _bars(by_product, "percent"),
-        "funnel": _bars(reports.project_funnel(counts), "projects"),
-        "top_projects": _bars(reports.top_project_report(saved["project_hotspots.csv"], suffix=suffix), "tonnes"),
-        "region_ranking": _bars(regions, INDEX, "band"),
-        "growth": _bars(reports.growth_report(saved["growth_targets.csv"]), "tonnes"),
+        "usage_footprint": footprint("usage"),
+        "product_footprint": footprint("product"),
+        "funnel": bars(reports.project_funnel(counts, scope), "projects"),
+        "top_projects": bars(largest, "tonnes"),
+        "region_ranking": bars(regions, INDEX, "band"),
+        "growth": bars(reports.growth_report(outputs["growth_targets.csv"], scope=scope), "tonnes"),
     }
 
 
-def _project_counts(summary: DataFrame, calculation: DataFrame) -> DataFrame:
+def _project_counts(summary: DataFrame, calculation: DataFrame, scope: Scope) -> DataFrame:
     metrics = {"projects": "projects_total", "active_projects": "projects_with_positive_share"}
     counts = {name: F.expr(f"bigint(max(if(metric = '{metric}', value, NULL)))") for name, metric in metrics.items()}
-    allocated = calculation.selectExpr("projects_with_exact_allocation AS allocated_projects")
-    return WHOLE.record(WHOLE.aggregate(summary, **counts), allocated)
-
-
-def _bars(report: DataFrame, measure: str, *extra: str) -> DataFrame:
-    return report.select("position", "label", F.col(measure).cast("double").alias("value"), *extra)
+    allocated = calculation.selectExpr(*scope.by("projects_with_exact_allocation AS allocated_projects"))
+    return scope.record(scope.aggregate(summary, **counts), allocated)

@@ -4,25 +4,70 @@ There is no loop over the files. `file_path` is part of every grouping and join,
 same Spark jobs.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbon_ledger.jobs.analysis import STANDARD_ASSUMPTIONS, Analysis, Assumptions
 from carbon_ledger.jobs.ingest import SOURCE_NOTES, load_delivery
+from carbon_ledger.operators.allocation import WEIGHT, Allocation
 from carbon_ledger.operators.deliveries import allocate_workbooks, source_notes
 from carbon_ledger.operators.reconciliation import reconcile
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.scratch import materialize, short_lived_scratch
+from carbon_ledger.schema import BILL
 from carbon_ledger.sources.outputs import OutputFolder
 from carbon_ledger.sources.sheets import OK
 from carbon_ledger.sources.tables import write_table
 from carbon_ledger.sources.workbooks import Workbooks
 
 STATUS_TABLE = "workbook_status"
+REVIEW_TABLE = "overhead_for_review"
 
 _HEADLINE = ("billed_kg", "allocated_kg", "overhead_kg", "projects", "allocated_projects")
 
 
+@dataclass(frozen=True)
+class Screening:
+    """A delivery after all checks.
+
+    Attributes:
+        workbooks: Every workbook.
+        verdicts: Each one's `status`: that of its validation, or 'bad_export', 'unreconciled' or 'ok'.
+        notes: The `source_notes` of those that passed.
+        allocation: The allocation of those that passed.
+    """
+
+    workbooks: Workbooks
+    verdicts: DataFrame
+    notes: DataFrame
+    allocation: Allocation
+
+    def overhead_for_review(self) -> DataFrame:
+        """The unmatched bill lines by `sheet_row`, with the `extra_headers` and `extra_values` of their sheets."""
+        passed = self.allocation
+        lines = self.workbooks.lines(BILL, extra_columns=True).withColumn(BILL.row_id, F.col("sheet_row"))
+        lines = lines.join(passed.scope.members, "file_path", "left_semi")
+        overhead = Allocation(lines, passed.usage, passed.scope, passed.keys).overhead()
+        added = WEIGHT, "allocation_method", "extra_headers", "extra_values"
+        return overhead.select("file_path", "sheet_row", *BILL.columns, *added)
+
+
+def screen_workbooks(workbook_files: DataFrame, export_files: DataFrame | None) -> Screening:
+    """Validate, cross-check, allocate and reconcile every workbook alone."""
+    workbooks, exports = load_delivery(workbook_files, export_files)
+    trial = allocate_workbooks(workbooks)
+    notes, keys = run_together(
+        workbook_files.sparkSession,
+        lambda: materialize(source_notes(workbooks, exports).withColumn("file_path", F.col("numeric_source_of_truth"))),
+        lambda: trial.keys,
+    )
+    verdicts = materialize(_verdicts(workbooks, notes, reconcile(keys, scope=trial.scope)))
+    passed = verdicts.where(F.col("status") == OK)
+    return Screening(workbooks, verdicts, notes.join(passed, "file_path", "left_semi"), trial.only(passed))
+
+
 @short_lived_scratch()
 def run_workbook_analysis(
     workbook_files: DataFrame,
@@ -30,35 +75,40 @@ def run_workbook_analysis(
     output_dir: str,
     folder_per_workbook: bool = False,
     assumptions: Assumptions = STANDARD_ASSUMPTIONS,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Analyse every workbook alone and publish the 15 outputs of those that pass, in place of earlier ones.
 
     Every output has the column `file_path`. With `folder_per_workbook` it becomes a subfolder of each output instead,
     which suits a few workbooks but makes many small files. Exports are only cross-checked and never allocated.
+    With `extra_columns`, the table of `export_overhead` is written as well.
 
     Returns:
         The table `workbook_status`, also stored in `output_dir`. A workbook's `status` is that of its validation, or
         'bad_export', 'unreconciled' or 'ok'; the last comes with its headline figures.
     """
-    spark = workbook_files.sparkSession
-    workbooks, exports = load_delivery(workbook_files, export_files)
-    trial = allocate_workbooks(workbooks)
-    notes, keys = run_together(
-        spark,
-        lambda: materialize(source_notes(workbooks, exports).withColumn("file_path", F.col("numeric_source_of_truth"))),
-        lambda: trial.keys,
-    )
-    verdicts = materialize(_verdicts(workbooks, notes, reconcile(keys, scope=trial.scope)))
-    passed = verdicts.where(F.col("status") == OK)
-
-    analysis = Analysis(trial.only(passed), assumptions)
-    outputs = {**analysis.outputs(), SOURCE_NOTES: notes.join(passed, "file_path", "left_semi")}
-    OutputFolder(spark, output_dir).write(outputs, partition_by=["file_path"] if folder_per_workbook else [])
+    screened = screen_workbooks(workbook_files, export_files)
+    analysis, partition_by = Analysis(screened.allocation, assumptions), ["file_path"] if folder_per_workbook else []
+    outputs = {**analysis.outputs(), SOURCE_NOTES: screened.notes}
+    OutputFolder(workbook_files.sparkSession, output_dir).write(outputs, partition_by)
+    if extra_columns:
+        write_table(screened.overhead_for_review(), output_dir, REVIEW_TABLE, partition_by)
 
     figures = analysis.figures.join(outputs["calculation_summary.json"], "file_path").selectExpr(
         "file_path", *_HEADLINE, "top_10_project_concentration AS top_10_concentration"
     )
-    return write_table(verdicts.join(figures, "file_path", "left"), output_dir, STATUS_TABLE)
+    return write_table(screened.verdicts.join(figures, "file_path", "left"), output_dir, STATUS_TABLE)
+
+
+@short_lived_scratch()
+def export_overhead(workbook_files: DataFrame, export_files: DataFrame | None, output_dir: str) -> DataFrame:
+    """Store and return `overhead_for_review`, with which the owners of unmatched bill lines can recognise them.
+
+    It covers the workbooks that pass. The table `workbook_status` says why the others did not.
+    """
+    screened = screen_workbooks(workbook_files, export_files)
+    write_table(screened.verdicts, output_dir, STATUS_TABLE)
+    return write_table(screened.overhead_for_review(), output_dir, REVIEW_TABLE)
 
 
 def _verdicts(workbooks: Workbooks, notes: DataFrame, balances: DataFrame) -> DataFrame:

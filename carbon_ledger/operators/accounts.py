@@ -5,15 +5,21 @@ left out. Windows run over an account's months only after each month has been re
 however many files an account delivers.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carbon_ledger.functions.numbers import or_zero, safe_ratio, total
+from carbon_ledger.operators.allocation import Allocation
 from carbon_ledger.operators.deliveries import allocate_workbooks
 from carbon_ledger.operators.portfolio import billed_total
 from carbon_ledger.operators.revisions import change_status
+from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.ranking import top_rows
-from carbon_ledger.schema import BILL, KEY
+from carbon_ledger.plans.scope import stack
+from carbon_ledger.plans.scratch import materialize
+from carbon_ledger.schema import BILL, KEY, SHARED_OVERHEAD
 from carbon_ledger.sources.sheets import OK
 from carbon_ledger.sources.workbooks import Workbooks
 
@@ -87,25 +93,64 @@ def workbook_correction_impact(workbooks: Workbooks) -> DataFrame:
     compared = versions.agg(
         F.min_by("file_path", "rank").alias("file_path"), F.max_by("file_path", "rank").alias("earlier_path")
     )
-    allocated = allocate_workbooks(workbooks).allocated_by("project_id")
-    amounts = allocated.selectExpr("file_path", "project_id", "allocated_kg AS kg")
-    projects = _before_and_after(compared.where("file_path != earlier_path"), amounts)
+    compared = materialize(compared.where("file_path != earlier_path"))
+    involved = workbooks.only(compared.select(F.explode(F.array("file_path", "earlier_path")).alias("file_path")))
+    allocated = allocate_workbooks(involved).allocated_by("project_id")
+    projects = _before_and_after(compared, allocated.selectExpr("file_path", "project_id", "allocated_kg AS kg"))
     return projects.withColumn("status", change_status()).where("status != 'same'")
 
 
-def delivery_gaps(workbooks: Workbooks) -> DataFrame:
-    """The months without a current workbook, from the first to the last month for which an account sent any file.
+def delivery_gaps(workbooks: Workbooks, through: date | None = None) -> DataFrame:
+    """The months without a current workbook, from the first for which an account sent any file.
+
+    Args:
+        workbooks: All delivered files.
+        through: A day in the last month that is due. By default, that is the latest month of any account's file.
 
-    `rejected_files` tells a month that has to be sent again from one that never came, where it is 0.
+    Returns:
+        Each `missing_month`. `rejected_files` tells a month that has to be sent again from one that never came, where
+        it is 0. `is_trailing` marks the months after the account's last file: it may be late, or have been closed.
     """
     months = workbooks.files.dropna(subset=list(ACCOUNT_MONTH)).groupBy(*ACCOUNT_MONTH)
-    delivered = months.agg(F.count("*").alias("files"), F.bool_or(F.col("status") == OK).alias("is_covered"))
-    before_next = F.add_months(F.lead("billing_month").over(_months_of_account()), -1)
-    spans = delivered.withColumn("span_end", F.greatest(before_next, "billing_month"))
-    calendar = spans.selectExpr("*", "explode(sequence(billing_month, span_end, INTERVAL 1 MONTH)) AS month")
-    return calendar.where("month > billing_month OR NOT is_covered").selectExpr(
-        "billing_account", "month AS missing_month", "if(month = billing_month, files, 0) AS rejected_files"
+    is_covered = F.bool_or(F.col("status") == OK).alias("is_covered")
+    delivered = materialize(months.agg(F.count("*").alias("files"), is_covered))
+    last_due = F.lit(through) if through else delivered.select(F.max("billing_month")).scalar()
+    spans = delivered.withColumns({"due": last_due, "next_month": F.lead("billing_month").over(_months_of_account())})
+    span_end = "greatest(coalesce(add_months(next_month, -1), due), billing_month)"
+    calendar = spans.selectExpr("*", f"explode(sequence(billing_month, {span_end}, INTERVAL 1 MONTH)) AS month")
+    return calendar.where("month <= due AND (month > billing_month OR NOT is_covered)").selectExpr(
+        "billing_account",
+        "month AS missing_month",
+        "if(month = billing_month, files, 0) AS rejected_files",
+        "month > billing_month AND next_month IS NULL AS is_trailing",
+    )
+
+
+def annual_footprints(allocation: Allocation, months: DataFrame) -> DataFrame:
+    """Each account's projects and shared overhead by calendar year, without extrapolating over missing months.
+
+    Args:
+        allocation: Workbooks that have each been allocated alone.
+        months: The `file_path` that counts for each account and month.
+
+    Returns:
+        Per account, `billing_year`, `kind` and `project_id`: the `emissions_kg`, the number of `months` behind them and
+        their `share_of_bill`. The overhead has the project '' and counts all months.
+    """
+    scope = allocation.scope
+    totals = scope.record(scope.aggregate(allocation.keys, kg=F.sum("overhead_kg"), billed_kg=F.sum("billed_kg")))
+    projects = allocation.allocated_by("project_id")
+    monthly = stack(
+        projects.selectExpr("file_path", "'project' AS kind", "project_id", "allocated_kg AS kg"),
+        totals.withColumns({"kind": F.lit(SHARED_OVERHEAD), "project_id": F.lit("")}),
     )
+    year = ["billing_account", "billing_year"]
+    dated = months.select("file_path", "billing_account", F.year("billing_month").alias("billing_year"))
+    yearly = monthly.join(dated, "file_path").groupBy(*year, "kind", "project_id")
+    yearly = yearly.agg(total("kg").alias("emissions_kg"), F.count("*").alias("months"))
+    bills = materialize(totals.join(dated, "file_path").groupBy(*year).agg(total("billed_kg").alias("billed_kg")))
+    footprints = balanced_join(yearly, bills, year, left_id=["project_id"])
+    return footprints.select(*yearly.columns, safe_ratio("emissions_kg", "billed_kg").alias("share_of_bill"))
 
 
 def _months_of_account() -> WindowSpec:

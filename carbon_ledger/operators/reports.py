@@ -1,16 +1,18 @@
-"""The numbers behind the presentation charts: ordered, labelled and in the units shown."""
+"""The numbers behind the presentation charts: ordered, labelled and in the units shown.
+
+A chart has one bar per category or region of an input that is already aggregated, so a plain window numbers them.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbon_ledger.functions.labels import REGION_SUFFIX, intensity_band, short_region
 from carbon_ledger.operators.portfolio import BASELINE, FLAT_TARGET
 from carbon_ledger.operators.projects import ALLOCATED
 from carbon_ledger.operators.regions import INDEX, IS_MATERIAL
-from carbon_ledger.plans.ranking import rank_rows
-from carbon_ledger.plans.scope import WHOLE
+from carbon_ledger.plans.scope import WHOLE, Scope
 from carbon_ledger.schema import PROJECT_REGION
 
 KG_PER_TONNE = 1000
@@ -31,19 +33,22 @@ def footprint_percent(mix: DataFrame, category: str, group_by: Sequence[str] = (
 
     A mix of several dimensions is numbered within each, given `group_by=["dimension"]`.
     """
-    ranked = rank_rows(mix, [-F.col("billed_emissions_kgco2"), category], group_by)
-    return ranked.selectExpr(*group_by, "rank AS position", f"{category} AS label", "share_of_total * 100 AS percent")
+    position = _position(group_by, F.desc("billed_emissions_kgco2"), category)
+    return mix.select(*group_by, position, F.col(category).alias("label"), F.expr("share_of_total * 100 AS percent"))
 
 
-def project_funnel(counts: DataFrame) -> DataFrame:
+def project_funnel(counts: DataFrame, scope: Scope = WHOLE) -> DataFrame:
     """All projects, those with usage and those with an allocation, from a record of `project_counts`."""
-    return _bars(counts, "projects", [(F.lit(label), F.col(count)) for label, count in _FUNNEL.items()])
+    return _bars(counts, "projects", [(F.lit(label), F.col(count)) for label, count in _FUNNEL.items()], scope)
 
 
-def top_project_report(ranked_projects: DataFrame, count: int = 10, suffix: str = REGION_SUFFIX) -> DataFrame:
+def top_project_report(
+    ranked_projects: DataFrame, count: int = 10, suffix: str = REGION_SUFFIX, scope: Scope = WHOLE
+) -> DataFrame:
     """The first `count` of `top_projects` or `project_hotspots`, labelled and in tonnes."""
     label = F.format_string("%s (%s)", "project_id", short_region(F.col("region_name"), suffix))
     return ranked_projects.where(F.col("rank") <= count).select(
+        *scope.columns,
         F.col("rank").cast("bigint").alias("position"),
         *PROJECT_REGION,
         label.alias("label"),
@@ -56,19 +61,25 @@ def finite_material_regions(regions: DataFrame) -> DataFrame:
     return regions.where(F.col(IS_MATERIAL) & (F.abs(INDEX) < float("inf")))
 
 
-def region_ranking_report(regions: DataFrame, suffix: str = REGION_SUFFIX) -> DataFrame:
-    """The material regions from the highest index to the lowest, with short names and bands."""
-    ranked = rank_rows(finite_material_regions(regions).select("region_name", INDEX), [-F.col(INDEX), "region_name"])
-    return ranked.select(
-        F.col("rank").alias("position"),
+def region_ranking_report(
+    regions: DataFrame, suffix: str = REGION_SUFFIX, scope: Scope = WHOLE, decimals: int | None = None
+) -> DataFrame:
+    """The material regions from the highest index to the lowest, with short names and bands.
+
+    With `decimals`, position and band follow the index rounded to so many, so that its last digits decide neither.
+    """
+    index = F.col(INDEX) if decimals is None else F.round(INDEX, decimals)
+    return finite_material_regions(regions).select(
+        *scope.columns,
+        _position(scope.columns, index.desc(), "region_name"),
         "region_name",
         short_region(F.col("region_name"), suffix).alias("label"),
         INDEX,
-        intensity_band(F.col(INDEX)).alias("band"),
+        intensity_band(index).alias("band"),
     )
 
 
-def growth_report(targets: DataFrame, stretch: float = STRETCH) -> DataFrame:
+def growth_report(targets: DataFrame, stretch: float = STRETCH, scope: Scope = WHOLE) -> DataFrame:
     """The three `growth_targets` in tonnes, and a stretch goal below today's emissions."""
     scenario = F.col("scenario")
     is_usual = ~scenario.isin(BASELINE, FLAT_TARGET)
@@ -76,7 +87,7 @@ def growth_report(targets: DataFrame, stretch: float = STRETCH) -> DataFrame:
     def tonnes(chosen: Column) -> Column:
         return F.max(F.when(chosen, F.col("total_emissions_kgco2"))) / KG_PER_TONNE
 
-    record = WHOLE.aggregate(
+    record = scope.aggregate(
         targets,
         current=tonnes(scenario == BASELINE),
         usual=tonnes(is_usual),
@@ -89,13 +100,17 @@ def growth_report(targets: DataFrame, stretch: float = STRETCH) -> DataFrame:
         (F.lit("Flat-emissions target"), F.col("flat")),
         (F.lit(f"Stretch ({stretch - 1:+.0%} abs.)"), F.col("current") * stretch),
     ]
-    return _bars(record, "tonnes", bars)
+    return _bars(record, "tonnes", bars, scope)
+
+
+def _position(group_by: Sequence[str], *order: Column | str) -> Column:
+    return F.row_number().over(Window.partitionBy(*group_by).orderBy(*order)).cast("bigint").alias("position")
 
 
-def _bars(record: DataFrame, measure: str, bars: Sequence[tuple[Column, Column]]) -> DataFrame:
+def _bars(record: DataFrame, measure: str, bars: Sequence[tuple[Column, Column]], scope: Scope) -> DataFrame:
     """One numbered row for each label and value of `bars`."""
     rows = (
         {"position": F.lit(position).cast("bigint"), "label": label, measure: value}
         for position, (label, value) in enumerate(bars, start=1)
     )
-    return WHOLE.rows(record, *rows)
+    return scope.rows(record, *rows)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbon_ledger.jobs.annual_close import close_years
 from carbon_ledger.operators import accounts
+from carbon_ledger.plans.scratch import scratch_folder
 from carbon_ledger.queries.inputs import loaded_workbooks
 from carbon_ledger.sources.tables import RawTables
 from carbon_ledger.sources.workbooks import Workbooks
@@ -26,3 +28,8 @@ def workbook_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months for which an account still owes a sound workbook."""
     return accounts.delivery_gaps(Workbooks.check(RawTables(spark, data_dir).workbook_files()))
+
+
+def annual_footprint_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close each account's years and return the footprint of every project beside the shared overhead."""
+    return close_years(RawTables(spark, data_dir).workbook_files(), scratch_folder(spark, "close"))

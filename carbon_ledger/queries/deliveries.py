@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbon_ledger.jobs.charts import chart_workbooks
 from carbon_ledger.jobs.ingest import cross_check_sources, ingest_exports, ingest_workbooks, load_delivery
-from carbon_ledger.jobs.workbook_analysis import run_workbook_analysis
+from carbon_ledger.jobs.workbook_analysis import export_overhead, run_workbook_analysis
 from carbon_ledger.operators import deliveries
 from carbon_ledger.operators.health import health_checks
 from carbon_ledger.plans.scratch import scratch_folder
@@ -19,6 +20,16 @@ def workbook_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_workbook_analysis(*_delivered(spark, data_dir), scratch_folder(spark, "analysis"))
 
 
+def workbook_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the data behind the six charts of every workbook that passes, and return their bars."""
+    return chart_workbooks(*_delivered(spark, data_dir), scratch_folder(spark, "charts"))
+
+
+def workbook_overhead_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmatched bill lines of every workbook that passes, with the extra columns of their sheets."""
+    return export_overhead(*_delivered(spark, data_dir), scratch_folder(spark, "overhead"))
+
+
 def source_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each workbook's totals with those of its rounded exports."""
     return cross_check_sources(*_delivered(spark, data_dir), scratch_folder(spark, "notes"))

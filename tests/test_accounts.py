@@ -3,11 +3,16 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+from carbon_ledger import RawTables
+from carbon_ledger.jobs.annual_close import close_years
+from carbon_ledger.operators.accounts import delivery_gaps
 from carbon_ledger.queries import accounts
+from carbon_ledger.sources.workbooks import Workbooks
 from tests.support.brute_force import File, allocate, current_books, read_workbooks, total
 from tests.support.compare import assert_rows
 from tests.support.files import delivery
-from tests.support.tables import billed, hour, write_tables
+from tests.support.samples import UNRECONCILED_BILL, UNRECONCILED_USAGE
+from tests.support.tables import billed, hour, used, write_tables
 
 
 def month_before(month: date) -> date:
@@ -97,11 +102,50 @@ def test_delivery_gaps(spark, tables):
     months, expected = files_by_month(tables), []
     for account in {account for account, _ in months}:
         own = sorted(month for owner, month in months if owner == account)
-        month = own[-1]
+        month = max(month for _, month in months)
         while month >= own[0]:
             books = months.get((account, month), [])
             if not any(book.status == "ok" for book in books):
-                expected.append((account, month, len(books)))
+                expected.append((account, month, len(books), month > own[-1]))
             month = month_before(month)
     assert expected
     assert_rows(accounts.delivery_gaps(spark, tables), expected)
+
+
+def test_an_account_that_stopped_delivering_owes_every_month_that_is_due(spark, tmp_path):
+    files = [("1", "x", date(2024, 11, 1), hour(0), delivery([], [])), ("2", "x", date(2024, 12, 1), hour(0), b"")]
+    workbooks = Workbooks.load(RawTables(spark, write_tables(tmp_path, workbook_files=files)).workbook_files())
+    expected = [("x", date(2024, 12, 1), 1, False), ("x", date(2025, 1, 1), 0, True), ("x", date(2025, 2, 1), 0, True)]
+    assert_rows(delivery_gaps(workbooks, through=date(2025, 2, 14)), expected)
+    assert_rows(delivery_gaps(workbooks, through=date(2024, 11, 30)), [])
+
+
+def test_annual_close(spark, tables):
+    amounts, bills = defaultdict(list), Counter()
+    for (account, month), book in current_books(read_workbooks(tables)).items():
+        bill = book.sheet("SKUs")
+        allocated, matched_kg = allocate(bill, book.sheet("Projects"))
+        if abs(sum(allocated.values()) - matched_kg) <= 1e-9 * max(1, sum(abs(line[4] or 0) for line in bill)):
+            bills[account, month.year] += total(bill)
+            amounts[account, month.year, "shared_overhead", ""].append(total(bill) - matched_kg)
+            for project, kg in summed([(project, kg) for (project, _), kg in allocated.items()]).items():
+                amounts[account, month.year, "project", project].append(kg)
+    expected = [
+        (*key, sum(kg), len(kg), sum(kg) / bills[key[:2]] if bills[key[:2]] else None) for key, kg in amounts.items()
+    ]
+    assert_rows(accounts.annual_footprint_close(spark, tables), expected)
+
+
+def test_an_unreconciled_correction_takes_its_month_out_of_a_year_that_was_closed(spark, tmp_path):
+    sound = delivery([billed("disk", 6.0), billed("idle", 2.0)], [used("disk", "p1", 1.0)])
+    files = [("dec", "x", date(2024, 12, 1), hour(0), sound), ("jan", "x", date(2025, 1, 1), hour(0), sound)]
+    unreconciled = delivery(UNRECONCILED_BILL, UNRECONCILED_USAGE)
+    later = [("fix", "x", date(2024, 12, 1), hour(1), unreconciled), ("bad", None, None, hour(1), b"")]
+    for delivered in (files, [*files, *later]):
+        tables = RawTables(spark, write_tables(tmp_path / str(len(delivered)), workbook_files=delivered))
+        footprints = close_years(tables.workbook_files(), str(tmp_path))
+    assert_rows(footprints, [("x", 2025, "project", "p1", 6, 1, 0.75), ("x", 2025, "shared_overhead", "", 2, 1, 0.25)])
+    assert [path.name for path in tmp_path.glob("annual_footprints/*=*")] == ["billing_year=2025"]
+    assert_rows(spark.read.parquet(f"{tmp_path}/counted_months").select("file_path"), [("jan",)])
+    excluded = spark.read.parquet(f"{tmp_path}/excluded_workbooks").select("file_path", "status")
+    assert_rows(excluded, [("fix", "unreconciled"), ("bad", "unreadable")])

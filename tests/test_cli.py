@@ -59,7 +59,7 @@ def test_an_analysis_of_a_catalog_table_and_a_csv_file_under_other_assumptions(s
     percents = [(*line[:4], f"{line[4]:%}") for line in WORKED_USAGE]
     (tmp_path / "usage.csv").write_text(csv_text(USAGE_HEADER, *percents))
     tables = write_tables(tmp_path / "tables", lever_rules=[("smaller_disks", "literal", "GP3", 0.5)])
-    assumptions = f"--growth 1.5 --material-share 0.2 --levers {tables}/lever_rules.parquet"
+    assumptions = f"--growth 1.5 --material-share 0.2 --split-csv --levers {tables}/lever_rules.parquet"
     assert run(f"analyze --bill table:march_bill --usage {tmp_path}/usage.csv --output {tmp_path}", assumptions) == 0
     assert "p1 (eu),0.305" in text_of(tmp_path / "charts/top_projects.csv")
     assert "+50% projects BAU,0.9" in text_of(tmp_path / "charts/growth.csv")
@@ -79,6 +79,18 @@ def test_one_workbook_from_analysis_to_charts(tmp_path):
         assert "p1 (eu),0.305" in text_of(folder / "charts/top_projects.csv")
 
 
+def test_every_workbook_gets_its_charts_and_a_rerun_leaves_none_stale(tmp_path):
+    for name in ("march", "april"):
+        (tmp_path / f"{name}.xlsx").write_bytes(delivery(WORKED_BILL, WORKED_USAGE))
+    charts = tmp_path / "out" / "charts"
+    options = f"--output {charts.parent} --folder-per-workbook --extra-columns"
+    assert run(f"analyze-workbooks --workbooks {tmp_path}", options) == 0
+    assert len(list(charts.parent.glob("overhead_for_review/file_path=*"))) == 2
+    assert ["march" in text and "april" in text for text in map(text_of, charts.glob("*.csv"))] == [True] * 6
+    assert run(f"chart-workbooks --workbooks {tmp_path}/april.xlsx --output {charts}") == 0
+    assert ["march" not in text and "april" in text for text in map(text_of, charts.glob("*.csv"))] == [True] * 6
+
+
 def test_commands_over_delivered_files(odd_tables, tmp_path):
     workbooks, exports = f"{odd_tables}/workbook_files.parquet", f"{odd_tables}/csv_exports.parquet"
     assert run(f"ingest-workbooks --workbooks {workbooks} --output {tmp_path}/workbooks") == 0

@@ -1,5 +1,6 @@
 """The queries over workbooks and exports agree with a brute-force reading of the same files."""
 
+import re
 from collections import Counter
 
 from carbon_ledger.queries import deliveries, streams
@@ -124,3 +125,72 @@ def test_analysis_run(spark, tables):
     expected = [(book.path, *outcome(tables, book)) for book in read_workbooks(tables)]
     assert {"ok", "bad_export", "unreconciled"} < {row[1] for row in expected}
     assert_rows(deliveries.workbook_analysis_run(spark, tables), expected)
+
+
+def analysed(tables: str) -> list[File]:
+    return [book for book in read_workbooks(tables) if outcome(tables, book)[0] == "ok"]
+
+
+def sums(pairs) -> dict:
+    totals = Counter()
+    for group, value in pairs:
+        totals[group] += value or 0.0
+    return totals
+
+
+def test_overhead_export(spark, tables):
+    expected = []
+    for book in analysed(tables):
+        weights = sums((line[:2], line[4]) for line in book.sheet("Projects"))
+        unmatched = ((number, line) for number, line in book.lines["SKUs"].items() if weights[line[:2]] <= 0)
+        expected += [(book.path, number, *line, weights.get(line[:2]), "shared_overhead") for number, line in unmatched]
+    assert_rows(deliveries.workbook_overhead_export(spark, tables).drop("extra_headers", "extra_values"), expected)
+
+
+def chart_bars(bill: list[tuple], usage: list[tuple]) -> dict[str, list[tuple]]:
+    def largest_first(amounts: dict) -> list[tuple]:
+        return sorted(amounts.items(), key=lambda item: (-item[1], item[0]))
+
+    def footprint(column: int) -> list[tuple]:
+        mix = largest_first(sums((line[column], line[4]) for line in bill))
+        return [(name, 100 * kg / total(bill) if total(bill) else None) for name, kg in mix]
+
+    def short(region: str) -> str:
+        return region.removesuffix(".hosting.example") if region.endswith(".hosting.example") else region.split(".")[0]
+
+    allocated, everyone, tonnes = allocate(bill, usage)[0], len({line[2] for line in usage}), total(bill) / 1000
+    weights, billed_keys = sums((line[:2], line[4]) for line in usage), {line[:2] for line in bill}
+    shares = sums((line[3], line[4]) for line in usage if line[:2] in billed_keys and weights[line[:2]] > 0)
+    customers = [name for name in shares if not re.search("(?is)admin|vpn.internal", name)]
+    shares = {name: shares[name] for name in customers if shares[name] >= 0.05}
+    kg = sums((region, amount) for (_, region), amount in allocated.items() if region in shares)
+    index = {name: kg[name] / share * sum(shares.values()) / kg.total() for name, share in shares.items() if kg.total()}
+    ranking = largest_first({name: round(value, 9) for name, value in index.items()})
+    largest, bands = largest_first(allocated)[:10], ["low", "elevated", "high"]
+    return {
+        "usage_footprint": footprint(3),
+        "product_footprint": footprint(2),
+        "funnel": [
+            ("All projects in source", everyone),
+            ("Projects with >0% share", len({line[2] for line in usage if (line[4] or 0) > 0})),
+            ("Projects in exact mapped subset", len(project_ids(allocated))),
+        ],
+        "top_projects": [(f"{project} ({short(region)})", amount / 1000) for (project, region), amount in largest],
+        "region_ranking": [(short(name), index[name], bands[(at >= 1) + (at > 1.5)]) for name, at in ranking],
+        "growth": [
+            ("Current", tonnes),
+            ("+20% projects BAU", tonnes * round(1.2 * everyone) / everyone if everyone else None),
+            ("Flat-emissions target", tonnes),
+            ("Stretch (-10% abs.)", 0.9 * tonnes),
+        ],
+    }
+
+
+def test_chart_data(spark, tables):
+    expected = [
+        (book.path, report, position, *bar, None)[:6]
+        for book in analysed(tables)
+        for report, bars in chart_bars(book.sheet("SKUs"), book.sheet("Projects")).items()
+        for position, bar in enumerate(bars, start=1)
+    ]
+    assert_rows(deliveries.workbook_chart_data(spark, tables), expected)

@@ -2,21 +2,28 @@
 
 import subprocess
 import sys
+from datetime import date
+from zipfile import ZIP_LZMA
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from carbon_ledger import clean_usage
+from carbon_ledger import RawTables, clean_usage
 from carbon_ledger.jobs.ingest import ingest_exports, ingest_workbooks
+from carbon_ledger.jobs.workbook_analysis import export_overhead
+from carbon_ledger.plans import limits
 from carbon_ledger.schema import BILL, USAGE
 from carbon_ledger.sources import xlsx
 from carbon_ledger.sources.exports import Exports, read_csv_table, scan_exports
 from carbon_ledger.sources.tables import small_table
 from carbon_ledger.sources.workbooks import Workbooks, scan_workbooks
+from carbon_ledger.streaming.base import History
+from carbon_ledger.streaming.workbooks import WorkbookIntakeStream
 from tests.support.compare import assert_rows
 from tests.support.files import BILL_HEADER, USAGE_HEADER, Xml, archive, csv_text, delivery, workbook
+from tests.support.tables import billed, hour, used, write_tables
 
 BILL_LINE = ",".join(BILL_HEADER)
 
@@ -81,6 +88,44 @@ def test_workbook_verdicts(spark):
     assert_rows(workbooks.validation(), expected)
 
 
+def test_no_kind_of_damage_stops_a_sound_workbook_in_a_batch_or_a_stream(spark, tmp_path):
+    packed = workbook({"SKUs": [BILL_HEADER], "Projects": [USAGE_HEADER]}, method=ZIP_LZMA)
+    damaged = {
+        "lzma": packed[:50] + b"\xff" * 8 + packed[58:],
+        "row": delivery([Xml('<row r="99999999999999999999"><c><v>1</v></c></row>')], []),
+        "column": workbook({"SKUs": [Xml('<row r="1"><c r="ZZZZZZZZ1"><v>1</v></c></row>')], "Projects": []}),
+        "inflating": delivery([["x" * 10**6]], []),
+    }
+    contents = {**damaged, "sound": delivery([billed("disk", 2.0)], [used("disk", "p1", 1.0)])}
+    rows = [(name, "x", date(2024, 1, 1), hour(0), content) for name, content in contents.items()]
+    session = spark.newSession()
+    session.conf.set(limits.SHEET_BYTES, 10**5)
+    files = RawTables(session, write_tables(tmp_path / "tables", workbook_files=rows)).workbook_files()
+
+    rejected = [(name, "unreadable") for name in damaged]
+    assert_rows(Workbooks.check(files).files.select("file_path", "status"), [*rejected, ("sound", "ok")])
+    stream = WorkbookIntakeStream(session, str(tmp_path / "job"))
+    assert_rows(stream.play_back(History(files, "delivered_at"), batches=1).select("allocated_kg"), [(2.0,)])
+    assert_rows(stream.rejected_files().select("file_path", "status"), rejected)
+
+
+def test_extra_columns_come_back_with_the_overhead_as_they_were_stored(spark, tmp_path):
+    header = [" Owner ", *BILL_HEADER, "  ", "provider", "Owner", "sheet_row"]
+    stored = Xml("<c><v>4.3E1</v></c>"), Xml("<c><v>0.10000000000000001</v></c>"), Xml('<c t="b"><v>1</v></c>')
+    unmatched = [" NA ", *billed("idle", -1.0), "nameless", *stored], [None, *billed("zero", None)]
+    usage = [USAGE_HEADER, used("disk", "p1", 1.0), used("zero", "p1", None)]
+    wide = workbook({"SKUs": [header, *unmatched, ["x", *billed("disk", 1.0)]], "Projects": usage})
+    files = [("wide", wide), ("plain", delivery([billed("idle", 2.0)], [])), ("bad", b"")]
+    overhead = export_overhead(small_table(spark, files, "file_path string, file_bytes binary"), None, str(tmp_path))
+    names = ["Owner", "provider", "Owner", "sheet_row"]
+    expected = [
+        ("wide", 2, None, names, [" NA ", "43", "0.10000000000000001", "1"]),
+        ("wide", 3, 0.0, names, [None] * 4),
+        ("plain", 2, None, [], []),
+    ]
+    assert_rows(overhead.drop(*BILL.columns, "allocation_method"), expected)
+
+
 @pytest.mark.parametrize("rows", [3, 20_000])
 def test_sheets_of_any_size_are_read_whole(rows):
     lines = [["a", f"disk {number}", "x", "y", Xml("<c><v>0.10000000000000001</v></c>")] for number in range(rows)]
@@ -146,15 +191,15 @@ def test_ingest_from_a_folder(spark, tmp_path):
     drop, output = tmp_path / "drop" / "march", str(tmp_path / "tables")
     drop.mkdir(parents=True)
     (drop / "good.xlsx").write_bytes(delivery([["a", "disk", "x", "y", 1.5]], []))
-    (drop / "bad.xlsx").write_bytes(b"no workbook")
-    (drop / "empty.xlsx").write_bytes(b"")
+    (drop / "bad ü.xlsx").write_bytes(b"no workbook")
+    (drop / "empty + 100%.xlsx").write_bytes(b"")
     (drop / "good-projects.csv").write_text(csv_text(USAGE_HEADER, ["a", "disk", "07", "NA", "25%"]))
     (drop / "good-skus.csv").write_text(BILL_LINE)
 
     bill = ingest_workbooks(scan_workbooks(spark, str(drop.parent)), BILL, output)
     assert_rows(bill, [(f"file:{drop}/good.xlsx", 2, "a", "disk", "x", "y", 1.5)])
     rejected = spark.read.parquet(f"{output}/bill_rejected_files").select("file_path", "status")
-    assert_rows(rejected, [(f"file:{drop}/{name}.xlsx", "unreadable") for name in ("bad", "empty")])
+    assert_rows(rejected, [(f"file:{drop}/{name}.xlsx", "unreadable") for name in ("bad ü", "empty + 100%")])
 
     exports = scan_exports(spark, str(drop.parent))
     copied = [(f"file:{drop}/good.xlsx", sheet) for sheet in ("SKUs", "Projects")]
