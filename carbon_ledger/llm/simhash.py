@@ -7,7 +7,7 @@ no task is given an unbounded group.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
@@ -22,6 +22,7 @@ from carbon_ledger.llm.frames import ROW_KEY, row_key
 from carbon_ledger.llm.texts import NOT_SPACE, Words, map_text
 from carbon_ledger.plans.components import connected_components
 from carbon_ledger.plans.joins import balanced_join
+from carbon_ledger.plans.scope import stack
 from carbon_ledger.plans.scratch import materialize, materialize_last
 
 _SEED = 42
@@ -93,7 +94,8 @@ def close_links(fingerprints: DataFrame, max_distance: int = 3, bucket_rows: int
         fingerprints = balanced_join(placed, crowded, bucket, "left_semi", left_id=["fingerprint"], sizes=sizes)
         masks = finer_masks("mask")
 
-    in_order = reduce(DataFrame.unionByName, settled, placed).repartition(*bucket).sortWithinPartitions(*bucket)
+    # The links depend on the order within a bucket, so it must be the same if a lost task is run again.
+    in_order = stack(*settled, placed).repartition(*bucket).sortWithinPartitions(*bucket, "fingerprint")
     return in_order.mapInArrow(partial(_verify_buckets, max_distance=max_distance), "a long, b long")
 
 
