@@ -44,7 +44,7 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
 
 
 def sample_texts(frame: DataFrame, group: str, count: int) -> DataFrame:
-    """The `group` and `text` of up to `count` rows of each non-null group, chosen by a hash of the text.
+    """The `group` and `text` of up to `count` distinct texts of each non-null group, chosen by their hash.
 
     A cut-off per group first discards nearly all other rows where they lie, so only about the sample is shuffled.
     """
@@ -52,4 +52,4 @@ def sample_texts(frame: DataFrame, group: str, count: int) -> DataFrame:
     cutoff = F.min("draw") + _OVERSAMPLING * count / F.count("*")
     cutoffs = materialize(drawn.groupBy(group).agg(cutoff.alias("cutoff")))
     likely = balanced_join(drawn, cutoffs, [group], left_id=["draw"]).where("draw <= cutoff")
-    return top_rows(likely, ["draw"], count, [group]).select(group, "text")
+    return top_rows(likely.distinct(), ["draw"], count, [group]).select(group, "text")

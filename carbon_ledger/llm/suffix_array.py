@@ -17,7 +17,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """The positions of the suffixes of up to `MOST_BYTES` bytes, in ascending order of the suffixes.
 
     This is the refinement of Larsson and Sadakane ("Faster suffix sorting", 2007). Suffixes that agree in their first
-    h bytes form a group. Each round sorts the groups that are left by the group of the suffix h bytes further on, which
+    h bytes form a group. Each pass sorts the groups that are left by the group of the suffix h bytes further on, which
     doubles h, and never again touches a suffix that is alone in its group.
     """
     size = len(data)
@@ -56,14 +56,14 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     for step in range(min(_LANE_BYTES, size)):
         own, other = np.arange(step, size, _LANE_BYTES), previous[step::_LANE_BYTES]
         known = np.maximum(shared[own - 1] - 1, 0)
-        growing, rounds = np.flatnonzero(padded[own + known] == padded[other + known]), 0
+        growing, tries = np.flatnonzero(padded[own + known] == padded[other + known]), 0
         while len(growing):
-            block = blocks[min(rounds, len(blocks) - 1)]
+            block = blocks[min(tries, len(blocks) - 1)]
             differs = block[own[growing] + known[growing]] != block[other[growing] + known[growing]]
             first = differs.argmax(axis=1)
             goes_on = (first == 0) & ~differs[:, 0]
             known[growing] += np.where(goes_on, block.shape[1], first)
-            growing, rounds = growing[goes_on], rounds + 1
+            growing, tries = growing[goes_on], tries + 1
         shared[step::_LANE_BYTES] = known
     return shared[order]
 

@@ -95,7 +95,7 @@ def write_archives(
         written = materialize(records.mapInArrow(partial(_write_hidden, location=location, **settings), schema))
         return written.mapInArrow(partial(_publish, location=location), schema)
 
-    filesystem, root = FileSystem.from_uri(location)
+    filesystem, root = _locate(location)
     filesystem.create_dir(root)
     return materialize_last(spark, write)
 
@@ -163,7 +163,7 @@ def _page_record(page: dict, date: str) -> bytes:
 def _write_hidden(
     batches: Iterator[pa.RecordBatch], location: str, dictionary: bytes, date: str, archive_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    filesystem, root = FileSystem.from_uri(location)
+    filesystem, root = _locate(location)
     encoder = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
     frames = (encoder.compress(_page_record(page, date)) for page in _rows(batches))
     for first in frames:
@@ -178,7 +178,7 @@ def _write_hidden(
 
 
 def _publish(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    filesystem, root = FileSystem.from_uri(location)
+    filesystem, root = _locate(location)
     for batch in batches:
         for name in batch["name"].to_pylist():
             if filesystem.get_file_info(f"{root}/{name}").type == FileType.NotFound:
@@ -199,8 +199,13 @@ def _read_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema, max_bytes:
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _locate(location: str) -> tuple[FileSystem, str]:
+    """The file system and the path of a location as Spark spells it. Hadoop has a scheme of its own for S3."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
+
+
 def _open(location: str) -> pa.NativeFile:
-    filesystem, path = FileSystem.from_uri(location)
+    filesystem, path = _locate(location)
     return filesystem.open_input_stream(path, compression=None, buffer_size=2**20)
 
 
