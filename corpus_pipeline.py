@@ -5,6 +5,7 @@ return the columns that they are given. Null and empty texts are not toxic, repe
 copies of each other, so one of them passes. Repeated rows leave in the second stage, and no rows in gives no rows out.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from carbon_ledger.llm.repeats import remove_repeats
 from carbon_ledger.llm.simhash import drop_near_duplicates
 from carbon_ledger.llm.toxicity import drop_toxic, train_toxicity_model
 from carbon_ledger.plans.scratch import materialize_last
+from carbon_ledger.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_last(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
