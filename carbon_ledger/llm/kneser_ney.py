@@ -29,6 +29,9 @@ _UNIT = 2.0**-22
 # So much text is counted in memory before the counts are shuffled.
 _COUNTED_BYTES = 2**22
 
+# The cache of common n-grams has a slot for every so many keys of the model, up to its limit.
+_KEYS_PER_SLOT = 3
+
 # The ids of the padding before a text and of the mark at its end.
 _BEGIN, _END = 0, 1
 
@@ -74,23 +77,35 @@ def train_ngram_model(trusted: DataFrame, order: int = 2, min_count: int = 2) ->
     return NgramModel(order, materialize_last(trusted.sparkSession, partial(_estimate, trusted, order, min_count)))
 
 
-def log_probabilities(texts: DataFrame, model: NgramModel, cache_slots: int = 2**21) -> DataFrame:
+def log_probabilities(texts: DataFrame, model: NgramModel, cache_slots: int = 2**21, shards: int = 3) -> DataFrame:
     """Replace `text` by `n_tokens`, its words and the end mark, and `log_probability`, in nats.
 
-    Common n-grams would overload the shards that hold them. So all keys are dealt to `cache_slots` slots, and each
-    slot's commonest n-gram is broadcast, in 20 bytes, with a signature of the slot's other keys. The scan adds up those
-    n-grams and drops most that the model lacks. The rest are joined with the model's table.
+    Common n-grams would overload the tasks that join them. So all keys are dealt to slots, and each slot's commonest
+    n-gram is broadcast with a signature of the slot's other keys. The scan adds up those n-grams and drops most that
+    the model lacks. The rest are joined with the model's table.
+
+    Args:
+        texts: Rows of `text` and other columns, which are kept.
+        model: The model.
+        cache_slots: The most slots, of 20 bytes each.
+        shards: The model is joined in so many parts, one after another, so that only one shuffle is on disk at a time.
     """
-    cache = texts.sparkSession.sparkContext.broadcast(_cache(model.weights, cache_slots))
+    slots = min(model.weights.count() // _KEYS_PER_SLOT + 1, cache_slots)
+    cache = texts.sparkSession.sparkContext.broadcast(_cache(model.weights, slots))
     order, columns = model.order, texts.drop("text").columns
     schema = "n_tokens long, weight long, keys array<long>"
     scan = map_text("text", lambda chunk: _scan(chunk, order, *cache.value), schema)
     # The numbers of the rows are stored with them, so every later read agrees on them.
     row = F.monotonically_increasing_id().alias("row")
     scanned = materialize(texts.select(F.struct(*columns).alias("own"), row, scan.alias("scan")))
+    cache.destroy()
+
+    def join_shard(shard: int) -> DataFrame:
+        sides = scanned.select("row", F.explode("scan.keys").alias("key")), model.weights
+        asked, known = (side.where(F.pmod("key", F.lit(shards)) == shard) for side in sides)
+        return materialize(asked.join(known, "key").groupBy("row").agg(F.sum("weight").alias("weight")))
 
-    asked = scanned.select("row", F.explode("scan.keys").alias("key"))
-    answers = asked.join(model.weights, "key").groupBy("row").agg(F.sum("weight").alias("joined"))
+    answers = stack(*map(join_shard, range(shards))).groupBy("row").agg(F.sum("weight").alias("joined"))
     unknown_word = model.weights.where(F.col("key") == _SEED).select(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
     weight = F.col("scan.n_tokens") * unknown_word + F.col("scan.weight") + F.coalesce("joined", F.lit(0))
     log_probability = (weight * _UNIT).alias("log_probability")
