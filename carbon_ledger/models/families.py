@@ -101,7 +101,7 @@ def _correlations(wordings: DataFrame, terms: DataFrame, all_skus: int) -> DataF
 
 
 def _elect(ballots: DataFrame) -> DataFrame:
-    """Each `voter` that joins a family, with its `term`. In every round at least the best term that is left wins."""
+    """Each `voter` that joins a family, with its `term`. In every vote at least the best term that is left wins."""
     members, quorum = [], _FOUNDING_VOTES * F.col("skus")
     while True:
         ballots = materialize(ballots)

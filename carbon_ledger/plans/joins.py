@@ -62,9 +62,9 @@ def balanced_join(
     sizes = _estimated_sizes(left, on) if sizes is None else sizes
     hot_keys = F.broadcast(_hot_keys(sizes if right_id else sizes.withColumn("right_rows", F.lit(1)), on))
     left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (left, right))
-    grids = (side.join(hot_keys, "_key_hash", "inner" if is_small else "left") for side in (left, right))
-    left_cells = _sliced(next(grids), left_id, own="_left_slice", other="_right_slice")
-    right_cells = _sliced(next(grids), right_id or on, own="_right_slice", other="_left_slice")
+    shuffled = "inner" if is_small else "left"
+    left_cells = _sliced(left.join(hot_keys, "_key_hash", shuffled), left_id, "_left_slice", "_right_slice")
+    right_cells = _sliced(right.join(hot_keys, "_key_hash", shuffled), right_id or on, "_right_slice", "_left_slice")
     if not is_small:
         # With the cell in front, the sort before the merge compares numbers instead of long, similar texts.
         return left_cells.join(right_cells, ["_cell", *on], how).drop("_cell")

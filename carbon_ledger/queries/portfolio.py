@@ -10,7 +10,7 @@ from carbon_ledger.jobs.charts import CHART_INPUTS, build_chart_data
 from carbon_ledger.operators import categories, cube, portfolio, reports
 from carbon_ledger.operators.allocation import usage_measures
 from carbon_ledger.plans.scope import WHOLE
-from carbon_ledger.plans.scratch import scratch_folder
+from carbon_ledger.plans.scratch import materialize_last, scratch_folder
 from carbon_ledger.queries.inputs import analysis_allocation, clean_bill, clean_usage
 from carbon_ledger.sources.outputs import OutputFolder
 from carbon_ledger.sources.tables import RawTables, small_table
@@ -44,7 +44,7 @@ def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calculation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project concentration and the cut in intensity that flat emissions require."""
-    return Analysis(analysis_allocation(spark, data_dir)).calculation_summary()
+    return materialize_last(spark, lambda: Analysis(analysis_allocation(spark, data_dir)).calculation_summary())
 
 
 def growth_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Looking at how Spark ran something."""
 
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,7 +10,9 @@ from pyspark.sql import functions as F
 
 def task_rows(frame: DataFrame) -> list[int]:
     """The number of rows that each task gives, of the tasks that give any."""
-    return list(Counter(frame.select(F.spark_partition_id()).toArrow()[0].to_numpy().tolist()).values())
+    # Hashing all columns keeps Spark from pruning any part of the plan.
+    tasks = frame.select(F.spark_partition_id().alias("task"), F.hash("*").alias("hash")).groupBy("task")
+    return [row[1] for row in tasks.agg(F.count("*"), F.max("hash")).collect()]
 
 
 @contextmanager

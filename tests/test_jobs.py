@@ -14,9 +14,10 @@ from carbon_ledger.jobs.statements import STATEMENTS, issue_statements
 from carbon_ledger.operators import checks
 from carbon_ledger.operators.allocation import allocate_staged
 from carbon_ledger.plans.scratch import scratch_folder
-from carbon_ledger.schema import BILL, LAYOUTS
+from carbon_ledger.schema import BILL, CATEGORIES, LAYOUTS
 from carbon_ledger.sources.tables import create_database, small_table
 from tests.support.compare import assert_matches_definition, assert_rows, rows_of
+from tests.support.plans import task_rows
 from tests.support.samples import UNRECONCILED_BILL, UNRECONCILED_USAGE
 from tests.support.tables import billed, raw_bill, raw_usage, used
 
@@ -120,6 +121,20 @@ def test_views_stage_text_amounts_and_numeric_ids_as_the_operators_do(spark, tmp
         build(["3d"])
 
 
+def test_the_coverage_view_lets_spark_split_a_hot_bill_key(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "1k")
+    create_database(session, "hot", str(tmp_path))
+    line = "'a' AS provider", "if(id % 4 > 0, 'hot', string(id)) AS sku", "1D AS emissions_kg"
+    categories = (f"string(id) AS {name}" for name in CATEGORIES)
+    session.range(0, 8000, 1, 8).selectExpr("id AS bill_row", *line, *categories).write.saveAsTable("hot.bill")
+    raw_usage(session, [used("hot", "p1", 1.0)]).write.saveAsTable("hot.usage")
+    warehouse.build_warehouse(session, "hot.bill", "hot.usage", "hot")
+    assert max(task_rows(session.table(f"hot.{warehouse.COVERAGE}"))) < 3000
+
+
 def test_each_kind_of_check_finds_its_failures(spark):
     rows = [("a", -1.0), ("b", 0.0), ("b", None), (None, -2.0), (None, 1.0)]
     table = small_table(spark, rows, "kind string, kg double")

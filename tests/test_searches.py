@@ -10,6 +10,7 @@ import pytest
 from carbon_ledger import LedgerError, clean_usage
 from carbon_ledger.operators import bundles, levers, roadmap
 from carbon_ledger.operators.bundles import frequent_sku_bundles
+from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.queries.allocation import allocation_pools
 from carbon_ledger.queries.quality import sku_match_candidates
 from carbon_ledger.queries.savings import lever_greedy_plan
@@ -103,5 +104,6 @@ def test_many_large_baskets_give_exact_bundles_from_even_tasks(spark, divided_pl
     expected = [(*[*(f"a || {sku:02}" for sku in skus), ""][:3], n) for skus, n in counts.items() if n >= 20]
     assert_rows(frequent_sku_bundles(clean_usage(usage)).drop("lift"), expected)
 
-    tasks = task_rows(bundles._extended(spark.range(300).selectExpr("'giant' AS project_id", "id"), [], "a", "b"))
+    entries = materialize(spark.range(300).selectExpr("'giant' AS project_id", "id"))
+    tasks = task_rows(bundles._extended(entries, [], "a", "b"))
     assert sum(tasks) == math.comb(300, 2) and max(tasks) < sum(tasks) / 6
