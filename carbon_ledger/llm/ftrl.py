@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_MOST_EVIDENCE_HIDDEN = 0.7
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -30,6 +32,8 @@ class Ftrl:
         beta: See `alpha`.
         l1: A weight stays exactly 0 until its accumulated gradient exceeds this.
         l2: The ridge penalty.
+        dropout: The chance that an update hides a feature of an example. Features that usually come together then
+            each learn a weight that suffices alone.
         batch_size: The examples of one update.
         updates: The least number of updates. Passes over the examples are always completed.
     """
@@ -38,6 +42,7 @@ class Ftrl:
     beta: float = 1.0
     l1: float = 8.0
     l2: float = 0.05
+    dropout: float = 0.25
     batch_size: int = 16
     updates: int = 8000
 
@@ -46,12 +51,15 @@ class Ftrl:
         # The bias is the weight of one more feature, which every example has.
         values = np.append(rows.values, 1.0)
         pull, squares = np.zeros((2, len(values)))
+        generator = np.random.default_rng(0)
         batches = [self._batch(rows, first) for first in range(0, len(labels), self.batch_size)]
         for examples, touched, example, slot in batches * math.ceil(self.updates / len(batches)):
             weights = self._weights(pull[touched], squares[touched])
-            margins = np.bincount(example, (weights * values[touched])[slot])
+            inputs, is_bias = values[touched][slot], slot == len(touched) - 1
+            inputs[self._hidden(example, np.abs(weights[slot] * inputs) * ~is_bias, generator) & ~is_bias] = 0
+            margins = np.bincount(example, weights[slot] * inputs)
             errors = (sigmoid(margins) - labels[examples]) * importance[examples]
-            gradient = np.bincount(slot, errors[example]) * values[touched]
+            gradient = np.bincount(slot, errors[example] * inputs)
             grown = squares[touched] + gradient**2
             pull[touched] += gradient - weights * (np.sqrt(grown) - np.sqrt(squares[touched])) / self.alpha
             squares[touched] = grown
@@ -62,6 +70,12 @@ class Ftrl:
         beyond_l1 = np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0)
         return -beyond_l1 / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
+    def _hidden(self, example: np.ndarray, evidence: np.ndarray, generator: np.random.Generator) -> np.ndarray:
+        """The entries to hide. No example loses nearly all its evidence, or noise would have to explain it."""
+        is_drawn = generator.random(len(example)) < self.dropout
+        can_spare = np.bincount(example, evidence * is_drawn) <= _MOST_EVIDENCE_HIDDEN * np.bincount(example, evidence)
+        return is_drawn & can_spare[example]
+
     def _batch(self, rows: SparseRows, first: int) -> tuple[slice, np.ndarray, np.ndarray, np.ndarray]:
         """A batch's examples, the features that it touches, and for each of its entries the place among both."""
         bounds = rows.bounds[first : first + self.batch_size + 1]

@@ -18,7 +18,7 @@ LABELS = "doc_id long, toxic int"
 
 
 def test_single_updates_follow_the_published_rule():
-    random, settings = Random(1), Ftrl(alpha=0.5, beta=1.0, l1=1.5, l2=0.1, batch_size=1, updates=1)
+    random, settings = Random(1), Ftrl(alpha=0.5, beta=1.0, l1=1.5, l2=0.1, dropout=0, batch_size=1, updates=1)
     examples = [sorted(random.sample(range(6), random.randrange(4))) for _ in range(60)]
     values, z, n = [2.0, 1.0, 0.5, 0.2, 0.2, 0.2, 1.0], [0.0] * 7, [0.0] * 7
 
