@@ -1,80 +1,118 @@
 """Finding passages of benchmarks in a corpus with one Aho-Corasick automaton.
 
 Both sides are reduced to words: runs of digits, ASCII letters in lower case and characters beyond ASCII. The automaton
-holds every window of consecutive words of every item, so a text is scanned once however many items there are.
+holds every window of consecutive words of every item, so a text is scanned once for all of them.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbon_ledger.llm.arrays import group_sums, list_array
-from carbon_ledger.llm.frames import with_fields
+from carbon_ledger.llm.arrays import list_array
+from carbon_ledger.llm.frames import ROW_KEY, attach, row_key, with_fields
 from carbon_ledger.llm.texts import ALPHANUMERIC, Words, map_text, valid_text
+from carbon_ledger.plans.scope import named, stack
+from carbon_ledger.plans.scratch import materialize
 
-_RESULT = "n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
+_MATCHES = "n_words long, hits array<long>, items array<string>, spans array<struct<start: long, end: long>>"
 
 
-def benchmark_automaton(
-    benchmark: DataFrame, fields: Sequence[str] = ("text",), *, window: int = 10, max_bytes: int = 2**22
-) -> ahocorasick.Automaton:
-    """Index the windows of a benchmark.
+@dataclass(frozen=True)
+class Benchmark:
+    """Test items, and what counts as an occurrence of one.
 
-    Args:
-        benchmark: Rows of `item_id` and `fields`. Rows with the same id are one item. The windows of a row without an
-            id are found like any others, but name no item.
+    Attributes:
+        items: Rows of `item_id` and `fields`. Rows with the same id are one item. The windows of a row without an id
+            are found like any others, but name no item.
         fields: The columns of text, such as question and answer. No window runs from one into the next.
         window: The words of a window. A text with fewer is one window; a null text or one without words has none.
-        max_bytes: A benchmark with more text is refused. The automaton takes up to about `40 * window` bytes for each
-            byte of text, in every Python worker; apply a larger benchmark in parts.
+        part_bytes: About the most text in an automaton, which takes up to `40 * window` times as much memory in every
+            Python worker. A larger benchmark gives the same results, from one scan of the corpus for each part.
     """
-    texts = F.explode(F.array(*map(valid_text, fields)))
-    items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).distinct()
-    size = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"The benchmark has {size} bytes; raise max_bytes from {max_bytes} or apply it in parts.")
 
-    owners = defaultdict(set)
-    for batch in items.toArrow().to_batches():
-        words = Words.split(pc.ascii_lower(batch["text"]), ALPHANUMERIC)
-        text, spaces = _normalised(words)
-        for item, first, count in zip(batch["item_id"].to_pylist(), words.bounds, words.counts):
-            length = int(min(window, count))
-            for start in range(first, first + count - length + 1) if count else ():
-                owners[text[spaces[start] : spaces[start + length] + 1], length].add(item)
+    items: DataFrame
+    fields: Sequence[str] = ("text",)
+    window: int = 10
+    part_bytes: int = 2**20
 
-    automaton = ahocorasick.Automaton()
-    for (pattern, length), ids in owners.items():
-        automaton.add_word(pattern, (length, frozenset(ids - {None})))
-    automaton.make_automaton()
-    return automaton
+    def parts(self) -> list[DataFrame]:
+        """The distinct rows of `item_id` and `text`, in at least one part."""
+        texts = F.explode(F.array(*map(valid_text, self.fields)))
+        rows = self.items.select(F.col("item_id").cast("string"), texts.alias("text")).distinct()
+        size = rows.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
+        count = math.ceil((size or 1) / self.part_bytes)
+        return [rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part) for part in range(count)]
 
 
-def find_contamination(docs: DataFrame, automaton: ahocorasick.Automaton) -> DataFrame:
-    """Add what each whole `text` shares with a benchmark, in one scan without a shuffle. A null text has no words.
+def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """Add what each whole `text` shares with `benchmark`. A null text has no words, and an empty benchmark hits none.
 
     Returns:
         `docs` with `n_words`; `n_hit`, the words inside any occurrence of a window; `items`, the ids of the items
         whose windows occur, sorted as text; `spans`, each longest run of hit words as characters of the original text,
         from `start`, counted from 0, up to `end`; and `contaminated`, whether any word is hit.
     """
-    return with_fields(docs, _matches(docs, automaton)).withColumn("contaminated", F.col("n_hit") > 0)
+    added = {
+        "n_words": F.col("n_words"),
+        "n_hit": F.size("hits").cast("long"),
+        "items": F.col("items"),
+        "spans": F.col("spans"),
+        "contaminated": F.size("hits") > 0,
+    }
+    return _scanned(docs.drop(*added), benchmark).select("doc.*", *named(added))
 
 
-def drop_contaminated(docs: DataFrame, automaton: ahocorasick.Automaton) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` finds nothing."""
-    return docs.where(_matches(docs, automaton)["n_hit"] == 0)
+    return _scanned(docs, benchmark).where("size(hits) = 0").select("doc.*")
+
+
+def _scanned(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """Each row as `doc` beside its matches. The scan for the last part takes in what those for the others found."""
+    rows, found = docs.select(F.struct("*").alias("doc"), "doc_id", "text"), []
+    rows = rows.selectExpr("*", "NULL::array<long> AS known_hits", "NULL::array<string> AS known_items")
+    *other_parts, last_part = benchmark.parts()
+    for part in other_parts:
+        automaton = _automaton(part, benchmark.window)
+        matched = with_fields(rows, _matches(automaton)).where("size(hits) > 0")
+        found.append(materialize(matched.select(*row_key("text"), "hits", "items")))
+        automaton.destroy()
+    if found:
+        merged = (F.flatten(F.collect_set(name)).alias(f"known_{name}") for name in ("hits", "items"))
+        rows = attach(rows, stack(*found).groupBy(*ROW_KEY).agg(*merged), "text")
+    return with_fields(rows, _matches(_automaton(last_part, benchmark.window)))
+
+
+def _automaton(items: DataFrame, window: int) -> Broadcast:
+    """An automaton that gives, for each window, its number of words and the ids of its items."""
+    owners = defaultdict(set)
+    for batch in items.toArrow().to_batches():
+        words = Words.split(pc.ascii_lower(batch["text"]), ALPHANUMERIC)
+        text, spaces = _normalised(words)
+        for item, first, count in zip(batch["item_id"].to_pylist(), words.bounds[:-1], words.counts, strict=True):
+            length = int(min(window, count))
+            for start in range(first, first + count - length + 1) if count else ():
+                owners[text[spaces[start] : spaces[start + length] + 1], length].add(item)
+
+    automaton = ahocorasick.Automaton()
+    for (pattern, length), ids in owners.items():
+        automaton.add_word(pattern, (length, frozenset(ids - {None})))
+    automaton.make_automaton()
+    return items.sparkSession.sparkContext.broadcast(automaton)
 
 
-def _matches(docs: DataFrame, automaton: ahocorasick.Automaton) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-    return map_text("text", lambda texts: _scan(texts, shared.value), _RESULT)
+def _matches(automaton: Broadcast) -> Column:
+    known = F.col("known_hits"), F.col("known_items")
+    return map_text("text", lambda *chunk: _scan(automaton.value, *chunk), _MATCHES, *known)
 
 
 def _normalised(words: Words) -> tuple[str, np.ndarray]:
@@ -83,26 +121,32 @@ def _normalised(words: Words) -> tuple[str, np.ndarray]:
     return " " + joined.tobytes().decode("latin-1"), bounds
 
 
-def _scan(texts: pa.Array, automaton: ahocorasick.Automaton) -> pa.Array:
+def _scan(automaton: ahocorasick.Automaton, texts: pa.Array, known_hits: pa.Array, known_items: pa.Array) -> pa.Array:
+    """The matches of each text, added to the numbers of the hit words and to the items that are already known."""
     words = Words.split(pc.ascii_lower(texts), ALPHANUMERIC)
     text, spaces = _normalised(words)
     owners = words.owners
     is_hit = np.zeros(len(owners), bool)
-    items = defaultdict(set)
+    is_hit[words.bounds[known_hits.value_parent_indices().to_numpy()] + known_hits.flatten().to_numpy()] = True
+    items = [{frozenset(known or ())} for known in known_items.to_pylist()]
     for last_space, (length, ids) in automaton.iter(text) if len(automaton) else ():
         end = spaces.searchsorted(last_space)
         if owners[end - length] == owners[end - 1]:
             is_hit[end - length : end] = True
             items[owners[end - 1]].add(ids)
 
-    listed = pa.array([sorted(set().union(*items.get(row, ()))) for row in range(len(texts))], pa.list_(pa.string()))
-    columns = words.counts, group_sums(is_hit, words.bounds, np.int64), listed, _spans(words, np.flatnonzero(is_hit))
-    return pa.StructArray.from_arrays(columns, ["n_words", "n_hit", "items", "spans"])
+    hits = np.flatnonzero(is_hit)
+    columns = {
+        "n_words": words.counts,
+        "hits": list_array(hits - words.bounds[owners[hits]], owners[hits], len(texts)),
+        "items": pa.array([sorted(frozenset.union(*own)) for own in items], pa.list_(pa.string())),
+        "spans": _spans(words, hits, owners[hits]),
+    }
+    return pa.StructArray.from_arrays(columns.values(), list(columns))
 
 
-def _spans(words: Words, hits: np.ndarray) -> pa.Array:
+def _spans(words: Words, hits: np.ndarray, owners: np.ndarray) -> pa.Array:
     """For each text, the ranges of its characters that the runs of the words `hits` cover."""
-    owners = words.owners[hits]
     # Adding the number of the text opens a gap between the last word of one text and the first of the next.
     is_first = np.diff(hits + owners, prepend=-2) > 1
     is_last = np.roll(is_first, -1)

@@ -99,7 +99,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         columns = languages.take(bits.argmin(axis=1)), score, least / np.maximum(lengths, 1)
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 
-    found = map_text("text", identify, "lang_pred string, score double, bits_per_byte double", _CHUNK_BYTES)
+    found = map_text("text", identify, "lang_pred string, score double, bits_per_byte double", chunk_bytes=_CHUNK_BYTES)
     return with_fields(docs, F.when(F.col("text").rlike(_HAS_LETTER), found).otherwise(undetermined))
 
 

@@ -5,7 +5,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbon_ledger.llm.decontamination import benchmark_automaton, find_contamination
+from carbon_ledger.llm.decontamination import Benchmark, find_contamination
 from carbon_ledger.llm.kneser_ney import train_ngram_model
 from carbon_ledger.llm.language import identify_language, train_language_model
 from carbon_ledger.llm.licences import scan_licences, train_licence_model
@@ -81,8 +81,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The words and benchmark items that every document shares with the benchmark, in windows of ten words."""
-    automaton = benchmark_automaton(read_table(spark, folder, "benchmark"))
-    return find_contamination(read_table(spark, folder, "documents"), automaton).select(
+    benchmark = Benchmark(read_table(spark, folder, "benchmark"))
+    return find_contamination(read_table(spark, folder, "documents"), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

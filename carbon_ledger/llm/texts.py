@@ -133,11 +133,12 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.
 
 
 def map_text(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], return_type: str, chunk_bytes: int = CHUNK_BYTES
+    text: str, compute: Callable[..., pa.Array], return_type: str, *others: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A column of the values that `compute` gives for chunks of `valid_text`, one for each text."""
+    """A column of the values, one per text, that `compute` gives for chunks of `valid_text` and of any `others`."""
 
-    def per_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk) for chunk in text_chunks(texts, chunk_bytes)])
+    def per_batch(*columns: pa.Array) -> pa.Array:
+        parts = chunks(byte_lengths(columns[0]), chunk_bytes)
+        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in parts])
 
-    return F.arrow_udf(per_batch, return_type)(valid_text(text))
+    return F.arrow_udf(per_batch, return_type)(valid_text(text), *others)

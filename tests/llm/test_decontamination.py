@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from carbon_ledger.llm.decontamination import benchmark_automaton, drop_contaminated, find_contamination
+from carbon_ledger.llm.decontamination import Benchmark, drop_contaminated, find_contamination
 from carbon_ledger.sources.tables import small_table
 from tests.llm.support import documents, plan_of, prose, with_clashes
 from tests.support.compare import assert_rows
@@ -28,7 +28,8 @@ def brute_force(text: str | None, items: list[tuple], window: int) -> tuple:
     return len(words), len(hit), sorted(map(str, found - {None})), bool(hit)
 
 
-def test_overlapping_windows_in_odd_rows(spark):
+@pytest.mark.parametrize("part_bytes", [2**20, 80])
+def test_overlapping_windows_in_odd_rows_with_one_automaton_or_several(spark, part_bytes):
     random = Random(1)
 
     def text(words: int) -> str:
@@ -38,30 +39,27 @@ def test_overlapping_windows_in_odd_rows(spark):
     items = [(item, text(random.randint(3, 9))) for item in range(5, 15)]
     items += [(5, text(6)), (None, text(5)), (1, None), (2, "?!")]
     texts = [None, "", "...", *(text(random.randrange(30)) for _ in range(200))] * 2
-    automaton = benchmark_automaton(with_clashes(small_table(spark, items * 2, ITEMS)), window=4)
-    found = find_contamination(with_clashes(documents(spark, [(None, own) for own in texts])), automaton)
+    benchmark = Benchmark(with_clashes(small_table(spark, items * 2, ITEMS)), window=4, part_bytes=part_bytes)
+    found = find_contamination(with_clashes(documents(spark, [(None, own) for own in texts])), benchmark)
     expected = [(own, *brute_force(own, items, 4)) for own in texts]
     assert_rows(found.select("text", "n_words", "n_hit", "items", "contaminated"), expected)
 
 
 def test_spans_point_into_the_original_text_and_no_match_crosses_texts(spark, capsys):
     schema = "item_id string, question string, answer string"
-    benchmark = small_table(spark, [("q1", "Où est la gare?", "second left")], schema)
-    automaton = benchmark_automaton(benchmark, ["question", "answer"])
+    items = small_table(spark, [("q1", "Où est la gare?", "second left")], schema)
+    benchmark = Benchmark(items, ["question", "answer"])
     long = f"{prose(Random(2), 200_000)} 🙂 où  EST—\n la où--est, LA gare! ÿ Second\tleft"
     texts = [long, "the second", "left over", "second left", "second left.", "second leftover"]
     docs = documents(spark, list(enumerate(texts))).coalesce(1)
-    found = find_contamination(docs, automaton).where("contaminated")
+    found = find_contamination(docs, benchmark).where("contaminated")
     plan = plan_of(found, capsys)
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
     passages = {row.doc_id: [row.text[start:end] for start, end in row.spans] for row in found.collect()}
     assert passages == {0: ["où--est, LA gare", "Second\tleft"], 3: ["second left"], 4: ["second left"]}
-    assert_rows(drop_contaminated(docs, automaton).select("doc_id"), [(1,), (2,), (5,)])
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(1,), (2,), (5,)])
 
 
-def test_an_empty_benchmark_hits_nothing_and_an_oversized_one_is_refused(spark):
-    automaton = benchmark_automaton(small_table(spark, [], ITEMS))
-    found = find_contamination(documents(spark, [(1, "some words")]), automaton)
+def test_an_empty_benchmark_hits_nothing(spark):
+    found = find_contamination(documents(spark, [(1, "some words")]), Benchmark(small_table(spark, [], ITEMS)))
     assert_rows(found.select("n_words", "n_hit", "items", "spans"), [(2, 0, [], [])])
-    with pytest.raises(ValueError, match="max_bytes"):
-        benchmark_automaton(small_table(spark, [(1, "too many bytes")], ITEMS), max_bytes=10)
