@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbon_ledger.llm.decontamination import benchmark_automaton, drop_contaminated
+from carbon_ledger.llm.decontamination import Benchmark, drop_contaminated
 from carbon_ledger.llm.mixing import mix_sources
 from carbon_ledger.llm.queries import STANDARD_MIX, read_table
 from carbon_ledger.llm.repeats import remove_repeats
@@ -39,7 +39,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def filter_contamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share a window of words with the table `benchmark`."""
-    return drop_contaminated(docs, benchmark_automaton(read_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(docs, Benchmark(read_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
