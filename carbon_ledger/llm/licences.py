@@ -3,21 +3,27 @@
 A multinomial logistic regression over word n-grams gives each paragraph a licence family or the class 'unknown'. It
 learns the families from their templates, varied and set into paragraphs of the corpus, and 'unknown' from paragraphs
 of the corpus alone. Held-out examples calibrate its confidence and the odds of 'unknown'. A prediction is confirmed if
-the paragraph holds nearly all word pairs of one of the family's templates.
+the paragraph holds nearly all word pairs of one of the family's templates. Those words are then taken out and the rest
+is classified again, as a paragraph may state several licences.
 """
 
 import random
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from carbon_ledger.llm import licence_templates as wording
-from carbon_ledger.llm.arrays import find_hashes, group_sums, list_array, starts_run
+from carbon_ledger.llm.arrays import find_hashes, group_sums, starts_run
 from carbon_ledger.llm.frames import sample_texts, with_fields
 from carbon_ledger.llm.texts import ALPHANUMERIC, Words, map_text, valid_text
 
@@ -25,11 +31,24 @@ UNKNOWN = "unknown"
 
 _GRAM_SHAPES = ((0,), (0, 1), (0, 1, 2))
 _FINDING = "struct<paragraph: long, family: string, probability: double, similarity: double, confirmed: boolean>"
+_WORD = re.compile(r"[0-9a-z\x80-\U0010FFFF]+")
 
 _EXAMPLES_PER_FAMILY = 300
 _HELD_OUT_EVERY = 5
 _STEPS, _LEARNING_RATE, _MOMENTUM, _RIDGE = 60, 0.3, 0.8, 1.0
 
+WordPairs = frozenset[tuple[str, str]]
+
+
+class Finding(NamedTuple):
+    """A licence that a paragraph seems to state, and the `similarity` of the nearest of that family's templates."""
+
+    paragraph: int
+    family: str
+    probability: float
+    similarity: float
+    confirmed: bool
+
 
 @dataclass(frozen=True)
 class LicenceModel:
@@ -40,7 +59,7 @@ class LicenceModel:
         grams: The ascending hashes of the n-grams that are features.
         weights: For each n-gram and class, what its presence adds to the calibrated logit.
         bias: The logits of a paragraph without any.
-        templates: For each family, the hashes of the word pairs of each template.
+        templates: For each family, the word pairs of each template.
         min_similarity: The share of a template's pairs that confirms a prediction.
         separator: The regular expression between paragraphs.
     """
@@ -49,7 +68,7 @@ class LicenceModel:
     grams: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
-    templates: dict[str, list[frozenset[int]]]
+    templates: dict[str, list[WordPairs]]
     min_similarity: float
     separator: str
 
@@ -57,6 +76,23 @@ class LicenceModel:
         """The probability of each class for each paragraph."""
         return _softmax(_Features.of(paragraphs, self.grams).times(self.weights) + self.bias)
 
+    def findings(self, paragraphs: pa.Array) -> list[Finding]:
+        """What the paragraphs state, in their order. After a paragraph's first finding, only confirmed ones count."""
+        found, numbers, is_first = {}, range(len(paragraphs)), True
+        while numbers:
+            probabilities, rests = self.probabilities(paragraphs), {}
+            for row in np.flatnonzero(probabilities.argmax(axis=1)):
+                number, family = numbers[row], self.classes[probabilities[row].argmax()]
+                pairs = _word_pairs(paragraphs[row].as_py())
+                similarity, template = _nearest(pairs, self.templates[family])
+                if confirmed := similarity >= self.min_similarity:
+                    rests[number] = _without(pairs, template)
+                if confirmed or is_first:
+                    finding = Finding(number, family, float(probabilities[row].max()), similarity, confirmed)
+                    found.setdefault((number, family), finding)
+            numbers, paragraphs, is_first = list(rests), pa.array(rests.values(), pa.string()), False
+        return sorted(found.values(), key=lambda finding: finding.paragraph)
+
 
 def train_licence_model(
     corpus: DataFrame,
@@ -76,14 +112,16 @@ def train_licence_model(
         min_similarity: See `LicenceModel`.
         separator: By default each line is a paragraph. Use `\\n\\s*\\n` for text with wrapped lines.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1.")
     phrases = {name: _phrases(family) for name, family in families.items()}
-    templates = {name: _word_pairs(pa.array(own)) for name, own in phrases.items()}
+    templates = {name: [frozenset(_word_pairs(phrase)) for phrase in own] for name, own in phrases.items()}
     paragraphs = corpus.select(F.explode(F.split(valid_text("text"), separator)).alias("text"), F.lit(0).alias("all"))
-    sample = sample_texts(paragraphs.where("text != ''"), "all", sample_paragraphs).toArrow()["text"].unique().sort()
+    sample = sample_texts(paragraphs.where("text != ''"), "all", sample_paragraphs).toArrow()["text"].sort()
     ordinary = [
         paragraph
-        for paragraph, pairs in zip(sample.to_pylist(), _word_pairs(sample), strict=True)
-        if all(_similarity(pairs, own) < min_similarity for own in templates.values())
+        for paragraph in sample.to_pylist()
+        if all(_nearest(_word_pairs(paragraph), own)[0] < min_similarity for own in templates.values())
     ]
 
     # An n-gram that no licence wording holds could only speak for 'unknown', and the bias does that.
@@ -104,28 +142,18 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     A paragraph gets its likeliest class, on a tie the earlier one. A null or empty text has no findings.
 
     Returns:
-        `docs` with `findings`, one for each paragraph that is not 'unknown': its number from 0, `family`,
-        `probability`, `similarity` to the nearest template and whether that has `confirmed` it; `licences`, the
-        confirmed families in alphabetical order; and `licence`, the first confirmed in the text, or 'unknown'.
+        `docs` with `findings`, a list of `Finding` whose paragraphs are numbered from 0; `licences`, the confirmed
+        families in alphabetical order; and `licence`, the first confirmed finding's, or 'unknown'.
     """
+    findings_type = to_arrow_type(DataType.fromDDL(f"array<{_FINDING}>"))
 
     def scan(texts: pa.Array) -> pa.Array:
         split = pc.split_pattern_regex(texts, model.separator)
-        paragraphs, bounds = split.flatten(), split.offsets.to_numpy()
-        probabilities = model.probabilities(paragraphs)
-        found = np.flatnonzero(probabilities.argmax(axis=1))
-        families = [model.classes[label] for label in probabilities[found].argmax(axis=1)]
-        compared = zip(_word_pairs(paragraphs.take(found)), families, strict=True)
-        similarity = np.array([_similarity(pairs, model.templates[family]) for pairs, family in compared], float)
-        owners = np.searchsorted(bounds, found, "right") - 1
-        fields = {
-            "paragraph": found - bounds[owners],
-            "family": pa.array(families, pa.string()),
-            "probability": probabilities[found].max(axis=1).astype(float),
-            "similarity": similarity,
-            "confirmed": similarity >= model.min_similarity,
-        }
-        return list_array(pa.StructArray.from_arrays(fields.values(), list(fields)), owners, len(texts))
+        bounds, per_text = split.offsets.to_numpy(), [[] for _ in range(len(texts))]
+        for finding in model.findings(split.flatten()):
+            text = np.searchsorted(bounds, finding.paragraph, "right") - 1
+            per_text[text].append(finding._replace(paragraph=finding.paragraph - bounds[text]))
+        return pa.array(per_text, findings_type)
 
     scanned = with_fields(docs, F.struct(map_text("text", scan, f"array<{_FINDING}>").alias("findings")))
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]
@@ -165,7 +193,7 @@ def _phrases(family: wording.LicenceFamily) -> list[str]:
 def _examples(
     families: Mapping[str, wording.LicenceFamily], phrases: Mapping[str, list[str]], ordinary: Sequence[str]
 ) -> Iterator[tuple[str, int]]:
-    """Paragraphs with the number of their class. Every other made-up one stands between ordinary paragraphs."""
+    """Paragraphs with the number of their class. Half of the made-up ones stand between ordinary paragraphs."""
     # With a generator of their own, the wordings are the same whatever the ordinary paragraphs are.
     wordings, settings = random.Random(0), random.Random(1)
 
@@ -219,10 +247,20 @@ def _words(paragraphs: pa.Array) -> Words:
     return Words.split(pc.utf8_lower(paragraphs), ALPHANUMERIC)
 
 
-def _word_pairs(paragraphs: pa.Array) -> list[frozenset[int]]:
-    owners, pairs = _words(paragraphs).gram_hashes([(0, 1)])
-    return [frozenset(own) for own in list_array(pairs, owners, len(paragraphs)).to_pylist()]
+def _word_pairs(text: str) -> list[tuple[str, str]]:
+    return list(pairwise(_WORD.findall(text.lower())))
+
+
+def _nearest(pairs: list[tuple[str, str]], templates: list[WordPairs]) -> tuple[float, WordPairs]:
+    """The largest share of a template's pairs that is among `pairs`, and the longest such template."""
+    present = set(pairs)
+    shares = ((len(template & present) / len(template), template) for template in templates if template)
+    return max(shares, key=lambda share: (share[0], len(share[1])), default=(0.0, frozenset()))
 
 
-def _similarity(pairs: frozenset[int], templates: list[frozenset[int]]) -> float:
-    return max((len(pairs & template) / len(template) for template in templates if template), default=0.0)
+def _without(pairs: list[tuple[str, str]], template: WordPairs) -> str:
+    """The words of the consecutive `pairs`, except for the longest stretch that follows `template`."""
+    words = [pairs[0][0], *(second for _, second in pairs)]
+    stretches = re.finditer(b"\x01+", bytes(pair in template for pair in pairs))
+    longest = max(stretches, key=lambda stretch: len(stretch[0]))
+    return " ".join(words[: longest.start()] + words[longest.end() + 1 :])

@@ -52,6 +52,11 @@ def test_every_paragraph_of_a_long_text_is_read(spark, model):
     assert (row.licence, row.licences) == ("mit", ["mit", "public-domain"])
 
 
+def test_a_paragraph_can_state_several_licences(spark, model):
+    text = "All rights reserved. Use it under the MIT License or, if you prefer, under the Apache License 2.0."
+    assert scan_licences(documents(spark, [(1, text)]), model).first().licences == ["apache", "mit", "proprietary"]
+
+
 def test_a_prediction_from_half_a_template_is_not_confirmed(spark, model):
     row = scan_licences(documents(spark, [(1, "Redistribution and use in source and binary form")]), model).first()
     assert [(finding.family, finding.confirmed) for finding in row.findings] == [("bsd", False)]
