@@ -9,6 +9,7 @@ no task is given an unbounded group.
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbon_ledger.llm.arrays import bounds_of, enumerate_groups, group_sums, starts_run
+from carbon_ledger.llm.arrays import enumerate_groups, starts_run
 from carbon_ledger.llm.frames import ROW_KEY, row_key
 from carbon_ledger.llm.texts import NOT_SPACE, Words, map_text
 from carbon_ledger.plans.components import connected_components
@@ -129,11 +130,17 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     text, place = enumerate_groups(counts)
     first = words.bounds[text] + place
 
-    ranges = map(slice, word_bounds[first].tolist(), (word_bounds[first + lengths[text]] - 1).tolist())
-    shingles = map(joined.tobytes().__getitem__, ranges)
+    ranges = map(slice, memoryview(word_bounds[first]), memoryview(word_bounds[first + lengths[text]] - 1))
+    shingles = map(getitem, repeat(joined.tobytes()), ranges)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64, len(first))
-    votes = group_sums(np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64), bounds_of(counts), np.int32)
-    return pa.array(np.packbits(votes > counts[:, None] // 2).view(np.int64))
+
+    # Counting how often each byte of the hash has each value takes an eighth of the work of counting its bits.
+    bits_of_value = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8).astype(float)
+    votes = [
+        np.bincount(256 * text + byte, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of_value
+        for byte in hashes.view(np.uint8).reshape(-1, 8).T
+    ]
+    return pa.array(np.packbits(2 * np.hstack(votes) > counts[:, None]).view(np.int64))
 
 
 def _masks(fixed: int, max_distance: int, equal_blocks: int) -> list[int]:
