@@ -36,8 +36,8 @@ _HASHED_WINDOWS = 2**15
 # In periodic text the anchor never changes, so pieces are also cut after this many windows.
 _PIECE_WINDOWS = 1024
 
-# The pieces and the runs of a common anchor are divided into one part for every so many pieces.
-_PART_PIECES = 1000
+# A common anchor is searched in one part, and its runs are merged in one part, for every so many of its pieces.
+_SEARCHED_PIECES, _MERGED_PIECES = 1000, 100
 
 _FOUND = "_id long, _content long, start long, end long"
 _SHARD_RESULT = f"{_FOUND}, anchor long, part long, run binary"
@@ -113,7 +113,7 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
 
 def _repeated_ranges(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """For each document with a repeat, the ranges of bytes, `spans`, that its repeated windows cover, in any order."""
-    part = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.ceil(F.col("pieces") / _PART_PIECES))
+    part = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.ceil(F.col("pieces") / _SEARCHED_PIECES))
     in_order = pieces.repartition("anchor", part).sortWithinPartitions("anchor")
     shards = in_order.mapInArrow(partial(_search_shards, length=length, shard_bytes=shard_bytes), _SHARD_RESULT)
     shards = materialize(shards)
@@ -246,7 +246,7 @@ class _Shard:
         for name in ROW_KEY:
             entries[name] = self._column(name)[row]
 
-        parts = np.frombuffer(digests, "<i8")[1::2] % -(-totals[row] // _PART_PIECES)
+        parts = np.frombuffer(digests, "<i8")[1::2] % -(-totals[row] // _MERGED_PIECES)
         order = np.lexsort([entries["digest"], parts, anchors[row]])
         entries, parts, anchors = entries[order], parts[order], anchors[row[order]]
         firsts = np.flatnonzero(starts_run(anchors) | starts_run(parts))
