@@ -2,7 +2,7 @@
 
 They take documents as rows with an integer `doc_id` and a `text`; some also read `lang` or `source`. Any value may be
 null and any row may repeat. Unless an operator says otherwise, it returns every input row with its columns, and its
-own result columns replace those of the same name.
+own result columns replace those of the same name. Texts of any length are read whole, and no rows in gives no rows out.
 """
 
 import sys

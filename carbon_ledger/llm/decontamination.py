@@ -56,6 +56,9 @@ class Benchmark:
 def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     """Add what each whole `text` shares with `benchmark`. A null text has no words, and an empty benchmark hits none.
 
+    Every row is judged alone, however long its text, so repeated rows agree and an empty table stays empty. Other
+    columns pass through, unless they have the name of a result.
+
     Returns:
         `docs` with `n_words`; `n_hit`, the words inside any occurrence of a window; `items`, the ids of the items
         whose windows occur, sorted as text; `spans`, each longest run of hit words as characters of the original text,

@@ -79,6 +79,9 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the language of each whole `text`, in one scan without a shuffle.
 
+    Every row is judged alone, however long its text, so repeated rows agree and an empty table stays empty. Other
+    columns pass through, unless they have the name of a result.
+
     Returns:
         `docs` with `lang_pred`, the language that needs the fewest phrases once they are weighted for the size of its
         sample (on a tie, the first in the alphabet); `score`, its softmax share of those counts; and `bits_per_byte`,

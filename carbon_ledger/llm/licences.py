@@ -139,7 +139,9 @@ def train_licence_model(
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Classify every paragraph of every whole `text`, in one scan without a shuffle.
 
-    A paragraph gets its likeliest class, on a tie the earlier one. A null or empty text has no findings.
+    A paragraph gets its likeliest class, on a tie the earlier one. A null or empty text has no findings. Every row is
+    judged alone, so repeated rows agree and an empty table stays empty. Other columns pass through, unless they have
+    the name of a result.
 
     Returns:
         `docs` with `findings`, a list of `Finding` whose paragraphs are numbered from 0; `licences`, the confirmed

@@ -55,6 +55,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A null `source` is a source like any other. Rows equal in id, source and text all count, and get the same number of
     copies. A source's words miss its target by at most half those of its largest document, with its repeated rows.
+    A hash settles ties, and an empty table stays empty. Other columns pass through, unless they have a result's name.
 
     Returns:
         `docs` with `size`, the words between ASCII white space (0 for null); `source_size` and `target`, the words

@@ -5,7 +5,7 @@ searched with every block of queries, and only a query's best few rows from each
 
 A vector takes no part if it is null, empty or zero, if it holds a null or a value that is not finite, or if its id is
 null. Only vectors of the same length are compared. Rows that are equal in id and vector count once; of different
-vectors under one id, the nearest stands for it.
+vectors under one id, the nearest stands for it. Other columns are ignored, and an empty side gives no rows.
 """
 
 import math

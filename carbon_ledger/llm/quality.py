@@ -16,7 +16,8 @@ def score_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.9) ->
     """Score every whole `text` and compare it with all others of its `lang`.
 
     Documents whose language is null form a group of their own, and repeated rows all count. A null text, or one without
-    words, has no perplexity, is not kept and has no part in a threshold.
+    words, has no perplexity, is not kept and has no part in a threshold. An empty table stays empty. Other columns pass
+    through, unless they have the name of a result.
 
     Returns:
         `docs` with `n_words`; `perplexity`; `threshold`, the least perplexity that at least `quantile` of the

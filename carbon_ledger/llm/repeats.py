@@ -53,7 +53,8 @@ def find_repeats(
     """Find the bytes of each `text` that lie in a string of `length` bytes which also starts anywhere else.
 
     Every occurrence counts, also within one text and also if they overlap. No string runs from one text into another.
-    A repeated row is a repeated text, and a null text is empty.
+    A repeated row is a repeated text, a null text is empty, and ids may be null. An empty table stays empty. Other
+    columns pass through, unless they have the name of a result.
 
     Args:
         docs: Rows of `doc_id` and `text`.

@@ -46,6 +46,8 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Group the documents that are connected by fingerprints at most `max_distance` bits apart.
 
+    Repeated rows share a class, an empty table stays empty, and columns other than `doc_id` and `text` are ignored.
+
     Returns:
         Only `doc_id`, `fingerprint` as 16 hexadecimal digits, and `component_id`, for each input row. The last is the
         smallest id of the class, and null if it has none. Texts without words are linked like any others.

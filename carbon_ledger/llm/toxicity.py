@@ -76,7 +76,9 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic, and `predicted`, 1 from `threshold` on and else 0.
 
-    This is one scan without a shuffle. A null or empty text scores what the model's bias gives.
+    This is one scan without a shuffle. A null or empty text scores what the model's bias gives. Every row is judged
+    alone, however long its text, so repeated rows agree and an empty table stays empty. Other columns pass through,
+    unless they have the name of a result.
     """
     scored = with_fields(docs, F.struct(_probability(docs, model).alias("score")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -1,5 +1,6 @@
 """The queries match their SQL and accept empty tables, and the pipeline removes what is planted for it."""
 
+import itertools
 from pathlib import Path
 from random import Random
 
@@ -62,14 +63,17 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     # The insult is made up for the test.
     toxic = {doc: f"{prose(random, 40)} grumblewort {prose(random, 40)}" for doc in range(200, 240)}
     planted = {300: texts[7], 301: texts[8].upper(), 302: None, 303: "", 304: f"{prose(random, 50)} {question.title()}"}
+    planted |= {None: prose(random, 30), 305: f"{'word ' * 200_000}{question}"}
     sharing = {doc: (prose(random, 300) + mark, mark + prose(random, 300)) for doc, mark in ((400, "<"), (401, ">"))}
     texts |= toxic | planted | {doc: passage.join(own) for doc, own in sharing.items()}
-    rows = [(doc, text, None, ["a", "b", None][doc % 3], text and len(text) or None) for doc, text in texts.items()]
+    sources = itertools.cycle(["a", "b", None])
+    rows = [(doc, text, None, next(sources), len(text) if text else None) for doc, text in texts.items()]
     labels = [(doc, 1, int(doc in toxic)) for doc in range(230)]
     folder = write_tables(spark, tmp_path, documents=[*rows, rows[0]], labels=labels, benchmark=[(1, question)])
 
     docs, left = queries.read_table(spark, folder, "documents"), set(texts)
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [toxic.keys(), {300, 301, 303}, set(), {304}], strict=False):
+    removals = toxic.keys(), {300, 301, 303}, set(), {304, 305}
+    for (_, stage), removed in zip(corpus_pipeline.STAGES[:-1], removals, strict=True):
         columns, docs = docs.dtypes, materialize(stage(spark, docs, folder))
         left -= removed
         assert docs.dtypes == columns and {row.doc_id for row in docs.collect()} == left
@@ -77,7 +81,8 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     expected = [(doc, texts[doc], texts[doc] and len(texts[doc])) for doc in left]
     assert_rows(docs.select("doc_id", "text", "n_chars"), expected)
 
-    mixed = corpus_pipeline.run(spark, folder).collect()
+    corpus_pipeline.main([folder, f"{folder}/mix"])
+    mixed = spark.read.parquet(f"{folder}/mix").collect()
     assert all(row.doc_id in left and row.text == texts[row.doc_id] for row in mixed)
     words = [sum(len((row.text or "").split()) for row in mixed if row.source == source) for source in ("a", "b", None)]
     assert [own / sum(words) for own in words] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.02)
