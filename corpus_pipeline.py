@@ -1,11 +1,12 @@
 """From raw documents to a training mix: drop toxic texts and near copies, cut repeats, drop benchmark leaks, and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns that they are given. Null and empty texts are not toxic, repeated or contaminated, but they are near
-copies of each other, so one of them passes. Repeated rows leave in the second stage, and no rows in gives no rows out.
+return the columns that they are given. Every stage reads texts of any length whole, carries extra columns along
+whatever their names, and gives no rows for no rows.
 """
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +23,43 @@ from carbon_ledger.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the table `labels` rejects."""
+    """Drop the documents that a classifier trained on the table `labels` rejects.
+
+    A null text is judged as an empty one, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Exactly one row stays, also if ids are equal or null. Null and empty texts together are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeat of 400 bytes, drop the documents of which nothing is left, and count `n_chars` anew."""
+    """Cut out every repeat of 400 bytes, drop the documents of which nothing is left, and count `n_chars` anew.
+
+    Null and empty texts stay as they are, and a repeated row counts as a repeat.
+    """
     cut = remove_repeats(docs, length=400)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def filter_contamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a window of words with the table `benchmark`."""
+    """Drop the documents that share a window of words with the table `benchmark`.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, Benchmark(read_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights. The column `copy` numbers the repeats."""
+    """Repeat or leave out documents so that the sources meet their weights. The column `copy` numbers the repeats.
+
+    Null is a source of its own, a text without words is taken once, and repeated rows are taken equally often.
+    """
     return mix_sources(docs, STANDARD_MIX)
 
 
@@ -64,13 +80,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder of the Parquet tables documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the mix")
-    options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    options = parser.parse_args(arguments)
+    run(SparkSession.getActiveSession() or build_session(), options.tables).write.parquet(options.output)
 
 
 if __name__ == "__main__":
