@@ -54,8 +54,10 @@ def materialize_last(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
     """
     path = scratch_folder(spark, "table")
     with short_lived_scratch(), ExitStack() as restore:
-        restore.callback(spark.conf.set, _RELEASE_SHUFFLES, spark.conf.get(_RELEASE_SHUFFLES))
-        spark.conf.set(_RELEASE_SHUFFLES, True)
+        # Only the call that turns the setting on turns it off, so calls that overlap never leave it on.
+        if spark.conf.get(_RELEASE_SHUFFLES) == "false":
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+            restore.callback(spark.conf.set, _RELEASE_SHUFFLES, "false")
         return _store(build(), path, spark)
 
 

@@ -1,5 +1,7 @@
 """Stored tables under late, repeated and interrupted batches."""
 
+from pathlib import Path
+
 from carbon_ledger import RawTables
 from carbon_ledger.jobs.corrections import RevisedTable
 from carbon_ledger.jobs.restatement import ProjectTotals
@@ -8,7 +10,9 @@ from carbon_ledger.sources import batches
 from carbon_ledger.sources.batches import BatchTable, KeyedTable, arrival_batches
 from carbon_ledger.sources.buckets import BucketedLines, Buckets
 from carbon_ledger.sources.tables import small_table
-from carbon_ledger.streaming.corrections import RestatedPortfolioStream
+from carbon_ledger.streaming.base import History
+from carbon_ledger.streaming.corrections import FollowUpStream, RestatedPortfolioStream
+from carbon_ledger.streaming.lines import UsageCoverageStream
 from tests.support.compare import assert_matches_definition, assert_rows
 from tests.support.tables import billed, hour, raw_bill, raw_usage, used
 
@@ -57,20 +61,37 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, divided_plans, tmp_p
     assert stored.near(lines.limit(0)).isEmpty()
 
 
+def spoil(files: list[Path]) -> None:
+    assert files
+    for path in files:
+        path.write_bytes(b"made up for the test, so that reading this file fails")
+
+
 def test_a_batch_on_one_key_needs_no_other_bucket(spark, divided_plans, tmp_path):
     skus = [f"sku {number}" for number in range(1500)]
-    bill, usage = [billed(sku, 1.0) for sku in skus], [used(sku, "p1", 1.0) for sku in skus]
-    sources = raw_bill(spark, bill), raw_usage(spark, usage)
-    job = RestatedPortfolioStream(spark, str(tmp_path), *sources)
-    (own,) = sources[0].where("sku = 'sku 7'").select(Buckets(4).bucket()).first()
-    others = [path for path in tmp_path.glob("**/bucket=*/*.parquet") if path.parent.name != f"bucket={own}"]
-    assert len(others) >= 9
-    for path in others:
-        path.write_bytes(b"spoiled for the test, so that reading it fails")
+    bill = raw_bill(spark, [billed(sku, 1.0) for sku in skus])
+    usage = raw_usage(spark, [used(sku, "p1", 1.0) for sku in skus])
+    portfolio = RestatedPortfolioStream(spark, str(tmp_path / "portfolio"), bill, usage)
+    coverage = UsageCoverageStream(spark, str(tmp_path / "coverage"), bill)
+    (own,) = bill.where("sku = 'sku 7'").select(Buckets(4).bucket()).first()
+    spoil([path for path in tmp_path.glob("**/bucket=*/*.parquet") if path.parent.name != f"bucket={own}"])
 
     correction = small_table(spark, [(1, "upsert", *billed("sku 7", 5.0), hour(0), hour(0))], BILL.revision_schema)
-    job.apply(job.plan(correction, small_table(spark, [], USAGE.revision_schema)), 0)
-    assert_rows(job.result(), [("a", 1500, 1504, 1504, 0)])
+    portfolio.apply(portfolio.plan(correction, small_table(spark, [], USAGE.revision_schema)), 0)
+    assert_rows(portfolio.result(), [("a", 1500, 1504, 1504, 0)])
+    coverage.play_back(History(usage.where("sku = 'sku 7'"), USAGE.row_id), batches=1)
+    (update,) = tmp_path.glob("coverage/**/batch=1")
+    assert_rows(spark.read.parquet(str(update)).select("sku", "active_projects"), [("sku 7", 1)])
+
+
+def test_follow_ups_need_no_batch_of_another_period(spark, tmp_path):
+    job = FollowUpStream(spark, str(tmp_path))
+    schema = "feed string, revision_id bigint, provider string, sku string, revised_at timestamp"
+    for batch in (0, 1):
+        rows = [(feed, batch, "a", "disk", hour(1000 * batch)) for feed in ("bill", "usage")]
+        job.apply(small_table(spark, rows, schema).selectExpr("*", "unix_micros(revised_at) AS moment"), batch)
+        spoil(list(tmp_path.glob(f"revisions/batch={batch}/*.parquet")))
+    assert_rows(job.result().select("revision_id", "follow_ups"), [(0, 1), (1, 1)])
 
 
 def test_arrival_batches_are_consecutive_and_complete(spark):
