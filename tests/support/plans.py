@@ -1,12 +1,17 @@
 """Looking at how Spark ran something."""
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbon_ledger.plans import scratch
+
+_recorded: ContextVar[list[str] | None] = ContextVar("recorded", default=None)
+
 
 def task_rows(frame: DataFrame) -> list[int]:
     """The number of rows that each task gives, of the tasks that give any."""
@@ -15,20 +20,30 @@ def task_rows(frame: DataFrame) -> list[int]:
     return [row[1] for row in tasks.agg(F.count("*"), F.max("hash")).collect()]
 
 
+def formatted_plan(frame: DataFrame) -> str:
+    """What `explain` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recording_plans() -> Iterator[None]:
+    """Let `stored_plans` see the intermediate tables that any thread writes during the block."""
+    store = scratch._store
+
+    def record_and_store(frame: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+        if (plans := _recorded.get()) is not None:
+            plans.append(formatted_plan(frame))
+        return store(frame, path, reader)
+
+    with patch.object(scratch, "_store", record_and_store):
+        yield
+
+
 @contextmanager
-def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that, after the block, holds the plan of every action in it, also of those behind intermediate tables."""
-    label, plans = uuid.uuid4().hex, []
-    store = spark._jsparkSession.sharedState().statusStore()
-    earlier = store.executionsList(max(store.executionsCount() - 1, 0), 1)
-    first = earlier.last().executionId() if earlier.size() else 0
-    spark.sparkContext.setJobDescription(label)
+def stored_plans() -> Iterator[list[str]]:
+    """A list that receives the plan behind each intermediate table of the block, while `recording_plans`."""
+    token = _recorded.set([])
     try:
-        yield plans
+        yield _recorded.get()
     finally:
-        spark.sparkContext.setJobDescription(None)
-    spark._jsc.sc().listenerBus().waitUntilEmpty()
-    newest_first = store.executionsList().reverseIterator()
-    while newest_first.hasNext() and (execution := newest_first.next()).executionId() >= first:
-        if execution.description() == label:
-            plans.append(execution.physicalPlanDescription())
+        _recorded.reset(token)

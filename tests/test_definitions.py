@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from carbon_ledger.queries.catalog import all_queries
 from carbon_ledger.queries.definitions import defined_names
 from tests.support.compare import assert_matches_definition
-from tests.support.plans import executed_plans
+from tests.support.plans import formatted_plan, recording_plans, stored_plans
 
 QUERIES = all_queries()
 
@@ -18,13 +18,20 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, divided_session) -> Iterator[dict[tuple[str, str], Future]]:
+def recorder() -> Iterator[None]:
+    with recording_plans():
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, divided_session, recorder) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected comparisons, run several at a time, since one query on small tables leaves most cores idle."""
 
     def compare(session: SparkSession, name: str, data_dir: str) -> list[str]:
-        with executed_plans(session) as plans:
-            assert_matches_definition(QUERIES[name](session, data_dir), name, data_dir)
-        return plans
+        with stored_plans() as plans:
+            result = QUERIES[name](session, data_dir)
+        assert_matches_definition(result, name, data_dir)
+        return [*plans, formatted_plan(result)]
 
     pool, started = ThreadPoolExecutor(5), {}
     for test in request.session.items:
@@ -40,7 +47,7 @@ def comparisons(request, spark, divided_session) -> Iterator[dict[tuple[str, str
 @pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
 def test_query_matches_its_definition_with_scalable_plans(comparisons, name, data):
     plans = comparisons.pop((name, data)).result()
-    assert plans and not [operator for plan in plans for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert not [operator for plan in plans for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in defined_names()])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbon_ledger.plans import limits, scratch, similarity
+from carbon_ledger.plans import joins, limits, scratch, similarity
 from carbon_ledger.plans.components import connected_components
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.joins import balanced_join, size_in_bytes
@@ -22,7 +22,7 @@ from carbon_ledger.queries.quality import source_audit
 from carbon_ledger.sources.tables import small_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of
-from tests.support.plans import executed_plans, task_rows
+from tests.support.plans import formatted_plan, recording_plans, stored_plans, task_rows
 
 
 @pytest.fixture
@@ -79,15 +79,15 @@ def test_a_broadcast_join_spreads_a_hot_key_and_moves_no_other(spark, capsys, le
     assert "BroadcastHashJoin" in cold_branch and " Exchange" not in cold_branch
 
 
-def test_a_table_that_is_far_too_large_is_not_even_measured(spark):
-    with executed_plans(spark) as plans:
-        balanced_join(spark.range(10), spark.range(10**13), ["id"], left_id=["id"])
-    assert plans and not any(str(10**13) in plan for plan in plans)
+def test_a_table_that_is_far_too_large_is_not_even_measured(spark, monkeypatch):
+    monkeypatch.setattr(joins, "size_in_bytes", lambda _: pytest.fail("The table was measured."))
+    joined = balanced_join(spark.range(10), spark.range(10**13), ["id"], "left", left_id=["id"])
+    assert "SortMergeJoin" in formatted_plan(joined)
 
 
 def test_the_audit_scans_the_bill_once_and_workbooks_are_shuffled_once(spark, generated_tables, capsys):
-    with executed_plans(spark) as plans:
-        source_audit(spark, generated_tables).collect()
+    with recording_plans(), stored_plans() as plans:
+        plans.append(formatted_plan(source_audit(spark, generated_tables)))
     scanned = re.findall(r"Location: .*/(\w+)\.parquet", "".join(plans))
     assert sorted(scanned) == ["bill_skus", "project_sku_usage", "project_sku_usage"]
     assert plan_of(workbook_validation(spark, generated_tables), capsys).count("Exchange") == 1
