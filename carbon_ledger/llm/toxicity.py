@@ -27,6 +27,9 @@ GRAM_SHAPES = ((0,), (0, 1), (0, 2))
 # Only weights other than 0 are stored, so the hash can be wide enough that harmless and toxic grams do not collide.
 _HASH_BITS = 40
 
+# The grams of a text take several times its size, so a task is given only so many examples.
+_TASK_EXAMPLES = 500
+
 # The log-count ratio is smoothed with so many documents of each class's share, and lowered by so many standard errors.
 _PRIOR_DOCS = 1.0
 _MARGIN_ERRORS = 2.5
@@ -119,6 +122,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     texts = materialize(texts.withColumn("place", F.xxhash64("toxic", "text")))
     places = first_of_each_class(texts.select("toxic", "place"), F.col("place"))
     sample = texts.join(F.broadcast(places), ["toxic", "place"], "left_semi")
+    sample = sample.repartition(min(texts.count(), 2 * max_examples) // _TASK_EXAMPLES + 1, "place")
     return sample.select("toxic", "place", map_text("text", distinct_grams, "array<long>").alias("grams"))
 
 
