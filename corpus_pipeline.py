@@ -58,7 +58,8 @@ def filter_contamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights. The column `copy` numbers the repeats.
 
-    Null is a source of its own, a text without words is taken once, and repeated rows are taken equally often.
+    Null is a source of its own, and repeated rows are taken equally often. A text without words is taken once, unless
+    its source has no words at all.
     """
     return mix_sources(docs, STANDARD_MIX)
 
