@@ -116,7 +116,7 @@ def read_archives(
         `archive`, the `offset` of the frame, `record_type`, `url`, `headers` by lower-case name and `payload`;
         `page_id` and a revisit's `refers_to`, if `write_archives` wrote the record; and `payload_bytes` and the
         hexadecimal SHA-1 `payload_digest`, which for a revisit are those of the payload that it stands for. A damaged
-        record has only `archive`, `offset` and `error`.
+        record has only `archive`, `offset` and `error`, and the records after it are still read.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     files = reader.load(path).select(F.col("_metadata.file_path").alias("archive"), *(() if streamed else ["content"]))
@@ -204,9 +204,9 @@ def _locate(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
 
 
-def _open(location: str) -> pa.NativeFile:
+def _open(location: str) -> io.BufferedReader:
     filesystem, path = _locate(location)
-    return filesystem.open_input_stream(path, compression=None, buffer_size=2**20)
+    return io.BufferedReader(filesystem.open_input_file(path), buffer_size=2**20)
 
 
 def _record_row(record: Record) -> dict:

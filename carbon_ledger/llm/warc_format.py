@@ -9,6 +9,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import BinaryIO
 
@@ -24,6 +25,8 @@ _MANDATORY_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-lengt
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _HEADER_LINE = re.compile(r"([!#$%&'*+.^_`|~0-9A-Za-z-]+):(.*)")
 _BLANK_LINE = b"\r\n\r\n"
+_RECORD_START = b"WARC/"
+_SEARCHED_BYTES = 2**16
 
 
 class DamagedArchive(ValueError):
@@ -79,22 +82,41 @@ def encode_record(headers: Mapping[str, str], block: bytes) -> bytes:
 
 
 def read_records(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """Decode and validate an archive, holding one record at a time.
+    """Decode and validate a seekable archive, holding one record at a time.
 
-    A bad record is reported and passed over. If a frame's end cannot be found, or the dictionary is bad, that is
-    reported and the archive ends there.
+    A bad record is reported and passed over. So is a frame that cannot be decoded; as its stated lengths may be wrong
+    too, reading goes on at the first record that begins after its first byte.
     """
-    decoder, offset = zstandard.ZstdDecompressor(), 0
-    try:
-        while frame := _next_frame(stream, max_record_bytes):
+    decoder = zstandard.ZstdDecompressor()
+    while True:
+        offset = stream.tell()
+        try:
+            if not (frame := _next_frame(stream, max_record_bytes)):
+                return
             magic = int.from_bytes(frame[:4], "little")
             if magic == _FRAME:
-                yield _record(offset, frame, decoder, max_record_bytes)
+                yield _record(offset, _decompress(frame, decoder, max_record_bytes))
             elif magic == _DICTIONARY and offset == 0:
                 decoder = _decoder_with(frame[8:], max_record_bytes)
-            offset += len(frame)
-    except (DamagedArchive, zstandard.ZstdError) as error:
-        yield Record(offset, error=str(error))
+        except (DamagedArchive, zstandard.ZstdError) as error:
+            yield Record(offset, error=str(error))
+            stream.seek(_next_record(stream, offset + 1, decoder))
+
+
+def _next_record(stream: BinaryIO, start: int, decoder: zstandard.ZstdDecompressor) -> int:
+    """The offset of the first frame from `start` on whose content begins like a record, or else that of the end."""
+    magic = _FRAME.to_bytes(4, "little")
+    while True:
+        stream.seek(start)
+        data = stream.read(_SEARCHED_BYTES)
+        for found in re.finditer(re.escape(magic), data):
+            stream.seek(start + found.start())
+            with suppress(zstandard.ZstdError), decoder.stream_reader(stream, closefd=False) as content:
+                if content.read(len(_RECORD_START)) == _RECORD_START:
+                    return start + found.start()
+        if len(data) < _SEARCHED_BYTES:
+            return start + len(data)
+        start += len(data) - len(magic) + 1
 
 
 def _next_frame(stream: BinaryIO, max_bytes: int) -> bytes:
@@ -145,9 +167,9 @@ def _decompress(frame: bytes, decoder: zstandard.ZstdDecompressor, max_bytes: in
     return bytes(content)
 
 
-def _record(offset: int, frame: bytes, decoder: zstandard.ZstdDecompressor, max_bytes: int) -> Record:
+def _record(offset: int, content: bytes) -> Record:
     try:
-        head, _, rest = _decompress(frame, decoder, max_bytes).partition(_BLANK_LINE)
+        head, _, rest = content.partition(_BLANK_LINE)
         headers = _headers(head)
         length = headers["content-length"]
         if not re.fullmatch(r"[0-9]{1,18}", length) or rest[int(length) :] != _BLANK_LINE:
@@ -155,7 +177,7 @@ def _record(offset: int, frame: bytes, decoder: zstandard.ZstdDecompressor, max_
         record = Record(offset, headers, rest[: int(length)])
         _check_digests(record)
         return record
-    except (DamagedArchive, zstandard.ZstdError) as error:
+    except DamagedArchive as error:
         return Record(offset, error=str(error))
 
 

@@ -99,11 +99,37 @@ def test_plain_dictionaries_other_skippable_frames_and_broken_frames():
     start = struct.pack("<II", 0x184D2A5D, len(HEAD)) + HEAD + frame + struct.pack("<II", 0x184D2A50, 1) + b"?"
     assert outcomes(start + frame) == [b"hello"] * 2 and outcomes(b"") == []
     assert outcomes(start + frame[:-1]) == [b"hello", "the archive ends within a frame"]
-    assert outcomes(start + b"junk" + frame) == [b"hello", "no Zstandard frame starts here"]
+    assert outcomes(start + b"junk" + frame) == [b"hello", "no Zstandard frame starts here", b"hello"]
     _, flipped, after = outcomes(start + frame[:-1] + bytes([frame[-1] ^ 1]) + frame)
     assert "checksum" in flipped and after == b"hello"
 
 
+def test_no_flipped_bit_of_a_frame_costs_another_record():
+    frame = zstandard.ZstdCompressor(write_checksum=True).compress(SOUND)
+    for bit in range(8 * len(frame)):
+        damaged = (int.from_bytes(frame) ^ 1 << bit).to_bytes(len(frame))
+        records = list(read_records(io.BytesIO(frame + damaged + frame * 3), 2**20))
+        hit = [own for own in records if own.offset // len(frame) == 1]
+        assert hit and all(own.error or own.block == b"hello" for own in hit)
+        others = [(own.offset, own.block) for own in records if own not in hit]
+        assert others == [(place * len(frame), b"hello") for place in (0, 2, 3, 4)]
+
+
+@pytest.mark.parametrize("gap", [*range(2**16 - 5, 2**16 + 3), 300_000])
+def test_reading_goes_on_after_a_long_gap_with_false_starts(gap):
+    frame = zstandard.compress(SOUND)
+    junk = (b"junk" + frame[:4] + zstandard.compress(b"no record")).ljust(gap, b"\0")
+    assert outcomes(frame + junk + frame) == [b"hello", "no Zstandard frame starts here", b"hello"]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_records_after_a_cut_frame_are_read(spark, tmp_path, streamed):
+    frame = zstandard.ZstdCompressor(write_checksum=True).compress(SOUND)
+    (tmp_path / f"resumed{SUFFIX}").write_bytes(frame[:20] + frame + frame[:20])
+    records = read_archives(spark, str(tmp_path), streamed=streamed).selectExpr("offset", "payload", "error IS NULL")
+    assert_rows(records, [(0, None, False), (20, b"hello", True), (20 + len(frame), None, False)])
+
+
 def test_a_damaged_file_is_reported_beside_a_sound_one(spark, tmp_path):
     (tmp_path / f"sound{SUFFIX}").write_bytes(zstandard.compress(SOUND))
     (tmp_path / f"bad{SUFFIX}").write_bytes(b"no archive")
