@@ -2,6 +2,9 @@
 
 Both sides are reduced to words: runs of digits, ASCII letters in lower case and characters beyond ASCII. The automaton
 holds every window of consecutive words of every item, so a text is scanned once for all of them.
+
+A benchmark that is too large for one automaton costs one more scan of the corpus, however many parts it has. That scan
+sets aside the texts which may hold a window, and the further automata read only those.
 """
 
 import math
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from carbon_ledger.llm.arrays import list_array
 from carbon_ledger.llm.frames import ROW_KEY, attach, row_key, with_fields
 from carbon_ledger.llm.texts import ALPHANUMERIC, Words, map_text, valid_text
+from carbon_ledger.llm.window_sieve import WindowSieve
 from carbon_ledger.plans.scope import named, stack
 from carbon_ledger.plans.scratch import materialize
 
@@ -36,13 +40,16 @@ class Benchmark:
         fields: The columns of text, such as question and answer. No window runs from one into the next.
         window: The words of a window. A text with fewer is one window; a null text or one without words has none.
         part_bytes: About the most text in an automaton, which takes up to `40 * window` times as much memory in every
-            Python worker. A larger benchmark gives the same results, from one scan of the corpus for each part.
+            Python worker. A larger benchmark gives the same results, from one automaton for each part.
+        sieve_bytes: The largest filter that picks the texts for those parts. It passes hardly a clean text while the
+            benchmark is no larger than this. Beyond, it passes more, which changes the work and not the result.
     """
 
     items: DataFrame
     fields: Sequence[str] = ("text",)
     window: int = 10
     part_bytes: int = 2**20
+    sieve_bytes: int = 2**26
 
     def parts(self) -> list[DataFrame]:
         """The distinct rows of `item_id` and `text`, in at least one part."""
@@ -81,25 +88,49 @@ def drop_contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
 
 def _scanned(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     """Each row as `doc` beside its matches. The scan for the last part takes in what those for the others found."""
-    rows, found = docs.select(F.struct("*").alias("doc"), "doc_id", "text"), []
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
     rows = rows.selectExpr("*", "NULL::array<long> AS known_hits", "NULL::array<string> AS known_items")
     *other_parts, last_part = benchmark.parts()
-    for part in other_parts:
-        automaton = _automaton(part, benchmark.window)
-        matched = with_fields(rows, _matches(automaton)).where("size(hits) > 0")
-        found.append(materialize(matched.select(*row_key("text"), "hits", "items")))
-        automaton.destroy()
-    if found:
+    if other_parts:
+        suspects = _suspects(rows.drop("doc"), other_parts, benchmark)
+        found = stack(*(_stored_matches(suspects, part, benchmark.window) for part in other_parts))
         merged = (F.flatten(F.collect_set(name)).alias(f"known_{name}") for name in ("hits", "items"))
-        rows = attach(rows, stack(*found).groupBy(*ROW_KEY).agg(*merged), "text")
+        rows = attach(rows, found.groupBy(*ROW_KEY).agg(*merged), "text")
     return with_fields(rows, _matches(_automaton(last_part, benchmark.window)))
 
 
+def _suspects(rows: DataFrame, parts: Sequence[DataFrame], benchmark: Benchmark) -> DataFrame:
+    """A stored table of all `rows` that hold a window of one of the `parts`, and of a few others."""
+    size = min(len(parts) * benchmark.part_bytes, benchmark.sieve_bytes)
+    sieve = WindowSieve(np.zeros(size, np.uint8), benchmark.window)
+    for part in parts:
+        for batch in part.toArrow().to_batches():
+            sieve.add(_words(batch["text"]))
+    # Only plain values are broadcast, as executors may not have this package to look a class up in.
+    shared = rows.sparkSession.sparkContext.broadcast(vars(sieve))
+
+    def is_suspect(texts: pa.Array) -> pa.Array:
+        return pa.array(WindowSieve(**shared.value).may_hold(_words(texts)))
+
+    suspects = materialize(rows.where(map_text("text", is_suspect, "boolean")))
+    shared.destroy()
+    return suspects
+
+
+def _stored_matches(rows: DataFrame, part: DataFrame, window: int) -> DataFrame:
+    """The `row_key`, `hits` and `items` of the `rows` that hold a window of `part`."""
+    automaton = _automaton(part, window)
+    matched = with_fields(rows, _matches(automaton)).where("size(hits) > 0")
+    found = materialize(matched.select(*row_key("text"), "hits", "items"))
+    automaton.destroy()
+    return found
+
+
 def _automaton(items: DataFrame, window: int) -> Broadcast:
     """An automaton that gives, for each window, its number of words and the ids of its items."""
     owners = defaultdict(set)
     for batch in items.toArrow().to_batches():
-        words = Words.split(pc.ascii_lower(batch["text"]), ALPHANUMERIC)
+        words = _words(batch["text"])
         text, spaces = _normalised(words)
         for item, first, count in zip(batch["item_id"].to_pylist(), words.bounds[:-1], words.counts, strict=True):
             length = int(min(window, count))
@@ -118,6 +149,10 @@ def _matches(automaton: Broadcast) -> Column:
     return map_text("text", lambda *chunk: _scan(automaton.value, *chunk), _MATCHES, *known)
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.split(pc.ascii_lower(texts), ALPHANUMERIC)
+
+
 def _normalised(words: Words) -> tuple[str, np.ndarray]:
     """All words between single spaces, one character per byte, and the positions of those spaces."""
     joined, bounds = words.spaced()
@@ -126,7 +161,7 @@ def _normalised(words: Words) -> tuple[str, np.ndarray]:
 
 def _scan(automaton: ahocorasick.Automaton, texts: pa.Array, known_hits: pa.Array, known_items: pa.Array) -> pa.Array:
     """The matches of each text, added to the numbers of the hit words and to the items that are already known."""
-    words = Words.split(pc.ascii_lower(texts), ALPHANUMERIC)
+    words = _words(texts)
     text, spaces = _normalised(words)
     owners = words.owners
     is_hit = np.zeros(len(owners), bool)

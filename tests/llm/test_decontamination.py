@@ -3,14 +3,22 @@
 import re
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from carbon_ledger.llm.decontamination import Benchmark, drop_contaminated, find_contamination
+from carbon_ledger.llm.texts import ALPHANUMERIC, Words
+from carbon_ledger.llm.window_sieve import WindowSieve
 from carbon_ledger.sources.tables import small_table
 from tests.llm.support import documents, plan_of, prose, with_clashes
 from tests.support.compare import assert_rows
+from tests.support.plans import formatted_plan, recording_plans, stored_plans
 
 ITEMS = "item_id long, text string"
+SHORT_TEXTS = st.lists(st.text("ab ", max_size=24), min_size=1, max_size=5)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -28,8 +36,14 @@ def brute_force(text: str | None, items: list[tuple], window: int) -> tuple:
     return len(words), len(hit), sorted(map(str, found - {None})), bool(hit)
 
 
-@pytest.mark.parametrize("part_bytes", [2**20, 80])
-def test_overlapping_windows_in_odd_rows_with_one_automaton_or_several(spark, part_bytes):
+def sieved(items: list[str], texts: list[str], window: int, size: int) -> list[bool]:
+    sieve = WindowSieve(np.zeros(size, np.uint8), window)
+    sieve.add(Words.split(pa.array(items), ALPHANUMERIC))
+    return sieve.may_hold(Words.split(pa.array(texts), ALPHANUMERIC)).tolist()
+
+
+@pytest.mark.parametrize("sizes", [{}, {"part_bytes": 80}, {"part_bytes": 80, "sieve_bytes": 1}])
+def test_overlapping_windows_in_odd_rows_with_one_automaton_or_several(spark, sizes):
     random = Random(1)
 
     def text(words: int) -> str:
@@ -39,12 +53,39 @@ def test_overlapping_windows_in_odd_rows_with_one_automaton_or_several(spark, pa
     items = [(item, text(random.randint(3, 9))) for item in range(5, 15)]
     items += [(5, text(6)), (None, text(5)), (1, None), (2, "?!")]
     texts = [None, "", "...", *(text(random.randrange(30)) for _ in range(200))] * 2
-    benchmark = Benchmark(with_clashes(small_table(spark, items * 2, ITEMS)), window=4, part_bytes=part_bytes)
+    benchmark = Benchmark(with_clashes(small_table(spark, items * 2, ITEMS)), window=4, **sizes)
     found = find_contamination(with_clashes(documents(spark, [(None, own) for own in texts])), benchmark)
     expected = [(own, *brute_force(own, items, 4)) for own in texts]
     assert_rows(found.select("text", "n_words", "n_hit", "items", "contaminated"), expected)
 
 
+@settings(deadline=None, database=None)
+@given(SHORT_TEXTS, SHORT_TEXTS, st.integers(1, 5))
+def test_a_roomy_sieve_passes_just_the_texts_with_a_window(items, texts, window):
+    expected = [brute_force(text, list(enumerate(items)), window)[-1] for text in texts]
+    assert sieved(items, texts, window, 2**16) == expected
+
+
+def test_a_sieve_as_large_as_its_benchmark_passes_hardly_a_clean_text():
+    random = Random(3)
+    items, clean = [prose(random, 50) for _ in range(1000)], [prose(random, 200) for _ in range(500)]
+    passed = sieved(items, items + clean, 10, sum(map(len, items)))
+    assert all(passed[: len(items)]) and sum(passed[len(items) :]) <= 1
+
+
+def test_a_benchmark_of_many_parts_takes_two_scans_of_the_corpus(spark, tmp_path):
+    random = Random(4)
+    items = [(item, prose(random, 15)) for item in range(30)]
+    texts = [*(prose(random, 40) for _ in range(50)), *(f"{prose(random, 5)} {text}" for _, text in items)]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/raw")
+    benchmark = Benchmark(small_table(spark, items, ITEMS), part_bytes=600)
+    with recording_plans(), stored_plans() as plans:
+        kept = drop_contaminated(spark.read.parquet(f"{tmp_path}/raw").where("doc_id != -12345"), benchmark)
+    assert len(benchmark.parts()) > 3
+    assert sum(plan.count("EqualTo(doc_id,-12345)") for plan in [*plans, formatted_plan(kept)]) == 2
+    assert_rows(kept.select("doc_id"), [(doc,) for doc in range(50)])
+
+
 def test_spans_point_into_the_original_text_and_no_match_crosses_texts(spark, capsys):
     schema = "item_id string, question string, answer string"
     items = small_table(spark, [("q1", "Où est la gare?", "second left")], schema)
