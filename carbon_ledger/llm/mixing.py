@@ -4,7 +4,8 @@ Every document gets a rate, the number of times that it is expected in the mix.
 target of words, entropy balancing takes those nearest to 1 in relative entropy. They have the form
 `min(max_copies, exp(tilt * size))`, where a source's tilt minimises the convex dual. The dual's gradient is the words
 taken less the target, and Newton's method finds its root for all sources at once. The tilt moves long documents'
-rates most, as that meets a target of words by changing the fewest documents.
+rates most, as that meets a target of words by changing the fewest documents. Where the lengths should stay as they
+are, each band of lengths in a source gets a constraint and a tilt of its own.
 """
 
 import math
@@ -21,6 +22,7 @@ from carbon_ledger.plans.scratch import materialize, materialize_last
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _CONTENT = ("source", "text")
+_BAND = ["group", "band"]
 
 # Newton's method stops within this part of the target, or within half a word. Rounding makes up the difference.
 _TOLERANCE = 1e-5
@@ -37,12 +39,16 @@ class Recipe:
         volume: The words of the mix, as a multiple of those of the corpus.
         max_copies: The most copies of a document. What a source cannot supply is shared among the others by weight.
         seed: Decides which documents are rounded up.
+        keep_lengths: Let each band of lengths, from one power of two to the next, keep its share of its source's words,
+            so that a source that is cut down does not lose its long documents first. Rounding a long document then
+            moves a small source further from its target.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     volume: float = 1.0
     max_copies: int = 3
     seed: int = 0
+    keep_lengths: bool = False
 
     def __post_init__(self) -> None:
         values = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
@@ -78,10 +84,11 @@ def _decisions(docs: DataFrame, recipe: Recipe) -> DataFrame:
         size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")
         sized = docs.select(*row_key(*_CONTENT), group, size)
         sized = materialize(sized.groupBy(*sized.columns).agg(F.sum("size").alias("words")))
+        sized = sized.withColumn("band", F.length(F.bin("size")) if recipe.keep_lengths else F.lit(0))
         # Documents of one size share a rate. A source of n words has fewer than the root of 2n sizes, so none is hot.
-        sizes = materialize(sized.groupBy("group", "size").agg(F.sum("words").alias("words")))
-        sources = _tilts(sizes, _targets(sizes, recipe), recipe.max_copies)
-        rated = balanced_join(sized, sources, ["group"], left_id=ROW_KEY).withColumn("rate", _rate(recipe.max_copies))
+        sizes = materialize(sized.groupBy(*_BAND, "size").agg(F.sum("words").alias("words")))
+        bands = _tilts(sizes, _targets(sizes, recipe), recipe.max_copies)
+        rated = balanced_join(sized, bands, _BAND, left_id=ROW_KEY).withColumn("rate", _rate(recipe.max_copies))
         rounded = _rounded(rated, recipe.seed).withColumn("taken", F.col("copies") * F.col("size"))
         return rounded.select(*ROW_KEY, "size", "source_size", "target", "rate", "copies", "taken")
 
@@ -113,15 +120,18 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _tilts(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
-    """Add each source's `tilt`. An iteration is one aggregate over the sizes of the sources' documents."""
+    """The `tilt` of each band of each source. An iteration is one aggregate over the sizes of their documents."""
+    bands = sizes.groupBy(*_BAND).agg(F.sum("words").alias("band_size")).join(targets, "group")
+    share = F.coalesce(F.try_divide("band_size", "source_size"), F.lit(0.0))
     # From the upper bound on, a document of one word has the highest rate; at the lower, it has the mean rate needed.
     lowest = F.least(F.log(F.try_divide("target", "source_size")), F.lit(0.0))
-    state = targets.withColumns({"tilt": F.lit(0.0), "low": lowest, "high": F.lit(math.log(max_copies))})
-    tilt, low, high, taken, target = map(F.col, ("tilt", "low", "high", "taken", "target"))
+    state = bands.withColumns({"tilt": F.lit(0.0), "low": lowest, "high": F.lit(math.log(max_copies))})
+    tilt, low, high, taken = map(F.col, ("tilt", "low", "high", "taken"))
+    target = share * F.col("target")
 
     words = F.col("words") * _rate(max_copies)
     curvature = F.when(tilt * F.col("size") <= math.log(max_copies), words * F.col("size"))
-    is_solved = F.abs(taken - target) <= F.greatest(_TOLERANCE * target, F.lit(0.5))
+    is_solved = F.abs(taken - target) <= F.greatest(_TOLERANCE * target, share / 2)
     # Near the root this is Newton's step; further off, the logarithm follows the exponential rates much sooner.
     step = tilt - F.try_divide(taken * F.log(F.try_divide(taken, target)), "curvature")
     safe_step = F.when(step.between(low, high) & (step != tilt), step).otherwise((low + high) / 2)
@@ -129,13 +139,13 @@ def _tilts(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
 
     columns = state.columns
     for _ in range(_MOST_ITERATIONS):
-        sums = sizes.join(state, "group").groupBy(*columns)
+        sums = sizes.join(state, _BAND).groupBy(*columns)
         sums = sums.agg(F.sum(words).alias("taken"), F.sum(curvature).alias("curvature")).withColumns(bracket)
         # Single precision hides the last digits of the sums, which depend on the order of the rows.
         moved = sums.withColumn("tilt", F.when(is_solved, tilt).otherwise(safe_step.cast("float")))
         state = materialize(moved.select(*columns, is_solved.alias("is_solved")))
         if state.where("NOT is_solved").isEmpty():
-            return state.select("group", "source_size", "target", "tilt")
+            return state.select(*_BAND, "source_size", "target", "tilt")
     raise RuntimeError(f"The rates did not meet the targets within {_MOST_ITERATIONS} iterations.")
 
 

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from carbon_ledger.llm import queries
 from carbon_ledger.llm.mixing import Recipe, mix_sources, plan_mix
@@ -63,6 +64,26 @@ def test_odd_rows_capped_sources_and_a_hot_one(spark, either_plan):
     assert_rows(mixed, [(row.doc_id, row.text, copy + 1, "mine") for row in planned for copy in range(row.copies)])
 
 
+def test_every_band_of_lengths_can_keep_its_share(spark):
+    random = Random(2)
+    sources = ["a"] * 400 + ["b"] * 30 + [None] * 700
+    rows = [(doc, "w " * int(2 ** random.uniform(0, 11)), None, source) for doc, source in enumerate(sources)]
+    rows += [rows[0], (None, None, None, "a"), (-1, "", None, "wordless")]
+    docs = with_clashes(documents(spark, rows)).withColumn("band", F.lit("mine"))
+    planned = plan_mix(docs, Recipe({"a": 6, "b": 3, None: 1, "wordless": 1}, keep_lengths=True)).collect()
+    assert_rows([(*row[:4], row.band) for row in planned], [(*row, "mine") for row in rows])
+
+    bands, taken = defaultdict(list), Counter()
+    for row in (row for row in planned if row.size):
+        bands[row.source, row.size.bit_length()].append(row)
+        taken[row.source] += row.taken
+    for (source, _), own in bands.items():
+        mean_rate = sum(row.rate * row.size for row in own) / sum(row.size for row in own)
+        assert mean_rate == pytest.approx(own[0].target / own[0].source_size, rel=1e-4)
+        assert abs(taken[source] - own[0].target) <= 2**10 and all(0 <= row.copies <= 3 for row in own)
+    assert any(row.copies for row in bands[None, 11])
+
+
 @pytest.mark.parametrize("volume, taken", [(0.5, [20, 10, 0]), (9.0, [40, 40, 0])])
 def test_named_weights_and_a_volume_beyond_the_supply(spark, volume, taken):
     docs = documents(spark, [(doc, "two words", None, ["a", None, "unnamed"][doc % 3]) for doc in range(30)])
