@@ -4,7 +4,7 @@ Each batch has its own folder and counts only once Spark has marked it complete.
 nothing, and writing an incomplete one again starts it afresh. Earlier batches are never rewritten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from carbon_ledger.plans.ranking import top_rows
 from carbon_ledger.sources.buckets import UNDIVIDED, Buckets
-from carbon_ledger.sources.filesystem import numbered_children
+from carbon_ledger.sources.filesystem import make_removable_folder, numbered_children
 from carbon_ledger.sources.tables import is_complete, small_table
 
 # Part of the stored format: every batch of a keyed table whose number is a multiple of this holds the whole table, so
@@ -41,12 +41,12 @@ class BatchTable:
 
     def has(self, batch: int) -> bool:
         """Whether `batch` has been written completely."""
-        return is_complete(self.spark, self._path(batch))
+        return is_complete(self.spark, self.path(batch))
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Add `rows` as `batch`, unless that has already happened, and return the batch as stored."""
         columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
-        self.buckets.write_once(rows.select(*columns), self._path(batch))
+        self.buckets.write_once(rows.select(*columns), self.path(batch))
         return self.read([batch]).drop("batch")
 
     def batches(self) -> list[int]:
@@ -56,7 +56,7 @@ class BatchTable:
 
     def read(self, batches: Sequence[int] | None = None, in_buckets: Column | str = "true") -> DataFrame:
         """The rows of some or all complete batches and buckets, each with its `batch`."""
-        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
+        paths = [self.path(batch) for batch in (self.batches() if batches is None else batches)]
         schema = f"{self.schema}, batch bigint"
         if not paths:
             return small_table(self.spark, [], schema)
@@ -67,13 +67,17 @@ class BatchTable:
         """The rows of the last complete batch, for a table in which each batch is a whole new version."""
         return self.read(self.batches()[-1:]).drop("batch")
 
-    def _path(self, batch: int) -> str:
+    def path(self, batch: int) -> str:
+        """The folder of `batch`."""
         return f"{self.folder}/batch={batch}"
 
 
 class KeyedTable:
     """A table with one current row per key. A write stores only the rows that it changes, and repeating it is harmless.
 
+    Once two later snapshots are complete, the writer removes the batches that it made itself, so a stream that keeps
+    running does not pile up copies of the table. The first batch, and whatever earlier runs left, is never removed.
+
     Args:
         spark: The session.
         folder: Where the table is kept. It has one writer at a time.
@@ -97,6 +101,7 @@ class KeyedTable:
         self._log = BatchTable(spark, folder, schema, buckets)
         self._key = list(key)
         self._version = list(version)
+        self._removers: dict[int, Callable[[], bool]] = {}
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -109,10 +114,17 @@ class KeyedTable:
         if written and batch % SNAPSHOT_EVERY == 0:
             earlier = self._log.read(_since_snapshot(written))
             rows = self._newest(earlier.unionByName(rows.withColumn("batch", F.lit(batch)).select(*earlier.columns)))
+        if written and batch not in self._removers:
+            self._removers[batch] = make_removable_folder(self._log.spark, self._log.path(batch))
         self._log.append(batch, rows)
+        for superseded in [own for own in self._removers if own // SNAPSHOT_EVERY < batch // SNAPSHOT_EVERY - 1]:
+            self._removers.pop(superseded)()
 
     def current(self, near: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those in the buckets of `near`. Later writes do not affect the result."""
+        """The current row of every key, or of those in the buckets of `near`.
+
+        The result stays as it is, and can be read, during the next `SNAPSHOT_EVERY` writes.
+        """
         batches = _since_snapshot(self._log.batches())
         read = self._log.read if near is None else partial(self._log.read, in_buckets=self.buckets.holding(near))
         if self._version:

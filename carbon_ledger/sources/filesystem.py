@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -53,6 +53,13 @@ def make_process_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def make_removable_folder(spark: SparkSession, folder: str) -> Callable[[], bool]:
+    """Create `folder` and return a function that removes it again. One that is already there is never removed."""
+    filesystem, location = _locate(spark, folder)
+    is_own = not filesystem.exists(location) and filesystem.mkdirs(location)
+    return lambda: is_own and filesystem.delete(location, True)
+
+
 @contextmanager
 def temporary_path(spark: SparkSession, prefix: str) -> Iterator[str]:
     """A new path that starts with `prefix`. What has been written there is removed when the block ends."""

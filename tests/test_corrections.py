@@ -49,6 +49,27 @@ def test_without_a_version_the_last_write_wins_across_snapshots(spark, tmp_path,
         assert_rows(table.current(), expected.values())
 
 
+def test_a_writer_removes_only_its_own_superseded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 2)
+    schema = "name string, value int"
+
+    def run(values: range) -> KeyedTable:
+        table, earlier = KeyedTable(spark, str(tmp_path), schema, ["name"]), {}
+        for value in values:
+            table.upsert(small_table(spark, [("first" if value == 1 else "other", value)], schema))
+            earlier[value] = table.current()
+            if value - 2 in earlier:
+                assert_rows(earlier[value - 2], [("first", 1), ("other", value - 2)])
+        return table
+
+    run(range(2))
+    (tmp_path / "batch=2").mkdir()
+    table = run(range(2, 9))
+    assert {folder.name for folder in tmp_path.iterdir()} == {f"batch={batch}" for batch in (0, 1, 2, 6, 7, 8)}
+    assert_rows(table.current(), [("first", 1), ("other", 8)])
+    assert_rows(table.initial(), [("other", 0)])
+
+
 def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, divided_plans, tmp_path):
     lines = spark.range(4000).selectExpr("id", "'a' AS provider", "if(id % 3 = 0, 'hot', string(id % 100)) AS sku")
     BucketedLines.store(lines, str(tmp_path), source=lines)
