@@ -80,6 +80,15 @@ def test_a_model_of_nothing_keeps_every_text_with_words(spark):
     assert_rows(score_quality(docs, train_ngram_model(docs.limit(0))).select("perplexity", "keep"), [(1.0, True)])
 
 
+def test_held_out_good_documents_stay(spark, generated_tables):
+    docs, labels = (queries.read_table(spark, generated_tables, name) for name in ("documents", "labels"))
+    model = train_ngram_model(docs.join(labels.where("quality = 1 AND doc_id % 3 != 0"), "doc_id", "left_semi"))
+    held_out = score_quality(docs, model).join(labels, "doc_id").where("doc_id % 3 = 0").select("quality", "keep")
+    rows = held_out.collect()
+    junk, good = ([row.keep for row in rows if row.quality == label] for label in (0, 1))
+    assert np.mean(good) >= 0.95 and np.mean(junk) <= 0.6
+
+
 def test_junk_goes_and_good_documents_stay(spark, generated_tables):
     truth = {row["doc_id"]: row["quality"] for row in stored_rows(generated_tables, "labels")}
     rows = queries.document_quality(spark, generated_tables).collect()
