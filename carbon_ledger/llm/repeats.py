@@ -1,12 +1,13 @@
 """Removing every passage that a corpus repeats, with suffix arrays (after Lee and others, 2022).
 
-A *window* is the string of `length` bytes that starts at some position of a text. The work has four steps:
+A *window* is the shortest string that starts at some position of a text and has `length` bytes or, if given, `words`
+words. Its own bytes decide where it ends, so all copies of a passage have the same windows. The work has four steps:
 
-1. Each window gets an *anchor*, the least hash of its substrings of a third of its length, so equal windows have equal
+1. Each window gets an *anchor*, the least hash of its substrings of one fixed width, so equal windows have equal
    anchors. Neighbouring windows mostly share theirs, and together make a *piece*. A piece whose anchor occurs nowhere
    else cannot hold a repeat, and is not moved.
 2. The other pieces are sorted by anchor and cut into shards. A shard's suffix array and common prefixes show which of
-   its windows are equal.
+   its windows are equal and, as a window may end at the first byte of a word, how far into that word they agree.
 3. An anchor may lie in several shards, as a common one must. Each of them lists its distinct windows of that anchor as
    a sorted run of 128-bit digests, and the runs are merged by binary search.
 4. The repeated windows are joined to their documents and cut out.
@@ -15,6 +16,7 @@ No shard is compared with all others, so the work is proportional to the corpus.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from carbon_ledger.llm.arrays import ODD_CONSTANT, chunks, eight_bytes, enumerate_groups, scramble, starts_run
 from carbon_ledger.llm.frames import ROW_KEY, attach, row_key
 from carbon_ledger.llm.suffix_array import MOST_BYTES, common_prefixes, suffix_array
-from carbon_ledger.llm.texts import byte_lengths, flat_bytes
+from carbon_ledger.llm.texts import ALPHANUMERIC, NOT_SPACE, byte_lengths, flat_bytes
 from carbon_ledger.plans.joins import balanced_join
 from carbon_ledger.plans.scratch import materialize, materialize_last
 
@@ -43,12 +45,17 @@ _FOUND = "_id long, _content long, start long, end long"
 _SHARD_RESULT = f"{_FOUND}, anchor long, part long, run binary"
 
 # An entry of a run: a window's digest, and where it occurs unless it is already known to repeat.
-_ENTRY = np.dtype([("digest", "S16"), ("_id", "<i8"), ("_content", "<i8"), ("start", "<i4")])
+_ENTRY = np.dtype([("digest", "S16"), ("_id", "<i8"), ("_content", "<i8"), ("start", "<i4"), ("size", "<i4")])
 _SETTLED = -1
 
 
 def find_repeats(
-    docs: DataFrame, length: int = 400, *, whole_characters: bool = False, shard_bytes: int = 2**20
+    docs: DataFrame,
+    length: int = 400,
+    *,
+    words: int | None = None,
+    whole_characters: bool = False,
+    shard_bytes: int = 2**20,
 ) -> DataFrame:
     """Find the bytes of each `text` that lie in a string of `length` bytes which also starts anywhere else.
 
@@ -59,6 +66,8 @@ def find_repeats(
     Args:
         docs: Rows of `doc_id` and `text`.
         length: The shortest repeat, in UTF-8 bytes.
+        words: Also find repeats of fewer bytes that have so many words. Words lie between ASCII white space. A span
+            that reaches this number only with parts of longer words at its ends is left alone.
         whole_characters: Widen spans that begin or end within a character, so that what is kept is valid text.
         shard_bytes: The most bytes under one suffix array. This changes the work, not the result.
 
@@ -68,15 +77,17 @@ def find_repeats(
     """
     if not 0 < length <= MOST_BYTES - _PIECE_WINDOWS or shard_bytes > MOST_BYTES:
         raise ValueError(f"The length must be positive, and a shard can hold at most {MOST_BYTES} bytes.")
-    data = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.select(*row_key("text"), data.alias("data")).where(F.length("data") >= length)
-    found = materialize_last(docs.sparkSession, lambda: _repeated_ranges(_pieces(texts, length), length, shard_bytes))
+    if words is not None and words < 2:
+        raise ValueError("A repeat must have at least 2 words.")
+    data, window = F.coalesce("text", F.lit("")).cast("binary"), _Window(length, words)
+    texts = docs.select(*row_key("text"), data.alias("data")).where(F.length("data") >= window.shortest)
+    found = materialize_last(docs.sparkSession, lambda: _repeated_ranges(_pieces(texts, window), window, shard_bytes))
 
     @F.arrow_udf("spans array<struct<start: long, end: long>>, kept binary")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
         results = (
-            _cut(text.as_py(), own.values, whole_characters) if own.is_valid else None
+            _cut(text.as_py(), own.values, window, whole_characters) if own.is_valid else None
             for text, own in zip(texts, ranges, strict=True)
         )
         return pa.array(results, pa.struct({"spans": pa.list_(span), "kept": pa.binary()}))
@@ -86,12 +97,13 @@ def find_repeats(
     return attach(docs, found, "text").withColumns(columns)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, *, words: int | None = None) -> DataFrame:
     """`docs` with the characters that `find_repeats` touches cut out of `text`.
 
     A document that loses all its text is dropped. One that was null or empty stays so, and other columns are unchanged.
     """
-    found = find_repeats(docs.select(F.struct("*").alias("doc"), "doc_id", "text"), length, whole_characters=True)
+    packed = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
+    found = find_repeats(packed, length, words=words, whole_characters=True)
     is_untouched = F.size("spans") == 0
     text = F.when(is_untouched, F.col("text")).otherwise(F.col("kept").cast("string"))
     # Dropping rows by a generator instead of a filter keeps Spark from cutting each text a second time.
@@ -99,31 +111,69 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     return found.select(F.inline(kept))
 
 
-def _pieces(texts: DataFrame, length: int) -> DataFrame:
-    """The pieces that may hold a repeat: their document, `start`, `data` and `anchor`, and that anchor's `pieces`."""
-    schema = "_id long, _content long, anchor long, start long, end long, recurs boolean"
-    places = materialize(texts.mapInArrow(partial(_find_pieces, length=length), schema))
+@dataclass(frozen=True)
+class _Window:
+    """How long a repeat must be: `length` bytes or, if given, `words` words."""
+
+    length: int
+    words: int | None
+
+    @property
+    def shortest(self) -> int:
+        """The fewest bytes of a window, which words of one letter give."""
+        return min(self.length, 2 * self.words - 1) if self.words else self.length
+
+    def ends(self, data: np.ndarray) -> np.ndarray:
+        """Where the window at each position of `data` ends, in ascending order. The last ones reach beyond `data`."""
+        ends = np.arange(self.length, self.length + len(data))
+        if self.words:
+            inside = np.frombuffer(data.tobytes().translate(NOT_SPACE), bool)
+            starts, stops = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).T
+            last_words = starts[self.words - 1 :]
+            by_words = (last_words + 1).repeat(np.diff(stops[: len(last_words)], prepend=0))
+            ends[: len(by_words)] = np.minimum(ends[: len(by_words)], by_words)
+        return ends
+
+    @staticmethod
+    def reaches(ends: np.ndarray) -> np.ndarray:
+        """How far a repeat can go on behind each window without holding the next one."""
+        return np.maximum(ends, np.roll(ends, -1) - 1)
+
+    def is_filled(self, data: bytes, start: int, end: int) -> bool:
+        """Whether a range of `data` is long enough without the words whose letters or digits go on outside it."""
+        if end - start >= self.length:
+            return True
+        edges = [(inner, outer) for inner, outer in ((start, start - 1), (end - 1, end)) if 0 <= outer < len(data)]
+        broken = sum(NOT_SPACE[data[inner]] & ALPHANUMERIC[data[outer]] for inner, outer in edges)
+        return len(data[start:end].split()) - broken >= self.words
+
+
+def _pieces(texts: DataFrame, window: _Window) -> DataFrame:
+    """The pieces that may hold a repeat: their document, `start`, `windows`, `data`, `anchor` and its `pieces`."""
+    schema = "_id long, _content long, anchor long, start long, end long, windows short, recurs boolean"
+    places = materialize(texts.mapInArrow(partial(_find_pieces, window=window), schema))
     anchors = places.groupBy("anchor").agg(F.count("*").alias("pieces"), F.max("recurs").alias("recurs"))
     anchors = materialize(anchors.where("pieces > 1 OR recurs").drop("recurs"))
     sizes = anchors.withColumnRenamed("pieces", "left_rows")
     wanted = balanced_join(places, anchors, ["anchor"], left_id=[*ROW_KEY, "start"], sizes=sizes)
-    wanted = wanted.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("anchor", "pieces", "start", "end")).alias("places"))
-    schema = "_id long, _content long, anchor long, pieces long, start long, data binary"
+    place = F.struct("anchor", "pieces", "start", "end", "windows")
+    wanted = wanted.groupBy(*ROW_KEY).agg(F.collect_set(place).alias("places"))
+    schema = "_id long, _content long, anchor long, pieces long, start long, windows short, data binary"
     return texts.join(wanted, ROW_KEY).mapInArrow(_copy_pieces, schema)
 
 
-def _repeated_ranges(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _repeated_ranges(pieces: DataFrame, window: _Window, shard_bytes: int) -> DataFrame:
     """For each document with a repeat, the ranges of bytes, `spans`, that its repeated windows cover, in any order."""
     part = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.ceil(F.col("pieces") / _SEARCHED_PIECES))
     in_order = pieces.repartition("anchor", part).sortWithinPartitions("anchor")
-    shards = in_order.mapInArrow(partial(_search_shards, length=length, shard_bytes=shard_bytes), _SHARD_RESULT)
+    shards = in_order.mapInArrow(partial(_search_shards, window=window, shard_bytes=shard_bytes), _SHARD_RESULT)
     shards = materialize(shards)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (np.frombuffer(run, _ENTRY) for batch in batches for run in batch["run"].to_pylist())
         entries = _merge_runs(runs)
         keys, start = {name: entries[name].copy() for name in ROW_KEY}, entries["start"].astype(np.int64)
-        yield pa.record_batch({**keys, "start": start, "end": start + length})
+        yield pa.record_batch({**keys, "start": start, "end": start + entries["size"]})
 
     divided = shards.where("run IS NOT NULL").select("anchor", "part", "run")
     across = divided.groupBy("anchor", "part").applyInArrow(merge, _FOUND)
@@ -131,20 +181,21 @@ def _repeated_ranges(pieces: DataFrame, length: int, shard_bytes: int) -> DataFr
     return found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def _find_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _find_pieces(batches: Iterator[pa.RecordBatch], window: _Window) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces. `recurs` tells that a piece holds its anchor more than once, and so may repeat itself."""
     for batch in batches:
         for rows in chunks(byte_lengths(batch["data"]), 2**20):
             data, offsets = flat_bytes(batch["data"][rows])
-            blocks = range(0, len(data) - length + 1, _HASHED_WINDOWS)
-            hashed = (_anchors(data[first : first + _HASHED_WINDOWS + length - 1], length) for first in blocks)
+            ends, padded = window.ends(data), np.pad(data, (0, window.length))
+            blocks = range(0, len(data), _HASHED_WINDOWS)
+            hashed = (_anchors(padded[at:], ends[at : at + _HASHED_WINDOWS] - at, window) for at in blocks)
             anchors, is_leading = map(np.concatenate, zip(*hashed))
 
             is_cut = starts_run(anchors)
             is_cut[offsets[:-1]] = True
             starts = np.flatnonzero(is_cut)
             text = np.searchsorted(offsets, starts, "right") - 1
-            stops = np.minimum(np.append(starts[1:], len(anchors)), offsets[text + 1] - length + 1)
+            stops = np.minimum(np.append(starts[1:], len(anchors)), np.searchsorted(ends, offsets[1:], "right")[text])
             run, part = enumerate_groups(-(-np.maximum(stops - starts, 0) // _PIECE_WINDOWS))
             text, starts = text[run], starts[run] + part * _PIECE_WINDOWS
             lasts = np.minimum(stops[run], starts + _PIECE_WINDOWS) - 1
@@ -153,97 +204,117 @@ def _find_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
             leading = np.flatnonzero(is_leading)
             columns = {name: batch[name][rows].take(text) for name in ROW_KEY}
             columns["anchor"] = anchors[starts].view(np.int64)
-            columns["start"], columns["end"] = starts - offsets[text], lasts + length - offsets[text]
+            columns["start"] = starts - offsets[text]
+            columns["end"] = np.minimum(window.reaches(ends)[lasts], offsets[text + 1]) - offsets[text]
+            columns["windows"] = (lasts - starts + 1).astype(np.int16)
             columns["recurs"] = np.searchsorted(leading, lasts) > np.searchsorted(leading, starts)
             yield pa.record_batch(columns)
 
 
-def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each window of `data`, and whether it is the hash of the window's first substring."""
-    width = max(length // 3, 1)
+def _anchors(data: np.ndarray, ends: np.ndarray, window: _Window) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of the first windows of `data`, which have `ends`, and whether each is its first substring's hash."""
+    # Even the shortest window holds many substrings, or else neighbouring windows would seldom share an anchor.
+    data, width = data[: ends[-1]], max(min(window.length, 2 * window.shortest) // 3, 1)
     hashes, covered = (eight_bytes(data)[:-7], 8) if width >= 8 else (data.astype(np.uint64), 1)
     while covered < width:
         step = min(covered, width - covered)
         hashes, covered = (hashes[:-step] ^ hashes[:-step] >> 29) * ODD_CONSTANT + hashes[step:], covered + step
     least = hashes = scramble(hashes)
-    while covered < length:
-        step = min(covered - width + 1, length - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least, least == hashes[: len(least)]
+    substrings = ends - np.arange(len(ends)) - width + 1
+    anchors, fewest = np.empty(len(ends), np.uint64), substrings.min()
+    # `least` is the minimum of `count` hashes in a row. Two such stretches, one from each end, cover a window.
+    for count in (2**power for power in range(int(substrings.max()).bit_length())):
+        if fewest < 2 * count:
+            at = np.flatnonzero((count <= substrings) & (substrings < 2 * count))
+            anchors[at] = np.minimum(least[at], least[at + substrings[at] - count])
+        least = np.minimum(least[:-count], least[count:])
+    return anchors, anchors == hashes[: len(anchors)]
 
 
 def _copy_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = flat_bytes(batch["data"])
         text = batch["places"].value_parent_indices().to_numpy()
-        anchor, pieces, start, end = (field.to_numpy() for field in batch["places"].flatten().flatten())
+        anchor, pieces, start, end, windows = (field.to_numpy() for field in batch["places"].flatten().flatten())
         for rows in chunks(end - start, 2**22):
             ranges = zip((offsets[text[rows]] + start[rows]).tolist(), (offsets[text[rows]] + end[rows]).tolist())
             copies = pa.array([data[first:stop].tobytes() for first, stop in ranges], pa.binary())
             keys = {name: batch[name].take(text[rows]) for name in ROW_KEY}
-            places = {"anchor": anchor[rows], "pieces": pieces[rows], "start": start[rows]}
+            places = {"anchor": anchor[rows], "pieces": pieces[rows], "start": start[rows], "windows": windows[rows]}
             yield pa.record_batch({**keys, **places, "data": copies})
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(batches: Iterator[pa.RecordBatch], window: _Window, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Give rows of two kinds: ranges that repeat within a shard, and runs that are to be merged with other shards'."""
     for batch in batches:
         for rows in chunks(byte_lengths(batch["data"]), shard_bytes):
-            shard = _Shard(batch[rows], length)
+            shard = _Shard(batch[rows], window)
             yield from pa.concat_tables([shard.repeated_ranges(), shard.runs()], promote_options="default").to_batches()
 
 
 class _Shard:
     """Pieces under one suffix array. Copies of a piece are indexed once, and count as often as they occur."""
 
-    def __init__(self, pieces: pa.RecordBatch, length: int) -> None:
-        self.pieces, self.length = pieces, length
+    def __init__(self, pieces: pa.RecordBatch, window: _Window) -> None:
+        self.pieces = pieces
         distinct = pieces["data"].dictionary_encode()
         self.copy_of = distinct.indices.to_numpy()
+        _, self.first_rows = np.unique(self.copy_of, return_index=True)
         self.data, self.offsets = flat_bytes(distinct.dictionary)
+        positions, ends = np.arange(len(self.data)), window.ends(self.data)
+        reaches = np.minimum(window.reaches(ends), self.offsets[1:].repeat(np.diff(self.offsets)))
 
         # A suffix too near the end of its piece starts no window, and counts for nothing.
-        windows = np.diff(self.offsets) - length + 1
+        windows = self._column("windows")[self.first_rows]
         counts = np.column_stack([np.bincount(self.copy_of), np.zeros_like(windows)]).astype(np.int32)
-        occurrences = counts.ravel().repeat(np.column_stack([windows, np.full_like(windows, length - 1)]).ravel())
+        occurrences = counts.ravel().repeat(np.column_stack([windows, np.diff(self.offsets) - windows]).ravel())
 
         order = suffix_array(self.data)
-        interval = np.cumsum(common_prefixes(self.data, order) < length)
-        is_window = occurrences[order] > 0
-        order, interval = order[is_window], interval[is_window]
-        self.is_repeated = np.zeros(len(self.data), bool)
-        self.is_repeated[order] = np.bincount(interval, occurrences[order])[interval] > 1
-        self.distinct_windows = order[starts_run(interval)]
+        sizes = (ends - positions).astype(np.int32)[order]
+        limits = np.where(occurrences > 0, reaches - positions, 0).astype(np.int32)[order]
+        shared = common_prefixes(self.data, order).clip(max=window.length)
+        shared[shared < sizes] = 0
+        before = _longest_match(shared, limits)
+        after = _longest_match(np.roll(shared, -1)[::-1], limits[::-1])[::-1]
+        self.repeated_bytes = np.zeros(len(self.data), np.int32)
+        self.repeated_bytes[order] = np.where(occurrences[order] > 1, limits, np.maximum(before, after))
+
+        # The windows, with their least and greatest size, that no suffix before them begins with.
+        is_new = before < limits
+        self.distinct_windows = order[is_new], np.maximum(sizes, before + 1)[is_new], limits[is_new]
 
     def repeated_ranges(self) -> pa.Table:
         """The ranges of documents' bytes that windows cover which occur more than once in this shard."""
-        is_edge = starts_run(self.is_repeated)
+        is_repeated = self.repeated_bytes > 0
+        is_edge = starts_run(is_repeated)
         is_edge[self.offsets[:-1]] = True
-        firsts = np.flatnonzero(self.is_repeated & is_edge)
-        lasts = np.flatnonzero(self.is_repeated & np.roll(is_edge, -1))
+        firsts = np.flatnonzero(is_repeated & is_edge)
+        lasts = np.flatnonzero(is_repeated & np.roll(is_edge, -1))
+        ends = lasts + self.repeated_bytes[lasts]
         bounds = np.searchsorted(firsts, self.offsets)
         row, place = enumerate_groups(np.diff(bounds)[self.copy_of])
         found = bounds[self.copy_of[row]] + place
         shift = self._column("start")[row] - self.offsets[self.copy_of[row]]
         keys = {name: self._column(name)[row] for name in ROW_KEY}
-        return pa.table({**keys, "start": firsts[found] + shift, "end": lasts[found] + shift + self.length})
+        return pa.table({**keys, "start": firsts[found] + shift, "end": ends[found] + shift})
 
     def runs(self) -> pa.Table:
         """For each part of each anchor that also lies in other shards, the sorted entries of its distinct windows."""
         anchors, totals = self._column("anchor"), self._column("pieces")
         _, anchor_of, here = np.unique(anchors, return_inverse=True, return_counts=True)
-        _, first_rows = np.unique(self.copy_of, return_index=True)
-        is_divided = (here[anchor_of] < totals)[first_rows].repeat(np.diff(self.offsets))
-        windows = self.distinct_windows[is_divided[self.distinct_windows]]
+        is_divided = (here[anchor_of] < totals)[self.first_rows].repeat(np.diff(self.offsets))
+        windows, least, most = (own[is_divided[self.distinct_windows[0]]] for own in self.distinct_windows)
+        owner, extra = enumerate_groups(most - least + 1)
+        windows, sizes = windows[owner], least[owner] + extra
         piece = np.searchsorted(self.offsets, windows, "right") - 1
-        row = first_rows[piece]
+        row = self.first_rows[piece]
 
-        data = self.data.tobytes()
-        digests = b"".join([xxhash.xxh3_128_digest(data[first : first + self.length]) for first in windows.tolist()])
+        data, ranges = self.data.tobytes(), zip(windows.tolist(), (windows + sizes).tolist())
+        digests = b"".join([xxhash.xxh3_128_digest(data[first:stop]) for first, stop in ranges])
         entries = np.empty(len(windows), _ENTRY)
-        entries["digest"] = np.frombuffer(digests, "S16")
+        entries["digest"], entries["size"] = np.frombuffer(digests, "S16"), sizes
         start = self._column("start")[row] + windows - self.offsets[piece]
-        entries["start"] = np.where(self.is_repeated[windows], _SETTLED, start)
+        entries["start"] = np.where(sizes <= self.repeated_bytes[windows], _SETTLED, start)
         for name in ROW_KEY:
             entries[name] = self._column(name)[row]
 
@@ -258,6 +329,19 @@ class _Shard:
         return self.pieces[name].to_numpy()
 
 
+def _longest_match(shared: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """The most bytes that each sorted suffix has in common with any before it, within the `limits` of both.
+
+    `shared` is what each has in common with the one just before it. Every pass looks twice as far back.
+    """
+    longest, shared, step = np.minimum(shared, np.roll(limits, 1)), shared.copy(), 1
+    while (shared > longest).any():
+        longest[step:] = np.maximum(longest[step:], np.minimum(shared[step:], longest[:-step]))
+        shared[step:] = np.minimum(shared[step:], shared[:-step])
+        step *= 2
+    return np.minimum(longest, limits)
+
+
 def _merge_runs(runs: Iterator[np.ndarray]) -> np.ndarray:
     """The unsettled entries whose digest is in more than one run. Runs of similar size are merged as they arrive."""
     waiting, found = [], [np.empty(0, _ENTRY)]
@@ -280,10 +364,15 @@ def _merge_runs(runs: Iterator[np.ndarray]) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _cut(data: bytes, ranges: pa.StructArray, whole_characters: bool) -> dict:
-    """Join the ranges that overlap or touch into `spans`, and the bytes outside them into `kept`."""
-    edges = [0]
+def _cut(data: bytes, ranges: pa.StructArray, window: _Window, whole_characters: bool) -> dict:
+    """Join the ranges that overlap or touch. Those that fill a window are `spans`, and all other bytes are `kept`."""
+    joined, edges = [], [0]
     for start, end in sorted(zip(*(field.to_numpy().tolist() for field in ranges.flatten()))):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    for start, end in (span for span in joined if window.is_filled(data, *span)):
         while whole_characters and start > 0 and data[start] & 0xC0 == 0x80:
             start -= 1
         while whole_characters and end < len(data) and data[end] & 0xC0 == 0x80:

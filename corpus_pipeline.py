@@ -39,11 +39,11 @@ def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeat of 400 bytes, drop the documents of which nothing is left, and count `n_chars` anew.
+    """Cut out every repeat of over 50 words or of 400 bytes, drop the emptied documents, and count `n_chars` anew.
 
     Null and empty texts stay as they are, and a repeated row counts as a repeat.
     """
-    cut = remove_repeats(docs, length=400)
+    cut = remove_repeats(docs, length=400, words=51)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -11,7 +11,7 @@ from carbon_ledger.llm import queries
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.sources.tables import small_table
-from tests.llm.support import DOCUMENTS, prose, with_clashes
+from tests.llm.support import DOCUMENTS, documents, prose, with_clashes
 from tests.support.compare import assert_rows, rows_of, run_sql
 
 SCHEMAS = {
@@ -56,6 +56,19 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     assert results == [[]] * len(EVERY_QUERY)
 
 
+def test_repeats_of_over_50_words_are_cut_however_few_their_bytes(spark):
+    random = Random(2)
+    passage, fifty, left, right = (prose(random, words) for words in (51, 50, 30, 30))
+    letters, long_words = " ".join(random.choices("abcdefgh", k=51)), prose(random, 30, "kalomine sutaripo")
+    assert len(letters) < len(passage) < 400 <= len(long_words)
+    cut = [(mark + own + mark, mark * 2) for own in (passage, long_words) for mark in "<>"]
+    cut += [(f"one\n{letters} two", "one\n two"), (letters, None)]
+    whole = [f"red. {fifty} seven", f"blue. {fifty} six", f"{left} {right}", f"{left} 1", f"2 {right}"]
+    cases = list(enumerate([*cut, *zip(whole, whole)]))
+    found = corpus_pipeline.cut_repeats(spark, documents(spark, [(doc, text) for doc, (text, _) in cases]), "")
+    assert_rows(found.select("doc_id", "text"), [(doc, kept) for doc, (_, kept) in cases if kept])
+
+
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     random = Random(1)
     passage, question = prose(random, 90), prose(random, 20)

@@ -74,6 +74,26 @@ def test_a_passage_in_a_third_of_the_documents_is_merged_across_shards(spark):
     assert_exact(spark, rows, 60, shard_bytes=30_000)
 
 
+@pytest.mark.parametrize("shard_bytes", [2**20, 100])
+def test_repeats_with_enough_words_or_bytes(spark, shard_bytes):
+    random, length, words = Random(3), 26, 8
+    texts = [prose(random, random.randrange(60), "a b") for _ in range(100)]
+    texts += [" ".join(random.choice(texts)[random.randrange(9) :][:28] for _ in range(3)) for _ in range(200)]
+    texts += ["c " * 3000, "d e " * 4, "f g " * 5, " " * 40]
+    ranges = [[(at, end) for end in range(len(text) + 1) for at in range(max(end - length, 0), end)] for text in texts]
+    counts, expected = Counter(text[at:end] for text, own in zip(texts, ranges) for at, end in own), []
+    for text, own in zip(texts, ranges, strict=True):
+        marks, whole = bytearray(len(text)), [word.span() for word in re.finditer(r"\S+", text)]
+        for start, end in own:
+            if counts[text[start:end]] > 1 and (end - start == length or len(text[start:end].split()) >= words):
+                marks[start:end] = b"x" * (end - start)
+        spans = [run.span() for run in re.finditer(b"x+", marks)]
+        inside = [sum(start <= first and stop <= end for first, stop in whole) for start, end in spans]
+        expected.append([span for span, count in zip(spans, inside) if span[1] - span[0] >= length or count >= words])
+    found = find_repeats(documents(spark, list(enumerate(texts))), length, words=words, shard_bytes=shard_bytes)
+    assert [list(map(tuple, row.spans)) for row in found.orderBy("doc_id").collect()] == expected
+
+
 def test_removal_leaves_valid_text_and_drops_emptied_documents(spark, capsys):
     rows = list(enumerate(["one ä0123456789é!", "two Ĥ0123456789è?", "a whole copy", "a whole copy", "", None], 1))
     cut = remove_repeats(with_clashes(documents(spark, rows)), 10)
