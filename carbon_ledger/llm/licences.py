@@ -4,11 +4,13 @@ A multinomial logistic regression over word n-grams gives each paragraph a licen
 learns the families from their templates, varied and set into paragraphs of the corpus, and 'unknown' from paragraphs
 of the corpus alone. Held-out examples calibrate its confidence and the odds of 'unknown'. A prediction is confirmed if
 the paragraph holds nearly all word pairs of one of the family's templates. Those words are then taken out and the rest
-is classified again, as a paragraph may state several licences.
+is classified again, as a paragraph may state several licences. A notice may also be wrapped over several lines, so each
+line is classified and confirmed once more together with those that follow it.
 """
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -23,9 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from carbon_ledger.llm import licence_templates as wording
-from carbon_ledger.llm.arrays import find_hashes, group_sums, starts_run
+from carbon_ledger.llm.arrays import chunks, enumerate_groups, find_hashes, group_sums, list_array, starts_run
 from carbon_ledger.llm.frames import sample_texts, with_fields
-from carbon_ledger.llm.texts import ALPHANUMERIC, Words, map_text, valid_text
+from carbon_ledger.llm.texts import ALPHANUMERIC, CHUNK_BYTES, Words, map_text, valid_text
 
 UNKNOWN = "unknown"
 
@@ -93,6 +95,27 @@ class LicenceModel:
             numbers, paragraphs, is_first = list(rests), pa.array(rests.values(), pa.string()), False
         return sorted(found.values(), key=lambda finding: finding.paragraph)
 
+    def wrapped_findings(self, texts: pa.ListArray) -> list[Finding]:
+        """The `findings` of the lines of all `texts`, and under its first line each notice that takes several."""
+        found = defaultdict(dict)
+        for finding in self.findings(texts.flatten()):
+            found[finding.paragraph][finding.family] = finding
+        reach = max((len(template) for own in self.templates.values() for template in own), default=0)
+        wrapped = [
+            (range(firsts[finding.paragraph], stops[finding.paragraph]), finding)
+            for firsts, stops, joined in _joined_lines(texts, reach)
+            for finding in self.findings(joined)
+            if finding.confirmed
+        ]
+        # From the end backwards, so that a notice is not counted again for the lines that lead up to it.
+        for lines, finding in reversed(wrapped):
+            stating = [found[line] for line in lines if finding.family in found[line]]
+            if not any(own[finding.family].confirmed for own in stating):
+                for own in stating:
+                    del own[finding.family]
+                found[lines.start][finding.family] = finding._replace(paragraph=lines.start)
+        return [finding for line in sorted(found) for finding in found[line].values()]
+
 
 def train_licence_model(
     corpus: DataFrame,
@@ -110,7 +133,7 @@ def train_licence_model(
         sample_paragraphs: The most paragraphs of the corpus that are learned from, chosen by a hash. Those that match
             a template are left out.
         min_similarity: See `LicenceModel`.
-        separator: By default each line is a paragraph. Use `\\n\\s*\\n` for text with wrapped lines.
+        separator: By default each line is a paragraph. Notices are also found across separators.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1.")
@@ -141,7 +164,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
 
     A paragraph gets its likeliest class, on a tie the earlier one. A null or empty text has no findings. Every row is
     judged alone, so repeated rows agree and an empty table stays empty. Other columns pass through, unless they have
-    the name of a result.
+    the name of a result. A notice may be wrapped over any number of lines, but a line without words ends it.
 
     Returns:
         `docs` with `findings`, a list of `Finding` whose paragraphs are numbered from 0; `licences`, the confirmed
@@ -152,7 +175,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         split = pc.split_pattern_regex(texts, model.separator)
         bounds, per_text = split.offsets.to_numpy(), [[] for _ in range(len(texts))]
-        for finding in model.findings(split.flatten()):
+        for finding in model.wrapped_findings(split):
             text = np.searchsorted(bounds, finding.paragraph, "right") - 1
             per_text[text].append(finding._replace(paragraph=finding.paragraph - bounds[text]))
         return pa.array(per_text, findings_type)
@@ -186,6 +209,25 @@ class _Features:
         return group_sums(dense[self.columns], np.searchsorted(self.rows, np.arange(self.shape[0] + 1)))
 
 
+def _joined_lines(texts: pa.ListArray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Join each line with those that hold the next `reach` words, up to its text's end or a line without words.
+
+    Gives chunks of the numbers of the first lines, the numbers behind the last lines, and the joined texts.
+    """
+    lines, text_stops = texts.flatten(), texts.offsets.to_numpy()[1:]
+    words = _words(lines)
+    blanks = np.flatnonzero(words.counts == 0)
+    breaks, numbers = np.sort(np.concatenate([text_stops, blanks, blanks + 1])), np.arange(len(lines))
+    stops = np.searchsorted(words.bounds, words.bounds[1:] + reach)
+    stops = np.minimum(stops, breaks[np.searchsorted(breaks, numbers, "right")])
+    firsts = np.flatnonzero(stops > numbers + 1)
+    stops = stops[firsts]
+    for rows in chunks(words.offsets[stops] - words.offsets[firsts], CHUNK_BYTES):
+        owners, places = enumerate_groups(stops[rows] - firsts[rows])
+        groups = list_array(lines.take(firsts[rows][owners] + places), owners, len(firsts[rows]))
+        yield firsts[rows], stops[rows], pc.binary_join(groups, pa.scalar(" ", lines.type))
+
+
 def _phrases(family: wording.LicenceFamily) -> list[str]:
     """The shortest texts that state a licence of `family`."""
     grants = [grant.format(name) for grant in wording.GRANTS for name in family.names]

@@ -1,6 +1,7 @@
 """The scanner names the licences of wordings that it was not trained on, and of nothing else."""
 
 import re
+import textwrap
 from random import Random
 
 import pyarrow as pa
@@ -52,6 +53,23 @@ def test_every_paragraph_of_a_long_text_is_read(spark, model):
     assert (row.licence, row.licences) == ("mit", ["mit", "public-domain"])
 
 
+def test_wrapped_notices_are_found_once(spark, tmp_path):
+    # The files are made up for the test, around the standard wording of the licences.
+    header = "This Source Code Form is subject to the terms of the Mozilla Public", "License, v. 2.0."
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    filler = prose(Random(3), 12)
+    cases = [(f"{filler}\n{gap.join(header)}\n{filler}", "mpl") for gap in ("\n", "\r\n * ")]
+    cases += [(textwrap.fill(grant, width), "mit") for width in (10, 25, 50)]
+    cases += [(text, "") for text in ("\n\n".join(header), *header)]
+    rows = [*enumerate(text for text, _ in cases), *((None, prose(Random(seed), 30)) for seed in range(200))]
+    docs = documents(spark, rows).coalesce(1)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_licences(spark, str(tmp_path)).where("doc_id IS NOT NULL").orderBy("doc_id").collect()
+    assert [row.licences for row in found] == [family for _, family in cases]
+    findings = scan_licences(docs.where("doc_id = 0"), train_licence_model(docs)).first().findings
+    assert [(finding.paragraph, finding.family, finding.confirmed) for finding in findings] == [(1, "mpl", True)]
+
+
 def test_a_paragraph_can_state_several_licences(spark, model):
     text = "All rights reserved. Use it under the MIT License or, if you prefer, under the Apache License 2.0."
     assert scan_licences(documents(spark, [(1, text)]), model).first().licences == ["apache", "mit", "proprietary"]
