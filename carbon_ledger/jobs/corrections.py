@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from carbon_ledger.operators.cleaning import clean_lines, clean_source
 from carbon_ledger.operators.revisions import EFFECT_ORDER, bill_history, revised_lines
-from carbon_ledger.plans.joins import balanced_join
+from carbon_ledger.plans.joins import narrowed_to
 from carbon_ledger.plans.scratch import materialize, short_lived_scratch
 from carbon_ledger.schema import BILL, KEY, Layout
 from carbon_ledger.sources.batches import KeyedTable, arrival_batches
@@ -37,15 +37,15 @@ class RevisedTable:
     def lines_of(self, wanted: DataFrame) -> DataFrame:
         """The current lines of the keys, or of the projects, in the stored table `wanted`, shaped like source lines.
 
-        For keys, only their buckets are read.
+        For keys, only their buckets are read. If very many are wanted, the lines of some others come along. It is far
+        cheaper to drop those from the totals than to shuffle every line in order to leave them out here.
         """
-        layout, columns = self._layout, wanted.columns
-        if columns == list(KEY):
+        layout = self._layout
+        if wanted.columns == list(KEY):
             source, winners = self.source.near(wanted), self._winners.current(near=wanted)
         else:
             source, winners = self.source.all(), self._winners.current()
-        source = balanced_join(source, wanted, columns, "left_semi", left_id=[layout.row_id])
-        winners = balanced_join(winners, wanted, columns, "left_semi", left_id=["revision_id"])
+        source, winners = narrowed_to(wanted, source, winners)
         return revised_lines(source, materialize(winners), layout).withColumnRenamed("origin_id", layout.row_id)
 
 

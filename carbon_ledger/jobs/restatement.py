@@ -31,7 +31,7 @@ _PROJECT_TOTALS = "project_id string, allocated_kg double"
 
 @dataclass(frozen=True)
 class Revised:
-    """After a batch of corrections: the keys that it touched, the lines on them, and the whole usage."""
+    """After a batch of corrections: the keys that it touched, at least the lines on them, and the whole usage."""
 
     touched_keys: DataFrame
     touched_bill: DataFrame

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carbon_ledger.functions.numbers import total
 from carbon_ledger.functions.times import MICROS_PER_HOUR, utc_day
-from carbon_ledger.plans.joins import balanced_join
+from carbon_ledger.plans.joins import anti_join
 from carbon_ledger.plans.ranking import rank_rows
 from carbon_ledger.plans.scope import WHOLE, stack
 from carbon_ledger.plans.scratch import materialize
@@ -26,10 +26,9 @@ FOLLOW_UP_HOURS = 72
 def revised_lines(source: DataFrame, winners: DataFrame, layout: Layout) -> DataFrame:
     """The cleaned `source` after its corrections, each line with its `origin` and its id there, `origin_id`.
 
-    `winners` holds the winning revision of each revised address, deletes included. It is read several times.
+    `winners` holds the winning revision of each revised address, deletes included. Both are read several times.
     """
-    address = list(layout.address)
-    untouched = balanced_join(source, winners.select(*address), address, "left_anti", left_id=[layout.row_id])
+    untouched = anti_join(source, winners.select(*layout.address), left_id=[layout.row_id])
     replacements = winners.where(f"NOT {IS_DELETE}")
     return stack(
         untouched.selectExpr("'source' AS origin", f"{layout.row_id} AS origin_id", *layout.columns),

@@ -5,6 +5,9 @@ the whole table.
 """
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,10 @@ from carbon_ledger.sources.tables import write_once
 _TASKS_PER_BUCKET = 25
 _MOST_BUCKETS = 2**16
 
+# Up to this many buckets, each task writes its rows straight into one open file per bucket, without shuffle or sort.
+# More would take too much memory and leave too many small files.
+_MOST_OPEN_FILES = 64
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -52,9 +59,12 @@ class Buckets:
     def write_once(self, rows: DataFrame, path: str) -> None:
         """Store `rows` with their `bucket`, unless a complete table is at `path`."""
         placed = rows.withColumn("bucket", self.bucket())
-        if self.count > 1:
+        if self.count > _MOST_OPEN_FILES:
             # Rebalancing lets several tasks write the bucket of a hot key.
             write_once(placed.hint("rebalance", "bucket"), path, partition_by=["bucket"])
+        elif self.count > 1:
+            with _with_open_files(placed) as unsorted:
+                write_once(unsorted, path, partition_by=["bucket"])
         else:
             write_once(placed, path)
 
@@ -84,3 +94,22 @@ class BucketedLines:
     def near(self, keys: DataFrame) -> DataFrame:
         """The lines of the given `keys`, among the other lines of their buckets."""
         return self.stored.where(self.buckets.holding(keys)).drop("bucket")
+
+
+@contextmanager
+def _with_open_files(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` in a copy of their session whose tasks write to many folders at once.
+
+    Spark offers this only as a setting of a whole session, which must not change while other threads write in it.
+    """
+    spark, view = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    # Spark goes back to sorting as soon as a task has this many files open.
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _MOST_OPEN_FILES + 1)
+    rows.createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -1,8 +1,9 @@
 """Looking at how Spark ran something."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,16 @@ def task_rows(frame: DataFrame) -> list[int]:
     return [row[1] for row in tasks.agg(F.count("*"), F.max("hash")).collect()]
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of every shuffle file that a local session holds now."""
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 def formatted_plan(frame: DataFrame) -> str:
     """What `explain` prints."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
