@@ -84,3 +84,14 @@ def test_keys_that_share_a_code_are_not_confused(cramped, monkeypatch):
 
 def test_a_restatement_leaves_most_lines_in_place(cramped, crowded_tables):
     assert_right_with_few_moves(cramped, "allocation_restatement", crowded_tables)
+
+
+def test_merging_corrections_leaves_most_lines_in_place(cramped, crowded_tables):
+    assert_right_with_few_moves(cramped, "usage_revision_merge", crowded_tables)
+
+
+def test_lines_that_pass_a_crowded_sieve_by_chance_are_kept(cramped):
+    cramped.conf.set(limits.BROADCAST_BYTES, "1000")
+    lines = cramped.range(6000).selectExpr("string(nullif(id % 3000, 9)) AS key", "id")
+    keys = cramped.range(0, 3000, 3).selectExpr("string(nullif(id, 9)) AS key")
+    assert_rows(joins.anti_join(lines, keys, left_id=["id"]), rows_of(lines.join(keys, "key", "left_anti")))
