@@ -1,6 +1,7 @@
 """Allocating the bill and storing the whole trail of the allocation."""
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,12 +34,13 @@ def run_allocation(raw_bill: DataFrame, raw_usage: DataFrame, output_dir: str) -
     summary = allocation_summary(allocation)
     outcome = summary.first()
     if outcome.reconciled:
+        flagged_bill = write_table(allocation.flagged_bill, output_dir, "flagged_bill")
+        flagged = replace(allocation, stored_keys=allocation.keys, stored_flags=flagged_bill)
         tables = {
-            "ledger": allocation.ledger(),
+            "ledger": flagged.ledger(),
             "source_audit": audit,
-            "flagged_bill": allocation.flagged_bill,
             "project_emissions": project_emissions(allocation.projects),
-            "overhead": allocation.overhead(),
+            "overhead": flagged.overhead(),
         }
         run_together(spark, *(partial(write_table, table, output_dir, name) for name, table in tables.items()))
     else:

@@ -95,3 +95,11 @@ def test_lines_that_pass_a_crowded_sieve_by_chance_are_kept(cramped):
     lines = cramped.range(6000).selectExpr("string(nullif(id % 3000, 9)) AS key", "id")
     keys = cramped.range(0, 3000, 3).selectExpr("string(nullif(id, 9)) AS key")
     assert_rows(joins.anti_join(lines, keys, left_id=["id"]), rows_of(lines.join(keys, "key", "left_anti")))
+
+
+def test_storing_the_ledger_leaves_most_lines_in_place(cramped, crowded_tables):
+    assert_right_with_few_moves(cramped, "exact_allocation_run", crowded_tables)
+
+
+def test_listing_the_ledger_leaves_most_lines_in_place(cramped, crowded_tables):
+    assert_right_with_few_moves(cramped, "allocation_ledger", crowded_tables)
