@@ -9,7 +9,7 @@ from carbon_ledger.functions.numbers import total
 from carbon_ledger.operators.allocation import WEIGHT, as_facts, key_weights
 from carbon_ledger.operators.cleaning import clean_lines, clean_usage
 from carbon_ledger.plans.concurrency import run_together
-from carbon_ledger.plans.joins import balanced_join
+from carbon_ledger.plans.joins import balanced_join, tiered_join
 from carbon_ledger.plans.scope import stack
 from carbon_ledger.plans.scratch import materialize
 from carbon_ledger.schema import BILL, KEY, SHARED_OVERHEAD, USAGE
@@ -73,7 +73,7 @@ class BillAllocationStream(StreamJob):
         weighted = materialize(balanced_join(lines, matched_keys.select(*KEY, WEIGHT), KEY, left_id=["bill_row"]))
         sizes = matched_keys.selectExpr(*KEY, "usage_lines AS left_rows", "bill_lines AS right_rows")
         usage = self._receivers.near(matched_keys)
-        return as_facts(balanced_join(usage, weighted, KEY, left_id=["usage_row"], right_id=["bill_row"], sizes=sizes))
+        return as_facts(tiered_join(usage, weighted, KEY, left_id=["usage_row"], right_id=["bill_row"], sizes=sizes))
 
     def _unmatched(self, lines: DataFrame, matched_keys: DataFrame) -> DataFrame:
         unmatched = balanced_join(lines, matched_keys.select(*KEY), KEY, "left_anti", left_id=["bill_row"])

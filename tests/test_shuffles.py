@@ -107,3 +107,7 @@ def test_listing_the_ledger_leaves_most_lines_in_place(cramped, crowded_tables):
 
 def test_streamed_corrections_leave_most_lines_in_place(cramped, crowded_tables):
     assert_right_with_few_moves(cramped, "stream_restated_portfolio", crowded_tables)
+
+
+def test_a_streamed_bill_leaves_most_lines_in_place(cramped, crowded_tables):
+    assert_right_with_few_moves(cramped, "stream_bill_allocation", crowded_tables)
