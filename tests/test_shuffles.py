@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from carbon_ledger import allocate
 from carbon_ledger.plans import joins, limits
 from carbon_ledger.queries.catalog import all_queries
 from carbon_ledger.sources.tables import small_table
@@ -111,3 +112,17 @@ def test_streamed_corrections_leave_most_lines_in_place(cramped, crowded_tables)
 
 def test_a_streamed_bill_leaves_most_lines_in_place(cramped, crowded_tables):
     assert_right_with_few_moves(cramped, "stream_bill_allocation", crowded_tables)
+
+
+def test_flagging_the_bill_leaves_most_of_its_lines_in_place(cramped):
+    bill = cramped.range(LINES).selectExpr(
+        "id AS bill_row",
+        "'a' AS provider",
+        f"string(if(id < 2000, id, id % {BUSY_KEYS})) AS sku",
+        "'shared' AS product_category",
+        "'compute' AS usage_category",
+        "xxhash64(id) / 1e19 AS emissions_kg",
+    )
+    usage = tables.raw_usage(cramped, [used(str(number), "p1", 1.0) for number in range(1999)])
+    with lines_staying_in_place(cramped):
+        assert [line.bill_row for line in allocate(bill, usage).overhead().collect()] == [1999]
