@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from carbon_ledger import allocate
+from carbon_ledger import RawTables, allocate
 from carbon_ledger.plans import joins, limits
 from carbon_ledger.queries.catalog import all_queries
 from carbon_ledger.sources.tables import small_table
@@ -126,3 +126,10 @@ def test_flagging_the_bill_leaves_most_of_its_lines_in_place(cramped):
     usage = tables.raw_usage(cramped, [used(str(number), "p1", 1.0) for number in range(1999)])
     with lines_staying_in_place(cramped):
         assert [line.bill_row for line in allocate(bill, usage).overhead().collect()] == [1999]
+
+
+def test_more_lines_to_total_make_more_tasks_rather_than_larger_ones(cramped, crowded_tables):
+    cramped.conf.set(limits.BROADCAST_BYTES, "0")
+    cramped.conf.set(limits.SHUFFLE_PARTITIONS, "2")
+    tasks = plans.task_rows(allocate(*RawTables(cramped, crowded_tables).sources()).measured_lines())
+    assert sum(tasks) == LINES + QUIET_KEYS and max(tasks) < LINES / 5
