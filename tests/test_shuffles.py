@@ -133,3 +133,7 @@ def test_more_lines_to_total_make_more_tasks_rather_than_larger_ones(cramped, cr
     cramped.conf.set(limits.SHUFFLE_PARTITIONS, "2")
     tasks = plans.task_rows(allocate(*RawTables(cramped, crowded_tables).sources()).measured_lines())
     assert sum(tasks) == LINES + QUIET_KEYS and max(tasks) < LINES / 5
+
+
+def test_project_intensities_leave_most_lines_in_place(cramped, crowded_tables):
+    assert_right_with_few_moves(cramped, "project_proxy_intensity", crowded_tables)
