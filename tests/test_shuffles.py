@@ -137,3 +137,7 @@ def test_more_lines_to_total_make_more_tasks_rather_than_larger_ones(cramped, cr
 
 def test_project_intensities_leave_most_lines_in_place(cramped, crowded_tables):
     assert_right_with_few_moves(cramped, "project_proxy_intensity", crowded_tables)
+
+
+def test_saving_reports_leaves_most_lines_in_place(cramped, crowded_tables):
+    assert_right_with_few_moves(cramped, "saved_output_reports", crowded_tables)
