@@ -141,3 +141,7 @@ def test_project_intensities_leave_most_lines_in_place(cramped, crowded_tables):
 
 def test_saving_reports_leaves_most_lines_in_place(cramped, crowded_tables):
     assert_right_with_few_moves(cramped, "saved_output_reports", crowded_tables)
+
+
+def test_project_savings_leave_most_lines_in_place(cramped, crowded_tables):
+    assert_right_with_few_moves(cramped, "project_lever_savings", crowded_tables)
