@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from carbon_ledger import RawTables, allocate
+from carbon_ledger.jobs.corrections import RevisedTable
 from carbon_ledger.plans import joins, limits
 from carbon_ledger.queries.catalog import all_queries
+from carbon_ledger.schema import USAGE
 from carbon_ledger.sources.tables import small_table
 from tests.support import plans, tables
 from tests.support.compare import assert_matches_definition, assert_rows, rows_of
@@ -145,3 +147,19 @@ def test_saving_reports_leaves_most_lines_in_place(cramped, crowded_tables):
 
 def test_project_savings_leave_most_lines_in_place(cramped, crowded_tables):
     assert_right_with_few_moves(cramped, "project_lever_savings", crowded_tables)
+
+
+def test_a_table_under_correction_takes_less_room_than_a_plain_copy(spark, tmp_path):
+    usage = spark.range(0, LINES, 1, 1).selectExpr(
+        "id AS usage_row",
+        "'a' AS provider",
+        "concat('Standard volume GB-Month, class ', id div 4) AS sku",
+        "string(id div 3) AS project_id",
+        "'north' AS region_name",
+        "0.5D AS input_share",
+    )
+    usage.write.parquet(str(tmp_path / "plain"))
+    lines = RevisedTable(usage, USAGE, str(tmp_path / "stored")).source.all()
+    assert lines.count() == LINES and usage.exceptAll(lines).isEmpty()
+    plain, stored = (sum(f.stat().st_size for f in tmp_path.glob(f"{at}/**/*.parquet")) for at in ("plain", "stored"))
+    assert stored < 0.75 * plain
