@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carbon_ledger.plans.joins import unique_anti_join
 from carbon_ledger.plans.ranking import top_rows
 from carbon_ledger.sources.buckets import UNDIVIDED, Buckets
 from carbon_ledger.sources.filesystem import make_removable_folder, numbered_children
@@ -123,15 +124,18 @@ class KeyedTable:
     def current(self, near: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of those in the buckets of `near`.
 
-        The result stays as it is, and can be read, during the next `SNAPSHOT_EVERY` writes.
+        The result stays as it is, and can be read, during the next `SNAPSHOT_EVERY` writes. Like any intermediate
+        table, it must not outlive a `short_lived_scratch` in which it was asked for.
         """
         batches = _since_snapshot(self._log.batches())
         read = self._log.read if near is None else partial(self._log.read, in_buckets=self.buckets.holding(near))
         if self._version:
             return self._newest(read(batches))
-        # Any change beats the snapshot, which is therefore only filtered. It is not shuffled while the changes are few.
         snapshot, changes = read(batches[:1]).drop("batch"), read(batches[1:])
-        return self._newest(changes).unionByName(snapshot.join(changes, self._key, "left_anti"))
+        if len(batches) <= 1:
+            return snapshot
+        # Any change beats the snapshot, which is therefore only filtered where it lies, however many the changes are.
+        return self._newest(changes).unionByName(unique_anti_join(snapshot, changes.select(*self._key)))
 
     def initial(self) -> DataFrame:
         """The rows of the first write."""

@@ -13,6 +13,7 @@ from carbon_ledger.jobs.corrections import RevisedTable
 from carbon_ledger.plans import joins, limits
 from carbon_ledger.queries.catalog import all_queries
 from carbon_ledger.schema import USAGE
+from carbon_ledger.sources.batches import KeyedTable
 from carbon_ledger.sources.tables import small_table
 from tests.support import plans, tables
 from tests.support.compare import assert_matches_definition, assert_rows, rows_of
@@ -163,3 +164,13 @@ def test_a_table_under_correction_takes_less_room_than_a_plain_copy(spark, tmp_p
     assert lines.count() == LINES and usage.exceptAll(lines).isEmpty()
     plain, stored = (sum(f.stat().st_size for f in tmp_path.glob(f"{at}/**/*.parquet")) for at in ("plain", "stored"))
     assert stored < 0.75 * plain
+
+
+def test_many_changes_to_a_keyed_table_leave_its_other_rows_in_place(cramped, tmp_path):
+    table = KeyedTable(cramped, str(tmp_path / "table"), "key string, value bigint", ["key"])
+    table.upsert(cramped.range(LINES).selectExpr("md5(string(id)) AS key", "1 AS value"))
+    table.upsert(cramped.range(-10, 1000).selectExpr("md5(string(id)) AS key", "2 AS value"))
+    table.upsert(cramped.range(900, 1100).selectExpr("md5(string(id)) AS key", "3 AS value"))
+    with lines_staying_in_place(cramped):
+        counts = table.current().groupBy("value").count()
+        assert dict(counts.collect()) == {1: LINES - 1100, 2: 910, 3: 200}
