@@ -17,6 +17,7 @@ from carbon_ledger.operators.reconciliation import require_reconciled
 from carbon_ledger.plans.concurrency import run_together
 from carbon_ledger.plans.scope import WHOLE, stack
 from carbon_ledger.plans.scratch import materialize, short_lived_scratch
+from carbon_ledger.plans.tasks import tasks_for
 from carbon_ledger.schema import CATEGORIES
 from carbon_ledger.sources.outputs import OutputFolder, file_format
 
@@ -65,7 +66,7 @@ class Analysis:
     def figures(self) -> DataFrame:
         """One record per unit of its `bill_totals` and `project_counts`."""
         totals = portfolio.bill_totals(self._keys, self._scope)
-        return materialize(self._scope.record(totals, portfolio.project_counts(self._projects, self._scope)))
+        return self._stored(self._scope.record(totals, portfolio.project_counts(self._projects, self._scope)))
 
     @cached_property
     def hotspots(self) -> DataFrame:
@@ -83,9 +84,14 @@ class Analysis:
         prepared = run_together(self._keys.sparkSession, *groups)
         return {name: frame for group in prepared for name, frame in group.items()}
 
+    def _stored(self, totals: DataFrame) -> DataFrame:
+        """`materialize` a result that groups by project or by bill line, of which one task should hold only so many."""
+        with tasks_for(totals.sparkSession, self._allocation.line_count):
+            return materialize(totals)
+
     def _audit_outputs(self) -> Outputs:
         scope = self._scope
-        grains = materialize(bill_grains(self._allocation.bill, scope))
+        grains = self._stored(bill_grains(self._allocation.bill, scope))
         return {
             "source_audit.json": audit_record(grains, self._keys, self._projects, scope),
             "reduction_levers.csv": reduction_levers(grains, scope, self._assumed.levers),

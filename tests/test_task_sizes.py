@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from carbon_ledger import allocate
+from carbon_ledger.jobs.analysis import Analysis
 from carbon_ledger.operators.allocation import Allocation
 from carbon_ledger.operators.projects import project_proxy_intensity
 from carbon_ledger.plans import limits
@@ -79,3 +80,10 @@ def test_settings_return_after_blocks_that_overlap_or_fail(few_tasks):
             assert few_tasks.conf.get("spark.sql.files.minPartitionNum") == "10"
             raise KeyError
     assert few_tasks.conf.getAll == configured
+
+
+def test_no_task_counts_most_projects(few_tasks, allocation):
+    analysis = Analysis(allocation)
+    with tasks_staying_small(few_tasks):
+        figures = analysis.figures
+    assert {value for name, value in figures.first().asDict().items() if "projects" in name} == {PROJECTS}
