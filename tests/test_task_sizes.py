@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from carbon_ledger import allocate
 from carbon_ledger.jobs.analysis import Analysis
 from carbon_ledger.operators.allocation import Allocation
+from carbon_ledger.operators.levers import Lever, project_lever_savings
 from carbon_ledger.operators.projects import project_proxy_intensity
 from carbon_ledger.plans import limits
 from carbon_ledger.plans.tasks import tasks_for
@@ -87,3 +88,10 @@ def test_no_task_counts_most_projects(few_tasks, allocation):
     with tasks_staying_small(few_tasks):
         figures = analysis.figures
     assert {value for name, value in figures.first().asDict().items() if "projects" in name} == {PROJECTS}
+
+
+def test_no_task_totals_most_savings(few_tasks, allocation):
+    levers = [Lever("small", "sku", 0.25), Lever("large", "sku", 0.5), Lever("unused", "disk", 1.0)]
+    with tasks_staying_small(few_tasks):
+        ranks = project_lever_savings(allocation, levers).groupBy("lever", "saving_kg", "priority").count()
+        assert sorted(ranks.collect()) == [("large", 0.5, 1, PROJECTS), ("small", 0.25, 2, PROJECTS)]
