@@ -69,13 +69,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document lies in repeats of 400 bytes, and a digest of the rest."""
-    return find_repeats(read_table(spark, folder, "documents")).select(
+    """How much of every document lies in repeats of 400 bytes, and a digest of the rest.
+
+    The last three columns also count the repeats of over 50 words that have too few bytes to be removed.
+    """
+    return find_repeats(read_table(spark, folder, "documents"), report_words=51).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.expr("aggregate(spans, 0L, (bytes, span) -> bytes + span.end - span.start) AS n_removed"),
+        _bytes_in("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _bytes_in("passages").alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
+        (F.size("passages") > 0).alias("has_repeat"),
     )
 
 
@@ -118,6 +124,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (bytes, span) -> bytes + span.end - span.start)")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a checksum of the id puts a document into this fold. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

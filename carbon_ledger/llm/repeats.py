@@ -13,9 +13,12 @@ words. Its own bytes decide where it ends, so all copies of a passage have the s
 4. The repeated windows are joined to their documents and cut out.
 
 No shard is compared with all others, so the work is proportional to the corpus.
+
+Repeats that are only reported are a second *kind* of window. Both kinds share their pieces and suffix arrays: equal
+windows of the longer kind begin with equal windows of the shorter kind, whose anchors therefore serve both.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -42,7 +45,7 @@ _PIECE_WINDOWS = 1024
 _SEARCHED_PIECES, _MERGED_PIECES = 1000, 100
 
 _FOUND = "_id long, _content long, start long, end long"
-_SHARD_RESULT = f"{_FOUND}, anchor long, part long, run binary"
+_SHARD_RESULT = f"{_FOUND}, anchor long, part long, run binary, kind byte"
 
 # An entry of a run: a window's digest, and where it occurs unless it is already known to repeat.
 _ENTRY = np.dtype([("digest", "S16"), ("_id", "<i8"), ("_content", "<i8"), ("start", "<i4"), ("size", "<i4")])
@@ -54,6 +57,7 @@ def find_repeats(
     length: int = 400,
     *,
     words: int | None = None,
+    report_words: int | None = None,
     whole_characters: bool = False,
     shard_bytes: int = 2**20,
 ) -> DataFrame:
@@ -68,6 +72,7 @@ def find_repeats(
         length: The shortest repeat, in UTF-8 bytes.
         words: Also find repeats of fewer bytes that have so many words. Words lie between ASCII white space. A span
             that reaches this number only with parts of longer words at its ends is left alone.
+        report_words: Add `passages`, the spans that this value of `words` would give, without cutting them out.
         whole_characters: Widen spans that begin or end within a character, so that what is kept is valid text.
         shard_bytes: The most bytes under one suffix array. This changes the work, not the result.
 
@@ -77,24 +82,25 @@ def find_repeats(
     """
     if not 0 < length <= MOST_BYTES - _PIECE_WINDOWS or shard_bytes > MOST_BYTES:
         raise ValueError(f"The length must be positive, and a shard can hold at most {MOST_BYTES} bytes.")
-    if words is not None and words < 2:
+    if any(count is not None and count < 2 for count in (words, report_words)):
         raise ValueError("A repeat must have at least 2 words.")
-    data, window = F.coalesce("text", F.lit("")).cast("binary"), _Window(length, words)
-    texts = docs.select(*row_key("text"), data.alias("data")).where(F.length("data") >= window.shortest)
-    found = materialize_last(docs.sparkSession, lambda: _repeated_ranges(_pieces(texts, window), window, shard_bytes))
+    lists = {"spans": words, "passages": report_words} if report_words else {"spans": words}
+    data, kinds = F.coalesce("text", F.lit("")).cast("binary"), [_Window(length, count) for count in lists.values()]
+    texts = docs.select(*row_key("text"), data.alias("data")).where(F.length("data") >= _anchored(kinds).shortest)
+    found = materialize_last(docs.sparkSession, lambda: _repeated_ranges(_pieces(texts, kinds), kinds, shard_bytes))
 
-    @F.arrow_udf("spans array<struct<start: long, end: long>>, kept binary")
+    @F.arrow_udf("spans array<array<struct<start: long, end: long>>>, kept binary")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
         results = (
-            _cut(text.as_py(), own.values, window, whole_characters) if own.is_valid else None
+            _cut(text.as_py(), own.values, kinds, whole_characters) if own.is_valid else None
             for text, own in zip(texts, ranges, strict=True)
         )
-        return pa.array(results, pa.struct({"spans": pa.list_(span), "kept": pa.binary()}))
+        return pa.array(results, pa.struct({"spans": pa.list_(pa.list_(span)), "kept": pa.binary()}))
 
     result = cut(F.when(F.col("spans").isNotNull(), data), "spans")
-    columns = {"spans": F.coalesce(result["spans"], F.array()), "kept": F.coalesce(result["kept"], data)}
-    return attach(docs, found, "text").withColumns(columns)
+    spans = {name: F.coalesce(result["spans"][kind], F.array()) for kind, name in enumerate(lists)}
+    return attach(docs, found, "text").withColumns({**spans, "kept": F.coalesce(result["kept"], data)})
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, *, words: int | None = None) -> DataFrame:
@@ -148,10 +154,15 @@ class _Window:
         return len(data[start:end].split()) - broken >= self.words
 
 
-def _pieces(texts: DataFrame, window: _Window) -> DataFrame:
+def _anchored(kinds: Sequence[_Window]) -> _Window:
+    """The kind of window that ends first at every position, and so gives the anchors."""
+    return min(kinds, key=lambda window: window.shortest)
+
+
+def _pieces(texts: DataFrame, kinds: Sequence[_Window]) -> DataFrame:
     """The pieces that may hold a repeat: their document, `start`, `windows`, `data`, `anchor` and its `pieces`."""
     schema = "_id long, _content long, anchor long, start long, end long, windows short, recurs boolean"
-    places = materialize(texts.mapInArrow(partial(_find_pieces, window=window), schema))
+    places = materialize(texts.mapInArrow(partial(_find_pieces, kinds=kinds), schema))
     anchors = places.groupBy("anchor").agg(F.count("*").alias("pieces"), F.max("recurs").alias("recurs"))
     anchors = materialize(anchors.where("pieces > 1 OR recurs").drop("recurs"))
     sizes = anchors.withColumnRenamed("pieces", "left_rows")
@@ -162,31 +173,34 @@ def _pieces(texts: DataFrame, window: _Window) -> DataFrame:
     return texts.join(wanted, ROW_KEY).mapInArrow(_copy_pieces, schema)
 
 
-def _repeated_ranges(pieces: DataFrame, window: _Window, shard_bytes: int) -> DataFrame:
+def _repeated_ranges(pieces: DataFrame, kinds: Sequence[_Window], shard_bytes: int) -> DataFrame:
     """For each document with a repeat, the ranges of bytes, `spans`, that its repeated windows cover, in any order."""
     part = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.ceil(F.col("pieces") / _SEARCHED_PIECES))
     in_order = pieces.repartition("anchor", part).sortWithinPartitions("anchor")
-    shards = in_order.mapInArrow(partial(_search_shards, window=window, shard_bytes=shard_bytes), _SHARD_RESULT)
+    shards = in_order.mapInArrow(partial(_search_shards, kinds=kinds, shard_bytes=shard_bytes), _SHARD_RESULT)
     shards = materialize(shards)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (np.frombuffer(run, _ENTRY) for batch in batches for run in batch["run"].to_pylist())
         entries = _merge_runs(runs)
         keys, start = {name: entries[name].copy() for name in ROW_KEY}, entries["start"].astype(np.int64)
-        yield pa.record_batch({**keys, "start": start, "end": start + entries["size"]})
+        kind = pa.repeat(group[0], len(entries))
+        yield pa.record_batch({**keys, "start": start, "end": start + entries["size"], "kind": kind})
 
-    divided = shards.where("run IS NOT NULL").select("anchor", "part", "run")
-    across = divided.groupBy("anchor", "part").applyInArrow(merge, _FOUND)
+    divided = shards.where("run IS NOT NULL").select("kind", "anchor", "part", "run")
+    across = divided.groupBy("kind", "anchor", "part").applyInArrow(merge, f"{_FOUND}, kind byte")
     found = shards.where("run IS NULL").select(*across.columns).union(across)
-    return found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("kind", "start", "end")).alias("spans"))
 
 
-def _find_pieces(batches: Iterator[pa.RecordBatch], window: _Window) -> Iterator[pa.RecordBatch]:
+def _find_pieces(batches: Iterator[pa.RecordBatch], kinds: Sequence[_Window]) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces. `recurs` tells that a piece holds its anchor more than once, and so may repeat itself."""
+    window = _anchored(kinds)
     for batch in batches:
         for rows in chunks(byte_lengths(batch["data"]), 2**20):
             data, offsets = flat_bytes(batch["data"][rows])
-            ends, padded = window.ends(data), np.pad(data, (0, window.length))
+            ends_of = {kind: kind.ends(data) for kind in kinds}
+            ends, padded = ends_of[window], np.pad(data, (0, window.length))
             blocks = range(0, len(data), _HASHED_WINDOWS)
             hashed = (_anchors(padded[at:], ends[at : at + _HASHED_WINDOWS] - at, window) for at in blocks)
             anchors, is_leading = map(np.concatenate, zip(*hashed))
@@ -199,13 +213,14 @@ def _find_pieces(batches: Iterator[pa.RecordBatch], window: _Window) -> Iterator
             run, part = enumerate_groups(-(-np.maximum(stops - starts, 0) // _PIECE_WINDOWS))
             text, starts = text[run], starts[run] + part * _PIECE_WINDOWS
             lasts = np.minimum(stops[run], starts + _PIECE_WINDOWS) - 1
+            reaches = np.max([window.reaches(own)[lasts] for own in ends_of.values()], axis=0)
 
             # If the anchor is at the very start of a window and the next window has it too, it occurs again.
             leading = np.flatnonzero(is_leading)
             columns = {name: batch[name][rows].take(text) for name in ROW_KEY}
             columns["anchor"] = anchors[starts].view(np.int64)
             columns["start"] = starts - offsets[text]
-            columns["end"] = np.minimum(window.reaches(ends)[lasts], offsets[text + 1]) - offsets[text]
+            columns["end"] = np.minimum(reaches, offsets[text + 1]) - offsets[text]
             columns["windows"] = (lasts - starts + 1).astype(np.int16)
             columns["recurs"] = np.searchsorted(leading, lasts) > np.searchsorted(leading, starts)
             yield pa.record_batch(columns)
@@ -244,53 +259,70 @@ def _copy_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({**keys, **places, "data": copies})
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], window: _Window, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Give rows of two kinds: ranges that repeat within a shard, and runs that are to be merged with other shards'."""
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], kinds: Sequence[_Window], shard_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """For each `kind` of window, the ranges that repeat within a shard, and runs to be merged with other shards'."""
     for batch in batches:
         for rows in chunks(byte_lengths(batch["data"]), shard_bytes):
-            shard = _Shard(batch[rows], window)
-            yield from pa.concat_tables([shard.repeated_ranges(), shard.runs()], promote_options="default").to_batches()
+            shard = _Shard(batch[rows])
+            for kind, window in enumerate(kinds):
+                found = shard.search(window)
+                yield from found.append_column("kind", [np.full(len(found), kind, np.int8)]).to_batches()
 
 
 class _Shard:
     """Pieces under one suffix array. Copies of a piece are indexed once, and count as often as they occur."""
 
-    def __init__(self, pieces: pa.RecordBatch, window: _Window) -> None:
+    def __init__(self, pieces: pa.RecordBatch) -> None:
         self.pieces = pieces
         distinct = pieces["data"].dictionary_encode()
         self.copy_of = distinct.indices.to_numpy()
         _, self.first_rows = np.unique(self.copy_of, return_index=True)
         self.data, self.offsets = flat_bytes(distinct.dictionary)
-        positions, ends = np.arange(len(self.data)), window.ends(self.data)
-        reaches = np.minimum(window.reaches(ends), self.offsets[1:].repeat(np.diff(self.offsets)))
+        self.order = suffix_array(self.data)
+        self.shared = common_prefixes(self.data, self.order)
 
         # A suffix too near the end of its piece starts no window, and counts for nothing.
         windows = self._column("windows")[self.first_rows]
         counts = np.column_stack([np.bincount(self.copy_of), np.zeros_like(windows)]).astype(np.int32)
-        occurrences = counts.ravel().repeat(np.column_stack([windows, np.diff(self.offsets) - windows]).ravel())
+        self.occurrences = counts.ravel().repeat(np.column_stack([windows, np.diff(self.offsets) - windows]).ravel())
+
+    def search(self, window: _Window) -> pa.Table:
+        """The repeated ranges and the runs of one kind of window."""
+        repeated_bytes, distinct_windows = self._match(window)
+        found = [self._repeated_ranges(repeated_bytes), self._runs(repeated_bytes, distinct_windows)]
+        return pa.concat_tables(found, promote_options="default")
+
+    def _match(self, window: _Window) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """How many bytes repeat from each position where a window does, and the distinct windows."""
+        order, positions, ends = self.order, np.arange(len(self.data)), window.ends(self.data)
+        piece_ends = self.offsets[1:].repeat(np.diff(self.offsets))
+        reaches = np.minimum(window.reaches(ends), piece_ends)
+        # Near the end of a text, only the shorter kind of window may fit.
+        occurrences = self.occurrences * (ends <= piece_ends)
 
-        order = suffix_array(self.data)
         sizes = (ends - positions).astype(np.int32)[order]
         limits = np.where(occurrences > 0, reaches - positions, 0).astype(np.int32)[order]
-        shared = common_prefixes(self.data, order).clip(max=window.length)
+        shared = self.shared.clip(max=window.length)
         shared[shared < sizes] = 0
         before = _longest_match(shared, limits)
         after = _longest_match(np.roll(shared, -1)[::-1], limits[::-1])[::-1]
-        self.repeated_bytes = np.zeros(len(self.data), np.int32)
-        self.repeated_bytes[order] = np.where(occurrences[order] > 1, limits, np.maximum(before, after))
+        repeated_bytes = np.zeros(len(self.data), np.int32)
+        repeated_bytes[order] = np.where(occurrences[order] > 1, limits, np.maximum(before, after))
 
         # The windows, with their least and greatest size, that no suffix before them begins with.
         is_new = before < limits
-        self.distinct_windows = order[is_new], np.maximum(sizes, before + 1)[is_new], limits[is_new]
+        return repeated_bytes, (order[is_new], np.maximum(sizes, before + 1)[is_new], limits[is_new])
 
-    def repeated_ranges(self) -> pa.Table:
+    def _repeated_ranges(self, repeated_bytes: np.ndarray) -> pa.Table:
         """The ranges of documents' bytes that windows cover which occur more than once in this shard."""
-        is_repeated = self.repeated_bytes > 0
+        is_repeated = repeated_bytes > 0
         is_edge = starts_run(is_repeated)
         is_edge[self.offsets[:-1]] = True
         firsts = np.flatnonzero(is_repeated & is_edge)
         lasts = np.flatnonzero(is_repeated & np.roll(is_edge, -1))
-        ends = lasts + self.repeated_bytes[lasts]
+        ends = lasts + repeated_bytes[lasts]
         bounds = np.searchsorted(firsts, self.offsets)
         row, place = enumerate_groups(np.diff(bounds)[self.copy_of])
         found = bounds[self.copy_of[row]] + place
@@ -298,12 +330,12 @@ class _Shard:
         keys = {name: self._column(name)[row] for name in ROW_KEY}
         return pa.table({**keys, "start": firsts[found] + shift, "end": ends[found] + shift})
 
-    def runs(self) -> pa.Table:
+    def _runs(self, repeated_bytes: np.ndarray, distinct_windows: tuple[np.ndarray, ...]) -> pa.Table:
         """For each part of each anchor that also lies in other shards, the sorted entries of its distinct windows."""
         anchors, totals = self._column("anchor"), self._column("pieces")
         _, anchor_of, here = np.unique(anchors, return_inverse=True, return_counts=True)
         is_divided = (here[anchor_of] < totals)[self.first_rows].repeat(np.diff(self.offsets))
-        windows, least, most = (own[is_divided[self.distinct_windows[0]]] for own in self.distinct_windows)
+        windows, least, most = (own[is_divided[distinct_windows[0]]] for own in distinct_windows)
         owner, extra = enumerate_groups(most - least + 1)
         windows, sizes = windows[owner], least[owner] + extra
         piece = np.searchsorted(self.offsets, windows, "right") - 1
@@ -314,7 +346,7 @@ class _Shard:
         entries = np.empty(len(windows), _ENTRY)
         entries["digest"], entries["size"] = np.frombuffer(digests, "S16"), sizes
         start = self._column("start")[row] + windows - self.offsets[piece]
-        entries["start"] = np.where(sizes <= self.repeated_bytes[windows], _SETTLED, start)
+        entries["start"] = np.where(sizes <= repeated_bytes[windows], _SETTLED, start)
         for name in ROW_KEY:
             entries[name] = self._column(name)[row]
 
@@ -364,10 +396,20 @@ def _merge_runs(runs: Iterator[np.ndarray]) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _cut(data: bytes, ranges: pa.StructArray, window: _Window, whole_characters: bool) -> dict:
-    """Join the ranges that overlap or touch. Those that fill a window are `spans`, and all other bytes are `kept`."""
+def _cut(data: bytes, ranges: pa.StructArray, kinds: Sequence[_Window], whole_characters: bool) -> dict:
+    """The `spans` of each kind of window. All bytes outside those of the first kind are `kept`."""
+    by_kind = [[] for _ in kinds]
+    for kind, start, end in zip(*(field.to_numpy().tolist() for field in ranges.flatten())):
+        by_kind[kind].append((start, end))
+    edges = [_edges(data, own, window, whole_characters) for own, window in zip(by_kind, kinds, strict=True)]
+    kept = b"".join(data[start:end] for start, end in zip(edges[0][::2], edges[0][1::2]))
+    return {"spans": [list(zip(own[1::2], own[2::2])) for own in edges], "kept": kept}
+
+
+def _edges(data: bytes, ranges: list[tuple[int, int]], window: _Window, whole_characters: bool) -> list[int]:
+    """Join the ranges that overlap or touch. Give the edges of those that fill a window, between those of `data`."""
     joined, edges = [], [0]
-    for start, end in sorted(zip(*(field.to_numpy().tolist() for field in ranges.flatten()))):
+    for start, end in sorted(ranges):
         if joined and start <= joined[-1][1]:
             joined[-1][1] = max(joined[-1][1], end)
         else:
@@ -381,6 +423,4 @@ def _cut(data: bytes, ranges: pa.StructArray, window: _Window, whole_characters:
             edges[-1] = max(edges[-1], end)
         else:
             edges += [start, end]
-    edges.append(len(data))
-    kept = b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return {"spans": list(zip(edges[1::2], edges[2::2])), "kept": kept}
+    return [*edges, len(data)]

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import pairwise
 from random import Random
 
@@ -33,6 +34,32 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[list, bytes]
     return results
 
 
+def brute_force_passages(texts: list[str], length: int, words: int) -> list[list[tuple]]:
+    """The spans of each text that repeats of `length` bytes or of `words` words cover."""
+    encoded, results = [text.encode() for text in texts], []
+
+    def strings(data: bytes) -> Iterator[tuple[int, int]]:
+        """The shortest strings that touch `words` words, and those that go on to one side without touching more."""
+        own = [(0, 0), *(word.span() for word in re.finditer(rb"\S+", data)), (len(data), len(data))]
+        for before, first, last, after in zip(own, own[1:], own[words:], own[words + 1 :]):
+            yield from ((start, last[0] + 1) for start in range(before[1], first[1]))
+            yield from ((first[1] - 1, end) for end in range(last[0] + 2, after[0] + 1))
+
+    def whole_words(data: bytes, start: int, end: int) -> int:
+        edges = data[max(start - 1, 0) : start + 1][::-1], data[end - 1 : end + 1]
+        return len(data[start:end].split()) - sum(bool(re.match(rb"\S[0-9A-Za-z\x80-\xFF]", edge)) for edge in edges)
+
+    counts = Counter(hash(data[start:end]) for data in encoded for start, end in strings(data))
+    for data, (by_bytes, _) in zip(encoded, brute_force(texts, length), strict=True):
+        by_words = [(start, end) for start, end in strings(data) if counts[hash(data[start:end])] > 1]
+        marks = bytearray(len(data))
+        for start, end in by_bytes + by_words:
+            marks[start:end] = b"x" * (end - start)
+        spans = [run.span() for run in re.finditer(b"x+", marks)]
+        results.append([span for span in spans if span[1] - span[0] >= length or whole_words(data, *span) >= words])
+    return results
+
+
 def assert_exact(spark, rows: list[tuple], length: int, **options) -> None:
     found = find_repeats(with_clashes(documents(spark, rows)), length, **options).collect()
     expected = zip(rows, brute_force([text for _, text in rows], length), strict=True)
@@ -94,6 +121,38 @@ def test_repeats_with_enough_words_or_bytes(spark, shard_bytes):
     assert [list(map(tuple, row.spans)) for row in found.orderBy("doc_id").collect()] == expected
 
 
+@pytest.mark.parametrize("words, shard_bytes", [(None, 2**20), (None, 100), (6, 100), (10, 100)])
+def test_reporting_passages_changes_neither_them_nor_the_cut(spark, words, shard_bytes):
+    random, length = Random(4), 26
+    texts = [prose(random, random.randrange(60), "a b") for _ in range(100)]
+    texts += [" ".join(random.choice(texts)[random.randrange(9) :][:28] for _ in range(3)) for _ in range(200)]
+    texts += [None, "", "c " * 3000, "d e " * 4, "f g " * 5, " " * 40, "é" * 20, *["h i j k l m n o"] * 2]
+    docs = documents(spark, list(enumerate(texts)))
+    both = find_repeats(docs, length, words=words, report_words=8, shard_bytes=shard_bytes).orderBy("doc_id").collect()
+    cut, reported = (find_repeats(docs, length, words=own).orderBy("doc_id").collect() for own in (words, 8))
+    assert [(row.spans, row.kept) for row in both] == [(row.spans, row.kept) for row in cut]
+    assert [row.passages for row in both] == [row.spans for row in reported] != [row.spans for row in cut]
+
+
+def test_the_query_reports_repeats_of_over_50_words_and_removes_those_of_400_bytes(spark, tmp_path):
+    random = Random(5)
+    fifty, short, long = (prose(random, words) for words in (50, 51, 90))
+    assert len(short) < 400 <= len(long)
+    cases = [(None, "", []), (own := prose(random, 200), own, [])]
+    for mark in "<>":
+        cases.append((f"{mark}{fifty}{mark}", f"{mark}{fifty}{mark}", []))
+        cases.append((f"{mark}{short}{mark}", f"{mark}{short}{mark}", [short]))
+        cases.append((f"{mark}{long}{mark}", mark * 2, [long]))
+    cases.append((f"{short}|{long}", f"{short}|", [short, long]))
+    documents(spark, [(doc, case[0]) for doc, case in enumerate(cases)]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for doc, (text, kept, passages) in enumerate(cases):
+        size, digest = len(text or ""), hashlib.sha256(kept.encode()).hexdigest()
+        reported = sum(map(len, passages)), len(passages), bool(passages)
+        expected.append((doc, size, size - len(kept), passages.count(long), digest, *reported))
+    assert_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
+
+
 def test_removal_leaves_valid_text_and_drops_emptied_documents(spark, capsys):
     rows = list(enumerate(["one ä0123456789é!", "two Ĥ0123456789è?", "a whole copy", "a whole copy", "", None], 1))
     cut = remove_repeats(with_clashes(documents(spark, rows)), 10)
@@ -103,7 +162,10 @@ def test_removal_leaves_valid_text_and_drops_emptied_documents(spark, capsys):
 
 def test_the_generated_corpus(spark, generated_tables):
     docs, expected = stored_rows(generated_tables, "documents"), []
-    for doc, (spans, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 400), strict=True):
-        size = len(doc["text"].encode())
-        expected.append((doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    texts = [doc["text"] for doc in docs]
+    passages = brute_force_passages(texts, 400, 51)
+    for doc, (spans, kept), own in zip(docs, brute_force(texts, 400), passages, strict=True):
+        size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
+        reported = sum(end - start for start, end in own), len(own), bool(own)
+        expected.append((doc["doc_id"], size, size - len(kept), len(spans), digest, *reported))
     assert_rows(queries.repeated_passages(spark, generated_tables), expected)
